@@ -1,10 +1,11 @@
 """Where a player shoots from and how well: per game, and over the previous games."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from formcast.features.player import DATED_GAME, rolling_means
+from formcast.features.player import DATED_GAME, GAMES, rolling_means
 from formcast.functions.basketball import NAMED_ZONES, ZONES, map_zone
 from formcast.functions.literals import literal
 from formcast.operators.frames import aggregate, extend, project
@@ -24,6 +25,7 @@ ZONE_TOTALS = {
     for zone in ZONES
 }
 
+PROFILES = replace(GAMES, has_copies=False)
 PROFILE_MEASURES = (
     *(f"{zone}_fga_pct" for zone in NAMED_ZONES),
     *(f"{zone}_fg_pct" for zone in NAMED_ZONES),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from formcast.features import calendar, player, shots
 from formcast.features.player import DATED_GAME, GAMES
+from formcast.features.shots import PROFILES
 from formcast.operators.frames import extend, project
 from formcast.operators.history import segmented_history
 from formcast.operators.segments import plan_segments
@@ -34,7 +35,8 @@ FEATURES = tuple(name for group in FEATURE_GROUPS.values() for name in group)
 COLUMNS = (*TRACKING_COLUMNS, *FEATURES, *FLAG_COLUMNS, *TARGETS)
 INDICATORS = (
     *("is_home", "back_to_back", "is_season_opener"),
-    *(name for name in FEATURES if name.startswith(("role_", "phase_")) or name.endswith("_binary")),
+    *(name for name in FEATURES if name.startswith(("role_", "phase_"))),
+    *(name for name in FEATURES if name.endswith("_binary")),
     *player.quality_flags(),
 )
 
@@ -50,7 +52,7 @@ def _likely_games(shot_rows: DataFrame) -> DataFrame:
 def trailing_shot_profiles(shot_rows: DataFrame) -> DataFrame:
     """Per game with shots, the player's mean profile over the previous 5 and 10 such games."""
     segments = plan_segments(_likely_games(shot_rows), GAMES)
-    history = segmented_history(shots.game_profiles(shot_rows), GAMES, _SHOTS, segments)
+    history = segmented_history(shots.game_profiles(shot_rows), PROFILES, _SHOTS, segments)
     return history.selectExpr(*DATED_GAME, *_SHOTS.columns)
 
 
@@ -66,7 +68,7 @@ def build_features(logs: DataFrame, shot_rows: DataFrame) -> DataFrame:
     segments = plan_segments(logs.select(*GAMES.key).union(_likely_games(shot_rows)), GAMES)
     from_logs = _ROLLING + _CONTEXT + _ROLE + _TRENDS + _SEASON
     games = segmented_history(logs, GAMES, from_logs, segments)
-    shooting = segmented_history(shots.game_profiles(shot_rows), GAMES, _SHOTS, segments)
+    shooting = segmented_history(shots.game_profiles(shot_rows), PROFILES, _SHOTS, segments)
 
     key = [*GAMES.entity, SEGMENT, *GAMES.order]
     shooting = project(shooting, [*key, *_SHOTS.columns], {"has_shots": "true"})

@@ -44,11 +44,11 @@ def days_into_season(day: str, season_id: str) -> str:
     return f"IF({matches(year, '[0-9]{4}')}, datediff({day}, {opening}), NULL)"
 
 
-def month_label(day: str) -> str:
-    """``Oct`` to ``Apr``; null for the months between seasons."""
-    return lookup(f"month({day})", SEASON_MONTHS)
+def month_label(month: str) -> str:
+    """A calendar month's name, ``Oct`` to ``Apr``; null for the months between seasons."""
+    return lookup(month, SEASON_MONTHS)
 
 
-def season_month(label: str) -> str:
-    """The place of a month label in the season, from 1."""
-    return lookup(label, {name: place for place, name in enumerate(SEASON_MONTHS.values(), 1)})
+def season_month(month: str) -> str:
+    """A calendar month's place in the season, from 1; null for the months between seasons."""
+    return lookup(month, {number: place for place, number in enumerate(SEASON_MONTHS, 1)})

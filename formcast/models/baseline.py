@@ -47,9 +47,8 @@ def forecast_next_games(logs: DataFrame, schedule: DataFrame) -> DataFrame:
     upcoming = form.join(_fixtures(schedule), ["team", "season_id"]).filter(
         "last_date < game_date AND coalesce(date_before <= last_date, true)"
     )
-    return upcoming.selectExpr(
-        *DATED_GAME, "opponent", "is_home", "datediff(game_date, last_date) AS rest_days", *forecasts
-    )
+    rest_days = "datediff(game_date, last_date) AS rest_days"
+    return upcoming.selectExpr(*DATED_GAME, "opponent", "is_home", rest_days, *forecasts)
 
 
 def _fixtures(schedule: DataFrame) -> DataFrame:
@@ -61,5 +60,6 @@ def _fixtures(schedule: DataFrame) -> DataFrame:
     scheduled = schedule.filter("game_status = 'Scheduled' AND game_date IS NOT NULL")
     games = to_long(scheduled, ["season_id", "game_id", "game_date"], "is_home", sides)
     season = ["team", "season_id"]
-    daily = first_per_key(games, [*season, "game_date"], "game_id, is_home DESC, opponent NULLS LAST")
+    order = "game_id, is_home DESC, opponent NULLS LAST"
+    daily = first_per_key(games, [*season, "game_date"], order)
     return extend(daily, {"date_before": f"lag(game_date) {over(season, 'game_date')}"})

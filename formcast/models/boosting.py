@@ -6,14 +6,13 @@ from dataclasses import dataclass, replace
 from itertools import product
 from statistics import fmean
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 
-from formcast.features.player import GAME_KEY
+from formcast.features.player import DATED_GAME, GAME_KEY
 from formcast.functions.literals import literal
 from formcast.models.data import NoTrainingGames
-from formcast.models.layout import VECTOR, fixed_layout
+from formcast.models.layout import VECTOR, assemble_features, fixed_layout
 from formcast.operators.splits import time_series_folds
 from formcast.session import run_concurrently
 from formcast.settings import SEED, TARGETS
@@ -124,10 +123,8 @@ class TreeTrainer:
 
     def __init__(self, train: DataFrame, features: Sequence[str]) -> None:
         self._features = tuple(features)
-        assembled = VectorAssembler(inputCols=list(features), outputCol=VECTOR).transform(train)
-        self._games, n = fixed_layout(
-            assembled.select(*GAME_KEY, "game_date", VECTOR, *TARGETS), GAME_KEY
-        )
+        games = assemble_features(train, features).select(*DATED_GAME, VECTOR, *TARGETS)
+        self._games, n = fixed_layout(games, GAME_KEY)
         if not n:
             raise NoTrainingGames("no games to grow trees on")
 
@@ -168,7 +165,8 @@ class TreeTrainer:
 
     def _folds(self) -> dict[int, tuple[DataFrame, DataFrame]]:
         """The games to fit on and to test on, for each fold that has both."""
-        cuts = {row.fold: row for row in time_series_folds(self._games, "game_date", FOLDS).collect()}
+        planned = time_series_folds(self._games, "game_date", FOLDS)
+        cuts = {row.fold: row for row in planned.collect()}
         folds = {}
         for fold, cut in cuts.items():
             if cut.fit_rows and cut.test_rows:

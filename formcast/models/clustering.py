@@ -3,10 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
-from formcast.models.layout import VECTOR, fixed_layout
+from formcast.models.layout import VECTOR, assemble_features, fixed_layout
 from formcast.operators.frames import extend
 from formcast.session import checkpoint, run_concurrently
 from formcast.settings import SEED
@@ -21,16 +20,20 @@ def assign_clusters(
 
     With fewer than ``k`` distinct points, each is a cluster.
     """
-    assembler = VectorAssembler(inputCols=list(columns), outputCol=VECTOR)
-    points, n = fixed_layout(assembler.transform(checkpoint(df)), [key])
+    points, n = fixed_layout(assemble_features(checkpoint(df), columns), [key])
     if not n:
         return extend(points.drop(VECTOR), {"cluster": "0"})
 
     def fit(start: int) -> KMeansModel:
-        learner = KMeans(
-            featuresCol=VECTOR, predictionCol="cluster", k=k, maxIter=MAX_ITERATIONS, seed=seed + start
-        )
-        return learner.fit(points)
+        return KMeans(
+            featuresCol=VECTOR,
+            predictionCol="cluster",
+            k=k,
+            maxIter=MAX_ITERATIONS,
+            seed=seed + start,
+            # The block solver fails when there are fewer distinct points than clusters.
+            solver="row",
+        ).fit(points)
 
     models = run_concurrently(df.sparkSession, fit, range(starts))
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop(VECTOR)

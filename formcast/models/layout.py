@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
 from formcast.session import checkpoint
@@ -15,6 +16,11 @@ MIN_PARTITION_ROWS = 20_000
 MAX_PARTITION_ROWS = 500_000
 
 
+def assemble_features(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add ``VECTOR``, which holds the unscaled ``features`` in the given order."""
+    return VectorAssembler(inputCols=list(features), outputCol=VECTOR).transform(df)
+
+
 def fixed_layout(df: DataFrame, key: Sequence[str]) -> tuple[DataFrame, int]:
     """``df`` checkpointed in even partitions that are sorted by its unique ``key``, and its size.
 

@@ -6,14 +6,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formcast.functions.literals import literal
 from formcast.models.baseline import baseline_feature
 from formcast.models.boosting import TreeModel
-from formcast.models.layout import VECTOR
+from formcast.models.layout import VECTOR, assemble_features
 from formcast.models.linear import LinearModel
 from formcast.operators.frames import to_long
 from formcast.operators.metrics import regression_metrics
@@ -76,7 +75,7 @@ def score(games: DataFrame, models: Candidates, keep: Sequence[str]) -> DataFram
         games = games.withColumn("_linear", _linear_forecasts(linear))
     for i, member in enumerate(trees):
         outputs[member] = f"_trees_{i}"
-        vectors = VectorAssembler(inputCols=list(member.features), outputCol=VECTOR).transform(games)
+        vectors = assemble_features(games, member.features)
         renamed = {member.ensemble.predictionCol: outputs[member]}
         games = member.ensemble.transform(vectors, renamed).drop(VECTOR)
 

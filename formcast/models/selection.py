@@ -89,7 +89,8 @@ def target_correlations(data: ModelData) -> list[Record]:
             "pearson": [data.train_moments.correlation(name, target) for name in data.features],
             "spearman": [rho[target, name] for name in data.features],
         }
-        columns |= {f"{kind}_rank": ranks_by_magnitude(r, TOP_FEATURES) for kind, r in columns.items()}
+        for kind in ("pearson", "spearman"):
+            columns[f"{kind}_rank"] = ranks_by_magnitude(columns[kind], TOP_FEATURES)
         records += [
             {
                 "target": target,
@@ -158,7 +159,10 @@ def pruning_decisions(data: ModelData) -> list[Record]:
 
 def validate_pruning(data: ModelData, kept: Sequence[str]) -> list[Record]:
     """Per target, whether a refit on ``kept`` validates like the best model on all features."""
-    reduced = {(t, "reduced"): fit_linear(data.train_moments, kept, t, PREFERRED[t]) for t in TARGETS}
+    reduced = {
+        (target, "reduced"): fit_linear(data.train_moments, kept, target, penalty)
+        for target, penalty in PREFERRED.items()
+    }
     accuracy = measure(data.split("val"), sweep_models(data) | reduced)
     verdicts = []
     for target in TARGETS:

@@ -19,6 +19,8 @@ FINDING_SCHEMA = (
 )
 SCHEMA_PROBLEM_SCHEMA = "column_name string, problem string, expected string, found string"
 
+_ENDS = ("first_date", "last_date")
+
 
 def finding(
     measure: str,
@@ -119,26 +121,24 @@ def date_report(span: DataFrame) -> DataFrame:
     return findings(
         span,
         _defects("unreadable_dates", "unreadable", "n"),
-        *(finding(end, on_date=end) for end in ("first_date", "last_date")),
+        *(finding(end, on_date=end) for end in _ENDS),
     )
 
 
 def date_alignment(child_span: DataFrame, parent_span: DataFrame) -> DataFrame:
     """The child's first and last date, each passing if it lies within the parent's span."""
-    limits = parent_span.select(F.struct("first_date", "last_date")).scalar()
+    limits = parent_span.select(F.struct(*_ENDS)).scalar()
+    within = "BETWEEN parent.first_date AND parent.last_date"
     return findings(
         child_span.withColumn("parent", limits),
-        *(
-            finding(end, on_date=end, passed=f"{end} BETWEEN parent.first_date AND parent.last_date")
-            for end in ("first_date", "last_date")
-        ),
+        *(finding(end, on_date=end, passed=f"{end} {within}") for end in _ENDS),
     )
 
 
 def schema_problems(
     df: DataFrame, required: Sequence[str], types: Mapping[str, str]
 ) -> list[Record]:
-    """The ``required`` columns that are ``missing``, and those of ``types`` with a ``wrong_type``."""
+    """The required columns that are ``missing``, and those of ``types`` with a ``wrong_type``."""
     stored = {name.lower(): data_type for name, data_type in df.dtypes}
     return [
         {

@@ -40,7 +40,7 @@ def cumulate(counts: DataFrame, by: Sequence[str]) -> DataFrame:
             "group_mean": ratio(mass.sum, size.sum),
         },
     )
-    return with_history(counts, Timeline(tuple(by), "value"), totals)
+    return with_history(counts, Timeline(tuple(by), "value", has_copies=False), totals)
 
 
 def describe(
@@ -148,10 +148,12 @@ def density_grid(
     """
     axes = ("x", "y")
     complete = points.filter("x IS NOT NULL AND y IS NOT NULL")
-    extremes = {f"{axis}_{end}": f"double({end}({axis}))" for axis in axes for end in ("min", "max")}
+    extremes = {f"{a}_{end}": f"double({end}({a}))" for a in axes for end in ("min", "max")}
     ranges = broadcast_if_small(aggregate(complete, by, extremes))
     bins = {f"{a}_bin": equal_width_bin(a, f"{a}_min", f"{a}_max", size) for a in axes}
-    edges = {f"{a}_lo": lower_edge(f"{a}_bin", f"min({a}_min)", f"max({a}_max)", size) for a in axes}
+    edges = {
+        f"{a}_lo": lower_edge(f"{a}_bin", f"min({a}_min)", f"max({a}_max)", size) for a in axes
+    }
     placed = extend(complete.join(ranges, list(by)), bins)
     return aggregate(placed, [*by, *bins], {**edges, "n": "count(*)"}).filter(f"n >= {min_count}")
 

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 
 from formcast.functions.windows import ALL_ROWS, EARLIER_ROWS, over
 from formcast.operators.frames import aggregate, broadcast_if_small, extend, project, union_batches
-from formcast.operators.ranking import top_rows
 from formcast.operators.segments import Segments, plan_segments
 from formcast.operators.timeline import POSITION, SEGMENT, Running, Timeline
 
@@ -75,60 +74,69 @@ def segmented_history(
     timed = f"{timeline.time} IS NOT NULL"
     rows = extend(df, {SEGMENT: "0", _OWN: timed})
     if segments:
-        hot = rows.filter(segments.is_hot).filter(_OWN).dropDuplicates(list(timeline.key))
-        hot = hot.withColumn(SEGMENT, segments.number)
-        lead_in = [_lead_in_rows(hot, timeline, features.lookback)] if features.lookback else []
-        carry = _carry_rows(hot, timeline, features.running)
-        rows = union_batches([rows.filter(~segments.is_hot), hot, *lead_in, *carry])
-
+        rows = _split(rows, timeline, features, segments)
     in_order = timeline.over()
-    numbering = {
-        POSITION: f"dense_rank() {in_order}",
-        "_copy": f"row_number() {in_order} > rank() {in_order}",
-    }
-    rows = extend(rows, numbering).filter(f"NOT (_copy AND {timed})")
+    is_copy = f"row_number() {in_order} > rank() {in_order}" if timeline.has_copies else "false"
+    rows = extend(rows, {POSITION: f"dense_rank() {in_order}", "_copy": f"{timed} AND {is_copy}"})
     totals = _totals(timeline, features.running, carried=segments is not None)
-    rows = extend(rows, *features.windows, totals, features.derived)
+    rows = extend(rows.filter("NOT _copy"), *features.windows, totals, features.derived)
     return rows.filter(_OWN).selectExpr(*dict.fromkeys([*df.columns, *features.columns, SEGMENT]))
 
 
+def _split(
+    rows: DataFrame, timeline: Timeline, features: FeatureSet, segments: Segments
+) -> DataFrame:
+    """Give every row its segment, and add the lead-in and carry rows of the hot entities."""
+    if segments.has_hot_copies and timeline.has_copies:
+        rows = rows.dropDuplicates(list(timeline.key))
+    rows = rows.withColumn(SEGMENT, segments.number)
+    hot = rows.filter(segments.is_hot)
+    lead_in = [_lead_in_rows(hot, timeline, features.lookback)] if features.lookback else []
+    scopes = dict.fromkeys(statistic.within for statistic in features.running)
+    carry = [
+        _carry_rows(hot, timeline, within, [s for s in features.running if s.within == within])
+        for within in scopes
+    ]
+    return union_batches([rows, *(extend(part, {_OWN: "false"}) for part in (*lead_in, *carry))])
+
+
 def _lead_in_rows(hot: DataFrame, timeline: Timeline, lookback: int) -> DataFrame:
-    """For every segment, copies of the ``lookback`` observations before it.
+    """For every segment, the ``lookback`` observations before it.
 
     Only the tails of the segments can be needed. Laid end to end, a tail row is needed by the
     segments of the next ``lookback`` tail rows, which also covers segments shorter than that.
     """
     newest_first = ", ".join(f"{name} DESC" for name in timeline.order)
-    tails = top_rows(hot, newest_first, lookback, (*timeline.entity, SEGMENT), rank="_rank")
+    age = f"dense_rank() {over((*timeline.entity, SEGMENT), newest_first)}"
+    tails = extend(hot, {"_age": age}).filter(f"_age <= {lookback} AND {_OWN}")
     following = f"ROWS BETWEEN 1 FOLLOWING AND {lookback} FOLLOWING"
     ahead = f"collect_set({SEGMENT}) {over(timeline.entity, ', '.join(timeline.order), following)}"
-    copies = extend(
-        tails,
+    return extend(
+        tails.dropDuplicates([*timeline.entity, SEGMENT, "_age"]),
         {"_needed_by": f"array_remove({ahead}, {SEGMENT})"},
-        {SEGMENT: "explode(_needed_by)", _OWN: "false"},
-    )
-    return copies.drop("_rank", "_needed_by")
-
-
-def _carry_rows(hot: DataFrame, timeline: Timeline, running: Sequence[Running]) -> list[DataFrame]:
-    """For every segment, what the other segments add to its running totals."""
-    tables = []
-    for within in dict.fromkeys(statistic.within for statistic in running):
-        statistics = [statistic for statistic in running if statistic.within == within]
-        group = (*timeline.entity, *within)
-        sums, carried = {}, {}
-        for statistic in statistics:
-            for total, addend in statistic.addends.items():
-                sums[total] = f"coalesce(sum({addend}), 0)"
-                carried[f"_carried{total}"] = (
-                    f"sum({total}) {over(group, SEGMENT, ALL_ROWS)} - {total}"
-                    if statistic.whole
-                    else f"sum({total}) {over(group, SEGMENT, EARLIER_ROWS)}"
-                )
-        per_segment = aggregate(hot, (*group, SEGMENT), sums)
-        carry = project(per_segment, (*group, SEGMENT), carried)
-        tables.append(extend(carry, {_OWN: "false"}))
-    return tables
+        {SEGMENT: "explode(_needed_by)"},
+    ).drop("_age", "_needed_by")
+
+
+def _carry_rows(
+    hot: DataFrame, timeline: Timeline, within: Sequence[str], running: Sequence[Running]
+) -> DataFrame:
+    """For every segment and value of ``within``, what the other segments add to its totals."""
+    group = (*timeline.entity, *within)
+    addends, carried = {}, {}
+    for statistic in running:
+        for total, addend in statistic.addends.items():
+            addends[total] = f"IF({_OWN}, {addend}, NULL)"
+            carried[f"_carried{total}"] = (
+                f"sum({total}) {over(group, SEGMENT, ALL_ROWS)} - {total}"
+                if statistic.whole
+                else f"sum({total}) {over(group, SEGMENT, EARLIER_ROWS)}"
+            )
+    observations = project(hot, (*group, SEGMENT, *timeline.order), addends)
+    if timeline.has_copies:
+        observations = observations.dropDuplicates([*group, SEGMENT, *timeline.order])
+    sums = {total: f"coalesce(sum({total}), 0)" for total in addends}
+    return project(aggregate(observations, (*group, SEGMENT), sums), (*group, SEGMENT), carried)
 
 
 def _totals(timeline: Timeline, running: Sequence[Running], carried: bool) -> dict[str, str]:

@@ -34,9 +34,9 @@ class Moments:
 
     @classmethod
     def of(cls, columns: tuple[str, ...], rows: np.ndarray) -> "Moments":
-        mean = rows.mean(axis=0)
+        mean, low, high = rows.mean(axis=0), rows.min(axis=0), rows.max(axis=0)
         centred = rows - mean
-        return cls(columns, len(rows), mean, rows.min(axis=0), rows.max(axis=0), centred.T @ centred)
+        return cls(columns, len(rows), mean, low, high, centred.T @ centred)
 
     def __add__(self, other: "Moments") -> "Moments":
         """The moments of both sets of rows together (Chan, Golub and LeVeque, 1979)."""

@@ -1,10 +1,9 @@
 """Finding the entities that are too large for one task, and cutting them into runs of rows.
 
-A window sends all rows of an entity to one task. An entity is *hot* if it holds more than half
-of one shuffle partition's fair share of the table. Its rows are then cut, in time order, into
-segments of about half that size. The cuts come from a sample and only spread the work: results
-are the same wherever they fall. Their number depends on the partition count, never on the
-size of the table.
+A window sends all rows of an entity to one task. An entity is *hot* if it holds more than one
+shuffle partition's fair share of the table. Its rows are then cut, in time order, into segments
+of a fraction of that size. The cuts come from a sample and only spread the work: results are the
+same wherever they fall. Their number depends on the partition count, never on the table's size.
 """
 
 from dataclasses import dataclass
@@ -18,37 +17,55 @@ from formcast.settings import SEED
 
 # Below this many rows, one task handles an entity faster than it can be split.
 MIN_HOT_ROWS_SETTING = "spark.formcast.minHotRows"
-DEFAULT_MIN_HOT_ROWS = 20_000
+DEFAULT_MIN_HOT_ROWS = 50_000
+
+# Input of less than this many bytes per row of that minimum is not even sampled.
+BYTES_PER_ROW = 40
 
 MAX_PLANNED_PARTITIONS = 8192
+SEGMENTS_PER_PARTITION = 4
 SAMPLES_PER_HOT_ENTITY = 200
 SAMPLES_PER_SEGMENT = 20
 
 
 @dataclass(frozen=True, eq=False)
 class Segments:
-    """Row-level expressions: whether the entity is hot and, if so, the row's segment."""
+    """How the hot entities of a table are cut.
+
+    Attributes:
+        is_hot: Whether a row's entity is hot.
+        number: A row's segment. It rises with time, and is 0 if the entity is not hot.
+        has_hot_copies: Whether copies of a single row fill a segment, so that no cut divides them.
+    """
 
     is_hot: Column
     number: Column
+    has_hot_copies: bool
 
 
 def plan_segments(df: DataFrame, timeline: Timeline) -> Segments | None:
     """Sample the key columns of ``df`` and cut its hot entities. None if there are none."""
+    min_rows = int(df.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+    if _input_bytes(df) < min_rows * BYTES_PER_ROW:
+        return None
     entity_hash = f"xxhash64({', '.join(timeline.entity) or 0})"
-    hot, hot_rows = _hot_entities(df, entity_hash)
+    hot, hot_rows = _hot_entities(df, entity_hash, min_rows)
     if not hot:
         return None
     is_hot = F.expr(one_of(entity_hash, hot))
-    keys = df.select(*timeline.key).filter(is_hot)
-    return Segments(is_hot, _segment_number(keys, segment_rows=hot_rows / 2))
+    return _cut(df.select(*timeline.key), is_hot, hot_rows / SEGMENTS_PER_PARTITION)
+
 
+def _input_bytes(df: DataFrame) -> int:
+    """Spark's estimate of the size of the tables that ``df`` reads."""
+    tables = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(tables.apply(i).stats().sizeInBytes() for i in range(tables.size()))
 
-def _hot_entities(df: DataFrame, entity_hash: str) -> tuple[list[int], float]:
-    """The hashes of the hot entities, and the number of rows from which one is hot."""
-    conf = df.sparkSession.conf
-    min_rows = int(conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
-    max_hot = 2 * min(int(conf.get("spark.sql.shuffle.partitions")), MAX_PLANNED_PARTITIONS)
+
+def _hot_entities(df: DataFrame, entity_hash: str, min_rows: int) -> tuple[list[int], float]:
+    """The hashes of the hot entities, and the number of rows above which one is hot."""
+    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(configured, MAX_PLANNED_PARTITIONS)
     rate = min(1.0, SAMPLES_PER_HOT_ENTITY / min_rows)
     largest = (
         df.selectExpr(f"{entity_hash} AS entity")
@@ -56,31 +73,39 @@ def _hot_entities(df: DataFrame, entity_hash: str) -> tuple[list[int], float]:
         .rollup("entity")
         .count()
         .orderBy(F.desc("count"))
-        .limit(max_hot + 1)
+        .limit(partitions + 1)
         .collect()
     )
     rows = {entity: sampled / rate for entity, sampled in largest}
-    hot_rows = max(min_rows, rows.pop(None, 0) / max_hot)
+    hot_rows = max(min_rows, rows.pop(None, 0) / partitions)
     return [entity for entity, size in rows.items() if size > hot_rows], hot_rows
 
 
-def _segment_number(keys: DataFrame, segment_rows: float) -> Column:
-    """An expression that counts the cuts at or before a row's key, by binary search."""
+def _cut(keys: DataFrame, is_hot: Column, segment_rows: float) -> Segments:
+    """Take evenly spaced cuts from a sample of the hot keys."""
     rate = min(1.0, SAMPLES_PER_SEGMENT / segment_rows)
     stride = max(1, round(rate * segment_rows))
     key = F.struct(*keys.columns)
-    encoded, n_cuts = (
-        keys.sample(rate, SEED)
+    encoded, n_cuts, n_distinct = (
+        keys.filter(is_hot)
+        .sample(rate, SEED)
         .agg(F.sort_array(F.collect_list(key)).alias("sampled"))
         .selectExpr(f"filter(sampled, (cut, i) -> (i + 1) % {stride} = 0) AS cuts")
-        .selectExpr("to_json(cuts)", "size(cuts)")
+        .selectExpr("cuts", "filter(cuts, (cut, i) -> NOT cut <=> get(cuts, i - 1)) AS different")
+        .selectExpr("to_json(different)", "size(cuts)", "size(different)")
         .first()
     )
     # JSON drops microseconds, which can reorder neighbouring cuts.
     cuts = F.sort_array(F.from_json(F.lit(encoded), f"array<{keys.schema.simpleString()}>"))
-    steps = [1 << bit for bit in reversed(range(max(1, n_cuts.bit_length())))]
+    number = F.when(is_hot, _count_up_to(cuts, n_distinct, key)).otherwise(0)
+    return Segments(is_hot, number, has_hot_copies=n_distinct < n_cuts)
+
+
+def _count_up_to(ascending: Column, length: int, value: Column) -> Column:
+    """How many entries of a sorted array are at most ``value``, by binary search."""
+    steps = [1 << bit for bit in reversed(range(max(1, length.bit_length())))]
     return F.aggregate(
         F.lit(steps),
         F.lit(0),
-        lambda at, step: F.when(F.get(cuts, at + step - 1) <= key, at + step).otherwise(at),
+        lambda at, step: F.when(F.get(ascending, at + step - 1) <= value, at + step).otherwise(at),
     )

@@ -15,12 +15,14 @@ class Timeline:
     """Says whose observation a row is and when it happened.
 
     Rows of one entity that tie in ``time`` and all ``tiebreak`` columns are copies of one
-    observation. Frames count rows, so an observation with a null value still takes a place.
+    observation; a table known to have none can skip the search for them with ``has_copies``.
+    Frames count rows, so an observation with a null value still takes a place.
     """
 
     entity: tuple[str, ...]
     time: str
     tiebreak: tuple[str, ...] = ()
+    has_copies: bool = True
 
     @property
     def order(self) -> tuple[str, ...]:

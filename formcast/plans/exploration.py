@@ -1,15 +1,12 @@
 """Producing every exploratory report in one run."""
 
-from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formcast.operators.frames import Record, from_records
 from formcast.reports import box_scores, shooting
-from formcast.session import run_concurrently
 from formcast.sources import tables
-from formcast.sources.outputs import write_table
+from formcast.sources.outputs import write_reports
 from formcast.sources.schemas import GAME_LOGS, SHOTS
 
 LOG_REPORTS = (
@@ -43,17 +40,4 @@ def explore_raw_data(spark: SparkSession, data_dir: str, output_dir: str) -> Dat
         **{report.__name__: partial(report, logs) for report in LOG_REPORTS},
         **{report.__name__: partial(report, shots) for report in SHOT_REPORTS},
     }
-    return store_reports(spark, reports, output_dir)
-
-
-def store_reports(
-    spark: SparkSession, reports: Mapping[str, Callable[[], DataFrame]], output_dir: str
-) -> DataFrame:
-    """Build and store named reports side by side, and list their sizes as read back."""
-
-    def store(name: str) -> Record:
-        stored = write_table(reports[name](), f"{output_dir}/{name}")
-        return {"report": name, "n_rows": stored.count(), "n_columns": len(stored.columns)}
-
-    sizes = run_concurrently(spark, store, reports)
-    return from_records(spark, sizes, "report string, n_rows bigint, n_columns int")
+    return write_reports(spark, reports, output_dir)

@@ -1,6 +1,7 @@
 """Storing the feature table with its manifest, and the training sets cut from it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from formcast.features import table as layout
 from formcast.features.player import IN_TRAINING
@@ -53,7 +54,7 @@ def store_manifest(features: DataFrame, folder: str) -> None:
     def record(**fields: str) -> str:
         return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
 
-    sizes = (f"{literal(group)}, {len(columns)}" for group, columns in layout.FEATURE_GROUPS.items())
+    sizes = (f"{literal(name)}, {len(group)}" for name, group in layout.FEATURE_GROUPS.items())
     manifest = {
         "dataset": record(
             total_games="count(*)",
@@ -71,7 +72,7 @@ def store_manifest(features: DataFrame, folder: str) -> None:
             flags=names(layout.FLAG_COLUMNS),
             targets=names(TARGETS),
         ),
-        "quality": record(**{name: f"count_if({is_so})" for name, is_so in _QUALITY_COUNTS.items()}),
+        "quality": record(**{name: f"count_if({test})" for name, test in _QUALITY_COUNTS.items()}),
     }
     write_json(aggregate(features, [], manifest), manifest_path(folder))
 
@@ -105,13 +106,14 @@ def store_training_splits(
     Raises:
         RuntimeError: If the written sets overlap in time, or do not hold every game once.
     """
-    kept = features.filter(IN_TRAINING)
+    games = Observation()
+    kept = features.filter(IN_TRAINING).observe(games, F.count("*").alias("n"))
     written = write_table(with_split(kept, "game_date", dates), path, partition_by="split")
     summary = split_summary(written, "player_id", "game_date")
     summary = summary.withColumnRenamed("n_entities", "n_players")
     splits = [row.asDict() for row in summary.collect()]
     if not all(split["chronological"] for split in splits):
         raise RuntimeError(f"the sets in {path} overlap in time: {splits}")
-    if (n_written := sum(split["n_rows"] for split in splits)) != (n_kept := kept.count()):
+    if (n_written := sum(split["n_rows"] for split in splits)) != (n_kept := games.get["n"]):
         raise RuntimeError(f"the sets in {path} hold {n_written} games instead of {n_kept}")
     return from_records(features.sparkSession, splits, summary.schema.toDDL())

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from formcast.functions.literals import literal
 from formcast.operators.frames import project
 from formcast.plans.collection import LOG_FIGURES
+from formcast.session import persisted
 from formcast.sources import responses
 from formcast.sources.outputs import write_table
 from formcast.sources.responses import REQUEST, TAGS
@@ -45,8 +46,7 @@ def ingest_responses(cached: DataFrame, endpoint: Endpoint, output_dir: str) ->
     ``reason`` and their ``content``. They never stop the job or hide an earlier usable answer.
     """
     classified = responses.classify(cached.filter(f"endpoint = {literal(endpoint.name)}"))
-    rows = responses.latest_rows(classified, endpoint.table, endpoint.columns).persist()
-    try:
+    with persisted(responses.latest_rows(classified, endpoint.table, endpoint.columns)) as rows:
         bad_answers = project(
             classified.filter("outcome IN ('failed', 'malformed')"),
             TAGS,
@@ -58,8 +58,6 @@ def ingest_responses(cached: DataFrame, endpoint: Endpoint, output_dir: str) ->
         write_table(bad_answers.union(bad_rows), f"{output_dir}/quarantine/{endpoint.name}")
         good_rows = rows.filter("game_id IS NOT NULL").drop("raw_row")
         return write_table(good_rows, endpoint.table.path(output_dir), partition_by="season")
-    finally:
-        rows.unpersist()
 
 
 def store_progress(cached: DataFrame, output_dir: str) -> DataFrame:

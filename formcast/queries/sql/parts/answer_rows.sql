@@ -13,7 +13,8 @@ WITH latest AS (
 ), texts AS (
     SELECT *, [cells[list_position(headers, field)] FOR field IN fields] AS texts FROM entries
 ), numbers AS (
-    SELECT *, [if(isfinite(try_cast(t AS DOUBLE)), try_cast(t AS DOUBLE), NULL) FOR t IN texts] AS xs
+    SELECT *,
+        [if(isfinite(try_cast(t AS DOUBLE)), try_cast(t AS DOUBLE), NULL) FOR t IN texts] AS xs
     FROM texts
 )
 SELECT endpoint, response_id, player_id, player_name, season,

@@ -4,7 +4,8 @@ WITH games AS (
     FROM {{parts/scored_tests}} LEFT JOIN (SELECT player_id, listed_position FROM players)
         USING (player_id)
 ), ranked AS (
-    SELECT *, dense_rank() OVER (PARTITION BY target ORDER BY total_minutes DESC, player_id) AS place
+    SELECT *,
+        dense_rank() OVER (PARTITION BY target ORDER BY total_minutes DESC, player_id) AS place
     FROM games
 ), sliced AS (
     SELECT *, unnest(['overall', 'top_20', 'position', 'rest', 'venue']) AS slice, unnest([

@@ -9,6 +9,6 @@ WITH train AS (
 )
 SELECT fold, cut_date,
     (SELECT count(*) FROM train WHERE game_date < cut_date) AS fit_rows,
-    (SELECT count(*) FROM train WHERE game_date >= cut_date AND coalesce(game_date < next_cut, true))
-        AS test_rows
+    (SELECT count(*) FROM train
+        WHERE game_date >= cut_date AND coalesce(game_date < next_cut, true)) AS test_rows
 FROM cuts

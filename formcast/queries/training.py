@@ -8,8 +8,7 @@ from formcast.models.boosting import CAPPED, SAMPLED
 from formcast.models.data import ModelData
 from formcast.operators.frames import from_records
 from formcast.plans import evaluation, features, linear, publishing, stages, trees
-from formcast.session import scratch_folder, shared_folder
-from formcast.sources.outputs import write_table
+from formcast.session import checkpoint, scratch_folder, shared_folder
 from formcast.sources.schemas import GAME_LOGS, SHOTS
 from formcast.sources.tables import fingerprint, load, load_raw
 
@@ -23,8 +22,7 @@ def _for_one_scan(spark: SparkSession, data_dir: str) -> ModelData:
 
 
 def _for_many_scans(spark: SparkSession, data_dir: str) -> ModelData:
-    table = build_features(*_inputs(spark, data_dir))
-    return ModelData(write_table(table, scratch_folder(spark, "features")), FEATURES)
+    return ModelData(checkpoint(build_features(*_inputs(spark, data_dir))), FEATURES)
 
 
 def _from_manifest(spark: SparkSession, data_dir: str, folder: str) -> ModelData:
@@ -40,12 +38,10 @@ def train_linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def goal_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each target's best linear model against the baseline and the three tiers of goals."""
-    tiers = (
-        tier
-        for model in comparison.linear_sweep(_for_many_scans(spark, data_dir))
-        if model["is_best"]
-        for tier in comparison.goal_scorecard(model["target"], model["val_mae"], model["baseline_mae"])
-    )
+    tiers = []
+    for row in comparison.linear_sweep(_for_many_scans(spark, data_dir)):
+        if row["is_best"]:
+            tiers += comparison.goal_scorecard(row["target"], row["val_mae"], row["baseline_mae"])
     return from_records(spark, tiers, comparison.SCORECARD_SCHEMA)
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from formcast.features.player import DATED_GAME, GAME_KEY, GAMES, game_context, hot_game_flags
 from formcast.functions.basketball import home_flag
 from formcast.functions.bins import Bands, cut
-from formcast.functions.dates import month_label, season_month
-from formcast.functions.literals import literal
+from formcast.functions.dates import SEASON_MONTHS, month_label, season_month
+from formcast.functions.literals import literal, one_of
 from formcast.functions.numbers import exceeds, percent, ratio, tie_key
 from formcast.functions.windows import EARLIER_ROWS, over
 from formcast.operators import distributions
@@ -81,12 +81,10 @@ def rest_impact(logs: DataFrame) -> DataFrame:
 
 def monthly_profile(logs: DataFrame) -> DataFrame:
     """Mean performance in each month from October to April, all years pooled."""
-    labelled = extend(logs, {"month_name": month_label("game_date")})
     means = _means((*TARGETS, "minutes"))
-    return (
-        aggregate(labelled.filter("month_name IS NOT NULL"), ["month_name"], means)
-        .selectExpr(f"{season_month('month_name')} AS season_month", "month_name", *means)
-    )
+    games = extend(logs, {"month": "month(game_date)"}).filter(one_of("month", SEASON_MONTHS))
+    labels = {"season_month": season_month("month"), "month_name": month_label("month")}
+    return extend(aggregate(games, ["month"], means), labels).select(*labels, *means)
 
 
 def _compare(

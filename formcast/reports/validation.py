@@ -9,7 +9,7 @@ from formcast.features.player import GAME_KEY
 from formcast.functions.literals import one_of
 from formcast.functions.numbers import percent
 from formcast.operators import checks
-from formcast.operators.frames import aggregate, extend, project, union_batches
+from formcast.operators.frames import aggregate, extend, union_batches
 from formcast.settings import SEASONS
 from formcast.sources.schemas import GAME_LOGS, SHOTS, Table
 from formcast.sources.tables import game_date, nan_to_null
@@ -74,7 +74,7 @@ def validate_game_logs(stored: DataFrame) -> DataFrame:
             checks.schema_report(stored, *LOG_REQUIREMENTS),
         ]
     )
-    return report.selectExpr("measure", "subject", "bigint(amount) AS n", "pct", "on_date", "passed")
+    return extend(report, {"amount": "bigint(amount)"}).withColumnRenamed("amount", "n")
 
 
 def validate_shots(

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from formcast.operators.frames import broadcast_within, extend
+from formcast.session import persisted
 from formcast.sources import files
 
 Resolver = Callable[[DataFrame, DataFrame], DataFrame]
@@ -62,24 +63,13 @@ class KeyedTable:
         ``resolve`` gets the stored rows of those keys and the changes, and returns the rows to
         keep for them. A key that it leaves out is deleted.
         """
-        state = self._state()
-        folders = state["folders"]
-        changes = changes.persist()
-        try:
+        with persisted(changes):
             n_changes = changes.count()
             if not n_changes:
                 return
-            keys = broadcast_within(changes.select(*self._key).distinct(), n_changes)
-            stored = self._scan(state["schema"], folders.values())
-            matched = stored.join(keys, self._key, "left_semi")
-            resolved = resolve(matched, changes).selectExpr(*stored.columns)
-            touched = self._partitions_of(matched.unionByName(resolved)) if folders else set()
-            rewritten = [folder for name, folder in folders.items() if name in touched]
-            others = self._scan(state["schema"], rewritten).join(keys, self._key, "left_anti")
-            untouched = {name: folder for name, folder in folders.items() if name not in touched}
-            self._commit(resolved.unionByName(others) if rewritten else resolved, untouched)
-        finally:
-            changes.unpersist()
+            keys = broadcast_within(changes.select(*self._key), n_changes)
+            matched = self.read().join(keys, self._key, "left_semi")
+            self._swap(keys, matched, resolve(matched, changes).selectExpr(*matched.columns))
 
     def obsolete_folders(self) -> list[str]:
         """Folders of earlier versions. They can be deleted once no reader uses them."""
@@ -102,6 +92,20 @@ class KeyedTable:
         rows = self._spark.read.schema(schema).parquet(*paths)
         return rows if paths else rows.limit(0)
 
+    def _swap(self, keys: DataFrame, old_rows: DataFrame, new_rows: DataFrame) -> None:
+        """Rewrite the partitions that the rows of ``keys`` leave or enter."""
+        state = self._state()
+        folders = state["folders"]
+        if not folders:
+            self._commit(new_rows, untouched={})
+            return
+        with persisted(new_rows):
+            touched = self._partitions_of(old_rows.union(new_rows))
+            rewritten = [folder for name, folder in folders.items() if name in touched]
+            untouched = {name: folder for name, folder in folders.items() if name not in touched}
+            others = self._scan(state["schema"], rewritten).join(keys, self._key, "left_anti")
+            self._commit(new_rows.unionByName(others), untouched)
+
     def _partitions_of(self, rows: DataFrame) -> set[str]:
         labels = rows.selectExpr(self._label).distinct().collect()
         return {f"{_PART}={label}" for (label,) in labels}

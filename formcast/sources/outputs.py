@@ -1,8 +1,11 @@
 """Writing result tables. Each write replaces the earlier table and returns what it stored."""
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from collections.abc import Callable, Mapping
 
-from formcast.operators.frames import extend
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from formcast.operators.frames import Record, extend, from_records
+from formcast.session import run_concurrently
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -20,6 +23,19 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> Da
     return stored
 
 
+def write_reports(
+    spark: SparkSession, reports: Mapping[str, Callable[[], DataFrame]], output_dir: str
+) -> DataFrame:
+    """Build and store named reports side by side, and list their sizes as read back."""
+
+    def store(name: str) -> Record:
+        stored = write_table(reports[name](), f"{output_dir}/{name}")
+        return {"report": name, "n_rows": stored.count(), "n_columns": len(stored.columns)}
+
+    sizes = run_concurrently(spark, store, reports)
+    return from_records(spark, sizes, "report string, n_rows bigint, n_columns int")
+
+
 def write_csv(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Store a short report as one CSV file with a header, or one per value of ``partition_by``."""
     _writer(df.coalesce(1), partition_by).csv(path, header=True)

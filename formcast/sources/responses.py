@@ -29,11 +29,12 @@ _NUMBER = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
 def classify(responses: DataFrame) -> DataFrame:
     """Add each answer's ``headers``, its ``entries`` and its ``outcome``, one of ``OUTCOMES``."""
     # Inside a list that ends in a marker, text after the JSON value makes the parse fail.
-    document = "try_parse_json(concat('[[', payload, '], 0]'))"
+    document = "IF(http_status = 200, try_parse_json(concat('[[', payload, '], 0]')), NULL)"
     result_set = f"try_variant_get(_json, '$[0][0].resultSets[0]', {literal(RESULT_SET_SCHEMA)})"
-    is_alone = "try_variant_get(_json, '$[0][1]') IS NULL AND try_variant_get(_json, '$[1]', 'int') = 0"
+    is_alone = """
+        try_variant_get(_json, '$[0][1]') IS NULL AND try_variant_get(_json, '$[1]') IS NOT NULL"""
     # Generators keep Catalyst from repeating the parse in every filter on its result.
-    parsed = responses.selectExpr("*", f"explode(array(IF(http_status = 200, {document}, NULL))) AS _json")
+    parsed = responses.selectExpr("*", f"explode(array({document})) AS _json")
     opened = parsed.selectExpr(
         *responses.columns,
         f"inline_outer(array(IF({is_alone}, {result_set}, NULL))) AS (headers, entries)",

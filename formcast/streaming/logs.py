@@ -44,7 +44,8 @@ def _update_form(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     known = stored.selectExpr("player_id", "inline(recent_games)")
     recent = player.latest_games(known.unionByName(arrived), max(FORM_WINDOWS))
     means = {
-        name: f"avg(IF(games_ago <= {n}, {figure}, NULL))" for name, (figure, n) in FORM_MEANS.items()
+        name: f"avg(IF(games_ago <= {n}, {figure}, NULL))"
+        for name, (figure, n) in FORM_MEANS.items()
     }
     return aggregate(
         recent,

@@ -4,15 +4,19 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from formcast.operators.segments import MIN_HOT_ROWS_SETTING
+from formcast.models.data import ModelData
+from formcast.plans.features import read_model_data, store_features
 from formcast.session import create_session
-from tests.helpers import session_settings
+from formcast.sources.schemas import GAME_LOGS, SHOTS
+from formcast.sources.tables import load
+from tests.helpers import SPLIT_EVERYTHING, session_settings
+from tests.league import write_league
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = create_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
+        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "3g"}
     )
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -25,7 +29,21 @@ def data_dir() -> str:
 
 @pytest.fixture
 def split_everything(spark: SparkSession) -> Iterator[None]:
-    """Make entities of a few rows hot, so that small tables take the path of very large ones."""
-    settings = {MIN_HOT_ROWS_SETTING: "6", "spark.sql.shuffle.partitions": "32"}
-    with session_settings(spark, settings):
+    with session_settings(spark, SPLIT_EVERYTHING):
         yield
+
+
+@pytest.fixture(scope="session")
+def league_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = str(tmp_path_factory.mktemp("league"))
+    write_league(folder)
+    return folder
+
+
+@pytest.fixture(scope="session")
+def model_data(
+    spark: SparkSession, data_dir: str, tmp_path_factory: pytest.TempPathFactory
+) -> ModelData:
+    folder = str(tmp_path_factory.mktemp("features"))
+    store_features(load(spark, data_dir, GAME_LOGS), load(spark, data_dir, SHOTS), folder)
+    return read_model_data(spark, folder)

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import replace
 from pathlib import Path
 
 import duckdb
@@ -12,10 +13,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from formcast.models.boosting import FAMILIES
 from formcast.operators.frames import Record, from_records
+from formcast.operators.segments import MIN_HOT_ROWS_SETTING
+from formcast.plans.publishing import Training
 from formcast.sources.schemas import Table
 from formcast.sources.tables import typed
 
+# Makes entities of a few rows hot, so that small tables take the path of very large ones.
+SPLIT_EVERYTHING = {MIN_HOT_ROWS_SETTING: "6", "spark.sql.shuffle.partitions": "12"}
+
+# Both families with a few small trees, for tests of what happens around the boosting.
+QUICK_TRAINING = Training(
+    tuple(
+        replace(
+            family,
+            defaults={t: replace(s, trees=2, depth=2) for t, s in family.defaults.items()},
+        )
+        for family in FAMILIES
+    )
+)
+
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
@@ -67,8 +85,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert _columns(actual) == _columns(expected), (_columns(actual), _columns(expected))
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
-        wrong = {name: (got[name], wanted[name]) for name in got if not _same(got[name], wanted[name])}
-        assert not wrong, f"{wrong} in {got}"
+        wrong = {name: wanted[name] for name in got if not _same(got[name], wanted[name])}
+        assert not wrong, f"expected {wrong} in {got}"
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
