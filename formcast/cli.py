@@ -30,6 +30,7 @@ from formcast.streaming import shots as shot_streams
 Command = Callable[[Run, argparse.Namespace], DataFrame]
 
 FOLDER_OPTIONS = ("raw", "processed", "models", "results")
+EXTRACT_TABLES = {t.name: t for t in (schemas.LEAGUE_LOG, schemas.GAME_LOGS, schemas.SHOTS)}
 STREAMS = ("log_upserts", "player_form", "game_zone_totals", "daily_shot_checks", "orphan_shots")
 
 
@@ -67,6 +68,12 @@ def _ingest(run: Run, options: argparse.Namespace) -> DataFrame:
     return ingestion.store_progress(cached, folder).filter("pending")
 
 
+def _ingest_files(run: Run, options: argparse.Namespace) -> DataFrame:
+    """Combine the CSV or JSON-lines extracts in the data folder into one typed table."""
+    table, folder = EXTRACT_TABLES[options.table], f"{run.folders.raw}/extracted"
+    return ingestion.ingest_extracts(run.spark, run.data_dir, table, options.format, folder)
+
+
 def _refresh(run: Run, options: argparse.Namespace) -> DataFrame:
     """Merge the daily updates into the stored game logs and rolling averages."""
     logs, updates = _load(run, schemas.GAME_LOGS), _load(run, schemas.LOG_UPDATES)
@@ -150,6 +157,9 @@ def build_parser() -> argparse.ArgumentParser:
     add("validate", _validate)
     add("explore", _explore)
     add("ingest", _ingest)
+    ingest_files = add("ingest-files", _ingest_files)
+    ingest_files.add_argument("table", choices=EXTRACT_TABLES)
+    ingest_files.add_argument("format", choices=("csv", "json"))
     add("refresh", _refresh)
     add("forecast", _forecast)
     tune = add("tune", _tune)

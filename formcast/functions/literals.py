@@ -20,6 +20,11 @@ def literal(value: Value) -> str:
     return str(value)
 
 
+def array(items: Iterable[str]) -> str:
+    """An array of the given expressions."""
+    return f"array({', '.join(items)})"
+
+
 def one_of(value: str, choices: Iterable[Value]) -> str:
     """Whether ``value`` equals one of ``choices``."""
     return f"{value} IN ({', '.join(map(literal, choices))})"

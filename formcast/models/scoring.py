@@ -9,12 +9,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formcast.functions.literals import literal
+from formcast.functions.literals import array, literal
 from formcast.models.baseline import baseline_feature
 from formcast.models.boosting import TreeModel
 from formcast.models.layout import VECTOR, assemble_features
 from formcast.models.linear import LinearModel
-from formcast.operators.frames import to_long
+from formcast.operators.frames import project
 from formcast.operators.metrics import regression_metrics
 from formcast.settings import TARGETS
 
@@ -61,12 +61,31 @@ def baselines(targets: Sequence[str] = TARGETS) -> dict[tuple[str, str], Model]:
 
 
 def score(games: DataFrame, models: Candidates, keep: Sequence[str]) -> DataFrame:
-    """One row per game and model: ``keep``, ``target``, ``model``, ``actual`` and ``predicted``.
+    """One row per game and model: ``keep``, ``target``, ``model``, ``actual`` and ``predicted``."""
+    targets, names = zip(*models, strict=True)
+    return _forecasts(games, models, keep).selectExpr(
+        *keep,
+        f"{array(map(literal, targets))}[place] AS target",
+        f"{array(map(literal, names))}[place] AS model",
+        "actual",
+        "predicted",
+    )
 
-    A member that several blends share is evaluated once.
-    """
-    blends = {key: m if isinstance(m, Blend) else Blend((m,), (1.0,)) for key, m in models.items()}
-    members = list(dict.fromkeys(m for blend in blends.values() for m in blend.members))
+
+def measure(games: DataFrame, models: Candidates) -> Accuracies:
+    """The accuracy of every model on each ``split`` of ``games``."""
+    keys = list(models)
+    metrics = regression_metrics(_forecasts(games, models, ["split"]), ["place", "split"])
+    return Accuracies(
+        ((*keys[place], split), Accuracy(*figures))
+        for place, split, *figures in metrics.select("place", "split", *Accuracy._fields).collect()
+    )
+
+
+def _forecasts(games: DataFrame, models: Candidates, keep: Sequence[str]) -> DataFrame:
+    """Per game and ``place`` in ``models``. A member of several blends is evaluated once."""
+    blends = [m if isinstance(m, Blend) else Blend((m,), (1.0,)) for m in models.values()]
+    members = list(dict.fromkeys(member for blend in blends for member in blend.members))
     linear = [member for member in members if isinstance(member, LinearModel)]
     trees = [member for member in members if isinstance(member, TreeModel)]
 
@@ -79,16 +98,19 @@ def score(games: DataFrame, models: Candidates, keep: Sequence[str]) -> DataFram
         renamed = {member.ensemble.predictionCol: outputs[member]}
         games = member.ensemble.transform(vectors, renamed).drop(VECTOR)
 
-    rows = {}
-    for i, ((target, name), blend) in enumerate(blends.items()):
+    def weighted_sum(blend: Blend) -> str:
         terms = zip(blend.weights, blend.members, strict=True)
-        rows[i] = {
-            "target": literal(target),
-            "model": literal(name),
-            "actual": target,
-            "predicted": " + ".join(f"{literal(weight)} * {outputs[m]}" for weight, m in terms),
-        }
-    return to_long(games, keep, "_place", rows).drop("_place")
+        return " + ".join(f"{literal(weight)} * {outputs[member]}" for weight, member in terms)
+
+    side_by_side = {
+        "_actuals": array(target for target, _ in models),
+        "_forecasts": array(map(weighted_sum, blends)),
+    }
+    return (
+        project(games, keep, side_by_side)
+        .selectExpr(*keep, "_actuals", "posexplode(_forecasts) AS (place, predicted)")
+        .selectExpr(*keep, "place", "_actuals[place] AS actual", "predicted")
+    )
 
 
 def _linear_forecasts(models: Sequence[LinearModel]) -> Column:
@@ -110,12 +132,3 @@ def _linear_forecasts(models: Sequence[LinearModel]) -> Column:
         return pa.ListArray.from_arrays(offsets, pa.array(forecasts.ravel(), from_pandas=True))
 
     return forecast(F.expr(f"array({', '.join(f'double({name})' for name in features)})"))
-
-
-def measure(games: DataFrame, models: Candidates) -> Accuracies:
-    """The accuracy of every model on each ``split`` of ``games``."""
-    metrics = regression_metrics(score(games, models, ["split"]), ["target", "model", "split"])
-    return Accuracies(
-        ((row.target, row.model, row.split), Accuracy(row.n, row.mae, row.rmse, row.r2))
-        for row in metrics.collect()
-    )

@@ -25,6 +25,7 @@ TOP_FEATURES = 20
 MATRIX_SCHEMA = "feature_1 string, feature_2 string, correlation double"
 PAIR_SCHEMA = """
     feature_1 string, feature_2 string, correlation double, rank int, pairs_1 int, pairs_2 int"""
+REDUNDANCY_SCHEMA = "feature string, pairs int, rank int"
 CORRELATION_SCHEMA = """
     target string, feature string, pearson double, spearman double, pearson_rank int,
     spearman_rank int, is_weak boolean"""
@@ -69,6 +70,17 @@ def redundant_pairs(data: ModelData) -> list[Record]:
     ]
 
 
+def redundancy_counts(data: ModelData, top: int = 10) -> list[Record]:
+    """The ``top`` features that occur in most redundant pairs. Ties keep the feature order."""
+    pairs = redundant_pairs(data)
+    counts = Counter(pair[side] for pair in pairs for side in ("feature_1", "feature_2"))
+    ordered = sorted(counts, key=lambda name: (-counts[name], data.features.index(name)))
+    return [
+        {"feature": feature, "pairs": counts[feature], "rank": rank}
+        for rank, feature in enumerate(ordered[:top], 1)
+    ]
+
+
 def strongest_correlation(data: ModelData, feature: str) -> float | None:
     """A feature's largest absolute Pearson correlation with a target; None if none is defined."""
     correlations = (data.train_moments.correlation(feature, target) for target in TARGETS)

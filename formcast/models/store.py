@@ -28,6 +28,7 @@ def save_model(spark: SparkSession, model: Model, folder: str) -> None:
         for i, member in enumerate(model.members):
             save_model(spark, member, f"{folder}/member_{i}")
     elif isinstance(model, TreeModel):
+        files.claim(spark, f"{folder}/ensemble")
         model.ensemble.write().overwrite().save(f"{folder}/ensemble")
     else:
         document |= {"weights": model.weights, "intercept": model.intercept}

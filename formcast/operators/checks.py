@@ -1,6 +1,6 @@
 """Data checks. They report what they find and never stop a job or change its data.
 
-Each returns findings with the same columns, ready to be appended into one report: ``measure``,
+Most return findings with the same columns, ready to be appended into one report: ``measure``,
 ``subject`` (empty if none), ``amount``, ``pct``, ``on_date`` and ``passed`` (null for a figure
 that is only informative).
 """
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from formcast.functions.literals import literal
 from formcast.functions.numbers import percent
-from formcast.operators.frames import Record, aggregate, extend, from_records, to_long
+from formcast.operators.frames import Record, aggregate, extend, from_records, project, to_long
 
 FINDING_SCHEMA = (
     "measure string, subject string, amount double, pct double, on_date date, passed boolean"
@@ -163,6 +163,19 @@ def schema_report(df: DataFrame, required: Sequence[str], types: Mapping[str, st
     return from_records(df.sparkSession, records, FINDING_SCHEMA)
 
 
+def null_rates(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column: its nulls, their percentage, and the mean percentage over all the columns."""
+    nulls = {f"{name}_nulls": f"count(*) - count({name})" for name in columns}
+    totals = aggregate(df, [], {"n": "count(*)", **nulls})
+    overall = percent(" + ".join(nulls), f"n * {len(columns)}")
+    rows = {name: {"n_null": f"{name}_nulls"} for name in columns}
+    return project(
+        to_long(extend(totals, {"overall": overall}), ["n", "overall"], "column_name", rows),
+        ["column_name", "n_null"],
+        {"null_pct": percent("n_null", "n"), "mean_null_pct": "overall"},
+    )
+
+
 def flag_summary(df: DataFrame, flags: Sequence[str]) -> DataFrame:
     """Per 0/1 column: how many rows have it set and unset, and the percentage set."""
     totals = aggregate(df, [], {"n": "count(*)", **{f"n_{f}": f"count_if({f} = 1)" for f in flags}})

@@ -5,6 +5,7 @@ from itertools import combinations_with_replacement, product
 
 from pyspark.sql import DataFrame
 
+from formcast.functions.literals import array, literal
 from formcast.functions.numbers import ratio, tie_key
 from formcast.operators.distributions import cumulate, frequencies
 from formcast.operators.frames import (
@@ -28,8 +29,12 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     The correlation is null where either column is constant on those rows.
     """
     pairs = list(combinations_with_replacement(columns, 2))
-    cells = ", ".join(f"struct(double({a}) AS x, double({b}) AS y)" for a, b in pairs)
-    points = df.selectExpr(f"posexplode(array({cells})) AS (pair, point)").select("pair", "point.*")
+    indices = array(f"array({columns.index(a)}, {columns.index(b)})" for a, b in pairs)
+    points = (
+        df.selectExpr(f"{array(f'double({name})' for name in columns)} AS figures")
+        .selectExpr("figures", f"posexplode({indices}) AS (pair, places)")
+        .selectExpr("pair", "figures[places[0]] AS x", "figures[places[1]] AS y")
+    )
     r = ratio("covar_pop(x, y)", "sqrt(var_pop(x) * var_pop(y))")
     measured = aggregate(
         points.filter("x IS NOT NULL AND y IS NOT NULL"),
@@ -69,8 +74,9 @@ def rank_correlations(df: DataFrame, features: Sequence[str], targets: Sequence[
         df = extend(df, {"_key": tie_key(target)})
         df = df.join(project(own, [], {"_key": "value", rank: "rank"}), "_key")
 
-    values = ", ".join(tie_key(feature) for feature in features)
-    cells = df.selectExpr(*ranks.values(), f"posexplode(array({values})) AS (place, value)")
+    values = array(f"double({feature})" for feature in features)
+    cells = df.selectExpr(*ranks.values(), f"posexplode({values}) AS (place, value)")
+    cells = extend(cells, {"value": tie_key("value")})
     sums = {
         "n": "count(*)",
         **{f"{rank}_sum": f"sum({rank})" for rank in ranks.values()},
@@ -82,10 +88,9 @@ def rank_correlations(df: DataFrame, features: Sequence[str], targets: Sequence[
         target: ratio(f"sum({_CENTRED_RANK} * {rank}_sum)", f"sqrt({spread} * sum({rank}_squares))")
         for target, rank in ranks.items()
     }
-    names = ", ".join(f"'{feature}'" for feature in features)
     return to_long(
         aggregate(counts, ["place"], rho),
-        [f"array({names})[place] AS feature"],
+        [f"{array(map(literal, features))}[place] AS feature"],
         "target",
         {target: {"spearman": target} for target in targets},
     )

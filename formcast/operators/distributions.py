@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from formcast.functions.bins import equal_width_bin, lower_edge
-from formcast.functions.literals import literal
+from formcast.functions.literals import array, literal
 from formcast.functions.numbers import exceeds, flag, percent, ratio
 from formcast.operators.frames import aggregate, broadcast_if_small, extend, project
 from formcast.operators.history import FeatureSet, with_history
@@ -128,7 +128,7 @@ def quantile_bins(df: DataFrame, value: str, by: Sequence[str], bins: int) -> Da
     is_new = exceeds("edge", "get(_edges, i - 1)")
     edges = extend(
         describe(frequencies(df, value, by), by, levels),
-        {"_edges": f"array({', '.join(levels)})"},
+        {"_edges": array(levels)},
         {"_edges": f"filter(_edges, (edge, i) -> i = 0 OR {is_new})"},
     ).select(*by, "_edges")
     edges_below = " + ".join(flag(exceeds(value, f"get(_edges, {i})")) for i in range(bins))
@@ -161,7 +161,8 @@ def density_grid(
 def value_counts(df: DataFrame, column: str, also: Mapping[str, str] | None = None) -> DataFrame:
     """Per non-null label in a categorical column: ``n``, ``share_pct`` and the aggregates ``also``.
 
-    Shares are of all rows, including those without a label.
+    Shares are of all rows, including those without a label. The labels are taken to be a
+    vocabulary: their counts are few enough to be totalled in one task.
     """
     counts = aggregate(df, [column], {"n": "count(*)", **(also or {})})
     shares = extend(counts, {"share_pct": percent("n", "sum(n) OVER ()")})

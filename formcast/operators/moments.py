@@ -13,11 +13,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MERGE_TASKS = 8
+MERGE_TASKS = 64
 _PARTIAL_SCHEMA = "part bigint, packed array<double>"
 
 
@@ -95,7 +96,7 @@ def moments_by_part(df: DataFrame, columns: Sequence[str], part: str) -> dict[in
     partials = (
         df.selectExpr(f"bigint({part}) AS _part", *(f"double({name}) AS {name}" for name in names))
         .mapInArrow(reduce_rows, _PARTIAL_SCHEMA)
-        .repartition(MERGE_TASKS)
+        .repartition(F.pmod(F.hash("packed"), MERGE_TASKS))
         .mapInArrow(reduce_partials, _PARTIAL_SCHEMA)
     )
     return _merge(_from_batches(names, partials.toArrow().to_batches()))

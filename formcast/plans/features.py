@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from formcast.features import table as layout
 from formcast.features.player import IN_TRAINING
-from formcast.functions.literals import literal
+from formcast.functions.literals import array, literal
 from formcast.functions.numbers import percent
 from formcast.models.data import ModelData
 from formcast.operators.frames import aggregate, from_records, project
@@ -49,7 +49,7 @@ def store_manifest(features: DataFrame, folder: str) -> None:
     """Describe a feature table in nested JSON: its size, its columns and its flagged games."""
 
     def names(columns: tuple[str, ...]) -> str:
-        return f"array({', '.join(map(literal, columns))})"
+        return array(map(literal, columns))
 
     def record(**fields: str) -> str:
         return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"

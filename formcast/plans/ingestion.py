@@ -1,15 +1,15 @@
-"""Turning the service's cached answers into typed tables, and listing what to ask for again."""
+"""Turning cached answers and landed extracts into typed tables, and listing what is missing."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from formcast.functions.literals import literal
-from formcast.operators.frames import project
+from formcast.operators.frames import extend
 from formcast.plans.collection import LOG_FIGURES
 from formcast.session import persisted
-from formcast.sources import responses
+from formcast.sources import responses, tables
 from formcast.sources.outputs import write_table
 from formcast.sources.responses import REQUEST, TAGS
 from formcast.sources.schemas import GAME_LOGS, SHOTS, Table
@@ -46,18 +46,37 @@ def ingest_responses(cached: DataFrame, endpoint: Endpoint, output_dir: str) ->
     ``reason`` and their ``content``. They never stop the job or hide an earlier usable answer.
     """
     classified = responses.classify(cached.filter(f"endpoint = {literal(endpoint.name)}"))
-    with persisted(responses.latest_rows(classified, endpoint.table, endpoint.columns)) as rows:
-        bad_answers = project(
-            classified.filter("outcome IN ('failed', 'malformed')"),
-            TAGS,
-            {"reason": "outcome", "content": "payload"},
-        )
-        bad_rows = project(
-            rows.filter("game_id IS NULL"), TAGS, {"reason": "'no_game_id'", "content": "raw_row"}
-        )
-        write_table(bad_answers.union(bad_rows), f"{output_dir}/quarantine/{endpoint.name}")
-        good_rows = rows.filter("game_id IS NOT NULL").drop("raw_row")
-        return write_table(good_rows, endpoint.table.path(output_dir), partition_by="season")
+    rows = responses.extract_rows(classified, endpoint.table, endpoint.columns)
+    return _store_and_quarantine(rows, endpoint.table, TAGS, output_dir, partition_by="season")
+
+
+def ingest_extracts(
+    spark: SparkSession, folder: str, table: Table, file_format: str, output_dir: str
+) -> DataFrame:
+    """Store the CSV or JSON-lines extracts under ``folder`` as one typed table.
+
+    Lines that do not fit the schema go to a quarantine table, with the name of their file.
+    """
+    lines = extend(
+        tables.load_extracts(spark, folder, table, file_format),
+        {"reason": f"IF({tables.BAD_RECORD} IS NULL, NULL, 'malformed')"},
+    ).withColumnRenamed(tables.BAD_RECORD, "content")
+    return _store_and_quarantine(lines, table, [tables.SOURCE_FILE], output_dir)
+
+
+def _store_and_quarantine(
+    rows: DataFrame,
+    table: Table,
+    origin: Sequence[str],
+    output_dir: str,
+    partition_by: str | None = None,
+) -> DataFrame:
+    """Set aside the rows that have a ``reason`` for rejection, and store the others."""
+    with persisted(rows):
+        rejected = rows.filter("reason IS NOT NULL").select(*origin, "reason", "content")
+        write_table(rejected, f"{output_dir}/quarantine/{table.name}")
+        accepted = rows.filter("reason IS NULL").drop("reason", "content")
+        return write_table(accepted, table.path(output_dir), partition_by)
 
 
 def store_progress(cached: DataFrame, output_dir: str) -> DataFrame:

@@ -75,6 +75,11 @@ def scoring_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     return box_scores.scoring_zscores(load(spark, data_dir, GAME_LOGS))
 
 
+def scoring_zscore_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A histogram of every game's points on the player's own scale."""
+    return box_scores.scoring_zscore_histogram(load(spark, data_dir, GAME_LOGS))
+
+
 def scoring_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games more than two standard deviations from the player's scoring mean."""
     return box_scores.scoring_outliers(load(spark, data_dir, GAME_LOGS))

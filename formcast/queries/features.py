@@ -121,6 +121,11 @@ def feature_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.manifest_summary(jobs.read_manifest(spark, folder))
 
 
+def feature_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each feature and target is missing, which keeps a game from the models."""
+    return checks.null_rates(_feature_table(spark, data_dir), (*table.FEATURES, *TARGETS))
+
+
 def flag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each 0/1 column of the feature table is set: roles, phases, rest and quality."""
     return checks.flag_summary(_feature_table(spark, data_dir), table.INDICATORS)

@@ -74,6 +74,12 @@ def redundant_feature_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return from_records(spark, pairs, selection.PAIR_SCHEMA)
 
 
+def redundancy_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten features that occur in most redundant pairs."""
+    counts = selection.redundancy_counts(_for_one_scan(spark, data_dir))
+    return from_records(spark, counts, selection.REDUNDANCY_SCHEMA)
+
+
 def feature_target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature's Pearson and Spearman correlation with every target."""
     correlations = selection.target_correlations(_for_many_scans(spark, data_dir))

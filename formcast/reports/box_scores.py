@@ -189,6 +189,13 @@ def scoring_zscores(logs: DataFrame) -> DataFrame:
     return games.selectExpr(*DATED_GAME, "player_name", "matchup", "pts", *scores.columns)
 
 
+def scoring_zscore_histogram(logs: DataFrame, bins: int = 50) -> DataFrame:
+    """The distribution of the ``scoring_zscores``: how heavy the tails of scoring are."""
+    scores = melt(scoring_zscores(logs), [], "measure", ["z_score"])
+    counts = frequencies(scores, "value", ["measure"])
+    return distributions.histogram(counts, ["measure"], bins).drop("measure")
+
+
 def scoring_outliers(logs: DataFrame, deviations: float = 2.0, top: int = 10) -> DataFrame:
     """The games far from the player's scoring mean, their share, and the highest ones ranked."""
     unusual = exceeds("abs(z_score)", literal(deviations))

@@ -74,8 +74,7 @@ def zone_share_by_season(shots: DataFrame) -> DataFrame:
 
 def attach_names(players: DataFrame, logs: DataFrame) -> DataFrame:
     """Add to one row per player the first, in code-point order, of the names in the logs."""
-    spellings = aggregate(logs, ["player_id", "player_name"], {"games": "count(*)"})
-    names = aggregate(spellings, ["player_id"], {"player_name": "min_by(player_name, player_name)"})
+    names = aggregate(logs, ["player_id"], {"player_name": "min(player_name)"})
     others = [name for name in players.columns if name != "player_id"]
     return players.join(names, "player_id", "left").select("player_id", "player_name", *others)
 

@@ -25,6 +25,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The tables compress tenfold and windows cost much per row, so small pieces deserve a task.
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Two tables already partitioned by player are joined on player and game without a shuffle.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

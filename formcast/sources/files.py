@@ -46,6 +46,21 @@ def signature(spark: SparkSession, path: str) -> str:
     )
 
 
+def claim(spark: SparkSession, path: str) -> None:
+    """Mark ``path`` as an output that may be replaced, with a hidden file next to it.
+
+    Raises:
+        FileExistsError: If the path holds something and has not been claimed before.
+    """
+    file_system, location = _locate(spark, path)
+    location = file_system.makeQualified(location)
+    marker = f"{location.getParent().toString()}/_{location.getName()}.formcast"
+    if not exists(spark, marker):
+        if file_system.exists(location) and len(file_system.listStatus(location)):
+            raise FileExistsError(f"{path} is not an output of formcast and is not replaced")
+        write_document(spark, marker, {"output": path})
+
+
 def write_document(spark: SparkSession, path: str, document: Document) -> None:
     """Write one JSON file, replacing an earlier one. Dates are written in ISO form."""
     file_system, location = _locate(spark, path)

@@ -1,4 +1,8 @@
-"""Writing result tables. Each write replaces the earlier table and returns what it stored."""
+"""Writing result tables. Each write returns what it stored, as read back.
+
+A write replaces an earlier output of this library and nothing else: a mistyped folder, or the
+folder of the raw tables, is refused.
+"""
 
 from collections.abc import Callable, Mapping
 
@@ -6,6 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from formcast.operators.frames import Record, extend, from_records
 from formcast.session import run_concurrently
+from formcast.sources import files
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -14,7 +19,7 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> Da
     With ``partition_by``, a text column without nulls, every value present gets a folder that
     can be read on its own, and ``path`` reads as the combined table.
     """
-    _writer(df, partition_by).parquet(path)
+    _writer(df, path, partition_by).parquet(path)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     if partition_by:
         # Spark reads the folder of the empty text back as null.
@@ -38,16 +43,17 @@ def write_reports(
 
 def write_csv(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Store a short report as one CSV file with a header, or one per value of ``partition_by``."""
-    _writer(df.coalesce(1), partition_by).csv(path, header=True)
+    _writer(df.coalesce(1), path, partition_by).csv(path, header=True)
     return df.sparkSession.read.schema(df.schema).csv(path, header=True).selectExpr(*df.columns)
 
 
 def write_json(df: DataFrame, path: str) -> DataFrame:
     """Store ``df`` as JSON lines, keeping null fields."""
-    _writer(df, None).json(path, ignoreNullFields=False)
+    _writer(df, path).json(path, ignoreNullFields=False)
     return df.sparkSession.read.schema(df.schema).json(path)
 
 
-def _writer(df: DataFrame, partition_by: str | None) -> DataFrameWriter:
+def _writer(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrameWriter:
+    files.claim(df.sparkSession, path)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     return writer.partitionBy(partition_by) if partition_by else writer

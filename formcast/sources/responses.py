@@ -47,26 +47,39 @@ def classify(responses: DataFrame) -> DataFrame:
     return extend(opened, {"outcome": outcome})
 
 
-def latest_rows(classified: DataFrame, table: Table, columns: Sequence[str]) -> DataFrame:
-    """The rows of each request's latest usable answer, with ``columns`` typed as in ``table``.
+def extract_rows(classified: DataFrame, table: Table, columns: Sequence[str]) -> DataFrame:
+    """The rows of each request's latest usable answer, and everything that had to be rejected.
 
-    Every row also has the ``TAGS`` of its answer, and a row without a game id keeps its
-    ``raw_row``. Absent headers, absent cells and cells of the wrong kind give null.
+    A row has the ``TAGS`` of its answer and ``columns``, typed as in ``table``. Absent headers,
+    absent cells and cells of the wrong kind give null. Each failed or malformed answer, and each
+    row without a game id, has a ``reason`` for its rejection and its original ``content``.
     """
-    usable = classified.filter("outcome = 'usable'")
-    latest = first_per_key(usable, REQUEST, "fetched_at DESC, response_id DESC")
+    # A rejected answer forms a group of its own, so that one parse serves both kinds of row.
+    answers = extend(
+        classified.filter("outcome != 'empty'"),
+        {
+            "_rejected": "IF(outcome = 'usable', NULL, response_id)",
+            "payload": "IF(outcome = 'usable', NULL, payload)",
+            "entries": "IF(outcome = 'usable', entries, NULL)",
+        },
+    )
+    latest = first_per_key(answers, [*REQUEST, "_rejected"], "fetched_at DESC, response_id DESC")
     places = {
         f"_{name}_at": f"int(array_position(_names, {literal(HEADER_OF.get(name, name))})) - 1"
         for name in columns
     }
-    located = extend(latest, {"_names": "transform(headers, header -> lower(header))"}, places)
-    cells = project(
-        project(located, [*TAGS, *places], {"_cells": "explode(entries)"}),
-        [*TAGS, "_cells"],
+    cells = extend(
+        latest,
+        {"_names": "transform(headers, header -> lower(header))"},
+        places,
+        {"_cells": "explode_outer(entries)"},
         {name: f"get(_cells, _{name}_at)" for name in columns},
     )
-    values = {name: _convert(name, table.columns[name]) for name in columns}
-    values["raw_row"] = "IF(game_id IS NULL, to_json(_cells), NULL)"
+    values = {
+        **{name: _convert(name, table.columns[name]) for name in columns},
+        "reason": "IF(outcome = 'usable', IF(game_id IS NULL, 'no_game_id', NULL), outcome)",
+        "content": "IF(game_id IS NULL, coalesce(payload, to_json(_cells)), NULL)",
+    }
     return typed(project(cells, TAGS, values), table)
 
 

@@ -2,6 +2,7 @@
 
 import hashlib
 from collections.abc import Iterable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from formcast.sources import files
 from formcast.sources.schemas import Table
 
 BAD_RECORD = "bad_record"
+SOURCE_FILE = "source_file"
 
 
 def load(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
@@ -28,6 +30,24 @@ def load_as_stored(spark: SparkSession, data_dir: str, table: Table) -> DataFram
     return spark.read.parquet(table.path(data_dir))
 
 
+def load_leniently(
+    spark: SparkSession, data_dir: str, table: Table, stored: DataFrame
+) -> DataFrame:
+    """Like ``load``, for files that may deviate from the declared schema as ``stored`` shows.
+
+    An absent column is null, and so is a value that cannot be converted to its declared type.
+    """
+    found = {name.lower(): data_type for name, data_type in stored.dtypes}
+    readable = {name: found.get(name, declared) for name, declared in table.columns.items()}
+    conversions = {
+        name: f"try_cast({name} AS {declared})"
+        for name, declared in table.columns.items()
+        if readable[name] != declared and name != "game_date"
+    }
+    raw = load_raw(spark, data_dir, replace(table, columns=readable))
+    return typed(extend(raw, conversions), table)
+
+
 def load_stream(
     spark: SparkSession, data_dir: str, table: Table, max_files_per_batch: int | None = None
 ) -> DataFrame:
@@ -45,8 +65,9 @@ def load_stream(
 def load_extracts(spark: SparkSession, folder: str, table: Table, file_format: str) -> DataFrame:
     """Combine CSV or JSON-lines extracts of a raw table that have landed under ``folder``.
 
-    Subfolders such as ``season=2019-20`` tag their rows. A line that does not fit the schema is
-    kept, with its text in ``bad_record``. CSV files have a header and the declared column order.
+    Subfolders such as ``season=2019-20`` tag their rows, and ``source_file`` tells where each
+    came from. A line that does not fit the schema is kept, with its text in ``bad_record``. CSV
+    files have a header and the declared column order.
     """
     extracts = (
         spark.read.format(file_format)
@@ -54,7 +75,8 @@ def load_extracts(spark: SparkSession, folder: str, table: Table, file_format: s
         .options(header=True, mode="PERMISSIVE", columnNameOfCorruptRecord=BAD_RECORD)
         .load(folder)
     )
-    return typed(extracts.select(*table.columns, BAD_RECORD), table)
+    origin = {SOURCE_FILE: "_metadata.file_path"}
+    return typed(project(extracts, [*table.columns, BAD_RECORD], origin), table)
 
 
 def fingerprint(spark: SparkSession, data_dir: str, tables: Iterable[Table]) -> str:
@@ -79,16 +101,3 @@ def game_date(df: DataFrame, table: Table) -> str:
     if dict(df.dtypes)["game_date"].startswith(("date", "timestamp")):
         return "date(game_date)"
     return parse_date("string(game_date)", table.date_forms)
-
-
-def conform(stored: DataFrame, table: Table) -> DataFrame:
-    """A stored table in its declared schema, made ``typed``, however its files deviate.
-
-    An absent column is null, and so is a value that cannot be converted to its declared type.
-    """
-    present = {name.lower() for name in stored.columns}
-    declared = {
-        name: f"try_cast({name if name in present else 'NULL'} AS {data_type})"
-        for name, data_type in table.columns.items()
-    }
-    return typed(project(stored, [], declared), table)

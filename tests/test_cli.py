@@ -26,7 +26,7 @@ def test_options_become_the_settings_of_a_run(spark):
 
 def test_explore_stores_every_report(command, league_dir, tmp_path):
     command("explore")
-    reports = {path.name: path for path in (tmp_path / "results" / "reports").iterdir()}
+    reports = {path.name: path for path in tmp_path.glob("results/reports/*/")}
     assert len(reports) == 18
     for name in reports.keys() - {"shot_archetypes"}:
         assert_same_rows(pq.read_table(reports[name]), run_sql(sql.statement(name), league_dir))

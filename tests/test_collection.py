@@ -10,7 +10,7 @@ import pytest
 from formcast.plans import collection, ingestion
 from formcast.reports import validation
 from formcast.settings import CohortRule
-from formcast.sources import responses, tables
+from formcast.sources import responses
 from formcast.sources.schemas import API_RESPONSES, GAME_LOGS, LEAGUE_LOG
 from tests.helpers import column, frame, typed_frame
 from tests.league import POOLED_PLAYER, write_league
@@ -61,7 +61,8 @@ def test_cells_are_converted_or_become_null(spark):
     ]
     rows = ([f"{place:03d}", cell, cell, -1] for place, (cell, _, _) in enumerate(cells))
     cached = answers(spark, payload(["game_id", "Pts", "MIN", "PTS"], *rows, ["999"]))
-    typed = responses.latest_rows(responses.classify(cached), GAME_LOGS, ingestion.GAME_LOG.columns)
+    columns = ("game_id", "pts", "minutes")
+    typed = responses.extract_rows(responses.classify(cached), GAME_LOGS, columns)
     found = [(row.pts, row.minutes) for row in typed.orderBy("game_id").collect()]
     assert found == [*((whole, number) for _, whole, number in cells), (None, None)]
 
@@ -78,7 +79,7 @@ def test_bad_answers_are_quarantined_and_hide_nothing(spark, tmp_path):
     for _ in range(2):
         stored = ingestion.ingest_responses(cached, ingestion.GAME_LOG, str(tmp_path))
         assert [(row.response_id, row.game_id) for row in stored.collect()] == [(1, "002")] * 2
-    quarantine = pd.read_parquet(tmp_path / "quarantine" / "game_log")
+    quarantine = pd.read_parquet(tmp_path / "quarantine" / "game_logs")
     assert dict(zip(quarantine.reason, quarantine.content, strict=True)) == {
         "malformed": "<html>",
         "no_game_id": '[null,"3"]',
@@ -99,14 +100,17 @@ def test_unanswered_requests_form_the_work_list(spark, tmp_path):
         ("csv", ["id,name,type,team,game,date,minutes", "1,,,,001,2020-01-02,30", "2,cut off"]),
     ],
 )
-def test_landed_extracts_are_tagged_and_keep_their_bad_lines(spark, tmp_path, file_format, lines):
-    folder = tmp_path / "season=2019-20"
-    folder.mkdir()
+def test_landed_extracts_are_tagged_and_bad_lines_set_aside(spark, tmp_path, file_format, lines):
+    landed = tmp_path / "landed"
+    folder = landed / "season=2019-20"
+    folder.mkdir(parents=True)
     (folder / f"extract.{file_format}").write_text("\n".join(lines))
     (folder / f"empty.{file_format}").touch()
-    good, bad = tables.load_extracts(spark, str(tmp_path), LEAGUE_LOG, file_format).collect()
+    stored = ingestion.ingest_extracts(spark, str(landed), LEAGUE_LOG, file_format, str(tmp_path))
+    (good,) = stored.collect()
     assert (good.season, good.game_date, good.minutes) == ("2019-20", date(2020, 1, 2), 30)
-    assert (good.bad_record, bad.bad_record) == (None, lines[-1])
+    bad = pd.read_parquet(tmp_path / "quarantine" / "league_log").squeeze()
+    assert bad.content == lines[-1] and bad.source_file.endswith(f"extract.{file_format}")
 
 
 def test_the_cohort_follows_its_rule_and_a_rerun_replaces_it(spark, league_dir, tmp_path):

@@ -129,6 +129,8 @@ def test_feature_correlations(model_data, train):
     assert pairs.feature_2[:2].tolist() == ["recent_min_avg", "days_norm"]
     occurrences = pd.concat([pairs.feature_1, pairs.feature_2]).value_counts()
     assert pairs.pairs_2.tolist() == occurrences[pairs.feature_2].tolist()
+    busiest = pd.DataFrame(selection.redundancy_counts(model_data))
+    assert busiest.pairs.tolist() == occurrences[busiest.feature].tolist() == list(occurrences[:10])
 
 
 def test_correlations_with_the_targets(model_data, train):

@@ -26,6 +26,15 @@ def test_a_write_replaces_the_earlier_table_and_reads_back_equal(spark, tmp_path
     assert_same_rows(write(rows, str(tmp_path)), rows)
 
 
+def test_a_write_never_replaces_what_someone_else_stored(spark, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError):
+            outputs.write_table(spark.range(1), str(path))
+    assert notes.read_text() == "keep"
+
+
 def test_a_partitioned_write_keeps_odd_values_and_drops_old_partitions(spark, tmp_path):
     outputs.write_table(frame(spark, SCHEMA, [(0, "old", 0.0)]), str(tmp_path), "season")
     rows = frame(spark, SCHEMA, [(1, "022019", 1.0), (2, "", 2.0), (3, "a/b=c ", 3.0)])
