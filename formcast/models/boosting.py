@@ -7,14 +7,15 @@ from itertools import product
 from statistics import fmean
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from formcast.features.player import DATED_GAME, GAME_KEY
 from formcast.functions.literals import literal
 from formcast.models.data import NoTrainingGames
 from formcast.models.layout import VECTOR, assemble_features, fixed_layout
+from formcast.operators.frames import aggregate
 from formcast.operators.splits import time_series_folds
-from formcast.session import run_concurrently
+from formcast.session import run_concurrently, scratch_folder
 from formcast.settings import SEED, TARGETS
 
 FOLDS = 3
@@ -100,9 +101,23 @@ class TreeModel:
     settings: Boosting
     ensemble: GBTRegressionModel
 
-    def importances(self) -> list[float]:
-        """Each feature's share of the squared error that the splits remove."""
-        return self.ensemble.featureImportances.toArray().tolist()
+    def importances(self, spark: SparkSession) -> list[float]:
+        """Each feature's share of the squared error that the splits remove.
+
+        Spark's ``featureImportances`` ignores the trees' weights, so the many late trees, which
+        mostly fit noise, drown out the rest. The gains are therefore read from the saved nodes.
+        """
+        folder = scratch_folder(spark, "ensemble")
+        self.ensemble.save(folder)
+        # Trees after the first are fitted to twice the residual and take a short step.
+        rate = self.settings.rate
+        realised = f"IF(treeID = 0, 1, {literal(rate * (2 - rate) / 4)})"
+        splits = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+        removed = {"removed": f"sum(gain * impurityStats[0] * {realised})"}
+        by_feature = aggregate(splits.filter("leftChild >= 0"), ["split.featureIndex"], removed)
+        gains = dict(by_feature.collect())
+        total = sum(gains.values()) or 1.0
+        return [gains.get(place, 0.0) / total for place in range(len(self.features))]
 
 
 @dataclass(frozen=True)

@@ -7,6 +7,8 @@ games to measure it on, and so is everything computed from it.
 import math
 from collections.abc import Mapping, Sequence
 
+from pyspark.sql import SparkSession
+
 from formcast.functions.numbers import DECIMALS
 from formcast.models.boosting import TreeModel
 from formcast.models.data import ModelData
@@ -195,11 +197,11 @@ def leaderboard(data: ModelData, models: Candidates, select_on: str = "test") ->
     return records
 
 
-def tree_importance(models: Mapping[str, TreeModel]) -> list[Record]:
+def tree_importance(spark: SparkSession, models: Mapping[str, TreeModel]) -> list[Record]:
     """The features of each target's boosted model, ranked by their share of its gain."""
     records = []
     for target, model in models.items():
-        shares = dict(zip(model.features, model.importances(), strict=True))
+        shares = dict(zip(model.features, model.importances(spark), strict=True))
         ranked = sorted(shares.items(), key=lambda item: -item[1])
         records += [
             {"target": target, "feature": feature, "importance": share, "rank": rank}

@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 from formcast.functions.literals import Value, literal
 
 MAX_BROADCAST_ROWS = 100_000
+MODEST_BYTES = range(800_000, 16_000_000)
+MODEST_TASKS = 16
 
 Record = dict[str, Any]
 
@@ -68,6 +70,23 @@ def from_records(spark: SparkSession, records: Iterable[Record], schema: str) ->
     return spark.createDataFrame(table, fields)
 
 
+def input_bytes(df: DataFrame) -> int:
+    """Spark's estimate of the size of the tables that ``df`` reads."""
+    tables = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(tables.apply(i).stats().sizeInBytes() for i in range(tables.size()))
+
+
+def spread_if_modest(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Partition a table of a few megabytes by ``key`` over several cores, ahead of costly work.
+
+    Adaptive execution judges a shuffle by its bytes and would give such a table one or two tasks.
+    Smaller and larger tables are left to it.
+    """
+    if input_bytes(df) not in MODEST_BYTES:
+        return df
+    return df.repartition(min(df.sparkSession.sparkContext.defaultParallelism, MODEST_TASKS), *key)
+
+
 def broadcast_within(df: DataFrame, row_bound: int) -> DataFrame:
     """Mark a narrow join side for broadcast if the known bound on its rows allows it."""
     return F.broadcast(df) if row_bound <= MAX_BROADCAST_ROWS else df

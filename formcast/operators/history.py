@@ -16,7 +16,14 @@ from itertools import zip_longest
 from pyspark.sql import DataFrame
 
 from formcast.functions.windows import ALL_ROWS, EARLIER_ROWS, over
-from formcast.operators.frames import aggregate, broadcast_if_small, extend, project, union_batches
+from formcast.operators.frames import (
+    aggregate,
+    broadcast_if_small,
+    extend,
+    project,
+    spread_if_modest,
+    union_batches,
+)
 from formcast.operators.segments import Segments, plan_segments
 from formcast.operators.timeline import POSITION, SEGMENT, Running, Timeline
 
@@ -75,6 +82,8 @@ def segmented_history(
     rows = extend(df, {SEGMENT: "0", _OWN: timed})
     if segments:
         rows = _split(rows, timeline, features, segments)
+    elif timeline.entity:
+        rows = spread_if_modest(rows, timeline.entity)
     in_order = timeline.over()
     is_copy = f"row_number() {in_order} > rank() {in_order}" if timeline.has_copies else "false"
     rows = extend(rows, {POSITION: f"dense_rank() {in_order}", "_copy": f"{timed} AND {is_copy}"})

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formcast.functions.literals import one_of
+from formcast.operators.frames import input_bytes
 from formcast.operators.timeline import Timeline
 from formcast.settings import SEED
 
@@ -46,7 +47,7 @@ class Segments:
 def plan_segments(df: DataFrame, timeline: Timeline) -> Segments | None:
     """Sample the key columns of ``df`` and cut its hot entities. None if there are none."""
     min_rows = int(df.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
-    if _input_bytes(df) < min_rows * BYTES_PER_ROW:
+    if input_bytes(df) < min_rows * BYTES_PER_ROW:
         return None
     entity_hash = f"xxhash64({', '.join(timeline.entity) or 0})"
     hot, hot_rows = _hot_entities(df, entity_hash, min_rows)
@@ -56,12 +57,6 @@ def plan_segments(df: DataFrame, timeline: Timeline) -> Segments | None:
     return _cut(df.select(*timeline.key), is_hot, hot_rows / SEGMENTS_PER_PARTITION)
 
 
-def _input_bytes(df: DataFrame) -> int:
-    """Spark's estimate of the size of the tables that ``df`` reads."""
-    tables = df._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(tables.apply(i).stats().sizeInBytes() for i in range(tables.size()))
-
-
 def _hot_entities(df: DataFrame, entity_hash: str, min_rows: int) -> tuple[list[int], float]:
     """The hashes of the hot entities, and the number of rows above which one is hot."""
     configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -15,7 +15,12 @@ from formcast.operators.ranking import first_per_key
 from formcast.sources.schemas import Table
 from formcast.sources.tables import typed
 
-RESULT_SET_SCHEMA = "struct<headers: array<string>, rowSet: array<array<string>>>"
+# Each level keeps the next as text, so an odd result set or row does not spoil the others, and
+# only the rows that are used get parsed into cells.
+ANSWER_SCHEMA = "struct<resultSets: array<string>>"
+RESULT_SET_SCHEMA = "struct<headers: array<string>, rowSet: array<string>>"
+ROW_SCHEMA = "array<string>"
+
 REQUEST = ("endpoint", "player_id", "season")
 OUTCOMES = ("failed", "malformed", "empty", "usable")
 TAGS = ("response_id", "player_id", "player_name", "season")
@@ -24,20 +29,31 @@ TAGS = ("response_id", "player_id", "player_name", "season")
 HEADER_OF = {"minutes": "min"}
 
 _NUMBER = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "error",
+}
+
+
+def _parse(text: str, schema: str) -> str:
+    options = ", ".join(literal(word) for option in _STRICT_JSON.items() for word in option)
+    return f"from_json({text}, {literal(schema)}, map({options}))"
 
 
 def classify(responses: DataFrame) -> DataFrame:
-    """Add each answer's ``headers``, its ``entries`` and its ``outcome``, one of ``OUTCOMES``."""
-    # Inside a list that ends in a marker, text after the JSON value makes the parse fail.
-    document = "IF(http_status = 200, try_parse_json(concat('[[', payload, '], 0]')), NULL)"
-    result_set = f"try_variant_get(_json, '$[0][0].resultSets[0]', {literal(RESULT_SET_SCHEMA)})"
-    is_alone = """
-        try_variant_get(_json, '$[0][1]') IS NULL AND try_variant_get(_json, '$[1]') IS NOT NULL"""
-    # Generators keep Catalyst from repeating the parse in every filter on its result.
-    parsed = responses.selectExpr("*", f"explode(array({document})) AS _json")
-    opened = parsed.selectExpr(
+    """Add each answer's ``headers``, its rows as JSON texts in ``entries``, and its ``outcome``."""
+    # Spark ignores text after a JSON value, but inside this envelope such text is an error.
+    envelope = _parse(
+        """IF(http_status = 200, concat('{"values": [', payload, '], "whole": true}'), NULL)""",
+        f"`values` array<{ANSWER_SCHEMA}>, whole boolean, error string",
+    )
+    is_valid = "_json.error IS NULL AND _json.whole AND size(_json.values) = 1"
+    first_set = f"IF({is_valid}, get(_json.values[0].resultSets, 0), NULL)"
+    # Generators keep Catalyst from repeating a parse in every filter on its result.
+    opened = responses.selectExpr("*", f"explode(array({envelope})) AS _json").selectExpr(
         *responses.columns,
-        f"inline_outer(array(IF({is_alone}, {result_set}, NULL))) AS (headers, entries)",
+        f"inline_outer(array({_parse(first_set, RESULT_SET_SCHEMA)})) AS (headers, entries)",
     )
     outcome = """
         CASE WHEN NOT http_status <=> 200 THEN 'failed'
@@ -60,7 +76,6 @@ def extract_rows(classified: DataFrame, table: Table, columns: Sequence[str]) ->
         {
             "_rejected": "IF(outcome = 'usable', NULL, response_id)",
             "payload": "IF(outcome = 'usable', NULL, payload)",
-            "entries": "IF(outcome = 'usable', entries, NULL)",
         },
     )
     latest = first_per_key(answers, [*REQUEST, "_rejected"], "fetched_at DESC, response_id DESC")
@@ -72,13 +87,14 @@ def extract_rows(classified: DataFrame, table: Table, columns: Sequence[str]) ->
         latest,
         {"_names": "transform(headers, header -> lower(header))"},
         places,
-        {"_cells": "explode_outer(entries)"},
+        {"_entry": "explode_outer(IF(outcome = 'usable', entries, NULL))"},
+        {"_cells": _parse("_entry", ROW_SCHEMA)},
         {name: f"get(_cells, _{name}_at)" for name in columns},
     )
     values = {
         **{name: _convert(name, table.columns[name]) for name in columns},
         "reason": "IF(outcome = 'usable', IF(game_id IS NULL, 'no_game_id', NULL), outcome)",
-        "content": "IF(game_id IS NULL, coalesce(payload, to_json(_cells)), NULL)",
+        "content": "IF(game_id IS NULL, coalesce(payload, _entry), NULL)",
     }
     return typed(project(cells, TAGS, values), table)
 

@@ -41,6 +41,8 @@ def test_only_whole_and_valid_json_is_usable(spark):
         f"{good} trailing": "malformed",
         f"{good}, {good}": "malformed",
         f"{good}]]": "malformed",
+        f"{good}]}}": "malformed",
+        good.replace('"001"', '"001",,'): "malformed",
         f"[{good}]": "malformed",
         good.replace('"', "'"): "malformed",
         payload("Game_ID", ["001"]): "malformed",
@@ -80,10 +82,9 @@ def test_bad_answers_are_quarantined_and_hide_nothing(spark, tmp_path):
         stored = ingestion.ingest_responses(cached, ingestion.GAME_LOG, str(tmp_path))
         assert [(row.response_id, row.game_id) for row in stored.collect()] == [(1, "002")] * 2
     quarantine = pd.read_parquet(tmp_path / "quarantine" / "game_logs")
-    assert dict(zip(quarantine.reason, quarantine.content, strict=True)) == {
-        "malformed": "<html>",
-        "no_game_id": '[null,"3"]',
-    }
+    content = dict(zip(quarantine.reason, quarantine.content, strict=True))
+    assert sorted(quarantine.reason) == ["malformed", "no_game_id"]
+    assert (content["malformed"], json.loads(content["no_game_id"])) == ("<html>", [None, 3])
     assert (tmp_path / "game_logs.parquet" / "season=2023-24").is_dir()
 
 

@@ -108,6 +108,17 @@ def test_importance_goes_to_the_signal(data, tmp_path):
     assert list(pd.read_csv(csv)) == ["feature", "importance", "rank"]
 
 
+def test_importances_are_shares_of_the_error_that_was_removed(spark, games):
+    two_steps = games.assign(reb=10 * (games.signal > 0) + 6 * (games.noise > 0), split="train")
+    rows = spark.createDataFrame(pa.table(two_steps))
+    trainer = TreeTrainer(rows, FEATURES)
+    models = {("reb", str(n)): trainer.fit("reb", Boosting(n, 1, rate=0.2)) for n in (1, 2)}
+    accuracy = measure(rows, models)
+    left = [two_steps.reb.var(ddof=0), *(accuracy[*key, "train"].rmse ** 2 for key in models)]
+    removed = -np.diff(left)
+    assert models["reb", "2"].importances(spark) == pytest.approx([*removed / removed.sum(), 0])
+
+
 @pytest.fixture(scope="module")
 def published(data, tmp_path_factory):
     folder = tmp_path_factory.mktemp("published")
