@@ -23,7 +23,6 @@ def event_history(events: DataFrame, n: int = 5) -> DataFrame:
                 "_std": USER_EVENTS.trailing_std("value", n),
             }
         ],
-        lookback=n,
         running=[earlier],
         derived={
             "seq": f"{earlier.count} + 1",

@@ -33,7 +33,6 @@ def matchup_history(logs: DataFrame) -> DataFrame:
     recent = {f"_{t}_recent": MEETINGS.trailing_mean(if_known(t), RECENT_MEETINGS) for t in TARGETS}
     features = FeatureSet(
         windows=[recent],
-        lookback=RECENT_MEETINGS,
         running=[met, *careers.values()],
         derived={
             "prior_meetings": met.count,
@@ -59,7 +58,7 @@ def opponent_context(logs: DataFrame, team_games: DataFrame) -> DataFrame:
     ).distinct()
 
     teams = extend(team_games, {"opponent": "team_abbreviation"}).filter("opponent IS NOT NULL")
-    pace = FeatureSet([{"pace_after": TEAM_GAMES.inclusive_mean("pace", PACE_GAMES)}], PACE_GAMES)
+    pace = FeatureSet([{"pace_after": TEAM_GAMES.inclusive_mean("pace", PACE_GAMES)}])
     latest = f"IF(team_id IS NULL, NULL, struct({', '.join(TEAM_GAMES.order)}, pace_after))"
     calendar = aggregate(
         union_batches([with_history(teams, TEAM_GAMES, pace), games.select(*day).distinct()]),

@@ -69,7 +69,7 @@ def rolling_means(windows: Mapping[str, Sequence[int]] = ROLLING_WINDOWS) -> Fea
         for column, sizes in windows.items()
         for n in sizes
     }
-    return FeatureSet([means], lookback=max(map(max, windows.values())))
+    return FeatureSet([means])
 
 
 def game_context() -> FeatureSet:
@@ -80,7 +80,6 @@ def game_context() -> FeatureSet:
             {"_rest": f"coalesce({GAMES.days_since_previous()}, {FULL_REST_DAYS})"},
             {"_recent_rest": GAMES.trailing_mean("_rest", RECENT_GAMES)},
         ],
-        lookback=RECENT_GAMES + 1,
         running=[played],
         derived={
             "is_home": home_flag("matchup"),
@@ -100,7 +99,6 @@ def role() -> FeatureSet:
     recent_minutes = f"coalesce({GAMES.trailing_mean('minutes', RECENT_GAMES)}, 0)"
     return FeatureSet(
         windows=[{"_recent_minutes": recent_minutes}],
-        lookback=RECENT_GAMES,
         derived={
             "min_role": label,
             "recent_min_avg": "_recent_minutes",
@@ -120,7 +118,6 @@ def trends(min_periods: int = 2) -> FeatureSet:
     }
     return FeatureSet(
         windows=[{f"_{name}": measure for name, measure in measures.items()}],
-        lookback=RECENT_GAMES,
         derived={name: zero_if_negligible(f"_{name}") for name in measures},
     )
 
@@ -145,7 +142,6 @@ def momentum() -> FeatureSet:
     is_hot = {t: flag(f"{score} > {literal(HOT_MOMENTUM)}") for t, score in scores.items()}
     return FeatureSet(
         windows=[means],
-        lookback=10,
         derived={
             **{f"{t}_hot_hand_score": scores[t] for t in TARGETS},
             **{f"{t}_hot_hand_binary": is_hot[t] for t in TARGETS},
@@ -159,7 +155,7 @@ def efficiency() -> FeatureSet:
         name: GAMES.trailing_ratio(numerator, denominator, RECENT_GAMES)
         for name, (numerator, denominator) in EFFICIENCY_RATES.items()
     }
-    return FeatureSet([rates], lookback=RECENT_GAMES)
+    return FeatureSet([rates])
 
 
 def _career(column: str) -> Running:
@@ -178,7 +174,6 @@ def hot_game_flags(columns: Sequence[str] = TARGETS) -> FeatureSet:
     """``column_after_hot_game``: the last game was over one deviation above the career mean."""
     return FeatureSet(
         windows=[{f"_previous_{column}": GAMES.lag(column) for column in columns}],
-        lookback=1,
         running=[_career(column) for column in columns],
         derived={f"{c}_after_hot_game": _is_hot(f"_previous_{c}", _career(c)) for c in columns},
     )
@@ -190,7 +185,6 @@ def streaks() -> FeatureSet:
     last_two = {"_previous_pts": GAMES.lag("pts"), "_pts_before": GAMES.lag("pts", 2)}
     return FeatureSet(
         windows=[last_two],
-        lookback=2,
         running=[career],
         derived={
             "prev_pts": "_previous_pts",

@@ -3,11 +3,12 @@
 Everything is measured on the training games. Results have one record per feature or pair.
 """
 
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Sequence
 from itertools import combinations, product
+from math import copysign
 
-from formcast.functions.numbers import DECIMALS
 from formcast.models.comparison import difference, lowest, ranks_by_magnitude, sweep_models
 from formcast.models.data import ModelData
 from formcast.models.linear import PREFERRED, SWEEP, fit_linear
@@ -21,6 +22,7 @@ WEAK_CORRELATION = 0.05
 NEAR_ZERO_WEIGHT = 0.01
 MAX_ERROR_CHANGE = 0.02
 TOP_FEATURES = 20
+WEIGHT_NOISE = 5e-9
 
 MATRIX_SCHEMA = "feature_1 string, feature_2 string, correlation double"
 PAIR_SCHEMA = """
@@ -118,8 +120,7 @@ def target_correlations(data: ModelData) -> list[Record]:
 def coefficient_table(data: ModelData) -> list[Record]:
     """Every feature's weight in each target's ``PREFERRED`` linear model, ranked by magnitude."""
     models = {t: fit_linear(data.train_moments, data.features, t, PREFERRED[t]) for t in TARGETS}
-    # Identical features share a weight equally, and noise must not decide between them.
-    weights = {t: [round(w, DECIMALS) + 0.0 for w in model.weights] for t, model in models.items()}
+    weights = {target: _level_ties(model.weights) for target, model in models.items()}
     largest = [max(map(abs, per_target)) for per_target in zip(*weights.values(), strict=True)]
     return [
         {
@@ -136,6 +137,12 @@ def coefficient_table(data: ModelData) -> list[Record]:
     ]
 
 
+def _level_ties(weights: Sequence[float]) -> list[float]:
+    """Make magnitudes equal that differ only by noise, as those of identical features do."""
+    sizes = sorted(map(abs, weights))
+    return [copysign(sizes[bisect_left(sizes, abs(w) - WEIGHT_NOISE)], w) for w in weights]
+
+
 def pruning_decisions(data: ModelData) -> list[Record]:
     """For each feature, in order, whether to keep it and otherwise why not.
 

@@ -2,7 +2,7 @@
 
 Spark's exact ``percentile`` gathers a group's distinct values in one task. These operators
 work on a frequency table instead, and rank its values with a running total that is split over
-tasks when a group is large.
+tasks when a group is large. Groups are named by one or more columns ``by``, without nulls.
 """
 
 from collections.abc import Mapping, Sequence

@@ -25,7 +25,7 @@ from formcast.operators.frames import (
     union_batches,
 )
 from formcast.operators.segments import Segments, plan_segments
-from formcast.operators.timeline import POSITION, SEGMENT, Running, Timeline
+from formcast.operators.timeline import POSITION, SEGMENT, Running, Timeline, reach
 
 _OWN = "_own"
 
@@ -36,7 +36,6 @@ class FeatureSet:
 
     Attributes:
         windows: Steps of named ``Timeline`` expressions; each may use the steps before it.
-        lookback: How many earlier observations these steps reach, taken together.
         running: Statistics of input columns over an entity's whole past.
         derived: Row-level expressions on all of the above.
 
@@ -44,7 +43,6 @@ class FeatureSet:
     """
 
     windows: Sequence[Mapping[str, str]] = ()
-    lookback: int = 0
     running: Sequence[Running] = ()
     derived: Mapping[str, str] = field(default_factory=dict)
 
@@ -53,11 +51,15 @@ class FeatureSet:
         steps = (*self.windows, self.derived)
         return [name for step in steps for name in step if not name.startswith("_")]
 
+    @property
+    def lookback(self) -> int:
+        """How many earlier observations the ``windows`` can depend on, taken together."""
+        return sum(max(map(reach, step.values()), default=0) for step in self.windows)
+
     def __add__(self, other: "FeatureSet") -> "FeatureSet":
         steps = zip_longest(self.windows, other.windows, fillvalue={})
         return FeatureSet(
             windows=[{**mine, **theirs} for mine, theirs in steps],
-            lookback=max(self.lookback, other.lookback),
             running=list(dict.fromkeys((*self.running, *other.running))),
             derived={**self.derived, **other.derived},
         )

@@ -19,15 +19,11 @@ def leakage_audit(
     that mean of ``source``, as it does when the current row has leaked in. ``set_on_first``
     counts the entities whose first observation has a value, which no own past can explain.
     """
-    truth = FeatureSet(
-        windows=[
-            {
-                "past_mean": timeline.trailing_mean(source, n),
-                "is_first": f"{timeline.lag(timeline.time)} IS NULL",
-            }
-        ],
-        lookback=n,
-    )
+    truth = {
+        "past_mean": timeline.trailing_mean(source, n),
+        "is_first": f"{timeline.lag(timeline.time)} IS NULL",
+    }
+    observations = with_history(df, timeline, FeatureSet([truth]))
     totals = {"n_rows": "count(*)"}
     rows = {}
     for name in candidates:
@@ -39,4 +35,4 @@ def leakage_audit(
             "set_on_first": f"{name}_early",
             "passed": f"{name}_wrong = 0 AND {name}_early = 0",
         }
-    return to_long(aggregate(with_history(df, timeline, truth), [], totals), [], "candidate", rows)
+    return to_long(aggregate(observations, [], totals), [], "candidate", rows)

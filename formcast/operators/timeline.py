@@ -1,5 +1,6 @@
 """Entities observed in order, and expressions over their earlier observations."""
 
+import re
 from dataclasses import dataclass
 
 from formcast.functions import windows
@@ -9,6 +10,15 @@ from formcast.functions.numbers import ratio
 SEGMENT = "_segment"
 POSITION = "_position"
 
+# Every trailing expression says in a SQL comment how far back it looks. The comment survives
+# when the expression is built into a larger one, so nobody has to keep count by hand.
+_REACH = re.compile(r"/\* back (\d+) \*/")
+
+
+def reach(expression: str) -> int:
+    """How many earlier observations the ``Timeline`` expressions within ``expression`` need."""
+    return max(map(int, _REACH.findall(expression)), default=0)
+
 
 @dataclass(frozen=True)
 class Timeline:
@@ -39,11 +49,11 @@ class Timeline:
 
     def previous(self, n: int) -> str:
         """The OVER clause for the ``n`` observations before the current one."""
-        return self.over(f"ROWS BETWEEN {n} PRECEDING AND 1 PRECEDING")
+        return self._back(n, f"ROWS BETWEEN {n} PRECEDING AND 1 PRECEDING")
 
     def lag(self, value: str, n: int = 1) -> str:
         """The value ``n`` observations ago."""
-        return f"lag({value}, {n}) {self.over()}"
+        return f"lag({value}, {n}) {self._back(n)}"
 
     def trailing_mean(self, value: str, n: int, min_periods: int = 1) -> str:
         """The mean of the previous ``n`` values; null with under ``min_periods`` of them."""
@@ -67,12 +77,16 @@ class Timeline:
 
     def inclusive_mean(self, value: str, n: int) -> str:
         """The mean of the last ``n`` values with the current one: known only after the fact."""
-        return f"avg({value}) {self.over(f'ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW')}"
+        frame = f"ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW"
+        return f"avg({value}) {self._back(n - 1, frame)}"
 
     def days_since_previous(self) -> str:
         """Days since the previous observation; null for an entity's first."""
         return f"datediff({self.time}, {self.lag(self.time)})"
 
+    def _back(self, n: int, frame: str = "") -> str:
+        return f"/* back {n} */ {self.over(frame)}"
+
     def _given(self, value: str, n: int, min_periods: int, statistic: str, needs: int) -> str:
         if min_periods <= needs:
             return statistic

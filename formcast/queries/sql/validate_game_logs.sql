@@ -20,7 +20,8 @@ WITH logs AS {{parts/typed_logs}}, defects (measure, subject, n) AS (
     WHERE column_name IN ('player_id', 'pts', 'reb', 'ast') AND column_type != 'BIGINT'
         OR column_name = 'fg_pct' AND column_type != 'DOUBLE'
 )
-SELECT *, 100 * n / (SELECT count(*) FROM logs) AS pct, NULL::DATE AS on_date, n = 0 AS passed
+SELECT *, 100 * n / (SELECT nullif(count(*), 0) FROM logs) AS pct, NULL::DATE AS on_date,
+    n = 0 AS passed
 FROM defects
 UNION ALL SELECT measure, '', n, NULL, NULL, n = 0 FROM schema_defects
 UNION ALL SELECT 'rows', '', count(*), NULL, NULL, NULL FROM logs

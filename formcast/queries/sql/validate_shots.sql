@@ -19,8 +19,8 @@ WITH pairs AS (
         unnest([min(game_date), max(game_date)]) AS on_date
     FROM {{parts/typed_shots}}
 ), logs AS {{parts/typed_logs}}
-SELECT measure, subject, n::DOUBLE AS amount, 100 * n / out_of AS pct, NULL::DATE AS on_date,
-    n = 0 AS passed
+SELECT measure, subject, n::DOUBLE AS amount, 100 * n / nullif(out_of, 0) AS pct,
+    NULL::DATE AS on_date, n = 0 AS passed
 FROM defects
 UNION ALL SELECT 'rows', '', count(*), NULL, NULL, NULL FROM shots
 UNION ALL SELECT 'players', '', count(DISTINCT player_id), NULL, NULL, NULL FROM shots

@@ -72,7 +72,6 @@ def rest_impact(logs: DataFrame) -> DataFrame:
     """Mean performance by days of rest. First games and returns after 100 days are left out."""
     rest = FeatureSet(
         windows=[{"_rest": GAMES.days_since_previous()}],
-        lookback=1,
         derived={"rest_group": cut("_rest", REST_GROUPS)},
     )
     games = with_history(logs, GAMES, rest).filter("rest_group IS NOT NULL")
@@ -228,7 +227,6 @@ def autocorrelation_top_players(logs: DataFrame, players: int = 5, lags: int = 1
     shifts = range(lags + 1)
     products = FeatureSet(
         windows=[{f"_lag_{k}": series.lag("value", k) for k in shifts}],
-        lookback=lags,
         running=[overall],
         derived={
             f"product_{k}": f"(value - {overall.mean}) * (_lag_{k} - {overall.mean})"

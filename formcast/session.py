@@ -19,9 +19,15 @@ Result = TypeVar("Result")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 12
 
-RECOMMENDED_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The feature table alone compiles about as many classes as the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -30,10 +36,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Two tables already partitioned by player are joined on player and game without a shuffle.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The feature table alone compiles about as many classes as the default cache holds.
-    "spark.sql.codegen.cache.maxEntries": "2000",
     # No streamed row is ever too late, so stream state is kept on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -48,11 +50,18 @@ _folder_lock = threading.Lock()
 def create_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session with the recommended settings, overridden by ``settings``."""
+    """Start or reuse a session that suits the jobs. They give the same results in any other.
+
+    ``settings`` and the options given to ``spark-submit`` take precedence over ``SQL_DEFAULTS``.
+    """
     builder = SparkSession.builder.appName("formcast")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    chosen = spark.conf.getAll
+    for key in SQL_DEFAULTS.keys() - chosen.keys():
+        spark.conf.set(key, SQL_DEFAULTS[key])
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

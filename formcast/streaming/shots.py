@@ -15,6 +15,8 @@ SHOT_IDENTITY = (
     *("game_event_id", "shot_zone_basic", "shot_attempted_flag", "shot_made_flag"),
 )
 
+PARTITIONS = 64
+
 # A chart is normally fetched on the morning after its game.
 MAX_PROMPT_DELAY_DAYS = 1
 
@@ -24,7 +26,7 @@ def game_zone_totals(shots: DataFrame, folder: str) -> TableFeed:
     distinct = shots.select(*SHOT_IDENTITY).dropDuplicates()
     totals = aggregate(with_zone(distinct), GAME_KEY, {"n_shots": "count(*)", **ZONE_TOTALS})
     # A game id opens with its kind and season, so a day's shots touch one partition.
-    return _feed(totals, folder, GAME_KEY, partition="left(game_id, 5)")
+    return _feed(totals, folder, GAME_KEY, partition=f"pmod(hash(left(game_id, 5)), {PARTITIONS})")
 
 
 def daily_shot_checks(shots: DataFrame, folder: str) -> TableFeed:

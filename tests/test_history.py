@@ -25,7 +25,6 @@ FEATURES = FeatureSet(
         {"mean_3": PANEL.trailing_mean("x", 3), "_gap": f"coalesce(step - {PANEL.lag('step')}, 9)"},
         {"gap_2": PANEL.trailing_mean("_gap", 2)},
     ],
-    lookback=3,
     running=[EARLIER, OVERALL, SEASON],
     derived={"so_far": EARLIER.mean, "overall": OVERALL.mean, "in_season": SEASON.count},
 )
@@ -81,6 +80,12 @@ def test_results_are_exact_without_cuts(spark, rows):
     assert_same_rows(result, frame(spark, RESULT, by_brute_force(rows)))
 
 
+def test_steps_that_build_on_each_other_add_up_their_reach():
+    assert FEATURES.lookback == 5
+    assert FeatureSet([{"now": PANEL.inclusive_mean("x", 4)}]).lookback == 3
+    assert FeatureSet(running=[EARLIER]).lookback == 0
+
+
 def skewed_panel(spark, step="id"):
     """60,000 rows, of which entity 0 has a third."""
     return spark.range(60_000).selectExpr(
@@ -127,7 +132,7 @@ def series(spark, *entities):
 
 
 def feature(rows, expression):
-    result = with_history(rows, PANEL, FeatureSet([{"feature": expression}], lookback=5))
+    result = with_history(rows, PANEL, FeatureSet([{"feature": expression}]))
     return column(result, "feature", "entity", "step")
 
 
@@ -153,7 +158,7 @@ def test_a_null_keeps_its_position_in_a_slope(spark):
 
 def test_the_audit_tells_sound_columns_from_leaky_ones(spark):
     candidates = {"sound": PANEL.trailing_mean("x", 2), "peeks": PANEL.inclusive_mean("x", 2)}
-    rows = with_history(series(spark, [1, 2, 3], [7, 7]), PANEL, FeatureSet([candidates], 2))
+    rows = with_history(series(spark, [1, 2, 3], [7, 7]), PANEL, FeatureSet([candidates]))
     rows = extend(rows, {"borrows": "IF(entity = 1 AND step = 0, 2.5D, sound)"})
     audit = leakage_audit(rows, PANEL, ["sound", "peeks", "borrows"], "x", 2)
     assert {tuple(row) for row in audit.collect()} == {

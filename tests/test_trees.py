@@ -139,6 +139,17 @@ def test_the_leaderboard_publishes_each_targets_best(published):
     assert board.gap.tolist() == pytest.approx((board.test_mae - board.val_mae).tolist())
 
 
+def test_winners_can_be_tuned_and_picked_on_validation_games(data, tmp_path):
+    grids = dict.fromkeys(TARGETS, grid(trees=(1,), depths=(1, 3), rates=(0.1,)))
+    families = tuple(replace(family, grids=grids) for family in QUICK_TRAINING.families)
+    training = publishing.Training(families, tune=True, select_on="val")
+    board = publishing.train_and_publish(data, FEATURES, str(tmp_path), str(tmp_path), training)
+    for _, models in board.toPandas().groupby("target"):
+        assert models.val_mae[models.published].tolist() == [models.val_mae.min()]
+    winner = publishing.load_release(data.spark, str(tmp_path)).manifest["models"]["pts"]
+    assert (winner["settings"]["trees"], winner["settings"]["depth"]) == (1, 3)
+
+
 def test_loaded_models_score_as_the_manifest_says(data, published, tmp_path):
     models_dir = str(published[0])
     scored = evaluation.evaluate_published_models(data, models_dir, str(tmp_path)).toPandas()
