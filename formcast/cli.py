@@ -13,10 +13,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 import formcast
-from formcast.models import baseline
 from formcast.models.boosting import FAMILIES
-from formcast.plans import collection, exploration, ingestion, refresh, stages, trees
-from formcast.plans.publishing import Training
+from formcast.plans import collection, exploration, forecasts, ingestion, refresh, stages, trees
+from formcast.plans.publishing import Training, load_release
 from formcast.plans.stages import Folders, Run
 from formcast.queries.catalog import QUERIES
 from formcast.session import create_session
@@ -82,10 +81,15 @@ def _refresh(run: Run, options: argparse.Namespace) -> DataFrame:
 
 
 def _forecast(run: Run, options: argparse.Namespace) -> DataFrame:
-    """Forecast every active player's next game from recent form."""
+    """Forecast every active player's next game with the published models, or from recent form."""
     logs, schedule = _load(run, schemas.GAME_LOGS), _load(run, schemas.GAME_SCHEDULE)
-    forecasts = baseline.forecast_next_games(logs, schedule)
-    return write_table(forecasts, f"{run.folders.results}/next_games")
+    path = f"{run.folders.results}/next_games"
+    if options.baseline:
+        return forecasts.store_baseline_forecasts(logs, schedule, path)
+    models = load_release(run.spark, run.folders.models).models
+    shots = _load(run, schemas.SHOTS)
+    collected = load(run.spark, run.folders.raw, collection.COLLECTED_LOGS)
+    return forecasts.store_model_forecasts(logs, shots, schedule, models, path, collected)
 
 
 def _tune(run: Run, options: argparse.Namespace) -> DataFrame:
@@ -161,7 +165,8 @@ def build_parser() -> argparse.ArgumentParser:
     ingest_files.add_argument("table", choices=EXTRACT_TABLES)
     ingest_files.add_argument("format", choices=("csv", "json"))
     add("refresh", _refresh)
-    add("forecast", _forecast)
+    forecast = add("forecast", _forecast)
+    forecast.add_argument("--baseline", action="store_true", help="use the five-game means")
     tune = add("tune", _tune)
     tune.add_argument("target", choices=TARGETS)
     tune.add_argument("family", choices=[family.name for family in FAMILIES])

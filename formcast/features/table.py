@@ -1,11 +1,11 @@
 """The feature table that all models learn from: 81 features per player and game."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from formcast.features import calendar, player, shots
 from formcast.features.player import DATED_GAME, GAMES
 from formcast.features.shots import PROFILES
-from formcast.operators.frames import extend, project
+from formcast.operators.frames import extend, project, union_batches
 from formcast.operators.history import segmented_history
 from formcast.operators.segments import plan_segments
 from formcast.operators.timeline import SEGMENT
@@ -56,11 +56,14 @@ def trailing_shot_profiles(shot_rows: DataFrame) -> DataFrame:
     return history.selectExpr(*DATED_GAME, *_SHOTS.columns)
 
 
-def build_features(logs: DataFrame, shot_rows: DataFrame) -> DataFrame:
+def build_features(
+    logs: DataFrame, shot_rows: DataFrame, day_bounds: Column | None = None
+) -> DataFrame:
     """The ``COLUMNS`` and ``has_shots``, for every game after a player's first three of a season.
 
     A game without a shot chart gets 0 for all its shot features, which tells a model that the
     chart is missing. Shots without a game log count as shooting history and add no row.
+    Season progress is scaled between ``day_bounds``, by default those of all ``logs``.
 
     Logs and shot profiles are cut into the same segments, so that the wide results of their
     windows can be joined where they lie.
@@ -72,8 +75,9 @@ def build_features(logs: DataFrame, shot_rows: DataFrame) -> DataFrame:
 
     key = [*GAMES.entity, SEGMENT, *GAMES.order]
     shooting = project(shooting, [*key, *_SHOTS.columns], {"has_shots": "true"})
+    bounds = calendar.day_bounds(logs) if day_bounds is None else day_bounds
     table = extend(
-        calendar.with_calendar(games.join(shooting, key, "left"), calendar.day_bounds(logs)),
+        calendar.with_calendar(games.join(shooting, key, "left"), bounds),
         {
             **{name: f"coalesce({name}, 0)" for name in _SHOTS.columns},
             **player.quality_flags(),
@@ -81,3 +85,22 @@ def build_features(logs: DataFrame, shot_rows: DataFrame) -> DataFrame:
         },
     )
     return table.filter(player.PAST_OPENING).selectExpr(*COLUMNS, "has_shots")
+
+
+def upcoming_features(
+    logs: DataFrame, shot_rows: DataFrame, games: DataFrame, day_bounds: Column
+) -> DataFrame:
+    """The rows that ``games``, one coming game per player, will have in the feature table.
+
+    Each game, given with its ``season_id`` and ``is_home``, is entered as a log and a chart
+    without figures. The very code that built the training table then computes its features.
+    ``day_bounds`` must be those of that table.
+    """
+    venue = {"matchup": "IF(is_home = 1, 'vs.', '@')"}
+    blank_logs = project(games, [*DATED_GAME, "season_id"], venue)
+    features = build_features(
+        union_batches([logs, blank_logs]),
+        union_batches([typed(shot_rows, SHOTS), games.select(*DATED_GAME)]),
+        day_bounds,
+    )
+    return features.join(games, list(DATED_GAME), "left_semi")

@@ -15,7 +15,7 @@ from formcast.models.data import NoTrainingGames
 from formcast.models.layout import VECTOR, assemble_features, fixed_layout
 from formcast.operators.frames import aggregate
 from formcast.operators.splits import time_series_folds
-from formcast.session import run_concurrently, scratch_folder
+from formcast.session import MAX_CONCURRENT_JOBS, run_concurrently, scratch_folder
 from formcast.settings import SEED, TARGETS
 
 FOLDS = 3
@@ -162,8 +162,8 @@ class TreeTrainer:
             ensemble = _boost(past, target, longest[settings])
             return ensemble.evaluateEachIteration(block, "absolute")
 
-        folds = self._folds()
         longest = {shape(s): s for s in sorted(candidates, key=lambda s: s.trees)}
+        folds = self._folds(learners=min(FOLDS * len(longest), MAX_CONCURRENT_JOBS))
         jobs = list(product(folds, longest))
         results = run_concurrently(self._games.sparkSession, errors_by_size, jobs)
         curves = dict(zip(jobs, results, strict=True))
@@ -178,7 +178,7 @@ class TreeTrainer:
             for settings in candidates
         ]
 
-    def _folds(self) -> dict[int, tuple[DataFrame, DataFrame]]:
+    def _folds(self, learners: int) -> dict[int, tuple[DataFrame, DataFrame]]:
         """The games to fit on and to test on, for each fold that has both."""
         planned = time_series_folds(self._games, "game_date", FOLDS)
         cuts = {row.fold: row for row in planned.collect()}
@@ -188,7 +188,8 @@ class TreeTrainer:
                 block = self._games.filter(f"game_date >= {literal(cut.cut_date)}")
                 if fold + 1 in cuts:
                     block = block.filter(f"game_date < {literal(cuts[fold + 1].cut_date)}")
-                folds[fold] = (self._games.filter(f"game_date < {literal(cut.cut_date)}"), block)
+                past = self._games.filter(f"game_date < {literal(cut.cut_date)}")
+                folds[fold] = (fixed_layout(past, GAME_KEY, learners)[0], block)
         return folds
 
 

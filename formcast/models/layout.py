@@ -12,7 +12,7 @@ VECTOR = "_vector"
 
 # A learner runs hundreds of short jobs. Below the first size a task costs more than it saves,
 # and above the second its rows no longer stay in memory.
-MIN_PARTITION_ROWS = 20_000
+MIN_PARTITION_ROWS = 12_500
 MAX_PARTITION_ROWS = 500_000
 
 
@@ -21,13 +21,14 @@ def assemble_features(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol=VECTOR).transform(df)
 
 
-def fixed_layout(df: DataFrame, key: Sequence[str]) -> tuple[DataFrame, int]:
+def fixed_layout(df: DataFrame, key: Sequence[str], learners: int = 1) -> tuple[DataFrame, int]:
     """``df`` checkpointed in even partitions that are sorted by its unique ``key``, and its size.
 
     Learners sample by position. With this layout a seed gives the same model whatever the order
-    of the input, and again after a lost executor.
+    of the input, and again after a lost executor. The cores are shared among the ``learners``
+    that will run at the same time.
     """
     n = df.count()
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    cores = df.sparkSession.sparkContext.defaultParallelism // learners
     partitions = max(1, min(n // MIN_PARTITION_ROWS, cores), math.ceil(n / MAX_PARTITION_ROWS))
     return checkpoint(df.repartition(partitions, *key).sortWithinPartitions(*key)), n

@@ -106,9 +106,10 @@ def _forecasts(games: DataFrame, models: Candidates, keep: Sequence[str]) -> Dat
         "_actuals": array(target for target, _ in models),
         "_forecasts": array(map(weighted_sum, blends)),
     }
+    # For a plain explode Catalyst adds a check for empty arrays, which runs every model again.
     return (
         project(games, keep, side_by_side)
-        .selectExpr(*keep, "_actuals", "posexplode(_forecasts) AS (place, predicted)")
+        .selectExpr(*keep, "_actuals", "posexplode_outer(_forecasts) AS (place, predicted)")
         .selectExpr(*keep, "place", "_actuals[place] AS actual", "predicted")
     )
 
@@ -131,4 +132,4 @@ def _linear_forecasts(models: Sequence[LinearModel]) -> Column:
         offsets = np.arange(len(rows) + 1, dtype=np.int32) * len(intercepts)
         return pa.ListArray.from_arrays(offsets, pa.array(forecasts.ravel(), from_pandas=True))
 
-    return forecast(F.expr(f"array({', '.join(f'double({name})' for name in features)})"))
+    return forecast(F.expr(array(f"double({name})" for name in features)))

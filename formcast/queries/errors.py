@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formcast.models import baseline
 from formcast.operators.metrics import regression_metrics
-from formcast.plans import evaluation
+from formcast.plans import evaluation, forecasts
 from formcast.reports import errors
 from formcast.session import scratch_folder
 from formcast.sources.outputs import write_table
@@ -32,7 +32,7 @@ def baseline_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_next_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each active player's forecast for the team's next scheduled game."""
     logs, schedule = load(spark, data_dir, GAME_LOGS), load(spark, data_dir, GAME_SCHEDULE)
-    return write_table(baseline.forecast_next_games(logs, schedule), scratch_folder(spark, "next"))
+    return forecasts.store_baseline_forecasts(logs, schedule, scratch_folder(spark, "next"))
 
 
 def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

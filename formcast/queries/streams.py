@@ -15,8 +15,8 @@ def stream_log_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored version of every game that the stream of updates has touched."""
     logs, updates = load(spark, data_dir, GAME_LOGS), load_stream(spark, data_dir, LOG_UPDATES)
     stored = log_streams.log_upserts(logs, updates, scratch_folder(spark, "upserts")).catch_up()
-    touched = stored.join(load(spark, data_dir, LOG_UPDATES), list(GAME_KEY), "left_semi")
-    return touched.select(
+    touched = load(spark, data_dir, LOG_UPDATES).select(*GAME_KEY).distinct()
+    return stored.join(touched, list(GAME_KEY)).select(
         *GAME_KEY, "season_id", "game_date", "matchup", "minutes", *TARGETS, "update_id"
     )
 

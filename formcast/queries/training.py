@@ -7,9 +7,9 @@ from formcast.models import backtest, comparison, selection
 from formcast.models.boosting import CAPPED, SAMPLED
 from formcast.models.data import ModelData
 from formcast.operators.frames import from_records
-from formcast.plans import evaluation, features, linear, publishing, stages, trees
+from formcast.plans import evaluation, features, forecasts, linear, publishing, stages, trees
 from formcast.session import checkpoint, scratch_folder, shared_folder
-from formcast.sources.schemas import GAME_LOGS, SHOTS
+from formcast.sources.schemas import GAME_LOGS, GAME_SCHEDULE, SHOTS
 from formcast.sources.tables import fingerprint, load, load_raw
 
 
@@ -50,6 +50,13 @@ def ridge_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear.ridge_forecast(_for_many_scans(spark, data_dir), scratch_folder(spark, "ridge"))
 
 
+def ridge_forecast_next_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each active player's forecast for the next scheduled game, by the ridge models."""
+    models = linear.ridge_models(_for_one_scan(spark, data_dir))
+    schedule, folder = load(spark, data_dir, GAME_SCHEDULE), scratch_folder(spark, "next")
+    return forecasts.store_model_forecasts(*_inputs(spark, data_dir), schedule, models, folder)
+
+
 def season_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gain over the baseline in each season, retraining before each on all earlier games."""
     seasons = backtest.season_backtest(_for_many_scans(spark, data_dir))

@@ -40,7 +40,7 @@ def test_explore_stores_every_report(command, league_dir, tmp_path):
         (["validate"], "results/raw_validation/shot_checks"),
         (["ingest"], "raw/ingested/shots.parquet"),
         (["refresh"], "processed/rolling_changes"),
-        (["forecast"], "results/next_games"),
+        (["forecast", "--baseline"], "results/next_games"),
         (["stream", "daily_shot_checks"], "streams/daily_shot_checks/table/data"),
     ],
 )

@@ -6,13 +6,15 @@ from datetime import date, timedelta
 import pytest
 
 from formcast.features import calendar, player, shots, table
+from formcast.models.linear import LinearModel
 from formcast.operators.frames import extend
 from formcast.operators.history import with_history
 from formcast.plans import features as jobs
+from formcast.plans.forecasts import store_model_forecasts
 from formcast.queries import features as queries
-from formcast.settings import SplitDates
-from formcast.sources.schemas import GAME_LOGS, SHOTS
-from tests.helpers import column, session_settings, typed_frame
+from formcast.settings import TARGETS, SplitDates
+from formcast.sources.schemas import GAME_LOGS, GAME_SCHEDULE, SHOTS
+from tests.helpers import assert_same_rows, column, session_settings, typed_frame
 
 POINTS = [10, 12, 14, 20, 8, 16, 30]
 
@@ -104,6 +106,32 @@ def test_no_feature_depends_on_the_game_itself_or_later_ones(spark):
     assert features_of_fifth_game(1, "Mid-Range") == features_of_fifth_game(40, "Left Corner 3")
 
 
+def test_a_coming_game_gets_the_features_it_will_have_once_played(spark):
+    figures = dict.fromkeys(player.ROLLING_WINDOWS, POINTS)
+    logs = logs_of(spark, matchup=["AAA vs. BBB"] * 7, **figures)
+    charts = typed_frame(spark, SHOTS, [shot(n, "Mid-Range", n % 2, distance=n) for n in range(7)])
+    earlier_logs, earlier_charts = logs.filter("game_id < 'g6'"), charts.filter("game_id < 'g6'")
+    coming = logs.filter("game_id = 'g6'").selectExpr(*player.DATED_GAME, "season_id", "1 is_home")
+    bounds = calendar.day_bounds(earlier_logs)
+    before = table.upcoming_features(earlier_logs, earlier_charts, coming, bounds)
+    after = table.build_features(logs, charts, bounds)
+    assert_same_rows(*(df.selectExpr(*table.FEATURES) for df in (before, after.filter("pts = 30"))))
+
+
+def test_next_games_fall_back_to_recent_form_where_models_cannot_tell(spark, tmp_path):
+    figures = dict.fromkeys(player.ROLLING_WINDOWS, POINTS)
+    regular = logs_of(spark, matchup=["AAA @ BBB"] * 7, **figures)
+    logs = regular.union(extend(regular.filter("game_id < 'g2'"), {"player_id": "2L"}))
+    fixture = {"game_id": "next", "season_id": "22023", "game_date": str(day(9))}
+    fixture |= {"home_team": "AAA", "away_team": "CCC", "game_status": "Scheduled"}
+    schedule, no_shots = typed_frame(spark, GAME_SCHEDULE, [fixture]), typed_frame(spark, SHOTS, [])
+    model = LinearModel(("pts_last_3", "is_home", "rest_days"), (1.0, 100.0, 1000.0))
+    models = {(target, "made_up"): model for target in TARGETS}
+    stored = store_model_forecasts(logs, no_shots, schedule, models, str(tmp_path))
+    rows = stored.select("player_id", "opponent", "pred_pts", "from_model").collect()
+    assert sorted(map(tuple, rows)) == [(1, "CCC", 3118, True), (2, "CCC", 11, False)]
+
+
 def test_layout():
     sizes = {group: len(names) for group, names in table.FEATURE_GROUPS.items()}
     assert list(sizes.values()) == [27, 10, 5, 3, 7, 9, 20]

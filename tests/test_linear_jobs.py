@@ -11,6 +11,7 @@ from formcast.features.table import FEATURES
 from formcast.models import backtest, comparison, selection
 from formcast.models.data import ModelData, NoTrainingGames
 from formcast.models.linear import PREFERRED, PREFERRED_RIDGE
+from formcast.models.scoring import score
 from formcast.plans import linear
 from formcast.queries import sql
 from formcast.settings import TARGETS, SplitDates
@@ -80,6 +81,11 @@ def test_saved_ridge_models_forecast_the_test_games(model_data, games, train, tm
         assert rows.actual.tolist() == test[target].tolist()
 
 
+def test_all_models_are_scored_in_one_trip_to_python(model_data, capsys):
+    score(model_data.split("val"), comparison.sweep_models(model_data), ["game_id"]).explain()
+    assert capsys.readouterr().out.count("EvalPython") == 1
+
+
 def test_without_training_games(model_data, tmp_path):
     too_early = ModelData(model_data.rows, FEATURES, SplitDates(date(2000, 1, 1)))
     assert linear.ridge_forecast(too_early, str(tmp_path)).collect() == []
