@@ -1,12 +1,14 @@
 """Where a game lies in its season. Form peaks in mid-season, hence the square and the phases."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 
 from formcast.functions.bins import Bands, cut, one_hot
 from formcast.functions.dates import days_into_season
+from formcast.functions.literals import literal
 from formcast.functions.numbers import minmax_scale
-from formcast.operators.frames import extend
+from formcast.operators.frames import extend, project
 
 # Phases by days since 1 October.
 PHASES = Bands((0, 100, 180, 320), ("Early", "Peak", "Late"), include_lowest=True)
@@ -18,23 +20,31 @@ CALENDAR_COLUMNS = (*PROGRESS_COLUMNS, "season_phase", *PHASE_INDICATORS)
 _DAYS = days_into_season("game_date", "season_id")
 
 
-def day_bounds(logs: DataFrame) -> Column:
-    """The ``low`` and ``high`` day of the season on which any of ``logs`` was played."""
-    days = logs.select("season_id", "game_date").distinct().selectExpr(f"{_DAYS} AS day")
-    return days.agg(F.expr("struct(min(day) AS low, max(day) AS high)")).scalar()
+class DayBounds(NamedTuple):
+    """The days of the season that count as progress 0 and 1. None if there are no games."""
+
+    low: int | None
+    high: int | None
+
+
+def day_bounds(logs: DataFrame) -> DayBounds:
+    """The earliest and the latest day of the season on which any of ``logs`` was played."""
+    days = project(logs, [], {"day": _DAYS})
+    return DayBounds(*days.selectExpr("min(day)", "max(day)").first())
 
 
-def with_calendar(games: DataFrame, bounds: Column) -> DataFrame:
+def with_calendar(games: DataFrame, bounds: DayBounds) -> DataFrame:
     """Add the ``CALENDAR_COLUMNS``, scaling the day of the season between ``bounds``.
 
     Pass the ``day_bounds`` of the training games alone to keep the test period out of the scale.
     """
+    low, high = (f"int({literal(day)})" for day in bounds)
     return extend(
-        games.withColumn("_bounds", bounds),
+        games,
         {"days_into_season": _DAYS},
         {
-            "days_norm": minmax_scale("days_into_season", "_bounds.low", "_bounds.high"),
+            "days_norm": minmax_scale("days_into_season", low, high),
             "season_phase": cut("days_into_season", PHASES),
         },
         {"days_norm_sq": "days_norm * days_norm", **PHASE_INDICATORS},
-    ).drop("_bounds")
+    )

@@ -1,8 +1,9 @@
 """The feature table that all models learn from: 81 features per player and game."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from formcast.features import calendar, player, shots
+from formcast.features.calendar import DayBounds
 from formcast.features.player import DATED_GAME, GAMES
 from formcast.features.shots import PROFILES
 from formcast.operators.frames import extend, project, union_batches
@@ -57,7 +58,7 @@ def trailing_shot_profiles(shot_rows: DataFrame) -> DataFrame:
 
 
 def build_features(
-    logs: DataFrame, shot_rows: DataFrame, day_bounds: Column | None = None
+    logs: DataFrame, shot_rows: DataFrame, day_bounds: DayBounds | None = None
 ) -> DataFrame:
     """The ``COLUMNS`` and ``has_shots``, for every game after a player's first three of a season.
 
@@ -88,7 +89,7 @@ def build_features(
 
 
 def upcoming_features(
-    logs: DataFrame, shot_rows: DataFrame, games: DataFrame, day_bounds: Column
+    logs: DataFrame, shot_rows: DataFrame, games: DataFrame, day_bounds: DayBounds
 ) -> DataFrame:
     """The rows that ``games``, one coming game per player, will have in the feature table.
 

@@ -2,6 +2,7 @@
 
 from formcast.functions.literals import lookup, one_of
 from formcast.functions.numbers import flag
+from formcast.functions.text import ascii_lower
 
 # The statistics service's zone names, and the coarser zones that the features use.
 ZONE_OF = {
@@ -41,5 +42,5 @@ def map_zone(zone_name: str) -> str:
 
 def main_position(listed_position: str) -> str:
     """The first of a player's listed positions in lower case, or ``unknown``."""
-    first = f"lower(trim(substring_index({listed_position}, '-', 1)))"
+    first = ascii_lower(f"trim(substring_index({listed_position}, '-', 1))")
     return f"IF({one_of(first, POSITIONS)}, {first}, 'unknown')"

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from formcast.functions.literals import literal, lookup
+from formcast.functions.text import matches
 
 
 class DateForm(NamedTuple):
@@ -22,12 +23,6 @@ COMPACT = DateForm("yyyyMMdd", _YEAR + "[0-9]{4}")
 SEASON_MONTHS = {10: "Oct", 11: "Nov", 12: "Dec", 1: "Jan", 2: "Feb", 3: "Mar", 4: "Apr"}
 
 
-def matches(text: str, shape: str) -> str:
-    """Whether the whole of ``text`` has the regular-expression ``shape``."""
-    anchored = rf"\A{shape}\z"
-    return f"{text} RLIKE {literal(anchored)}"
-
-
 def parse_date(text: str, forms: Sequence[DateForm]) -> str:
     """The date in ``text``; null unless it is exactly in one of ``forms`` and a real day."""
     cases = " ".join(

@@ -20,6 +20,9 @@ from formcast.settings import SEED
 MIN_HOT_ROWS_SETTING = "spark.formcast.minHotRows"
 DEFAULT_MIN_HOT_ROWS = 50_000
 
+# Without entities all rows would meet in one task, so they are cut much sooner.
+MIN_HOT_ROWS_WITHOUT_ENTITY = 200
+
 # Input of less than this many bytes per row of that minimum is not even sampled.
 BYTES_PER_ROW = 40
 
@@ -47,6 +50,8 @@ class Segments:
 def plan_segments(df: DataFrame, timeline: Timeline) -> Segments | None:
     """Sample the key columns of ``df`` and cut its hot entities. None if there are none."""
     min_rows = int(df.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+    if not timeline.entity:
+        min_rows = min(min_rows, MIN_HOT_ROWS_WITHOUT_ENTITY)
     if input_bytes(df) < min_rows * BYTES_PER_ROW:
         return None
     entity_hash = f"xxhash64({', '.join(timeline.entity) or 0})"

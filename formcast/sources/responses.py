@@ -8,8 +8,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from formcast.functions.dates import matches
 from formcast.functions.literals import literal
+from formcast.functions.text import ascii_lower, matches
 from formcast.operators.frames import aggregate, extend, project
 from formcast.operators.ranking import first_per_key
 from formcast.sources.schemas import Table
@@ -85,7 +85,7 @@ def extract_rows(classified: DataFrame, table: Table, columns: Sequence[str]) ->
     }
     cells = extend(
         latest,
-        {"_names": "transform(headers, header -> lower(header))"},
+        {"_names": f"transform(headers, header -> {ascii_lower('header')})"},
         places,
         {"_entry": "explode_outer(IF(outcome = 'usable', entries, NULL))"},
         {"_cells": _parse("_entry", ROW_SCHEMA)},

@@ -13,7 +13,8 @@ from formcast.models.data import ModelData, NoTrainingGames
 from formcast.models.linear import PREFERRED, PREFERRED_RIDGE
 from formcast.models.scoring import score
 from formcast.plans import linear
-from formcast.queries import sql
+from formcast.queries import sql, training
+from formcast.session import run_concurrently
 from formcast.settings import TARGETS, SplitDates
 from tests.helpers import run_sql
 
@@ -183,6 +184,20 @@ def test_a_rejected_pruning_saves_no_list_and_voids_an_old_one(model_data, tmp_p
     assert not (tmp_path / "new" / "reduced_features.json").exists()
 
 
+def test_the_ready_made_queries_run_on_damaged_tables(spark, league_dir):
+    sizes = {
+        training.train_linear_models: 27,
+        training.goal_scorecard: 9,
+        training.coefficient_table: 243,
+        training.validate_pruning: 3,
+        training.ridge_forecast_next_games: len(
+            run_sql(sql.statement("forecast_next_games"), league_dir)
+        ),
+    }
+    found = run_concurrently(spark, lambda query: query(spark, league_dir).count(), sizes)
+    assert found == list(sizes.values())
+
+
 def test_goal_tiers_are_judged_independently():
     tiers = comparison.goal_scorecard("reb", mae=2.0, baseline_mae=2.0)
     assert [tier["goal_met"] for tier in tiers] == [False, True, False]
