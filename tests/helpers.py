@@ -1,13 +1,14 @@
 """Building small tables and comparing results."""
 
-import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import replace
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -84,24 +85,23 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
     assert _columns(actual) == _columns(expected), (_columns(actual), _columns(expected))
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
-        wrong = {name: wanted[name] for name in got if not _same(got[name], wanted[name])}
-        assert not wrong, f"expected {wrong} in {got}"
+    actual, expected = _in_order(actual), _in_order(expected)
+    for field in actual.schema:
+        got, wanted = actual[field.name], expected[field.name]
+        assert got.is_null().equals(wanted.is_null()), f"the nulls of {field.name} differ"
+        if pa.types.is_floating(field.type):
+            np.testing.assert_allclose(got, wanted, rtol=1e-9, atol=1e-9, err_msg=field.name)
+        else:
+            np.testing.assert_array_equal(got.drop_null(), wanted.drop_null(), err_msg=field.name)
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 
 
-def _sorted_rows(table: pa.Table) -> list[Record]:
-    def order(row: Record) -> tuple[str, list[float]]:
-        exact = [value for value in row.values() if not isinstance(value, float)]
-        return repr(exact), [round(value, 6) for value in row.values() if isinstance(value, float)]
-
-    return sorted(table.to_pylist(), key=order)
-
-
-def _same(first: object, second: object) -> bool:
-    if isinstance(first, float) and isinstance(second, float):
-        return math.isclose(first, second, rel_tol=1e-9, abs_tol=1e-9)
-    return first == second
+def _in_order(table: pa.Table) -> pa.Table:
+    """Sorted by the exact columns, and then by the others with their noise taken off."""
+    exact = [values for values in table.columns if not pa.types.is_floating(values.type)]
+    inexact = [pc.round(values, 6) for values in table.columns if pa.types.is_floating(values.type)]
+    keys = pa.table({f"key_{place}": values for place, values in enumerate([*exact, *inexact])})
+    return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
