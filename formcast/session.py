@@ -34,8 +34,6 @@ SQL_DEFAULTS = {
     # The tables compress tenfold and windows cost much per row, so small pieces deserve a task.
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # Two tables already partitioned by player are joined on player and game without a shuffle.
-    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # No streamed row is ever too late, so stream state is kept on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -64,6 +62,22 @@ def create_session(
     return spark
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which outlives any executor.
 

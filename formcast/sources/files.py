@@ -10,25 +10,31 @@ from pyspark.sql import SparkSession
 Document = dict[str, Any]
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and from its root, so that it means the same on every machine."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.isFile(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones. An absent folder is empty."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     names = (entry.getPath().getName() for entry in file_system.listStatus(location))
@@ -37,7 +43,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def signature(spark: SparkSession, path: str) -> str:
     """A text that changes when the file or folder at ``path`` is rewritten or added to."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     status = file_system.getFileStatus(location)
     content = file_system.getContentSummary(location)
     return (
@@ -52,7 +58,7 @@ def claim(spark: SparkSession, path: str) -> None:
     Raises:
         FileExistsError: If the path holds something and has not been claimed before.
     """
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     location = file_system.makeQualified(location)
     marker = f"{location.getParent().toString()}/_{location.getName()}.formcast"
     if not exists(spark, marker):
@@ -61,18 +67,23 @@ def claim(spark: SparkSession, path: str) -> None:
         write_document(spark, marker, {"output": path})
 
 
-def write_document(spark: SparkSession, path: str, document: Document) -> None:
-    """Write one JSON file, replacing an earlier one. Dates are written in ISO form."""
-    file_system, location = _locate(spark, path)
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file, replacing an earlier one."""
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(json.dumps(document, indent=2, default=str).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_document(spark: SparkSession, path: str, document: Document) -> None:
+    """Write one JSON file, replacing an earlier one. Dates are written in ISO form."""
+    write_bytes(spark, path, json.dumps(document, indent=2, default=str).encode())
+
+
 def read_document(spark: SparkSession, path: str) -> Document:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return json.loads(stream.readAllBytes())
@@ -101,6 +112,6 @@ class Journal:
         number = int(names[-1].removesuffix(".json")) + 1 if names else 1
         draft = f"{self._folder}/_draft-{uuid.uuid4().hex}"
         write_document(self._spark, draft, document)
-        file_system, entry = _locate(self._spark, f"{self._folder}/{number:010d}.json")
-        if not file_system.rename(_locate(self._spark, draft)[1], entry):
+        file_system, entry = locate(self._spark, f"{self._folder}/{number:010d}.json")
+        if not file_system.rename(locate(self._spark, draft)[1], entry):
             raise OSError(f"could not add entry {number} to {self._folder}")

@@ -6,10 +6,10 @@ from pyspark.sql import SparkSession
 
 from formcast.models.data import ModelData
 from formcast.plans.features import read_model_data, store_features
-from formcast.session import create_session
+from formcast.session import create_session, session_settings
 from formcast.sources.schemas import GAME_LOGS, SHOTS
 from formcast.sources.tables import load
-from tests.helpers import SPLIT_EVERYTHING, session_settings
+from tests.helpers import SPLIT_EVERYTHING
 from tests.league import write_league
 
 

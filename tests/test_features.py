@@ -12,9 +12,10 @@ from formcast.operators.history import with_history
 from formcast.plans import features as jobs
 from formcast.plans.forecasts import store_model_forecasts
 from formcast.queries import features as queries
+from formcast.session import session_settings
 from formcast.settings import TARGETS, SplitDates
 from formcast.sources.schemas import GAME_LOGS, GAME_SCHEDULE, SHOTS
-from tests.helpers import assert_same_rows, column, session_settings, typed_frame
+from tests.helpers import assert_same_rows, column, typed_frame
 
 POINTS = [10, 12, 14, 20, 8, 16, 30]
 

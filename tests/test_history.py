@@ -13,7 +13,8 @@ from formcast.operators.history import FeatureSet, segmented_history, with_histo
 from formcast.operators.leakage import leakage_audit
 from formcast.operators.segments import MIN_HOT_ROWS_SETTING, Segments, plan_segments
 from formcast.operators.timeline import Running, Timeline
-from tests.helpers import assert_same_rows, column, frame, session_settings
+from formcast.session import session_settings
+from tests.helpers import assert_same_rows, column, frame
 
 PANEL = Timeline(("entity",), "step")
 SCHEMA = "entity int, step int, season int, x int"

@@ -6,7 +6,8 @@ import pytest
 
 from formcast.queries import sql
 from formcast.queries.catalog import QUERIES
-from tests.helpers import SPLIT_EVERYTHING, assert_same_rows, run_sql, session_settings
+from formcast.session import session_settings
+from tests.helpers import SPLIT_EVERYTHING, assert_same_rows, run_sql
 
 SCENARIOS = {
     "sample_tables": ("data_dir", {}),
