@@ -39,7 +39,7 @@ RULES = {
 BASE_FAILURE = "n_words < 10 OR 100 * n_repeat_words > 20 * n_words"
 REPEAT_WINDOW = 5
 
-# A severity of 1 is the 99th percentile of clean documents, but no nearer to their median than this.
+# Severity 1 is the 99th percentile of clean documents, but no nearer to their median than this.
 LEAST_SPREAD = 0.002
 SEVERITY_CUTOFFS = tuple(2 ** (step / 4) for step in range(29))
 

@@ -167,7 +167,8 @@ class _Level:
     def along_chain(self, node: int, rest: bytes, vocabulary: Vocabulary) -> tuple[float, int]:
         """The score and count at the end of an unshared chain of bytes below ``node``."""
         own, steps = slice(*self.offsets[node : node + 2]), vocabulary.steps
-        matches = list(zip(*(part[own].tolist() for part in (self.states, self.scores, self.counts))))
+        parts = (part[own].tolist() for part in (self.states, self.scores, self.counts))
+        matches = list(zip(*parts, strict=True))
         for byte in rest:
             going_on, best = [], (-math.inf, 0)
             for state, score, n_tokens in matches:

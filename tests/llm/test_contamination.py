@@ -43,7 +43,8 @@ def test_hits_items_and_places_match_a_plain_search(spark, docs, texts, automato
                 if owners := windows.get(tuple(words[start : start + size])):
                     hit.update(range(start, start + size))
                     seen |= owners - {None}
-        assert (row.n_words, row.n_hit, row["items"]) == (len(words), len(hit), sorted(map(str, seen)))
+        assert (row.n_words, row.n_hit) == (len(words), len(hit))
+        assert row["items"] == sorted(map(str, seen))
         assert row.contaminated == (bool(hit) and 20 * len(hit) >= len(words))
         firsts, lasts = (sorted(w for w in hit if w + side not in hit) for side in (-1, 1))
         assert row.spans == [
@@ -54,12 +55,14 @@ def test_hits_items_and_places_match_a_plain_search(spark, docs, texts, automato
 
 
 def test_matches_keep_to_whole_words_of_one_document_and_a_tie_is_contaminated(spark):
-    texts = {1: "x red", 2: "fox x", 3: "bred foxes", 4: "red fox" + " x" * 38, 5: "red fox" + " x" * 39}
+    texts = {1: "x red", 2: "fox x", 3: "bred foxes"}
+    texts |= {4: "red fox" + " x" * 38, 5: "red fox" + " x" * 39}
     benchmark = frame(spark, "item_id bigint, text string", [(1, "Red fox")])
     found = by_id(find_contamination(documents(spark, texts).coalesce(1), benchmark))
     assert [found[i].n_hit for i in texts] == [0, 0, 0, 2, 2]
     assert [i for i in texts if found[i].contaminated] == [4]
-    assert find_contamination(documents(spark, texts), benchmark.limit(0)).where("n_hit > 0").isEmpty()
+    against_nothing = find_contamination(documents(spark, texts), benchmark.limit(0))
+    assert against_nothing.where("n_hit > 0").isEmpty()
 
 
 def test_the_query_matches_its_statement(spark, data_dir):

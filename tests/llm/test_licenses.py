@@ -36,7 +36,8 @@ def test_formatting_makes_no_difference_but_every_word_does(spark):
 def test_notices_are_found_as_lines_and_paragraphs(spark, texts):
     header = textwrap.indent(text_of("MPL-2.0"), "// ")
     longest = max(filter(None, texts.values()), key=len)
-    text = f"{header}//\n{longest}\n# SPDX-License-Identifier: Apache-2.0\nLicensed under CC BY-SA 4.0"
+    notices = "# SPDX-License-Identifier: Apache-2.0\nLicensed under CC BY-SA 4.0"
+    text = f"{header}//\n{longest}\n{notices}"
     (row,) = scan_licenses(documents(spark, {1: text}), builtin_catalog(spark)).collect()
     assert (row.license, row.licenses) == (None, ["Apache-2.0", "CC-BY-SA-4.0", "MPL-2.0"])
 

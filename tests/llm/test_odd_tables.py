@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from formcast.llm import queries, stages
 from formcast.llm.corpus import read_table
+from formcast.session import run_concurrently
 from tests.helpers import assert_same_rows, frame
 from tests.llm.samples import prose
 
@@ -53,8 +54,9 @@ def folders(spark, tmp_path_factory):
     items = [(1, tidy[1][1], 0), (None, None, 0)]
     benchmark = frame(spark, "item_id bigint, text string, doc_id int", items)
     for name, documents in tables.items():
-        for table, rows in {"documents": documents, "labels": labels, "benchmark": benchmark}.items():
-            rows.where(F.lit(name != "empty")).coalesce(2).write.parquet(f"{root}/{name}/{table}.parquet")
+        inputs = {"documents": documents.coalesce(2), "labels": labels, "benchmark": benchmark}
+        for table, rows in inputs.items():
+            rows.where(F.lit(name != "empty")).write.parquet(f"{root}/{name}/{table}.parquet")
     return {name: f"{root}/{name}" for name in tables}
 
 
@@ -64,7 +66,7 @@ def test_strays_change_nothing_and_an_empty_table_gives_no_rows(spark, folders,
         docs = [read_table(spark, folders[name], "documents")] if job in STAGES else []
         return job(spark, *docs, folders[name]).toArrow()
 
-    tidy = result("tidy")
+    tidy, messy, empty = run_concurrently(spark, result, ("tidy", "messy", "empty"))
     assert job in STAGES or set(tidy["doc_id"].to_pylist()) == set(range(6))
-    assert_same_rows(result("messy"), tidy)
-    assert_same_rows(result("empty"), tidy.slice(0, 0))
+    assert_same_rows(messy, tidy)
+    assert_same_rows(empty, tidy.slice(0, 0))

@@ -18,7 +18,7 @@ def plain_counts(text):
     words = words_of(text)
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     seen = Counter(windows)
-    repeated = {i + step for i, window in enumerate(windows) if seen[window] > 1 for step in range(5)}
+    repeated = {i + step for i, run in enumerate(windows) if seen[run] > 1 for step in range(5)}
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     return {
         "n_words": len(words),

@@ -18,7 +18,10 @@ from tests.llm.samples import by_id, documents
 def plain_removal(texts, size):
     """Per document: its length, its removed spans and its remaining bytes."""
     data = {key: (text or "").encode() for key, text in texts.items()}
-    windows = {key: [hash(b[i : i + size]) for i in range(len(b) - size + 1)] for key, b in data.items()}
+    windows = {
+        key: [hash(content[start : start + size]) for start in range(len(content) - size + 1)]
+        for key, content in data.items()
+    }
     seen = Counter(window for of_text in windows.values() for window in of_text)
     results = {}
     for key, content in data.items():
@@ -45,7 +48,8 @@ def test_the_transform_equals_that_of_sorted_suffixes(tmp_path, block_rows):
     collection = Ragged.from_binary(pa.array(strings))
     symbols, prefixes = bwt.transform(collection, tmp_path.as_uri(), block_rows)
     assert symbols.tolist() == [symbol for *_, symbol in suffixes]
-    assert prefixes.tolist() == [0, *(len(commonprefix([a[0], b[0]])) for a, b in pairwise(suffixes))]
+    shared = [len(commonprefix([above[0], below[0]])) for above, below in pairwise(suffixes)]
+    assert prefixes.tolist() == [0, *shared]
     assert not list(tmp_path.iterdir())
 
 

@@ -42,7 +42,8 @@ def test_texts_are_not_cut_for_a_tokenizer_of_another_build():
     definition = json.loads(vocabulary_path(queries.PACKING_TOKENIZER).read_text())
     definition["pre_tokenizer"] |= {"add_prefix_space": True, "use_regex": False}
     definition, texts = json.dumps(definition), ODD_TEXTS[1:]
-    found, tokenizer = ChunkEncoder(definition).encode(pa.array(texts)), Tokenizer.from_str(definition)
+    tokenizer = Tokenizer.from_str(definition)
+    found = ChunkEncoder(definition).encode(pa.array(texts))
     assert found.to_list().to_pylist() == [whole_ids(tokenizer, text) for text in texts]
 
 
