@@ -8,9 +8,8 @@ that is only informative).
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from formcast.functions.literals import literal
+from formcast.functions.literals import array, literal
 from formcast.functions.numbers import percent
 from formcast.operators.frames import Record, aggregate, extend, from_records, project, to_long
 
@@ -19,7 +18,7 @@ FINDING_SCHEMA = (
 )
 SCHEMA_PROBLEM_SCHEMA = "column_name string, problem string, expected string, found string"
 
-_ENDS = ("first_date", "last_date")
+DATE_ENDS = ("first_date", "last_date")
 
 
 def finding(
@@ -37,9 +36,9 @@ def finding(
     )
 
 
-def findings(totals: DataFrame, *structs: str) -> DataFrame:
-    """One row for each ``finding`` and each row of ``totals``."""
-    return totals.selectExpr(f"inline(array({', '.join(structs)}))")
+def findings(totals: DataFrame, *structs: str, more: str = "array()") -> DataFrame:
+    """A row for each ``finding`` on the one row of ``totals``, and for an array of ``more``."""
+    return totals.selectExpr(f"inline_outer(concat({array(structs)}, {more}))")
 
 
 def _defects(measure: str, defects: str, out_of: str, subject: str = "") -> str:
@@ -48,91 +47,100 @@ def _defects(measure: str, defects: str, out_of: str, subject: str = "") -> str:
     )
 
 
-def null_report(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The number of ``rows``, and the ``nulls`` in each of ``columns``."""
-    nulls = {f"{name}_nulls": f"count(*) - count({name})" for name in columns}
-    return findings(
-        aggregate(df, [], {"n": "count(*)", **nulls}),
-        finding("rows", amount="n"),
-        *(_defects("nulls", f"{name}_nulls", "n", subject=name) for name in columns),
-    )
+def table_profile(
+    df: DataFrame,
+    season: str,
+    day: str,
+    parsed_day: str,
+    nullable: Sequence[str] = (),
+    also: Mapping[str, tuple[str, str]] | None = None,
+) -> DataFrame:
+    """All that one pass without keys tells about a table, as one row.
 
+    That is its ``n`` rows, those of its ``seasons`` as a map, the nulls in ``nullable``, its
+    ``first_date`` and ``last_date``, and its ``unreadable`` dates. ``parsed_day`` reads the column
+    ``day``, once per distinct value. ``also`` names further sums or extremes, with their argument.
+    """
+    counted = {
+        "n": ("sum", "1"),
+        **{f"{name}_nulls": ("sum", f"int({name} IS NULL)") for name in nullable},
+        **(also or {}),
+    }
+    dated = {
+        "first_date": ("min", "_day"),
+        "last_date": ("max", "_day"),
+        "unreadable": ("sum", f"IF({day} IS NOT NULL AND _day IS NULL, n, 0)"),
+    }
 
-def distinct_count(df: DataFrame, measure: str, column: str) -> DataFrame:
-    """The number of different values in ``column``."""
-    totals = aggregate(df, [], {"n": f"count(DISTINCT {column})"})
-    return findings(totals, finding(measure, amount="n"))
+    def measured(figures: Mapping[str, tuple[str, str]]) -> dict[str, str]:
+        return {name: f"{function}({value})" for name, (function, value) in figures.items()}
 
+    def merged(figures: Mapping[str, tuple[str, str]]) -> dict[str, str]:
+        return {
+            name: f"coalesce(sum({name}), 0)" if function == "sum" else f"{function}({name})"
+            for name, (function, _) in figures.items()
+        }
 
-def rows_per_season(df: DataFrame, column: str, seasons: Sequence[str] = ()) -> DataFrame:
-    """The rows of each season present or, if given, of each of ``seasons`` even if it has none."""
-    if not seasons:
-        counts = aggregate(df, [column], {"n": "count(*)"})
-        return findings(counts, finding("season_rows", f"coalesce(string({column}), '')", "n"))
-    labels = {f"n_{place}": literal(season) for place, season in enumerate(seasons)}
-    counts = {name: f"count_if(string({column}) = {label})" for name, label in labels.items()}
-    return findings(
-        aggregate(df, [], counts),
-        *(finding("season_rows", label, name) for name, label in labels.items()),
+    days = extend(
+        aggregate(df, [season, day], measured(counted)),
+        {"_day": parsed_day, "_season": f"coalesce(string({season}), '')"},
     )
+    seasons = aggregate(days, ["_season"], merged(counted) | measured(dated))
+    by_season = {"seasons": "map_from_entries(collect_list((_season, n)))"}
+    return aggregate(seasons, [], by_season | merged(counted | dated))
 
 
-def duplicate_report(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows beyond the first of each ``key``, nulls being equal."""
-    totals = aggregate(
-        aggregate(df, key, {"copies": "count(*)"}),
-        [],
-        {"n": "sum(copies)", "extra": "coalesce(sum(copies - 1), 0)"},
-    )
-    return findings(totals, _defects("duplicates", "extra", "n"))
-
+def key_profile(df: DataFrame, key: Sequence[str], parent_key: Sequence[str]) -> DataFrame:
+    """Per ``parent_key``: its ``n`` rows, and the ``extra`` ones beyond the first of each ``key``.
 
-def orphan_report(child: DataFrame, parent: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The distinct keys of ``child`` that ``parent`` lacks."""
-    known = extend(parent.select(*key).distinct(), {"_known": "true"})
-    totals = aggregate(
-        child.select(*key).distinct().join(known, list(key), "left"),
-        [],
-        {"n": "count(*)", "orphans": "count(*) - count(_known)"},
-    )
-    return findings(totals, _defects("orphans", "orphans", "n"))
+    The parent key is a part of the key, and nulls are equal.
+    """
+    copies = aggregate(df, key, {"copies": "count(*)"})
+    return aggregate(copies, parent_key, {"n": "sum(copies)", "extra": "sum(copies - 1)"})
 
 
-def date_span(df: DataFrame, column: str, parsed: str) -> DataFrame:
-    """One row: ``first_date``, ``last_date``, the ``unreadable`` values and all ``n`` rows.
+def key_report(
+    keys: DataFrame, distinct: Mapping[str, str], parent_keys: DataFrame | None = None
+) -> DataFrame:
+    """The findings of a ``key_profile``: ``duplicates``, and the named counts of ``distinct`` ids.
 
-    ``parsed`` is the expression that reads ``column``. It runs once per distinct value.
+    Keys that are not among ``parent_keys``, if these are given, are ``orphans``.
     """
-    days = extend(aggregate(df, [column], {"rows": "count(*)"}), {"_day": parsed})
-    return aggregate(
-        days,
-        [],
-        {
-            "first_date": "min(_day)",
-            "last_date": "max(_day)",
-            "unreadable": f"coalesce(sum(IF({column} IS NOT NULL AND _day IS NULL, rows, 0)), 0)",
-            "n": "sum(rows)",
-        },
-    )
+    totals = {measure: f"count(DISTINCT {column})" for measure, column in distinct.items()}
+    found = [finding(measure, amount=measure) for measure in totals]
+    totals |= {"n": "sum(n)", "extra": "coalesce(sum(extra), 0)"}
+    found.append(_defects("duplicates", "extra", "n"))
+    if parent_keys is not None:
+        known = extend(parent_keys.distinct(), {"_known": "true"})
+        keys = keys.join(known, parent_keys.columns, "left")
+        totals |= {"n_keys": "count(*)", "orphans": "count(*) - count(_known)"}
+        found.append(_defects("orphans", "orphans", "n_keys"))
+    return findings(aggregate(keys, [], totals), *found)
 
 
-def date_report(span: DataFrame) -> DataFrame:
-    """The findings of a ``date_span``."""
-    return findings(
-        span,
-        _defects("unreadable_dates", "unreadable", "n"),
-        *(finding(end, on_date=end) for end in _ENDS),
-    )
+def null_findings(columns: Sequence[str]) -> list[str]:
+    """Of a ``table_profile``: the number of ``rows``, and the ``nulls`` in each of ``columns``."""
+    nulls = (_defects("nulls", f"{name}_nulls", "n", subject=name) for name in columns)
+    return [finding("rows", amount="n"), *nulls]
 
 
-def date_alignment(child_span: DataFrame, parent_span: DataFrame) -> DataFrame:
-    """The child's first and last date, each passing if it lies within the parent's span."""
-    limits = parent_span.select(F.struct(*_ENDS)).scalar()
-    within = "BETWEEN parent.first_date AND parent.last_date"
-    return findings(
-        child_span.withColumn("parent", limits),
-        *(finding(end, on_date=end, passed=f"{end} {within}") for end in _ENDS),
-    )
+def season_findings(seasons: Sequence[str] = ()) -> str:
+    """An array with the rows of each season present or, if given, of each of ``seasons``."""
+    listed = array(map(literal, seasons)) if seasons else "map_keys(seasons)"
+    rows = finding("season_rows", "season", "coalesce(seasons[season], 0)")
+    return f"transform({listed}, season -> {rows})"
+
+
+def date_findings() -> list[str]:
+    """Of a ``table_profile``: the unreadable dates, and the first and last readable one."""
+    ends = (finding(end, on_date=end) for end in DATE_ENDS)
+    return [_defects("unreadable_dates", "unreadable", "n"), *ends]
+
+
+def alignment_findings(parent: str) -> list[str]:
+    """The first and last date, each passing within the ``DATE_ENDS`` of the struct ``parent``."""
+    within = f"BETWEEN {parent}.first_date AND {parent}.last_date"
+    return [finding(end, on_date=end, passed=f"{end} {within}") for end in DATE_ENDS]
 
 
 def schema_problems(

@@ -48,9 +48,9 @@ def validate_game_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_shots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Checks on the shots and their fit with the game logs. Missing columns are logged."""
-    shots = load_as_stored(spark, data_dir, SHOTS)
-    collection.report_schema(shots, SHOTS.name, validation.SHOT_REQUIREMENTS)
+    """Checks on the shots and their fit with the game logs. Missing columns are stored."""
+    shots, folder = load_as_stored(spark, data_dir, SHOTS), scratch_folder(spark, "validation")
+    collection.store_schema_report(shots, SHOTS, validation.SHOT_REQUIREMENTS, folder)
     return validation.validate_shots(shots, load_as_stored(spark, data_dir, GAME_LOGS))
 
 

@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from formcast.features.player import GAME_KEY
 from formcast.functions.literals import one_of
@@ -43,7 +44,8 @@ SHOT_REQUIREMENTS = Requirements([name for name in SHOTS.columns if name != "fet
 SHOT_CLOCK_KEY = (*GAME_KEY, "period", "minutes_remaining", "seconds_remaining")
 
 # A league makes 40 to 50 percent of its shots, and a court is 94 feet long.
-FG_PCT = f"coalesce({percent('sum(shot_made_flag)', 'sum(shot_attempted_flag)')}, 0)"
+_ACCURACY = f"coalesce({percent('{}', '{}')}, 0)"
+FG_PCT = _ACCURACY.format("sum(shot_made_flag)", "sum(shot_attempted_flag)")
 PLAUSIBLE_FG_PCT = "fg_pct BETWEEN 40 AND 50"
 PLAUSIBLE_DISTANCE = "max_distance <= 95"
 
@@ -57,52 +59,57 @@ def _checkable(stored: DataFrame, table: Table) -> DataFrame:
     return extend(df, {name: f"CAST(NULL AS {kind})" for name, kind in absent.items()})
 
 
-def _date_span(df: DataFrame, table: Table) -> DataFrame:
-    return checks.date_span(df, "game_date", game_date(df, table))
+def _log_profile(logs: DataFrame) -> DataFrame:
+    day = game_date(logs, GAME_LOGS)
+    return checks.table_profile(logs, "season_id", "game_date", day, CRITICAL_LOG_COLUMNS)
 
 
 def validate_game_logs(stored: DataFrame) -> DataFrame:
-    """Size, date range, nulls, duplicates and schema of game logs, taken as they are stored."""
+    """Size, date range, nulls, duplicates and schema of game logs as stored, in two passes."""
     logs = _checkable(stored, GAME_LOGS)
-    report = union_batches(
-        [
-            checks.null_report(logs, CRITICAL_LOG_COLUMNS),
-            checks.distinct_count(logs, "players", "player_id"),
-            checks.rows_per_season(logs, "season_id"),
-            checks.date_report(_date_span(logs, GAME_LOGS)),
-            checks.duplicate_report(logs, GAME_KEY),
-            checks.schema_report(stored, *LOG_REQUIREMENTS),
-        ]
+    contents = checks.findings(
+        _log_profile(logs),
+        *checks.null_findings(CRITICAL_LOG_COLUMNS),
+        *checks.date_findings(),
+        more=checks.season_findings(),
     )
+    keys = checks.key_report(checks.key_profile(logs, GAME_KEY, GAME_KEY), {"players": "player_id"})
+    report = union_batches([contents, keys, checks.schema_report(stored, *LOG_REQUIREMENTS)])
     return extend(report, {"amount": "bigint(amount)"}).withColumnRenamed("amount", "n")
 
 
 def validate_shots(
     stored: DataFrame, stored_logs: DataFrame, seasons: Sequence[str] = SEASONS
 ) -> DataFrame:
-    """Size, nulls, duplicates and plausibility of stored shots, and their fit with the logs."""
+    """Size, nulls, duplicates and plausibility of stored shots, and their fit with the logs.
+
+    Each table is read twice: once for its contents, and once for its keys.
+    """
     shots, logs = _checkable(stored, SHOTS), _checkable(stored_logs, GAME_LOGS)
-    return union_batches(
-        [
-            checks.null_report(shots, CRITICAL_SHOT_COLUMNS),
-            checks.distinct_count(shots, "players", "player_id"),
-            checks.distinct_count(shots, "games", "game_id"),
-            checks.rows_per_season(shots, "season", seasons),
-            checks.duplicate_report(shots, SHOT_CLOCK_KEY),
-            checks.orphan_report(shots, logs, GAME_KEY),
-            range_checks(shots),
-            checks.date_alignment(_date_span(shots, SHOTS), _date_span(logs, GAME_LOGS)),
-        ]
+    ranges = {
+        "made": ("sum", "shot_made_flag"),
+        "attempted": ("sum", "shot_attempted_flag"),
+        "max_distance": ("max", "shot_distance"),
+    }
+    profile = checks.table_profile(
+        shots, "season", "game_date", game_date(shots, SHOTS), CRITICAL_SHOT_COLUMNS, ranges
     )
-
-
-def range_checks(shots: DataFrame) -> DataFrame:
-    """Whether the overall accuracy and the longest shot are plausible."""
-    return checks.findings(
-        aggregate(shots, [], {"fg_pct": FG_PCT, "max_distance": "max(shot_distance)"}),
+    profile = extend(profile, {"fg_pct": _ACCURACY.format("made", "attempted")})
+    logged = _log_profile(logs).select(F.struct(*checks.DATE_ENDS)).scalar()
+    contents = checks.findings(
+        profile.withColumn("logged", logged),
+        *checks.null_findings(CRITICAL_SHOT_COLUMNS),
         checks.finding("fg_pct", amount="fg_pct", passed=PLAUSIBLE_FG_PCT),
         checks.finding("max_distance", amount="max_distance", passed=PLAUSIBLE_DISTANCE),
+        *checks.alignment_findings("logged"),
+        more=checks.season_findings(seasons),
+    )
+    keys = checks.key_report(
+        checks.key_profile(shots, SHOT_CLOCK_KEY, GAME_KEY),
+        {"players": "player_id", "games": "game_id"},
+        logs.select(*GAME_KEY),
     )
+    return contents.unionByName(keys)
 
 
 def missing_game_logs(
