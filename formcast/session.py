@@ -64,8 +64,11 @@ def create_session(
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply ``settings`` for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
+    """Apply ``settings`` for the length of a block.
+
+    Only what the block itself changed is put back, so blocks of several threads may overlap.
+    """
+    before = {key: old for key in settings if (old := spark.conf.get(key, None)) != settings[key]}
     for key, value in settings.items():
         spark.conf.set(key, value)
     try:

@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from formcast.operators.frames import broadcast_within, extend
 from formcast.session import persisted
@@ -11,6 +12,10 @@ from formcast.sources import files
 
 Resolver = Callable[[DataFrame, DataFrame], DataFrame]
 
+# How many buckets a new table gets. Allow one for each gigabyte of its largest partition.
+BUCKETS_SETTING = "spark.formcast.mergeBuckets"
+DEFAULT_BUCKETS = 4
+
 _PART = "part"
 
 
@@ -20,25 +25,33 @@ def take_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 class KeyedTable:
-    """Plain Parquet folders, one per partition, and a journal that names the current ones.
+    """Plain Parquet folders, one per partition and bucket, and a journal naming the current ones.
 
     Parquet files cannot be rewritten while they are being read. A merge therefore writes the
-    partitions it touches to new folders, and then switches to them with one journal entry. A
-    merge that stops earlier leaves the table as it was.
+    folders it touches anew, and then switches to them with one journal entry. A merge that stops
+    earlier leaves the table as it was.
 
     Args:
         key: Columns that identify a row and are never null.
         partition: An expression with few values that keeps rows together that change together,
             such as the season. Partitions that a merge does not touch are not rewritten.
+        bucket_by: Columns of the key whose hash divides each partition into buckets. A merge
+            reads only the buckets of its keys. Their number is fixed when the table is created.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], partition: str = "'all'"
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        partition: str = "'all'",
+        bucket_by: Sequence[str] = (),
     ) -> None:
         self._spark = spark
         self._path = path
         self._key = list(key)
-        self._label = f"translate(url_encode(concat_ws('', 'p', string({partition}))), '%*', '__')"
+        self._partition = partition
+        self._bucket_by = bucket_by
         self._journal = files.Journal(spark, f"{path}/journal")
 
     def exists(self) -> bool:
@@ -50,12 +63,12 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table, creating it if necessary."""
-        self._commit(rows, untouched={})
+        self._commit(rows, self._new_buckets(), untouched={})
 
     def create_if_absent(self, schema: str) -> None:
         """Start the table without rows, unless it is already there."""
         if not self.exists():
-            self._journal.append({"schema": schema, "folders": {}})
+            self._journal.append({"schema": schema, "buckets": self._new_buckets(), "folders": {}})
 
     def merge(self, changes: DataFrame, resolve: Resolver = take_changes) -> None:
         """Replace the rows of every key that occurs in ``changes``.
@@ -63,12 +76,14 @@ class KeyedTable:
         ``resolve`` gets the stored rows of those keys and the changes, and returns the rows to
         keep for them. A key that it leaves out is deleted.
         """
+        state = self._state()
         with persisted(changes):
-            n_changes = changes.count()
-            if not n_changes:
+            sizes = dict(changes.groupBy(F.expr(self._bucket(state["buckets"]))).count().collect())
+            if not sizes:
                 return
-            keys = broadcast_within(changes.select(*self._key).distinct(), n_changes)
-            matched = self.read().join(keys, self._key, "left_semi")
+            keys = broadcast_within(changes.select(*self._key).distinct(), sum(sizes.values()))
+            reached = (f for name, f in state["folders"].items() if _bucket_of(name) in sizes)
+            matched = self._scan(state["schema"], reached).join(keys, self._key, "left_semi")
             self._swap(keys, matched, resolve(matched, changes).selectExpr(*matched.columns))
 
     def obsolete_folders(self) -> list[str]:
@@ -93,26 +108,43 @@ class KeyedTable:
         return rows if paths else rows.limit(0)
 
     def _swap(self, keys: DataFrame, old_rows: DataFrame, new_rows: DataFrame) -> None:
-        """Rewrite the partitions that the rows of ``keys`` leave or enter."""
+        """Rewrite the folders that the rows of ``keys`` leave or enter."""
         state = self._state()
-        folders = state["folders"]
+        folders, buckets = state["folders"], state["buckets"]
         if not folders:
-            self._commit(new_rows, untouched={})
+            self._commit(new_rows, buckets, untouched={})
             return
         with persisted(new_rows):
-            touched = self._partitions_of(old_rows.union(new_rows))
+            labels = old_rows.union(new_rows).selectExpr(self._label(buckets)).distinct()
+            touched = {f"{_PART}={label}" for (label,) in labels.collect()}
             rewritten = [folder for name, folder in folders.items() if name in touched]
             untouched = {name: folder for name, folder in folders.items() if name not in touched}
             others = self._scan(state["schema"], rewritten).join(keys, self._key, "left_anti")
-            self._commit(new_rows.unionByName(others), untouched)
+            self._commit(new_rows.unionByName(others), buckets, untouched)
+
+    def _new_buckets(self) -> int:
+        configured = int(self._spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        return configured if self._bucket_by else 1
+
+    def _bucket(self, buckets: int) -> str:
+        """Keys are hashed as text, so that a wider or narrower type finds the same bucket."""
+        columns = (f"string({name})" for name in self._bucket_by or self._key)
+        return f"pmod(xxhash64({', '.join(columns)}), {buckets})"
 
-    def _partitions_of(self, rows: DataFrame) -> set[str]:
-        labels = rows.selectExpr(self._label).distinct().collect()
-        return {f"{_PART}={label}" for (label,) in labels}
+    def _label(self, buckets: int) -> str:
+        partition = f"url_encode(concat_ws('', 'p', string({self._partition})))"
+        return f"concat(translate({partition}, '%*', '__'), '-', {self._bucket(buckets)})"
 
-    def _commit(self, rows: DataFrame, untouched: dict[str, str]) -> None:
+    def _commit(self, rows: DataFrame, buckets: int, untouched: dict[str, str]) -> None:
         version = uuid.uuid4().hex
         folder = f"{self._path}/data/{version}"
-        extend(rows, {_PART: self._label}).write.partitionBy(_PART).parquet(folder)
+        labelled = extend(rows, {_PART: self._label(buckets)}).hint("rebalance", _PART)
+        labelled.write.partitionBy(_PART).parquet(folder)
         written = {name: f"{version}/{name}" for name in files.list_names(self._spark, folder)}
-        self._journal.append({"schema": rows.schema.toDDL(), "folders": {**untouched, **written}})
+        self._journal.append(
+            {"schema": rows.schema.toDDL(), "buckets": buckets, "folders": untouched | written}
+        )
+
+
+def _bucket_of(folder_name: str) -> int:
+    return int(folder_name.rpartition("-")[2])

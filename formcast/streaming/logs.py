@@ -35,7 +35,8 @@ def player_form(logs: DataFrame, folder: str) -> TableFeed:
     The row also holds those ``recent_games``. They are all the state there is: an older game can
     never get back among them, so repeats count once however far apart they arrive.
     """
-    table = KeyedTable(logs.sparkSession, f"{folder}/table", ["player_id"], "year(last_game_date)")
+    key = ["player_id"]
+    table = KeyedTable(logs.sparkSession, f"{folder}/table", key, "year(last_game_date)", key)
     table.create_if_absent(FORM_SCHEMA)
     return TableFeed(logs.select("player_id", *_GAME), table, f"{folder}/progress", _update_form)
 

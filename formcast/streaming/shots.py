@@ -26,7 +26,8 @@ def game_zone_totals(shots: DataFrame, folder: str) -> TableFeed:
     distinct = shots.select(*SHOT_IDENTITY).dropDuplicates()
     totals = aggregate(with_zone(distinct), GAME_KEY, {"n_shots": "count(*)", **ZONE_TOTALS})
     # A game id opens with its kind and season, so a day's shots touch one partition.
-    return _feed(totals, folder, GAME_KEY, partition=f"pmod(hash(left(game_id, 5)), {PARTITIONS})")
+    season = f"pmod(hash(left(game_id, 5)), {PARTITIONS})"
+    return _feed(totals, folder, GAME_KEY, season, bucket_by=("game_id",))
 
 
 def daily_shot_checks(shots: DataFrame, folder: str) -> TableFeed:
@@ -72,7 +73,7 @@ def orphan_shots(shots: DataFrame, logs: DataFrame, folder: str) -> TableFeed:
             "last_seen": "max(seen)",
         },
     )
-    return _feed(games, folder, GAME_KEY, resolve=_still_open)
+    return _feed(games, folder, GAME_KEY, bucket_by=("game_id",), resolve=_still_open)
 
 
 def _still_open(stored: DataFrame, games: DataFrame) -> DataFrame:
@@ -84,8 +85,9 @@ def _feed(
     folder: str,
     key: tuple[str, ...],
     partition: str = "'all'",
+    bucket_by: tuple[str, ...] = (),
     resolve: Resolver = take_changes,
 ) -> TableFeed:
-    table = KeyedTable(rows.sparkSession, f"{folder}/table", key, partition)
+    table = KeyedTable(rows.sparkSession, f"{folder}/table", key, partition, bucket_by)
     table.create_if_absent(rows.schema.toDDL())
     return TableFeed(rows, table, f"{folder}/progress", resolve)

@@ -8,9 +8,9 @@ import pytest
 
 from formcast.features import player
 from formcast.plans import refresh
-from formcast.session import CHECKPOINT_SETTING, scratch_folder, shared_folder
+from formcast.session import CHECKPOINT_SETTING, scratch_folder, session_settings, shared_folder
 from formcast.sources import files, outputs
-from formcast.sources.keyed_table import KeyedTable
+from formcast.sources.keyed_table import BUCKETS_SETTING, KeyedTable
 from formcast.sources.schemas import GAME_LOGS, LOG_UPDATES
 from formcast.sources.tables import load
 from tests.helpers import assert_same_rows, frame
@@ -61,6 +61,25 @@ def test_a_merge_rewrites_only_the_partitions_that_rows_leave_or_enter(spark, ta
     assert len(obsolete) == 2 and all(Path(folder).is_dir() for folder in obsolete)
 
 
+def test_a_merge_of_one_key_reads_and_rewrites_one_bucket(spark, tmp_path, monkeypatch):
+    stored = KeyedTable(spark, str(tmp_path), ["id"], partition="season", bucket_by=["id"])
+    with session_settings(spark, {BUCKETS_SETTING: "10"}):
+        stored.replace(frame(spark, SCHEMA, [(n, "ab"[n % 2], 0.0) for n in range(400)]))
+    before, scan, scanned = set(stored.read().inputFiles()), stored._scan, set()
+
+    def watched_scan(schema, folders):
+        rows = scan(schema, folders)
+        scanned.update(rows.inputFiles())
+        return rows
+
+    with monkeypatch.context() as patch:
+        patch.setattr(stored, "_scan", watched_scan)
+        stored.merge(frame(spark, SCHEMA, [(7, "b", 1.0)]))
+    rewritten = before - set(stored.read().inputFiles())
+    assert (len(before), len(scanned), len(rewritten)) == (20, 2, 1)
+    assert contents(stored) == [(n, "ab"[n % 2], float(n == 7)) for n in range(400)]
+
+
 def test_keys_that_the_rule_leaves_out_are_deleted(spark, table):
     table.merge(frame(spark, "id int", [(1,), (2,), (3,)]), lambda stored, _: stored.limit(0))
     assert contents(table) == []
