@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formcast.functions.literals import literal
+from formcast.functions.literals import literal, one_of
 from formcast.operators.frames import extend
 from formcast.plans.collection import LOG_FIGURES
 from formcast.session import persisted
@@ -14,6 +14,8 @@ from formcast.sources.outputs import write_table
 from formcast.sources.responses import REQUEST, TAGS
 from formcast.sources.schemas import GAME_LOGS, SHOTS, Table
 
+_MALFORMED = f"{tables.BAD_RECORD} IS NOT NULL"
+
 
 @dataclass(frozen=True)
 class Endpoint:
@@ -51,16 +53,26 @@ def ingest_responses(cached: DataFrame, endpoint: Endpoint, output_dir: str) ->
 
 
 def ingest_extracts(
-    spark: SparkSession, folder: str, table: Table, file_format: str, output_dir: str
+    spark: SparkSession,
+    folder: str,
+    table: Table,
+    file_format: str,
+    output_dir: str,
+    seasons: Sequence[str] = (),
+    season_type: str | None = None,
 ) -> DataFrame:
     """Store the CSV or JSON-lines extracts under ``folder`` as one typed table.
 
-    Lines that do not fit the schema go to a quarantine table, with the name of their file.
+    Lines that do not fit the schema go to a quarantine table, with the name of their file. Of a
+    table with such columns, only the rows of ``seasons`` and ``season_type`` are kept, if given.
     """
-    lines = extend(
-        tables.load_extracts(spark, folder, table, file_format),
-        {"reason": f"IF({tables.BAD_RECORD} IS NULL, NULL, 'malformed')"},
-    ).withColumnRenamed(tables.BAD_RECORD, "content")
+    lines = tables.load_extracts(spark, folder, table, file_format)
+    if seasons and "season" in table.columns:
+        lines = lines.filter(f"{one_of('season', seasons)} OR {_MALFORMED} AND season IS NULL")
+    if season_type and "season_type" in table.columns:
+        lines = lines.filter(f"season_type = {literal(season_type)} OR {_MALFORMED}")
+    lines = extend(lines, {"reason": f"IF({_MALFORMED}, 'malformed', NULL)"})
+    lines = lines.withColumnRenamed(tables.BAD_RECORD, "content")
     return _store_and_quarantine(lines, table, [tables.SOURCE_FILE], output_dir)
 
 

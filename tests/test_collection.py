@@ -114,6 +114,19 @@ def test_landed_extracts_are_tagged_and_bad_lines_set_aside(spark, tmp_path, fil
     assert bad.content == lines[-1] and bad.source_file.endswith(f"extract.{file_format}")
 
 
+def test_extracts_can_be_limited_to_seasons_and_their_regular_games(spark, tmp_path):
+    # The last line is cut off on purpose.
+    lines = ['{"season_type": "Regular Season"}', '{"season_type": "Playoffs"}', '{"season_t']
+    for season in ("2018-19", "2019-20"):
+        (folder := tmp_path / "landed" / f"season={season}").mkdir(parents=True)
+        (folder / "extract.json").write_text("\n".join(lines))
+    stored = ingestion.ingest_extracts(
+        spark, str(folder.parent), LEAGUE_LOG, "json", str(tmp_path), ["2019-20"], "Regular Season"
+    )
+    assert stored.select("season", "season_type").collect() == [("2019-20", "Regular Season")]
+    assert pd.read_parquet(tmp_path / "quarantine" / "league_log").content.tolist() == lines[-1:]
+
+
 def test_the_cohort_follows_its_rule_and_a_rerun_replaces_it(spark, league_dir, tmp_path):
     collection.collect_game_logs(spark, league_dir, str(tmp_path))
     rule = CohortRule(seasons=("2018-19", "2019-20"), size=1)
@@ -132,6 +145,8 @@ def test_collection_reports_a_deviating_schema_and_goes_on(spark, tmp_path, capl
     assert stored.tov.isna().all() and stored.pts.sum() > 0
     assert "'tov', 'problem': 'missing'" in caplog.text
     assert "'pts', 'problem': 'wrong_type'" in caplog.text
+    report = pd.read_parquet(tmp_path / "raw" / "schema_problems" / "game_logs")
+    assert sorted(report.column_name) == ["pts", "tov"]
 
 
 def test_checks_report_a_broken_table_instead_of_failing(spark):
