@@ -11,10 +11,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from formcast.functions.literals import Value, literal
+from formcast.session import checkpoint
 
 MAX_BROADCAST_ROWS = 100_000
-MODEST_BYTES = range(800_000, 16_000_000)
-MODEST_TASKS = 16
 
 Record = dict[str, Any]
 
@@ -37,6 +36,15 @@ def aggregate(df: DataFrame, by: Sequence[str], columns: Mapping[str, str]) -> D
     return df.groupBy(*by).agg(*(F.expr(f"{value} AS {name}") for name, value in columns.items()))
 
 
+def complete_rows(df: DataFrame, numbers: Sequence[str]) -> DataFrame:
+    """The rows in which none of ``numbers`` is null or NaN.
+
+    ``dropna`` makes one condition of all columns, and Catalyst doubles such a condition for every
+    computed column when it works out what a join or a checkpoint may assume.
+    """
+    return df.filter(" AND ".join(f"nanvl({name}, NULL) IS NOT NULL" for name in numbers))
+
+
 def to_long(
     df: DataFrame, keep: Sequence[str], label: str, rows: Mapping[Value, Mapping[str, str]]
 ) -> DataFrame:
@@ -76,28 +84,15 @@ def input_bytes(df: DataFrame) -> int:
     return sum(tables.apply(i).stats().sizeInBytes() for i in range(tables.size()))
 
 
-def spread_if_modest(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Partition a table of a few megabytes by ``key`` over several cores, ahead of costly work.
-
-    Adaptive execution judges a shuffle by its bytes and would give such a table one or two tasks.
-    Smaller and larger tables are left to it.
-    """
-    if input_bytes(df) not in MODEST_BYTES:
-        return df
-    return df.repartition(min(df.sparkSession.sparkContext.defaultParallelism, MODEST_TASKS), *key)
-
-
 def broadcast_within(df: DataFrame, row_bound: int) -> DataFrame:
     """Mark a narrow join side for broadcast if the known bound on its rows allows it."""
     return F.broadcast(df) if row_bound <= MAX_BROADCAST_ROWS else df
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Compute a narrow join side now, and broadcast it if it turns out to be small.
+    """Compute a narrow join side now, once, and broadcast it if it turns out to be small.
 
-    A larger one is returned as it is, for a shuffle join that adaptive execution can unskew.
+    A larger one is left for a shuffle join, which adaptive execution can unskew.
     """
-    head = df.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS:
-        return df
-    return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
+    computed = checkpoint(df)
+    return broadcast_within(computed, computed.count())

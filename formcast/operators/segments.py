@@ -6,9 +6,10 @@ of a fraction of that size. The cuts come from a sample and only spread the work
 same wherever they fall. Their number depends on the partition count, never on the table's size.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from formcast.functions.literals import one_of
@@ -54,31 +55,45 @@ def plan_segments(df: DataFrame, timeline: Timeline) -> Segments | None:
         min_rows = min(min_rows, MIN_HOT_ROWS_WITHOUT_ENTITY)
     if input_bytes(df) < min_rows * BYTES_PER_ROW:
         return None
-    entity_hash = f"xxhash64({', '.join(timeline.entity) or 0})"
-    hot, hot_rows = _hot_entities(df, entity_hash, min_rows)
+    hot, hot_rows = _hot_entities(df, timeline.entity, min_rows)
     if not hot:
         return None
-    is_hot = F.expr(one_of(entity_hash, hot))
+    is_hot = _is_one_of(hot, timeline.entity)
     return _cut(df.select(*timeline.key), is_hot, hot_rows / SEGMENTS_PER_PARTITION)
 
 
-def _hot_entities(df: DataFrame, entity_hash: str, min_rows: int) -> tuple[list[int], float]:
-    """The hashes of the hot entities, and the number of rows above which one is hot."""
+def _entity_hash(entity: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(entity) or 0})"
+
+
+def _hot_entities(df: DataFrame, entity: Sequence[str], min_rows: int) -> tuple[list[Row], float]:
+    """The columns and ``_hash`` of the hot entities, and the rows above which one is hot."""
     configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     partitions = min(configured, MAX_PLANNED_PARTITIONS)
     rate = min(1.0, SAMPLES_PER_HOT_ENTITY / min_rows)
     largest = (
-        df.selectExpr(f"{entity_hash} AS entity")
+        df.selectExpr(f"{_entity_hash(entity)} AS _hash", *entity)
         .sample(rate, SEED)
-        .rollup("entity")
-        .count()
-        .orderBy(F.desc("count"))
+        .rollup("_hash")
+        .agg((F.count("*") / rate).alias("_rows"), *(F.min(name).alias(name) for name in entity))
+        .orderBy(F.desc("_rows"))
         .limit(partitions + 1)
         .collect()
     )
-    rows = {entity: sampled / rate for entity, sampled in largest}
-    hot_rows = max(min_rows, rows.pop(None, 0) / partitions)
-    return [entity for entity, size in rows.items() if size > hot_rows], hot_rows
+    all_rows = largest[0]["_rows"] if largest else 0
+    hot_rows = max(min_rows, all_rows / partitions)
+    entities = (row for row in largest if row["_hash"] is not None)
+    return [row for row in entities if row["_rows"] > hot_rows], hot_rows
+
+
+def _is_one_of(hot: Sequence[Row], entity: Sequence[str]) -> Column:
+    """The hash picks out the entities. The tests of single columns let a scan skip other rows."""
+    is_hot = F.expr(one_of(_entity_hash(entity), (row["_hash"] for row in hot)))
+    for name in entity:
+        values = {row[name] for row in hot}
+        listed = F.col(name).isin(sorted(values - {None}))
+        is_hot &= listed | F.isnull(name) if None in values else listed
+    return is_hot
 
 
 def _cut(keys: DataFrame, is_hot: Column, segment_rows: float) -> Segments:
