@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 import formcast
 from formcast.models.boosting import FAMILIES
 from formcast.plans import collection, exploration, forecasts, ingestion, refresh, stages, trees
+from formcast.plans.linear import reduced_features
 from formcast.plans.publishing import Training, load_release
 from formcast.plans.stages import Folders, Run
 from formcast.queries.catalog import QUERIES
@@ -37,6 +38,14 @@ def _load(run: Run, table: schemas.Table) -> DataFrame:
     return load(run.spark, run.data_dir, table)
 
 
+def _current_logs_path(run: Run) -> str:
+    return f"{run.folders.raw}/current_logs"
+
+
+def _collected_logs(run: Run) -> DataFrame:
+    return load(run.spark, run.folders.raw, collection.COLLECTED_LOGS)
+
+
 def _run(run: Run, options: argparse.Namespace) -> DataFrame:
     """Run the unfinished stages from collection to evaluation, or one named stage."""
     return stages.run_stages(run, options.stage)
@@ -70,33 +79,53 @@ def _ingest(run: Run, options: argparse.Namespace) -> DataFrame:
 def _ingest_files(run: Run, options: argparse.Namespace) -> DataFrame:
     """Combine the CSV or JSON-lines extracts in the data folder into one typed table."""
     table, folder = EXTRACT_TABLES[options.table], f"{run.folders.raw}/extracted"
-    return ingestion.ingest_extracts(run.spark, run.data_dir, table, options.format, folder)
+    return ingestion.ingest_extracts(
+        run.spark,
+        run.data_dir,
+        table,
+        options.format,
+        folder,
+        seasons=run.cohort.seasons,
+        season_type=options.season_type,
+    )
 
 
 def _refresh(run: Run, options: argparse.Namespace) -> DataFrame:
     """Merge the daily updates into the stored game logs and rolling averages."""
     logs, updates = _load(run, schemas.GAME_LOGS), _load(run, schemas.LOG_UPDATES)
-    refresh.upsert_game_logs(logs, updates, f"{run.folders.raw}/current_logs")
+    refresh.upsert_game_logs(logs, updates, _current_logs_path(run))
     return refresh.refresh_rolling_features(logs, updates, run.folders.processed)
 
 
 def _forecast(run: Run, options: argparse.Namespace) -> DataFrame:
-    """Forecast every active player's next game with the published models, or from recent form."""
-    logs, schedule = _load(run, schemas.GAME_LOGS), _load(run, schemas.GAME_SCHEDULE)
-    path = f"{run.folders.results}/next_games"
+    """Forecast every active player's next game from the game logs as last refreshed."""
+    refreshed = refresh.log_table(run.spark, _current_logs_path(run))
+    logs = refreshed.read() if refreshed.exists() else _load(run, schemas.GAME_LOGS)
+    schedule, path = _load(run, schemas.GAME_SCHEDULE), f"{run.folders.results}/next_games"
     if options.baseline:
         return forecasts.store_baseline_forecasts(logs, schedule, path)
-    models = load_release(run.spark, run.folders.models).models
-    shots = _load(run, schemas.SHOTS)
-    collected = load(run.spark, run.folders.raw, collection.COLLECTED_LOGS)
-    return forecasts.store_model_forecasts(logs, shots, schedule, models, path, collected)
+    models, shots = load_release(run.spark, run.folders.models).models, _load(run, schemas.SHOTS)
+    trained_on = _collected_logs(run)
+    return forecasts.store_model_forecasts(logs, shots, schedule, models, path, trained_on)
+
+
+def _daily(run: Run, options: argparse.Namespace) -> DataFrame:
+    """Merge the daily updates, and forecast the next games with the published models."""
+    paths = (run.folders.models, _current_logs_path(run), f"{run.folders.results}/daily_forecasts")
+    return forecasts.refresh_and_forecast(run.spark, run.data_dir, *paths, _collected_logs(run))
 
 
 def _tune(run: Run, options: argparse.Namespace) -> DataFrame:
-    """Tune one family of boosted trees for one target on the stored features."""
-    (grid,) = (family.grids[options.target] for family in FAMILIES if family.name == options.family)
-    folder = f"{run.folders.models}/tuned/{options.target}_{options.family}"
-    return trees.tune_boosting(run.model_data(), options.target, grid, folder)
+    """Tune boosted trees on the stored features: for all targets and families, or those named."""
+    grids = {
+        (target, family.name): family.grids[target]
+        for target in TARGETS
+        for family in run.training.families
+        if options.target in (None, target) and options.family in (None, family.name)
+    }
+    data = run.model_data()
+    features = reduced_features(run.spark, run.folders.processed) or data.features
+    return trees.tune(data, features, grids, f"{run.folders.models}/tuned").trials
 
 
 def _stream(run: Run, options: argparse.Namespace) -> DataFrame:
@@ -164,12 +193,14 @@ def build_parser() -> argparse.ArgumentParser:
     ingest_files = add("ingest-files", _ingest_files)
     ingest_files.add_argument("table", choices=EXTRACT_TABLES)
     ingest_files.add_argument("format", choices=("csv", "json"))
+    ingest_files.add_argument("--season-type", help="keep only, say, 'Regular Season'")
     add("refresh", _refresh)
+    add("daily", _daily)
     forecast = add("forecast", _forecast)
     forecast.add_argument("--baseline", action="store_true", help="use the five-game means")
     tune = add("tune", _tune)
-    tune.add_argument("target", choices=TARGETS)
-    tune.add_argument("family", choices=[family.name for family in FAMILIES])
+    tune.add_argument("target", nargs="?", choices=TARGETS)
+    tune.add_argument("family", nargs="?", choices=[family.name for family in FAMILIES])
     stream = add("stream", _stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")

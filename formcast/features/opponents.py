@@ -18,6 +18,11 @@ RECENT_MEETINGS = 3
 PACE_GAMES = 10
 RATINGS = ("off_rating", "def_rating")
 
+MATCHUP_MEANS = tuple(
+    f"{t}_vs_opponent_{span}" for span in ("avg", f"last_{RECENT_MEETINGS}") for t in TARGETS
+)
+OPPONENT_FIGURES = (*(f"opp_{rating}" for rating in RATINGS), f"opp_pace_last_{PACE_GAMES}")
+
 
 def matchup_history(logs: DataFrame) -> DataFrame:
     """Per game: earlier meetings with the opponent, and the means over all and the last three.
@@ -41,7 +46,7 @@ def matchup_history(logs: DataFrame) -> DataFrame:
         },
     )
     meetings = with_history(extend(logs, {"opponent": opponent("matchup")}), MEETINGS, features)
-    return meetings.selectExpr(*DATED_GAME, "opponent", *features.columns)
+    return meetings.selectExpr(*DATED_GAME, "opponent", "prior_meetings", *MATCHUP_MEANS)
 
 
 def opponent_context(logs: DataFrame, team_games: DataFrame) -> DataFrame:
@@ -78,4 +83,4 @@ def opponent_context(logs: DataFrame, team_games: DataFrame) -> DataFrame:
     }
     context[f"opp_pace_last_{PACE_GAMES}"] = f"(max(latest) {any_season}).pace_after"
     known = project(calendar.repartition("opponent"), day, context)
-    return games.join(known, day, "left").selectExpr(*DATED_GAME, "opponent", *context)
+    return games.join(known, day, "left").selectExpr(*DATED_GAME, "opponent", *OPPONENT_FIGURES)

@@ -12,6 +12,7 @@ from formcast.functions.basketball import home_flag
 from formcast.functions.bins import Bands, cut, one_hot
 from formcast.functions.literals import literal
 from formcast.functions.numbers import exceeds, flag, ratio, zero_if_negligible
+from formcast.operators.frames import aggregate
 from formcast.operators.history import FeatureSet, count_in_previous_days, with_history
 from formcast.operators.ranking import top_rows
 from formcast.operators.timeline import Running, Timeline
@@ -240,6 +241,12 @@ def regular_games(logs: DataFrame, features: FeatureSet = FeatureSet()) -> DataF
     return games.filter(f"{PAST_OPENING} AND {quality_flags()['include_in_training']} = 1")
 
 
+def with_minutes(games: DataFrame, logs: DataFrame) -> DataFrame:
+    """Add the ``minutes`` played in each game, which the feature table keeps from the models."""
+    played = aggregate(logs, GAME_KEY, {"minutes": "max(minutes)"})
+    return games.join(played, list(GAME_KEY), "left")
+
+
 def latest_games(logs: DataFrame, n: int) -> DataFrame:
     """Each player's last ``n`` distinct dated games, counted back from 1 in ``games_ago``."""
     games = logs.filter("game_date IS NOT NULL").distinct()

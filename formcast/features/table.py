@@ -6,7 +6,7 @@ from formcast.features import calendar, player, shots
 from formcast.features.calendar import DayBounds
 from formcast.features.player import DATED_GAME, GAMES
 from formcast.features.shots import PROFILES
-from formcast.operators.frames import extend, project, union_batches
+from formcast.operators.frames import broadcast_if_small, extend, project, union_batches
 from formcast.operators.history import segmented_history
 from formcast.operators.segments import plan_segments
 from formcast.operators.timeline import SEGMENT
@@ -65,43 +65,57 @@ def build_features(
     A game without a shot chart gets 0 for all its shot features, which tells a model that the
     chart is missing. Shots without a game log count as shooting history and add no row.
     Season progress is scaled between ``day_bounds``, by default those of all ``logs``.
-
-    Logs and shot profiles are cut into the same segments, so that the wide results of their
-    windows can be joined where they lie.
     """
-    segments = plan_segments(logs.select(*GAMES.key).union(_likely_games(shot_rows)), GAMES)
-    from_logs = _ROLLING + _CONTEXT + _ROLE + _TRENDS + _SEASON
-    games = segmented_history(logs, GAMES, from_logs, segments)
-    shooting = segmented_history(shots.game_profiles(shot_rows), PROFILES, _SHOTS, segments)
-
-    key = [*GAMES.entity, SEGMENT, *GAMES.order]
-    shooting = project(shooting, [*key, *_SHOTS.columns], {"has_shots": "true"})
     bounds = calendar.day_bounds(logs) if day_bounds is None else day_bounds
-    table = extend(
-        calendar.with_calendar(games.join(shooting, key, "left"), bounds),
-        {
-            **{name: f"coalesce({name}, 0)" for name in _SHOTS.columns},
-            **player.quality_flags(),
-            "has_shots": "has_shots IS NOT NULL",
-        },
-    )
-    return table.filter(player.PAST_OPENING).selectExpr(*COLUMNS, "has_shots")
+    return _features_of_all_games(logs, shot_rows, bounds).filter(player.PAST_OPENING)
 
 
 def upcoming_features(
     logs: DataFrame, shot_rows: DataFrame, games: DataFrame, day_bounds: DayBounds
 ) -> DataFrame:
-    """The rows that ``games``, one coming game per player, will have in the feature table.
+    """The features of ``games``, one coming game per player, a season's opening games included.
 
     Each game, given with its ``season_id`` and ``is_home``, is entered as a log and a chart
-    without figures. The very code that built the training table then computes its features.
-    ``day_bounds`` must be those of that table.
+    without figures, after what its player did on earlier days; nobody else's history is built.
+    The very code that built the training table then computes its features. ``day_bounds`` must be
+    those of that table.
     """
+    due = broadcast_if_small(project(games, ["player_id"], {"_due": "game_date"}))
+
+    def before_their_game(rows: DataFrame) -> DataFrame:
+        return rows.join(due, "player_id").filter("game_date < _due").drop("_due")
+
     venue = {"matchup": "IF(is_home = 1, 'vs.', '@')"}
     blank_logs = project(games, [*DATED_GAME, "season_id"], venue)
-    features = build_features(
-        union_batches([logs, blank_logs]),
-        union_batches([typed(shot_rows, SHOTS), games.select(*DATED_GAME)]),
+    features = _features_of_all_games(
+        union_batches([before_their_game(logs), blank_logs]),
+        union_batches([before_their_game(typed(shot_rows, SHOTS)), games.select(*DATED_GAME)]),
         day_bounds,
     )
     return features.join(games, list(DATED_GAME), "left_semi")
+
+
+def _features_of_all_games(logs: DataFrame, shot_rows: DataFrame, bounds: DayBounds) -> DataFrame:
+    """Logs and shot profiles are cut into the same segments, so their windows end side by side.
+
+    A join would shuffle both wide results by its whole key. Appended instead, they keep their
+    partitioning, and one more window hands each chart to its game where it lies.
+    """
+    segments = plan_segments(logs.select(*GAMES.key).union(_likely_games(shot_rows)), GAMES)
+    from_logs = _ROLLING + _CONTEXT + _ROLE + _TRENDS + _SEASON
+    games = segmented_history(logs, GAMES, from_logs, segments)
+    shooting = segmented_history(shots.game_profiles(shot_rows), PROFILES, _SHOTS, segments)
+
+    key = [*GAMES.entity, SEGMENT, *GAMES.order]
+    charts = project(shooting, key, {"_chart": f"struct({', '.join(_SHOTS.columns)})"})
+    own_chart = {"_own_chart": f"first(_chart, true) OVER (PARTITION BY {', '.join(key)})"}
+    charted = extend(union_batches([games, charts]), own_chart).filter("_chart IS NULL")
+    table = extend(
+        calendar.with_calendar(charted, bounds),
+        {
+            **{name: f"coalesce(_own_chart.{name}, 0)" for name in _SHOTS.columns},
+            **player.quality_flags(),
+            "has_shots": "_own_chart IS NOT NULL",
+        },
+    )
+    return table.selectExpr(*COLUMNS, "has_shots")

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import product
 from statistics import fmean
+from typing import NamedTuple
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -12,14 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from formcast.features.player import DATED_GAME, GAME_KEY
 from formcast.functions.literals import literal
 from formcast.models.data import NoTrainingGames
-from formcast.models.layout import VECTOR, assemble_features, fixed_layout
+from formcast.models.layout import VECTOR, assemble_features, fixed_layout, learner_partitions
 from formcast.operators.frames import aggregate
 from formcast.operators.splits import time_series_folds
-from formcast.session import MAX_CONCURRENT_JOBS, run_concurrently, scratch_folder
+from formcast.session import run_concurrently, scratch_folder
 from formcast.settings import SEED, TARGETS
 
 FOLDS = 3
-MIN_GAMES_PER_LEAF = 20
 
 
 @dataclass(frozen=True)
@@ -32,6 +32,8 @@ class Boosting:
     row_share: float = 1.0
     feature_share: float = 1.0
     max_leaves: int | None = None
+    min_leaf_games: int = 20
+    seed: int = SEED
 
     @property
     def levels(self) -> int:
@@ -54,6 +56,11 @@ def grid(
     )
 
 
+class Search(NamedTuple):
+    target: str
+    grid: Sequence[Boosting]
+
+
 @dataclass(frozen=True)
 class Family:
     """A kind of boosted model: per target, its usual settings and the grid to tune it on."""
@@ -97,8 +104,11 @@ FAMILIES = (SAMPLED, CAPPED)
 
 @dataclass(frozen=True)
 class TreeModel:
+    """An ensemble, with the settings and the number of ``partitions`` that reproduce it."""
+
     features: tuple[str, ...]
     settings: Boosting
+    partitions: int
     ensemble: GBTRegressionModel
 
     def importances(self, spark: SparkSession) -> list[float]:
@@ -134,52 +144,50 @@ class Trial:
 
 
 class TreeTrainer:
-    """Fits any number of boosted models on one set of training games, assembled once."""
+    """Fits any number of boosted models on one set of training games, laid out once."""
 
     def __init__(self, train: DataFrame, features: Sequence[str]) -> None:
         self._features = tuple(features)
+        self._partitions = learner_partitions(train.sparkSession)
         games = assemble_features(train, features).select(*DATED_GAME, VECTOR, *TARGETS)
-        self._games, n = fixed_layout(games, GAME_KEY)
-        if not n:
+        self._games = fixed_layout(games, GAME_KEY, self._partitions)
+        if self._games.isEmpty():
             raise NoTrainingGames("no games to grow trees on")
 
     def fit(self, target: str, settings: Boosting) -> TreeModel:
-        return TreeModel(self._features, settings, _boost(self._games, target, settings))
+        ensemble = _boost(self._games, target, settings)
+        return TreeModel(self._features, settings, self._partitions, ensemble)
 
-    def cross_validate(self, target: str, candidates: Sequence[Boosting]) -> list[Trial]:
-        """Score each setting on ``FOLDS`` expanding folds, fitting on earlier dates only.
+    def cross_validate(self, searches: Sequence[Search]) -> list[list[Trial]]:
+        """Score each search's settings on ``FOLDS`` expanding folds, fitting on earlier dates only.
 
         A short ensemble is the start of a longer one, so settings that differ only in their
-        number of trees share a fit. All fits run at the same time.
+        number of trees share a fit. The fits of all searches run side by side, the longest first.
         """
 
-        def shape(settings: Boosting) -> Boosting:
-            return replace(settings, trees=0, depth=settings.levels, max_leaves=None)
+        def shape(target: str, settings: Boosting) -> tuple[str, Boosting]:
+            return target, replace(settings, trees=0, depth=settings.levels, max_leaves=None)
 
-        def errors_by_size(job: tuple[int, Boosting]) -> list[float]:
-            fold, settings = job
+        def errors_by_size(job: tuple[tuple[str, Boosting], int]) -> list[float]:
+            key, fold = job
             past, block = folds[fold]
-            ensemble = _boost(past, target, longest[settings])
-            return ensemble.evaluateEachIteration(block, "absolute")
+            return _boost(past, *longest[key]).evaluateEachIteration(block, "absolute")
 
-        longest = {shape(s): s for s in sorted(candidates, key=lambda s: s.trees)}
-        folds = self._folds(learners=min(FOLDS * len(longest), MAX_CONCURRENT_JOBS))
-        jobs = list(product(folds, longest))
+        def trial(target: str, settings: Boosting) -> Trial:
+            found = (curves.get((shape(target, settings), fold + 1)) for fold in range(FOLDS))
+            return Trial(settings, tuple(curve and curve[settings.trees - 1] for curve in found))
+
+        wanted = [(target, settings) for target, grid in searches for settings in grid]
+        longest = {shape(*fit): fit for fit in sorted(wanted, key=lambda fit: fit[1].trees)}
+        by_length = sorted(longest, key=lambda key: -longest[key][1].trees * key[1].depth)
+        folds = self._folds()
+        jobs = list(product(by_length, folds))
         results = run_concurrently(self._games.sparkSession, errors_by_size, jobs)
         curves = dict(zip(jobs, results, strict=True))
-        return [
-            Trial(
-                settings,
-                tuple(
-                    curves[fold, shape(settings)][settings.trees - 1] if fold in folds else None
-                    for fold in range(1, FOLDS + 1)
-                ),
-            )
-            for settings in candidates
-        ]
-
-    def _folds(self, learners: int) -> dict[int, tuple[DataFrame, DataFrame]]:
-        """The games to fit on and to test on, for each fold that has both."""
+        return [[trial(target, settings) for settings in grid] for target, grid in searches]
+
+    def _folds(self) -> dict[int, tuple[DataFrame, DataFrame]]:
+        """The games to fit and to test on, as filters of the layout, for folds that have both."""
         planned = time_series_folds(self._games, "game_date", FOLDS)
         cuts = {row.fold: row for row in planned.collect()}
         folds = {}
@@ -188,8 +196,7 @@ class TreeTrainer:
                 block = self._games.filter(f"game_date >= {literal(cut.cut_date)}")
                 if fold + 1 in cuts:
                     block = block.filter(f"game_date < {literal(cuts[fold + 1].cut_date)}")
-                past = self._games.filter(f"game_date < {literal(cut.cut_date)}")
-                folds[fold] = (fixed_layout(past, GAME_KEY, learners)[0], block)
+                folds[fold] = (self._games.filter(f"game_date < {literal(cut.cut_date)}"), block)
         return folds
 
 
@@ -203,6 +210,6 @@ def _boost(games: DataFrame, target: str, settings: Boosting) -> GBTRegressionMo
         stepSize=settings.rate / 2,
         subsamplingRate=settings.row_share,
         featureSubsetStrategy="all" if settings.feature_share == 1 else str(settings.feature_share),
-        minInstancesPerNode=MIN_GAMES_PER_LEAF,
-        seed=SEED,
+        minInstancesPerNode=settings.min_leaf_games,
+        seed=settings.seed,
     ).fit(games)

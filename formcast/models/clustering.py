@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 
-from formcast.models.layout import VECTOR, assemble_features, fixed_layout
+from formcast.models.layout import VECTOR, assemble_features, fixed_layout, learner_partitions
 from formcast.operators.frames import extend
-from formcast.session import checkpoint, run_concurrently
+from formcast.session import run_concurrently
 from formcast.settings import SEED
 
 MAX_ITERATIONS = 300
@@ -20,8 +20,9 @@ def assign_clusters(
 
     With fewer than ``k`` distinct points, each is a cluster.
     """
-    points, n = fixed_layout(assemble_features(checkpoint(df), columns), [key])
-    if not n:
+    partitions = learner_partitions(df.sparkSession)
+    points = fixed_layout(assemble_features(df, columns), [key], partitions)
+    if points.isEmpty():
         return extend(points.drop(VECTOR), {"cluster": "0"})
 
     def fit(start: int) -> KMeansModel:

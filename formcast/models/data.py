@@ -6,10 +6,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from formcast.features.player import IN_TRAINING
+from formcast.operators.frames import complete_rows
 from formcast.operators.moments import Moments, moments
-from formcast.operators.splits import split_conditions, with_split
+from formcast.operators.splits import split_conditions, split_years, with_split
 from formcast.settings import DEFAULT_SPLITS, TARGETS, SplitDates
 
+YEAR = "game_year"
+
 
 class NoTrainingGames(ValueError):
     """No usable game lies before the end of the training period."""
@@ -23,14 +26,18 @@ class ModelData:
     ) -> None:
         self.features = tuple(features)
         self.dates = dates
-        complete = table.filter(IN_TRAINING).dropna(subset=[*features, *TARGETS])
+        complete = complete_rows(table.filter(IN_TRAINING), [*features, *TARGETS])
         self.rows = with_split(complete, "game_date", dates)
         self.spark = table.sparkSession
 
     def split(self, *names: str) -> DataFrame:
-        """The rows of the named splits, filtered by date so that the scan can skip files."""
-        conditions = split_conditions("game_date", self.dates)
-        return self.rows.filter(" OR ".join(f"({conditions[name]})" for name in names))
+        """The rows of the named splits. Of a table stored by ``YEAR``, other years are not read."""
+        rows, filters = self.rows, [split_conditions("game_date", self.dates)]
+        if YEAR in rows.columns:
+            filters.append(split_years(f"int({YEAR})", self.dates))
+        for conditions in filters:
+            rows = rows.filter(" OR ".join(f"({conditions[name]})" for name in names))
+        return rows
 
     @cached_property
     def train_moments(self) -> Moments:

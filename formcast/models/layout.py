@@ -1,19 +1,18 @@
 """Preparing rows for Spark ML's iterative learners."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from formcast.session import checkpoint
 
 VECTOR = "_vector"
 
-# A learner runs hundreds of short jobs. Below the first size a task costs more than it saves,
-# and above the second its rows no longer stay in memory.
-MIN_PARTITION_ROWS = 12_500
-MAX_PARTITION_ROWS = 500_000
+# The tasks of each of a learner's many short jobs. Like the seed, their number is part of what
+# defines a model, so it is never derived from the cluster. Allow one per 500,000 rows.
+PARTITIONS_SETTING = "spark.formcast.learnerPartitions"
+DEFAULT_PARTITIONS = 2
 
 
 def assemble_features(df: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -21,14 +20,14 @@ def assemble_features(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol=VECTOR).transform(df)
 
 
-def fixed_layout(df: DataFrame, key: Sequence[str], learners: int = 1) -> tuple[DataFrame, int]:
-    """``df`` checkpointed in even partitions that are sorted by its unique ``key``, and its size.
+def learner_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get(PARTITIONS_SETTING, str(DEFAULT_PARTITIONS)))
+
+
+def fixed_layout(df: DataFrame, key: Sequence[str], partitions: int) -> DataFrame:
+    """``df`` checkpointed in so many even partitions, each sorted by the unique ``key``.
 
     Learners sample by position. With this layout a seed gives the same model whatever the order
-    of the input, and again after a lost executor. The cores are shared among the ``learners``
-    that will run at the same time.
+    of the input and the number of cores, and again after a lost executor.
     """
-    n = df.count()
-    cores = df.sparkSession.sparkContext.defaultParallelism // learners
-    partitions = max(1, min(n // MIN_PARTITION_ROWS, cores), math.ceil(n / MAX_PARTITION_ROWS))
-    return checkpoint(df.repartition(partitions, *key).sortWithinPartitions(*key)), n
+    return checkpoint(df.repartition(partitions, *key).sortWithinPartitions(*key))

@@ -80,6 +80,14 @@ def fit_linear(
     return LinearModel(tuple(features), tuple(weights.tolist()), float(intercept), penalty)
 
 
+def objective(model: LinearModel, moments: Moments, target: str) -> float:
+    """SSE / 2n + alpha * sum(|w|) of a lasso or least-squares model on its training games."""
+    places, weights = moments.places([*model.features, target]), np.append(model.weights, -1)
+    squared_errors = weights @ moments.products[np.ix_(places, places)] @ weights
+    penalty = model.penalty.alpha * np.abs(model.weights).sum()
+    return float(squared_errors / (2 * moments.n) + penalty)
+
+
 def _solve_smallest(covariance: np.ndarray, goal: np.ndarray, shrink: float = 0.0) -> np.ndarray:
     """The shortest w with (covariance + shrink * I) w = goal.
 

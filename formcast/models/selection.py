@@ -10,7 +10,7 @@ from itertools import combinations, product
 from math import copysign
 
 from formcast.models.comparison import difference, lowest, ranks_by_magnitude, sweep_models
-from formcast.models.data import ModelData
+from formcast.models.data import ModelData, NoTrainingGames
 from formcast.models.linear import PREFERRED, SWEEP, fit_linear
 from formcast.models.scoring import measure
 from formcast.operators.correlation import rank_correlations
@@ -51,11 +51,18 @@ def correlation_matrix(data: ModelData) -> list[Record]:
 
 
 def redundant_pairs(data: ModelData) -> list[Record]:
-    """The pairs of features that move together, closest first, and how often each one occurs."""
+    """The pairs of features that move together, closest first, and how often each one occurs.
+
+    Without training games there are none.
+    """
+    try:
+        moments = data.train_moments
+    except NoTrainingGames:
+        return []
     correlations = {
         pair: r
         for pair in combinations(data.features, 2)
-        if abs(r := data.train_moments.correlation(*pair) or 0) > REDUNDANT_CORRELATION
+        if abs(r := moments.correlation(*pair) or 0) > REDUNDANT_CORRELATION
     }
     occurrences = Counter(feature for pair in correlations for feature in pair)
     ranks = ranks_by_magnitude(list(correlations.values()))

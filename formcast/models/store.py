@@ -17,7 +17,8 @@ def describe_model(model: Model) -> files.Document:
         members = [describe_model(member) for member in model.members]
         return {"type": "blend", "settings": {"weights": model.weights, "members": members}}
     if isinstance(model, TreeModel):
-        return {"type": "trees", "settings": asdict(model.settings)}
+        grown = {"grown_depth": model.settings.levels, "partitions": model.partitions}
+        return {"type": "trees", "settings": asdict(model.settings), **grown}
     return {"type": "linear", "settings": asdict(model.penalty)}
 
 
@@ -46,7 +47,7 @@ def load_model(spark: SparkSession, folder: str) -> Model:
             return Blend(tuple(members), weights)
         case "trees":
             ensemble = GBTRegressionModel.load(f"{folder}/ensemble")
-            return TreeModel(features, Boosting(**settings), ensemble)
+            return TreeModel(features, Boosting(**settings), document["partitions"], ensemble)
         case "linear":
             weights = tuple(document["weights"])
             return LinearModel(features, weights, document["intercept"], Penalty(**settings))

@@ -1,15 +1,11 @@
 """Forecast errors and their metrics, on any table with ``actual`` and ``predicted`` columns."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from formcast.functions.literals import literal
-from formcast.functions.numbers import percent, ratio, tie_key
+from formcast.functions.numbers import percent, ratio
 from formcast.operators.frames import aggregate, extend, project
-from formcast.settings import SEED
 
 # Each summary column: how it is aggregated and merged, and its value for one forecast.
 _SUMS = {
@@ -52,58 +48,11 @@ def metrics_from_sums(sums: DataFrame, by: Sequence[str]) -> DataFrame:
     return project(aggregate(sums, by, merged), by, _METRICS)
 
 
-def regression_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group: ``n``, ``mae``, ``rmse``, ``r2`` and ``mape``.
-
-    ``r2`` is null if the actual values are constant, and ``mape`` skips actual values of 0.
-    """
-    return project(error_sums(scored, by), by, _METRICS)
-
-
-def bootstrap_mean(
-    df: DataFrame,
-    value: str,
-    by: str,
-    resamples: int = 1000,
-    level: float = 0.95,
-    seed: int = SEED,
+def regression_metrics(
+    scored: DataFrame, by: Sequence[str], also: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Per label in ``by``: ``n``, the ``mean`` of ``value`` and its interval ``ci_lo``, ``ci_hi``.
+    """Per group: ``n``, ``mae``, ``rmse``, ``r2`` and ``mape``, and the aggregates in ``also``.
 
-    A resample gives every row a Poisson(1) weight. The n rows that share a value then weigh
-    Poisson(n) together, so weights are drawn once per distinct value and no row is copied.
-    The draws are seeded by the value, which makes them independent of order and partitioning.
+    ``r2`` is null if the actual values are constant, and ``mape`` skips actual values of 0.
     """
-
-    def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[str, np.ndarray] = {}
-        for batch in batches:
-            for label, draw_key, n, mean in zip(*batch.to_pydict().values(), strict=True):
-                draws = np.random.default_rng([seed, abs(draw_key)]).poisson(n, resamples)
-                weights = np.concatenate([[n], draws])
-                sums[label] = sums.get(label, 0.0) + np.outer([1.0, mean], weights)
-        for label, (weight, total) in sums.items():
-            columns = [[label] * len(weight), np.arange(len(weight)), weight, total]
-            yield pa.record_batch(columns, names=[by, "resample", "weight", "total"])
-
-    keyed = project(df, [by], {"value": value, "draw_key": f"xxhash64({by}, {tie_key(value)})"})
-    counts = aggregate(
-        keyed.filter("value IS NOT NULL"), [by, "draw_key"], {"n": "count(*)", "mean": "avg(value)"}
-    )
-    # Resample 0 is the sample itself.
-    means = aggregate(
-        counts.mapInArrow(resample, f"{by} string, resample bigint, weight double, total double"),
-        [by, "resample"],
-        {"size": "sum(weight)", "estimate": ratio("sum(total)", "sum(weight)")},
-    )
-    resampled = "IF(resample > 0, estimate, NULL)"
-    return aggregate(
-        means,
-        [by],
-        {
-            "n": "bigint(min_by(size, resample))",
-            "mean": "min_by(estimate, resample)",
-            "ci_lo": f"percentile({resampled}, {literal((1 - level) / 2)})",
-            "ci_hi": f"percentile({resampled}, {literal((1 + level) / 2)})",
-        },
-    )
+    return project(error_sums(scored, by, also), by, _METRICS | {name: name for name in also or ()})

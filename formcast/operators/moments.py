@@ -83,8 +83,13 @@ def moments(df: DataFrame, columns: Sequence[str]) -> Moments | None:
     return moments_by_part(df, columns, "0").get(0)
 
 
-def moments_by_part(df: DataFrame, columns: Sequence[str], part: str) -> dict[int, Moments]:
-    """The moments for each value of ``part``, an integer expression with few values."""
+def moments_by_part(
+    df: DataFrame, columns: Sequence[str], part: str, merge_tasks: int = MERGE_TASKS
+) -> dict[int, Moments]:
+    """The moments for each value of ``part``, an integer expression with few values.
+
+    Up to ``merge_tasks`` matrices of each part leave the cluster.
+    """
     names = tuple(columns)
 
     def reduce_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +101,7 @@ def moments_by_part(df: DataFrame, columns: Sequence[str], part: str) -> dict[in
     partials = (
         df.selectExpr(f"bigint({part}) AS _part", *(f"double({name}) AS {name}" for name in names))
         .mapInArrow(reduce_rows, _PARTIAL_SCHEMA)
-        .repartition(F.pmod(F.hash("packed"), MERGE_TASKS))
+        .repartition("part", F.pmod(F.hash("packed"), merge_tasks))
         .mapInArrow(reduce_partials, _PARTIAL_SCHEMA)
     )
     return _merge(_from_batches(names, partials.toArrow().to_batches()))

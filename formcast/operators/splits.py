@@ -1,5 +1,7 @@
 """Splitting observations by date, so that no model is tested on its own past."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 
 from formcast.functions.literals import literal
@@ -20,6 +22,16 @@ def split_conditions(day: str, dates: SplitDates) -> dict[str, str]:
     }
 
 
+def split_years(year: str, dates: SplitDates) -> dict[str, str]:
+    """For each split, the filter on ``year`` that keeps the years in which it has days."""
+    last_train, last_val = ((end - timedelta(1)).year for end in (dates.train_end, dates.val_end))
+    return {
+        "train": f"{year} <= {last_train}",
+        "val": f"{year} BETWEEN {dates.train_end.year} AND {last_val}",
+        "test": f"{year} >= {dates.val_end.year}",
+    }
+
+
 def with_split(df: DataFrame, day: str, dates: SplitDates) -> DataFrame:
     """Add ``split``: ``train``, ``val`` or ``test``, and null without a date."""
     conditions = split_conditions(day, dates).items()

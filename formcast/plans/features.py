@@ -7,13 +7,15 @@ from formcast.features import table as layout
 from formcast.features.player import IN_TRAINING
 from formcast.functions.literals import array, literal
 from formcast.functions.numbers import percent
-from formcast.models.data import ModelData
-from formcast.operators.frames import aggregate, from_records, project
+from formcast.models.data import YEAR, ModelData
+from formcast.operators.frames import aggregate, extend, from_records, project
 from formcast.operators.splits import split_summary, with_split
 from formcast.settings import DEFAULT_SPLITS, TARGETS, SplitDates
+from formcast.sources import files
 from formcast.sources.outputs import write_json, write_table
 
 MANIFEST_SCHEMA = """
+    created_at string,
     dataset struct<
         total_games: bigint, total_players: bigint, first_date: date, last_date: date>,
     features struct<total: int, names: array<string>, group_sizes: map<string, int>>,
@@ -40,13 +42,18 @@ def manifest_path(folder: str) -> str:
 
 def store_features(logs: DataFrame, shots: DataFrame, folder: str) -> DataFrame:
     """Build and store the feature table, and then its manifest."""
-    stored = write_table(layout.build_features(logs, shots), table_path(folder))
+    stored = write_by_year(layout.build_features(logs, shots), table_path(folder))
     store_manifest(stored, folder)
     return stored
 
 
+def write_by_year(features: DataFrame, path: str) -> DataFrame:
+    """Store features with a folder for each ``YEAR``, so that a split reads only its own."""
+    return write_table(extend(features, {YEAR: "string(year(game_date))"}), path, YEAR)
+
+
 def store_manifest(features: DataFrame, folder: str) -> None:
-    """Describe a feature table in nested JSON: its size, its columns and its flagged games."""
+    """Describe a feature table in nested JSON: its age, size, columns and flagged games."""
 
     def names(columns: tuple[str, ...]) -> str:
         return array(map(literal, columns))
@@ -56,6 +63,7 @@ def store_manifest(features: DataFrame, folder: str) -> None:
 
     sizes = (f"{literal(name)}, {len(group)}" for name, group in layout.FEATURE_GROUPS.items())
     manifest = {
+        "created_at": literal(files.timestamp()),
         "dataset": record(
             total_games="count(*)",
             total_players="count(DISTINCT player_id)",

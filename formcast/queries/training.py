@@ -4,12 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formcast.features.table import FEATURES, build_features
 from formcast.models import backtest, comparison, selection
-from formcast.models.boosting import CAPPED, SAMPLED
+from formcast.models.boosting import CAPPED, SAMPLED, Family
 from formcast.models.data import ModelData
 from formcast.operators.frames import from_records
-from formcast.plans import evaluation, features, forecasts, linear, publishing, stages, trees
-from formcast.session import checkpoint, scratch_folder, shared_folder
-from formcast.sources.schemas import GAME_LOGS, GAME_SCHEDULE, SHOTS
+from formcast.plans import (
+    evaluation,
+    feature_groups,
+    features,
+    forecasts,
+    linear,
+    player_models,
+    publishing,
+    stages,
+    trees,
+)
+from formcast.session import scratch_folder, shared_folder
+from formcast.sources.schemas import GAME_LOGS, GAME_SCHEDULE, SHOTS, TEAM_GAMES
 from formcast.sources.tables import fingerprint, load, load_raw
 
 
@@ -22,7 +32,8 @@ def _for_one_scan(spark: SparkSession, data_dir: str) -> ModelData:
 
 
 def _for_many_scans(spark: SparkSession, data_dir: str) -> ModelData:
-    return ModelData(checkpoint(build_features(*_inputs(spark, data_dir))), FEATURES)
+    table = build_features(*_inputs(spark, data_dir))
+    return ModelData(features.write_by_year(table, scratch_folder(spark, "features")), FEATURES)
 
 
 def _from_manifest(spark: SparkSession, data_dir: str, folder: str) -> ModelData:
@@ -105,16 +116,33 @@ def validate_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear.prune_features(_for_many_scans(spark, data_dir), folder).verdicts
 
 
+def compare_feature_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each target's ridge error without shots or trends, and with each optional feature group."""
+    logs, team_games = load(spark, data_dir, GAME_LOGS), load(spark, data_dir, TEAM_GAMES)
+    data, path = _for_one_scan(spark, data_dir), scratch_folder(spark, "comparison")
+    return feature_groups.compare_feature_groups(data, logs, team_games, path)
+
+
+def train_player_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test games as forecast by the 100 busiest players' own models, or by a shared one."""
+    data, logs = _for_many_scans(spark, data_dir), load(spark, data_dir, GAME_LOGS)
+    return player_models.train_player_models(data, logs, scratch_folder(spark, "players"))
+
+
+def _tune_one(spark: SparkSession, data_dir: str, target: str, family: Family) -> DataFrame:
+    grids, folder = {(target, family.name): family.grids[target]}, scratch_folder(spark, "tuned")
+    tuning = trees.tune(_for_one_scan(spark, data_dir), FEATURES, grids, folder)
+    return tuning.trials.drop("target", "family", "leaves", "grown_depth")
+
+
 def tune_sampled_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validated settings of boosting with row and feature sampling, for rebounds."""
-    data, folder = _for_many_scans(spark, data_dir), scratch_folder(spark, "tuned")
-    return trees.tune_boosting(data, "reb", SAMPLED.grids["reb"], folder).drop("max_leaves")
+    return _tune_one(spark, data_dir, "reb", SAMPLED)
 
 
 def tune_leaf_capped_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validated settings of boosting with a cap on leaves, for assists."""
-    data, folder = _for_many_scans(spark, data_dir), scratch_folder(spark, "tuned")
-    return trees.tune_boosting(data, "ast", CAPPED.grids["ast"], folder).drop("max_leaves")
+    return _tune_one(spark, data_dir, "ast", CAPPED)
 
 
 def blend_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +152,7 @@ def blend_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features ranked by their gain in each target's boosted model."""
-    return trees.rank_features(_for_many_scans(spark, data_dir), scratch_folder(spark, "gains"))
+    return trees.rank_features(_for_one_scan(spark, data_dir), scratch_folder(spark, "gains"))
 
 
 def _models_dir(spark: SparkSession, data_dir: str) -> str:
@@ -139,6 +167,14 @@ def _publish(data: ModelData, folder: str, models_dir: str) -> DataFrame:
     return publishing.train_and_publish(data, chosen, models_dir, folder)
 
 
+def _with_models(spark: SparkSession, data_dir: str, folder: str) -> tuple[ModelData, str]:
+    """The features, and where their models are published, after training them if there are none."""
+    data, models_dir = _from_manifest(spark, data_dir, folder), _models_dir(spark, data_dir)
+    if not publishing.is_published(spark, models_dir):
+        _publish(data, folder, models_dir)
+    return data, models_dir
+
+
 def train_and_publish_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaderboard of all models. Each target's winner is published."""
     folder = scratch_folder(spark, "training")
@@ -147,15 +183,31 @@ def train_and_publish_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_published_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test games scored by the published models, which are first trained if there are none."""
-    folder, models_dir = scratch_folder(spark, "evaluation"), _models_dir(spark, data_dir)
-    data = _from_manifest(spark, data_dir, folder)
-    if not publishing.is_published(spark, models_dir):
-        _publish(data, folder, models_dir)
-    return evaluation.evaluate_published_models(data, models_dir, folder).select(
+    folder = scratch_folder(spark, "evaluation")
+    scored = evaluation.evaluate_published_models(*_with_models(spark, data_dir, folder), folder)
+    evaluation.assess_models(scored, data_dir, folder)
+    return scored.select(
         "player_id", "game_id", "target", "game_date", "actual", "predicted", "error", "abs_error"
     )
 
 
+def assess_published_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published models' test errors by player group and situation, with 95% intervals."""
+    folder = scratch_folder(spark, "evaluation")
+    scored = evaluation.score_test_games(*_with_models(spark, data_dir, folder), folder)
+    return evaluation.assess_models(scored, data_dir, folder)
+
+
+def refresh_and_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the daily updates, and forecast each player's next game with the published models."""
+    folder, models_dir = scratch_folder(spark, "daily"), _models_dir(spark, data_dir)
+    if not publishing.is_published(spark, models_dir):
+        train_and_publish_models(spark, data_dir)
+    return forecasts.refresh_and_forecast(
+        spark, data_dir, models_dir, f"{folder}/current_logs", f"{folder}/forecasts"
+    )
+
+
 def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage from collection to evaluation, and list the rows that each stored."""
     folders = stages.Folders.under(scratch_folder(spark, "run"))

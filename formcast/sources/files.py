@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from datetime import UTC, datetime
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -67,6 +68,11 @@ def claim(spark: SparkSession, path: str) -> None:
         write_document(spark, marker, {"output": path})
 
 
+def timestamp() -> str:
+    """The present moment, as manifests record it."""
+    return datetime.now(UTC).isoformat(timespec="seconds")
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write one small file, replacing an earlier one."""
     file_system, location = locate(spark, path)

@@ -64,6 +64,19 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def merged_league(data_dir: str, parent: Path) -> str:
+    """A folder with the schedule of ``data_dir`` and the newest version of each of its logs."""
+    newest = """
+        SELECT * EXCLUDE update_id FROM (FROM game_logs UNION ALL BY NAME FROM log_updates)
+        QUALIFY row_number() OVER (
+            PARTITION BY player_id, game_id ORDER BY fetched_at DESC, update_id DESC NULLS LAST
+        ) = 1"""
+    (folder := parent / "merged").mkdir()
+    pq.write_table(run_sql(newest, data_dir), folder / "game_logs.parquet")
+    pq.write_table(run_sql("FROM game_schedule", data_dir), folder / "game_schedule.parquet")
+    return str(folder)
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal columns, types and rows, in any row order and up to floating-point noise."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))

@@ -6,7 +6,7 @@ import pytest
 from formcast import cli
 from formcast.queries import sql
 from formcast.settings import CohortRule, SplitDates
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import assert_same_rows, merged_league, run_sql
 
 
 @pytest.fixture
@@ -47,3 +47,10 @@ def test_explore_stores_every_report(command, league_dir, tmp_path):
 def test_a_command_stores_its_output(command, tmp_path, words, output):
     command(*words)
     assert pq.read_table(tmp_path / output).num_rows > 0
+
+
+def test_forecasts_follow_a_refresh(command, league_dir, tmp_path):
+    command("refresh")
+    command("forecast", "--baseline")
+    expected = run_sql(sql.statement("forecast_next_games"), merged_league(league_dir, tmp_path))
+    assert_same_rows(pq.read_table(tmp_path / "results" / "next_games"), expected)

@@ -1,7 +1,7 @@
 """Worked examples of the features, the layout of their table, and the shape of its plan."""
 
 import json
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 import pytest
 
@@ -119,6 +119,14 @@ def test_a_coming_game_gets_the_features_it_will_have_once_played(spark):
     assert_same_rows(*(df.selectExpr(*table.FEATURES) for df in (before, after.filter("pts = 30"))))
 
 
+def test_a_coming_game_sees_no_chart_of_its_own_day_and_no_other_player(spark):
+    logs = logs_of(spark, days=[0, 1], player_id=[1, 2])
+    charts = typed_frame(spark, SHOTS, [shot(n, "Mid-Range", distance=n) for n in (0, 2, 5, 6)])
+    coming = logs_of(spark, days=[5], game_id=["z"]).selectExpr("*", "0 AS is_home")
+    (row,) = table.upcoming_features(logs, charts, coming, calendar.DayBounds(0, 100)).collect()
+    assert (row.player_id, row.season_game_num, row.avg_shot_distance_last_5) == (1, 2, 1)
+
+
 def test_next_games_fall_back_to_recent_form_where_models_cannot_tell(spark, tmp_path):
     figures = dict.fromkeys(player.ROLLING_WINDOWS, POINTS)
     regular = logs_of(spark, matchup=["AAA @ BBB"] * 7, **figures)
@@ -163,6 +171,7 @@ def test_the_manifest_lists_the_columns(spark, tmp_path):
     jobs.store_features(logs_of(spark), typed_frame(spark, SHOTS, []), str(tmp_path))
     (part,) = tmp_path.glob("feature_manifest/*.json")
     manifest = json.loads(part.read_text())
+    assert datetime.now(UTC) - datetime.fromisoformat(manifest["created_at"]) < timedelta(hours=1)
     assert manifest["features"]["names"] == list(table.FEATURES)
     assert sum(manifest["features"]["group_sizes"].values()) == 81
     assert manifest["other_columns"]["targets"] == ["pts", "reb", "ast"]

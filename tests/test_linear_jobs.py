@@ -12,10 +12,12 @@ from formcast.models import backtest, comparison, selection
 from formcast.models.data import ModelData, NoTrainingGames
 from formcast.models.linear import PREFERRED, PREFERRED_RIDGE
 from formcast.models.scoring import score
-from formcast.plans import linear
+from formcast.plans import feature_groups, linear, player_models
 from formcast.queries import sql, training
 from formcast.session import run_concurrently
 from formcast.settings import TARGETS, SplitDates
+from formcast.sources.schemas import GAME_LOGS, TEAM_GAMES
+from formcast.sources.tables import load
 from tests.helpers import run_sql
 
 COLUMNS = list(FEATURES)
@@ -184,12 +186,68 @@ def test_a_rejected_pruning_saves_no_list_and_voids_an_old_one(model_data, tmp_p
     assert not (tmp_path / "new" / "reduced_features.json").exists()
 
 
+def test_feature_groups_are_switched_on_the_same_games(spark, data_dir, train, val):
+    found = training.compare_feature_groups(spark, data_dir).toPandas()
+    found = found[found.target == "pts"].set_index("feature_set")
+    sizes = {"standard": 81, "no_shots": 61, "no_trends": 74, "with_efficiency": 88}
+    sizes |= {"with_matchups": 87, "with_opponent": 84, "with_all": 97}
+    assert found.n_features.to_dict() == sizes
+
+    key = ["player_id", "game_id"]
+    for name in ("efficiency_rates", "matchup_history", "opponent_context"):
+        extra = run_sql(sql.statement(name), data_dir).to_pandas().set_index(key)
+        train, val = (rows.join(extra.select_dtypes(float), on=key) for rows in (train, val))
+    added = list(train.columns[-16:])
+    train, val = (rows.fillna(train[added].mean()) for rows in (train, val))
+    for name, columns in {"with_all": COLUMNS + added, "no_shots": COLUMNS[:-20]}.items():
+        for error, rows in {"train_mae": train, "val_mae": val}.items():
+            forecasts = ridge_forecasts(train, rows, "pts", 10, columns)
+            assert found.loc[name, error] == pytest.approx(mae(forecasts, rows, "pts"))
+
+
+def test_the_busiest_players_get_optimal_models_of_their_own(
+    model_data, data_dir, games, train, tmp_path
+):
+    logs = load(model_data.spark, data_dir, GAME_LOGS)
+    scored = player_models.train_player_models(model_data, logs, str(tmp_path), 60).toPandas()
+    played = logs.select("player_id", "game_id", "minutes").distinct().toPandas().merge(train)
+    busiest = played.groupby("player_id").minutes.sum().nlargest(60).index
+    assert len(scored) == 3 * (games.game_date >= date(2024, 1, 1)).sum()
+    assert (scored.scope == "player").equals(scored.player_id.isin(busiest))
+    shared = scored[(scored.scope == "shared") & (scored.target == "reb")]
+    least = ((ridge_forecasts(train, train, "reb", 0) - train.reb) ** 2).mean() / 2
+    assert shared.predicted.equals(shared.shared_predicted) and shared.fit_rows.eq(len(train)).all()
+    assert shared.objective.unique().tolist() == pytest.approx([least])
+
+    for model in pd.read_parquet(tmp_path / "player_models").itertuples():
+        own = train[train.player_id == model.player_id]
+        x = own[list(model.features)].to_numpy(float)
+        residuals = own[model.target].to_numpy(float) - x @ model.weights - model.intercept
+        pulls, used = x.T @ residuals / len(own), model.weights != 0
+        assert np.abs(pulls).max() < 1 + 1e-5
+        assert pulls[used] == pytest.approx(np.sign(model.weights[used]), abs=1e-5)
+        penalty = np.abs(model.weights).sum()
+        assert model.objective == pytest.approx((residuals**2).mean() / 2 + penalty)
+        tested = scored[(scored.player_id == model.player_id) & (scored.target == model.target)]
+        x = tested.merge(games, on=["player_id", "game_id"])[COLUMNS].to_numpy(float)
+        assert tested.predicted.tolist() == pytest.approx(x @ model.weights + model.intercept)
+
+
+def test_without_training_games_the_comparisons_are_empty(model_data, data_dir, tmp_path):
+    data = ModelData(model_data.rows, FEATURES, SplitDates(date(2000, 1, 1), date(2020, 1, 1)))
+    logs, teams = (load(data.spark, data_dir, table) for table in (GAME_LOGS, TEAM_GAMES))
+    assert selection.redundant_pairs(data) == selection.redundancy_counts(data) == []
+    assert player_models.train_player_models(data, logs, f"{tmp_path}/players").isEmpty()
+    assert feature_groups.compare_feature_groups(data, logs, teams, f"{tmp_path}/groups").isEmpty()
+
+
 def test_the_ready_made_queries_run_on_damaged_tables(spark, league_dir):
     sizes = {
         training.train_linear_models: 27,
         training.goal_scorecard: 9,
         training.coefficient_table: 243,
         training.validate_pruning: 3,
+        training.compare_feature_groups: 21,
         training.ridge_forecast_next_games: len(
             run_sql(sql.statement("forecast_next_games"), league_dir)
         ),

@@ -1,8 +1,11 @@
 """Boosting, blending, publishing and evaluation, on made-up games with a planted signal."""
 
 import json
+import subprocess
+import sys
 from dataclasses import replace
 from datetime import date, timedelta
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -12,11 +15,12 @@ import pytest
 from formcast.models import comparison
 from formcast.models.boosting import CAPPED, SAMPLED, Boosting, TreeTrainer, grid
 from formcast.models.data import ModelData
+from formcast.models.layout import DEFAULT_PARTITIONS
 from formcast.models.scoring import measure, score
 from formcast.models.store import load_model
 from formcast.plans import evaluation, publishing, trees
 from formcast.settings import TARGETS
-from tests.helpers import QUICK_TRAINING
+from tests.helpers import QUICK_TRAINING, column
 
 FEATURES = ("signal", "noise", "constant")
 
@@ -72,13 +76,36 @@ def test_a_model_does_not_depend_on_the_order_of_its_games(data):
     assert accuracy["pts", "given", "val"] == accuracy["pts", "other", "val"]
 
 
+def seeded_forecasts(spark):
+    """Forecasts by a sampled model of 60,000 made-up games, given as a partition per core."""
+    rows = spark.range(60_000).selectExpr(
+        *("id AS player_id", "'g' AS game_id", "DATE '2020-01-01' AS game_date"),
+        *("sin(id) AS signal", "cos(7 * id) AS noise", "1 AS constant"),
+        *(f"bigint(9 * sin(id) + id % 5) AS {target}" for target in TARGETS),
+    )
+    model = TreeTrainer(rows, FEATURES).fit("pts", Boosting(3, 3, 0.5, 0.8, 0.6))
+    scored = score(rows.filter("player_id < 50"), {("pts", "sampled"): model}, ["player_id"])
+    return column(scored, "predicted", "player_id")
+
+
+def test_a_seed_gives_the_same_model_on_a_single_core(spark):
+    script = (
+        "from formcast.session import create_session;"
+        "from tests.test_trees import seeded_forecasts;"
+        "print(seeded_forecasts(create_session('local[1]')))"
+    )
+    alone = subprocess.check_output([sys.executable, "-c", script], cwd=Path(__file__).parents[1])
+    assert seeded_forecasts(spark) == pytest.approx(json.loads(alone), rel=1e-12)
+
+
 def test_tuning_finds_the_depth_that_the_signal_needs(data, games, tmp_path):
     candidates = grid(trees=(1, 3), depths=(1, 2), rates=(0.3,))
-    trials = trees.tune_boosting(data, "pts", candidates, str(tmp_path)).toPandas()
+    tuning = trees.tune(data, FEATURES, {("pts", "plain"): candidates}, str(tmp_path))
+    trials = tuning.trials.toPandas()
     best = trials[trials.is_best].squeeze()
     assert (best.depth, best.mean_mae) == (2, trials.mean_mae.min())
     assert best.val_mae < 2 < best.baseline_mae and trials.val_mae.count() == 1
-    assert load_model(data.spark, str(tmp_path)).settings == Boosting(best.trees, 2, 0.3)
+    assert load_model(data.spark, f"{tmp_path}/pts_plain").settings == Boosting(best.trees, 2, 0.3)
 
     # The first fold of the shortest setting, fitted on its own and not as the start of another.
     dates = games.game_date[games.game_date < data.dates.train_end].tolist()
@@ -148,6 +175,11 @@ def test_winners_can_be_tuned_and_picked_on_validation_games(data, tmp_path):
         assert models.val_mae[models.published].tolist() == [models.val_mae.min()]
     winner = publishing.load_release(data.spark, str(tmp_path)).manifest["models"]["pts"]
     assert (winner["settings"]["trees"], winner["settings"]["depth"]) == (1, 3)
+    assert (winner["settings"]["min_leaf_games"], winner["partitions"]) == (20, DEFAULT_PARTITIONS)
+    summary = json.loads((tmp_path / "tuning" / "tuning_summary.json").read_text())
+    assert [search["depth"] for search in summary["best"]] == [3] * 6
+    assert len(pd.read_parquet(tmp_path / "tuning" / "trials")) == 12
+    assert load_model(data.spark, f"{tmp_path}/tuning/reb_capped_trees").features == FEATURES
 
 
 def test_loaded_models_score_as_the_manifest_says(data, published, tmp_path):
