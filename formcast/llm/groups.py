@@ -71,23 +71,24 @@ def without_later_copies(texts: DataFrame, copies: DataFrame) -> DataFrame:
 def components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Reduce edges between ``high`` and ``low`` ids to one from each id to its component's least.
 
-    Large-star and small-star steps alternate (Kiveris et al., 2014), which takes at most on the
-    order of the squared logarithm of a component's size.
+    A node's least neighbour is its parent. In each step the node moves on to its grandparent and
+    takes its other lower neighbours along, so that chains halve. The only key that grows with a
+    component is the parent's, in a join of two stored tables that adaptive execution can split.
     """
     for step in count():
-        edges = scratch.store(edges.where("high > low").distinct(), f"stars-{step}")
-        ends = edges.selectExpr("stack(2, high, low, low, high) AS (node, other)")
-        degrees = ends.groupBy("node").agg(F.count("*").alias("n"), F.min("other").alias("least"))
-        if degrees.where("n > 1 AND least < node").isEmpty():
-            return edges
-        large = (
-            with_totals(ends, "node", "other", least=(F.min, "other"))
-            .where("other > node")
-            .selectExpr("other AS high", "least(least, node) AS low")
+        edges = scratch.store(
+            edges.where("high > low")
+            .repartition("high")
+            .distinct()
+            .withColumn("parent", F.min("low").over(Window.partitionBy("high"))),
+            f"components-{step}",
         )
-        large = scratch.store(large, f"large-stars-{step}")
-        edges = with_totals(large, "high", "low", least=(F.min, "low")).selectExpr(
-            "if(low = least, high, low) AS high", "least AS low"
+        parents = edges.where("low = parent").selectExpr("high AS parent", "low AS grandparent")
+        moves = edges.join(parents, "parent", "left")
+        if moves.where("low != parent OR grandparent IS NOT NULL").isEmpty():
+            return edges.drop("parent")
+        edges = moves.selectExpr(
+            "if(low = parent, high, low) AS high", "coalesce(grandparent, parent) AS low"
         )
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from formcast.llm.arrays import Ragged, codes_of, offsets_of, ranges
 from formcast.llm.corpus import texts_of
-from formcast.llm.groups import components, exact_copies, with_totals, without_later_copies
+from formcast.llm.groups import components, exact_copies, without_later_copies
 from formcast.llm.hashing import span_hashes
 from formcast.llm.lsh_forest import Forest
 from formcast.llm.scratch import Scratch, stored
@@ -64,7 +64,7 @@ def link_similar(
         )
         labelled = scratch.store(labelled, "labels")
         leaves = scratch.store(forest.shared_nodes(labelled, similarity, recall), "leaves")
-        blocks = _deal_into_blocks(leaves, labelled, block_documents, scratch)
+        blocks = scratch.store(_deal_into_blocks(leaves, labelled, block_documents), "blocks")
 
         candidates = (
             texts.join(blocks, "doc_id", "left_semi")
@@ -82,29 +82,29 @@ def link_similar(
             partial(_verify, similarity=Fraction(similarity).limit_denominator(10_000)),
             "doc_id bigint, root bigint, n_links bigint",
         )
-        classes = stored(_classes(scratch.store(links, "links"), copies, scratch), "classes")
-    return texts.join(classes, "doc_id", "left").selectExpr(
-        "doc_id", "coalesce(class_id, doc_id) AS class_id", "coalesce(n_links, 0) AS n_links"
-    )
+        classes = (
+            texts.join(copies, "doc_id", "left")
+            .withColumn("first_id", F.coalesce("first_id", "doc_id"))
+            .join(_classes_of_texts(scratch.store(links, "links"), scratch), "first_id", "left")
+            .selectExpr(
+                "doc_id",
+                "coalesce(class_id, first_id) AS class_id",
+                "coalesce(n_links, 0) + coalesce(n_copies - 1, 0) AS n_links",
+            )
+        )
+        return stored(classes, "classes")
 
 
-def _deal_into_blocks(
-    leaves: DataFrame, labelled: DataFrame, size: int, scratch: Scratch
-) -> DataFrame:
+def _deal_into_blocks(leaves: DataFrame, labelled: DataFrame, size: int) -> DataFrame:
     """Give each candidate a ``block``, mostly the same as the documents that it meets.
 
-    Documents that meet the same smallest id belong together, and are divided if they are many.
+    Documents with the same least hub belong together, and are divided if they are many. A hub has
+    at most one batch of leaves from each tree.
     """
-    hubs = (
-        with_totals(leaves, "node", "doc_id", hub=(F.min, "doc_id"))
-        .groupBy("doc_id")
-        .agg(F.min("hub").alias("hub"))
-        .join(labelled, "doc_id")
-        .selectExpr("doc_id", "hub", f"ceil(n_shingles / {USUAL_SHINGLES}) AS room")
-    )
-    hubs = with_totals(scratch.store(hubs, "hubs"), "hub", "doc_id", needed=(F.sum, "room"))
-    block = f"concat(hub, ':', pmod(xxhash64(doc_id), ceil(needed / {size})))"
-    return scratch.store(hubs.selectExpr("doc_id", f"{block} AS block"), "blocks")
+    needed = f"sum(ceil(n_shingles / {USUAL_SHINGLES})) OVER (PARTITION BY hub)"
+    block = f"concat(hub, ':', pmod(xxhash64(doc_id), ceil({needed} / {size})))"
+    hubs = leaves.groupBy("doc_id").agg(F.min("hub").alias("hub"))
+    return hubs.join(labelled, "doc_id").selectExpr("doc_id", f"{block} AS block")
 
 
 def _seat_in_tiles(leaves: DataFrame, blocks: DataFrame, scratch: Scratch) -> DataFrame:
@@ -131,25 +131,15 @@ def _seat_in_tiles(leaves: DataFrame, blocks: DataFrame, scratch: Scratch) -> Da
     )
 
 
-def _classes(links: DataFrame, copies: DataFrame, scratch: Scratch) -> DataFrame:
-    """The class and links of every document that has a link or a copy."""
+def _classes_of_texts(links: DataFrame, scratch: Scratch) -> DataFrame:
+    """The class and links of every text that is linked to a different one, by its ``first_id``."""
     stars = components(links.selectExpr("doc_id AS high", "root AS low"), scratch)
-    by_text = (
-        links.groupBy(F.col("doc_id").alias("first_id"))
+    classes = (
+        links.groupBy("doc_id")
         .agg(F.sum("n_links").alias("n_links"))
-        .join(stars.selectExpr("high AS first_id", "low AS class_id"), "first_id", "left")
-    )
-    by_text = scratch.store(by_text, "texts")
-    single = by_text.withColumn("doc_id", F.col("first_id")).join(copies, "doc_id", "left_anti")
-    return (
-        copies.join(by_text, "first_id", "left")
-        .unionByName(single, allowMissingColumns=True)
-        .selectExpr(
-            "doc_id",
-            "coalesce(class_id, first_id) AS class_id",
-            "coalesce(n_links, 0) + coalesce(n_copies - 1, 0) AS n_links",
-        )
+        .join(stars.selectExpr("high AS doc_id", "low AS class_id"), "doc_id", "left")
     )
+    return scratch.store(classes.withColumnRenamed("doc_id", "first_id"), "classes")
 
 
 def _shingles(texts: pa.Array, size: int) -> Ragged:
