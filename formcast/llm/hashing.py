@@ -23,6 +23,13 @@ def mix(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> 29)
 
 
+def slots_of(keys: np.ndarray, bits: int) -> np.ndarray:
+    """Where 64-bit keys go in a table of 2 ** ``bits`` slots."""
+    slots = keys.view(np.uint64) * np.uint64(_BASE)
+    slots >>= 64 - bits
+    return slots.view(np.int64)
+
+
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A well mixed hash of ``values[start:end]`` for every span."""
     sums, inverses = _prefix_sums(values)

@@ -7,24 +7,25 @@ Even the commonest word is one row per block.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from formcast.llm.arrays import Ragged, Spans
 from formcast.llm.corpus import texts_of
+from formcast.llm.hashing import slots_of
 from formcast.llm.ppm import gram_probabilities
 from formcast.llm.scratch import Scratch, stored
-from formcast.llm.tasks import ship_library, sized
+from formcast.llm.tasks import BATCH_BYTES, ship_library, sized
 from formcast.llm.words import split_words
 
 BLOCK_BYTES = 32 << 20
-SLICE_BYTES = 3 << 20
 
 # The context before a text and the byte after it. UTF-8 has neither.
 _BEFORE_TEXT, _END_OF_TEXT = b"\xfe", b"\xff"
@@ -60,12 +61,17 @@ def score_documents(
     texts = texts_of(marked, "held_out")
     n_bytes, n_ends = texts.selectExpr("sum(octet_length(text) + 8)", "count_if(!held_out)").first()
     n_blocks = max(math.ceil((n_bytes or 0) / block_bytes), spark.sparkContext.defaultParallelism)
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)))
+    blocks = texts.withColumn("block", F.expr(f"int(pmod(xxhash64(doc_id), {n_blocks}))"))
+    n_tasks = min(n_blocks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+    def by_block(rows: DataFrame) -> GroupedData:
+        """Blocks are dealt out in turn. By their hashes, some tasks would get several."""
+        return rows.repartitionById(n_tasks, "block").groupBy("block")
 
     with Scratch(spark, "scoring") as scratch:
-        needs = blocks.groupBy("block").applyInArrow(
+        needs = by_block(blocks).applyInArrow(
             lambda block: _list_needs(block, order),
-            "word binary, n bigint, gram bigint, block bigint",
+            "word binary, n bigint, gram bigint, block int",
         )
         needs = scratch.store(needs, "needs")
         words, grams = (
@@ -81,8 +87,8 @@ def score_documents(
         prices = word_prices.unionByName(gram_prices, allowMissingColumns=True)
         add_up = partial(_add_up, order=order, smoothing=smoothing)
         sums = (
-            blocks.groupBy("block")
-            .cogroup(prices.groupBy("block"))
+            by_block(blocks)
+            .cogroup(by_block(prices))
             .applyInArrow(lambda block, its_prices: add_up(block, its_prices), _SUM_SCHEMA)
         )
         sums = stored(sums, "scores")
@@ -103,10 +109,9 @@ def score_documents(
     )
 
 
-def _slices(block: pa.Table) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-    """Small batches of a block, each with its texts in lower case."""
-    for batch in sized(block.to_batches(), SLICE_BYTES):
-        yield batch, pc.ascii_lower(batch["text"])
+def _slices(block: pa.Table) -> Iterator[pa.Array]:
+    """The texts of a block in lower case, a few at a time."""
+    return (pc.ascii_lower(batch["text"]) for batch in sized(block.to_batches(), BATCH_BYTES))
 
 
 def _grams(texts: pa.Array, order: int) -> Ragged:
@@ -122,40 +127,65 @@ def _grams(texts: pa.Array, order: int) -> Ragged:
 
 def _list_needs(block: pa.Table, order: int) -> pa.Table:
     """The distinct words and grams of a block, with their counts in its training documents."""
-    tallies: dict[str, list[pa.Table]] = {"word": [], "gram": []}
-    for held_out in (False, True):
-        for _, texts in _slices(block.filter(pc.equal(block["held_out"], held_out))):
-            items = {"word": split_words(texts).spellings(), "gram": _grams(texts, order).values}
-            for name, values in items.items():
-                distinct, counts = pc.value_counts(values).flatten()
-                counts = pc.multiply(counts, 0 if held_out else 1)
-                tallies[name].append(pa.table({name: distinct, "n": counts}))
-    needs = [
-        pa.concat_tables(parts).group_by(name, use_threads=False).aggregate([("n", "sum")])
-        for name, parts in tallies.items()
-    ]
-    needs = pa.concat_tables(needs, promote_options="default").rename_columns({"n_sum": "n"})
+    words = _tally(block, "word", lambda texts: split_words(texts).spellings())
+    grams = _tally(block, "gram", lambda texts: _grams(texts, order).values)
+    pa.default_memory_pool().release_unused()
+    needs = pa.concat_tables([words, grams], promote_options="default")
     return needs.append_column("block", pa.repeat(block["block"][0], len(needs)))
 
 
+def _tally(block: pa.Table, name: str, items_of: Callable[[pa.Array], Sequence]) -> pa.Table:
+    parts = []
+    for held_out in (False, True):
+        for texts in _slices(block.filter(pc.equal(block["held_out"], held_out))):
+            distinct, counts = pc.value_counts(items_of(texts)).flatten()
+            parts.append(pa.table({name: distinct, "n": pc.multiply(counts, int(not held_out))}))
+    totals = pa.concat_tables(parts).group_by(name, use_threads=False).aggregate([("n", "sum")])
+    return totals.rename_columns({"n_sum": "n"})
+
+
 def _add_up(block: pa.Table, prices: pa.Table, order: int, smoothing: float) -> pa.Table:
-    known = prices.select(["word", "n"]).drop_null().combine_chunks()
-    model = prices.select(["gram", "log_prob"]).drop_null().combine_chunks()
+    """Words and grams are priced one after the other, so that their tables are not held at once."""
+    columns = {"doc_id": block["doc_id"], "held_out": block["held_out"]}
+    columns["n_bytes"] = pc.binary_length(block["text"]).cast(pa.int64())
+    columns |= _word_sums(block, prices.select(["word", "n"]).drop_null(), smoothing)
+    pa.default_memory_pool().release_unused()
+    columns["score"] = _gram_sums(block, prices.select(["gram", "log_prob"]).drop_null(), order)
+    return pa.table(columns)
+
+
+def _word_sums(block: pa.Table, known: pa.Table, smoothing: float) -> dict[str, np.ndarray]:
+    spellings, counts = [], []
+    for texts in _slices(block):
+        words = split_words(texts)
+        spellings.append(words.spellings())
+        counts.append(words.counts)
+    places = pc.index_in(pa.chunked_array(spellings), known["word"]).fill_null(len(known))
+    found = Ragged.from_lengths(places.to_numpy(), np.concatenate(counts))
     weights = np.log10(np.append(known["n"].to_numpy(), 0) + smoothing)
-    log_probs = model["log_prob"].to_numpy()
+    return {
+        "n_words": found.lengths,
+        "n_known_words": _sums_of(np.arange(len(weights)) < len(known), found),
+        "word_weight": _sums_of(weights, found),
+    }
+
+
+def _sums_of(prices: np.ndarray, places: Ragged) -> np.ndarray:
+    rows = pairwise(places.offsets)
+    return np.array([prices[places.values[start:end]].sum() for start, end in rows])
+
+
+def _gram_sums(block: pa.Table, model: pa.Table, order: int) -> np.ndarray:
+    """A sparse hash table places most grams at one look, and a binary search the rest."""
+    keys, log_probs = (column.to_numpy() for column in model.sort_by("gram").columns)
+    bits = len(keys).bit_length() + 3
+    table = np.zeros(1 << bits, np.int32)
+    table[slots_of(keys, bits)] = np.arange(len(keys))
     sums = []
-    for batch, texts in _slices(block):
-        words, grams = split_words(texts), _grams(texts, order)
-        found = pc.index_in(words.spellings(), known["word"]).fill_null(len(known)).to_numpy()
-        costs = log_probs[pc.index_in(grams.values, model["gram"]).to_numpy()]
-        columns = {
-            "doc_id": batch["doc_id"],
-            "held_out": batch["held_out"],
-            "n_bytes": grams.lengths - 1,
-            "n_words": words.counts,
-            "n_known_words": words.by_text(found < len(known)).sums(),
-            "word_weight": words.by_text(weights[found]).sums(),
-            "score": Ragged(costs, grams.offsets).sums(),
-        }
-        sums.append(pa.table(columns))
-    return pa.concat_tables(sums)
+    for texts in _slices(block):
+        grams = _grams(texts, order)
+        places = table[slots_of(grams.values, bits)].astype(np.int64)
+        missed = np.flatnonzero(keys[places] != grams.values)
+        places[missed] = np.searchsorted(keys, grams.values[missed])
+        sums.append(Ragged(log_probs[places], grams.offsets).sums())
+    return np.concatenate(sums)
