@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,10 +10,16 @@ from formcast.queries import collection, errors, exploration, features, streams,
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-QUERIES: dict[str, Query] = {
-    name: function
-    for module in (collection, exploration, features, training, errors, streams)
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and function.__module__ == module.__name__
-    if not name.startswith("_")
-}
+
+def queries_in(*modules: ModuleType) -> dict[str, Query]:
+    """The public functions that the modules define."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__
+        if not name.startswith("_")
+    }
+
+
+QUERIES = queries_in(collection, exploration, features, training, errors, streams)
