@@ -25,8 +25,13 @@ Batches = Iterable[pa.RecordBatch]
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Pass the batches of each partition through ``work``."""
+
+    def task(batches: Batches) -> Batches:
+        yield from work(batches)
+        release_memory()
+
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(task, schema)
 
 
 def map_texts(
@@ -62,6 +67,12 @@ def whole_groups(batches: Batches, key: str, least_rows: int = 1) -> Iterator[pa
         yield pa.concat_batches(held)
 
 
+def release_memory() -> None:
+    """Hand freed memory back. Arrow and NumPy each keep their own, and workers outlive tasks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def locate(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """The file system by which a task reaches one of Spark's full paths, and the path there."""
     if uri.startswith("file:"):

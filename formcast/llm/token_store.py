@@ -25,7 +25,7 @@ from formcast.llm.tokenizing import broadcast_tokenizer, encode_batches
 from formcast.sources import files
 
 # Positions meet their shard by a join on stretches of this many tokens, about a shard's size.
-LOOKUP_TOKENS = 1 << 22
+LOOKUP_TOKENS = 1 << 21
 
 INDEX_SCHEMA = "shard string, start bigint, n_tokens bigint, first_id bigint, last_id bigint"
 

@@ -17,18 +17,21 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from formcast.llm.arrays import Ragged
-from formcast.llm.tasks import Batches, sized
+from formcast.llm.tasks import Batches, release_memory, sized
 from formcast.llm.words import is_any_of
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 REMEMBERED_BYTES = 48 << 20
 CHUNKS_PER_CALL = 64
 
+_CHUNKS_AT_ONCE = 4096
+
 # The normalizer and pre-tokenizer of the two builds whose splits are known: plain byte-level BPE,
 # and lower-case BPE with word ends.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
@@ -94,30 +97,38 @@ class ChunkEncoder:
         self._capacity = capacity
         self._chunks = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.uint32()))
-        self._uses = np.zeros(0, np.int64)
+        self._uses = np.zeros(0, np.int32)
 
     def encode(self, column: pa.Array) -> Ragged:
         texts = Ragged.from_binary(column)
         cuts = _safe_cuts(texts) if self._spell else np.unique(texts.offsets)
-        chunks = Ragged(texts.values, cuts).to_binary(pa.string())
-        codes = self._learn(chunks)
-        ids = self._ids.take(codes)
+        chunks = Ragged(texts.values, cuts).to_binary(pa.string()).dictionary_encode()
+        ids = self._ids_of(chunks.dictionary).take(chunks.indices)
         self._forget_rare_chunks()
         bounds = ids.offsets.to_numpy()[np.searchsorted(cuts, texts.offsets)]
         return Ragged(ids.values.to_numpy(), bounds.astype(np.int64))
 
-    def _learn(self, chunks: pa.Array) -> np.ndarray:
-        """Remember the chunks that are new, and give the place of each among the remembered."""
-        known = len(self._chunks)
-        encoded = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
-        codes = encoded.indices.to_numpy()[known:]
-        self._chunks = encoded.dictionary
-        new = batched(self._chunks[known:].to_pylist(), 64 * CHUNKS_PER_CALL)
-        self._ids = pa.concat_arrays([self._ids, *map(self._encode_chunks, new)])
-        uses = np.bincount(codes, minlength=len(self._chunks))
-        uses[:known] += self._uses
-        self._uses = uses
-        return codes
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        """The ids of some chunks, of which the new ones are encoded and remembered.
+
+        The many remembered chunks are looked up among the few wanted ones, for a small hash table.
+        """
+        release_memory()
+        wanted_as = pc.index_in(self._chunks, distinct).fill_null(-1).to_numpy()
+        hits = np.flatnonzero(wanted_as >= 0)
+        places = np.full(len(distinct), -1)
+        places[wanted_as[hits]] = hits
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._chunks) + np.arange(len(new))
+
+        parts = (new.slice(start, _CHUNKS_AT_ONCE) for start in range(0, len(new), _CHUNKS_AT_ONCE))
+        encoded = [self._encode_chunks(part.to_pylist()) for part in parts]
+        self._ids = pa.concat_arrays([self._ids, *encoded])
+        self._chunks = pa.concat_arrays([self._chunks, new])
+        self._uses = np.pad(self._uses, (0, len(new)))
+        self._uses[places] += 1
+        release_memory()
+        return self._ids.take(places)
 
     def _forget_rare_chunks(self) -> None:
         while self._chunks.nbytes + self._ids.nbytes > self._capacity:
@@ -125,7 +136,7 @@ class ChunkEncoder:
             self._chunks, self._ids = self._chunks.take(kept), self._ids.take(kept)
             self._uses = (self._uses[kept] + 1) // 2
 
-    def _encode_chunks(self, chunks: tuple[str, ...]) -> pa.Array:
+    def _encode_chunks(self, chunks: list[str]) -> pa.Array:
         """A space and a word of ASCII letters need no splitting and go straight to the model."""
         tokenize, spell = self._tokenizer.model.tokenize, self._spell
         ids, others = [], []
