@@ -78,7 +78,6 @@ def components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     for step in count():
         edges = scratch.store(
             edges.where("high > low")
-            .repartition("high")
             .distinct()
             .withColumn("parent", F.min("low").over(Window.partitionBy("high"))),
             f"components-{step}",

@@ -25,6 +25,7 @@ from formcast.llm.lsh_forest import Forest
 from formcast.llm.scratch import Scratch, stored
 from formcast.llm.tasks import Batches, map_batches, map_texts, whole_groups
 from formcast.llm.words import split_words
+from formcast.operators.frames import broadcast_within
 
 BLOCK_DOCUMENTS = 256
 # A document with more shingles than this takes the room of several in a block.
@@ -64,7 +65,7 @@ def link_similar(
         )
         labelled = scratch.store(labelled, "labels")
         leaves = scratch.store(forest.shared_nodes(labelled, similarity, recall), "leaves")
-        blocks = scratch.store(_deal_into_blocks(leaves, labelled, block_documents), "blocks")
+        blocks = _deal_into_blocks(leaves, labelled, block_documents, scratch)
 
         candidates = (
             texts.join(blocks, "doc_id", "left_semi")
@@ -77,8 +78,10 @@ def link_similar(
             "doc_id bigint, n_copies bigint, shingles binary",
         )
         tiles = _seat_in_tiles(leaves, blocks, scratch).join(sets, "doc_id")
+        # Tiles differ a hundredfold in size, so they are dealt by sampled ranges.
+        even_tasks = tiles.repartitionByRange(F.xxhash64("tile"))
         links = map_batches(
-            tiles.repartition("tile").sortWithinPartitions("tile", "doc_id"),
+            even_tasks.sortWithinPartitions("tile", "doc_id"),
             partial(_verify, similarity=Fraction(similarity).limit_denominator(10_000)),
             "doc_id bigint, root bigint, n_links bigint",
         )
@@ -95,16 +98,26 @@ def link_similar(
         return stored(classes, "classes")
 
 
-def _deal_into_blocks(leaves: DataFrame, labelled: DataFrame, size: int) -> DataFrame:
+def _deal_into_blocks(
+    leaves: DataFrame, labelled: DataFrame, size: int, scratch: Scratch
+) -> DataFrame:
     """Give each candidate a ``block``, mostly the same as the documents that it meets.
 
-    Documents with the same least hub belong together, and are divided if they are many. A hub has
-    at most one batch of leaves from each tree.
+    Documents with the same least hub belong together, and are divided if they are many.
     """
-    needed = f"sum(ceil(n_shingles / {USUAL_SHINGLES})) OVER (PARTITION BY hub)"
-    block = f"concat(hub, ':', pmod(xxhash64(doc_id), ceil({needed} / {size})))"
-    hubs = leaves.groupBy("doc_id").agg(F.min("hub").alias("hub"))
-    return hubs.join(labelled, "doc_id").selectExpr("doc_id", f"{block} AS block")
+    hubs = (
+        leaves.groupBy("doc_id")
+        .agg(F.min("hub").alias("hub"))
+        .join(labelled, "doc_id")
+        .selectExpr("doc_id", "hub", f"ceil(n_shingles / {USUAL_SHINGLES}) AS room")
+    )
+    hubs = scratch.store(hubs, "hubs")
+    parts = hubs.groupBy("hub").agg(F.ceil(F.sum("room") / size).alias("parts"))
+    divided = scratch.store(parts.where("parts > 1"), "divided")
+    blocks = hubs.join(broadcast_within(divided, divided.count()), "hub", "left").selectExpr(
+        "doc_id", "concat(hub, ':', pmod(xxhash64(doc_id), coalesce(parts, 1))) AS block"
+    )
+    return scratch.store(blocks, "blocks")
 
 
 def _seat_in_tiles(leaves: DataFrame, blocks: DataFrame, scratch: Scratch) -> DataFrame:
