@@ -24,7 +24,7 @@ from formcast.llm.risk import Guarantee, certify_cutoffs
 from formcast.llm.scratch import stored
 from formcast.llm.tasks import map_texts
 from formcast.llm.words import CONTINUATION_BYTES, WHITE_SPACE, Words, split_words
-from formcast.operators.frames import broadcast_within, to_long
+from formcast.operators.frames import broadcast_if_small, broadcast_within, to_long
 from formcast.session import checkpoint
 
 RULES = {
@@ -110,7 +110,8 @@ def screen_documents(
     """
     texts = texts_of(docs, f"string({stratum}) AS stratum")
     labels = _one_label_each(labels)
-    blocklist = _telling_words(texts.join(labels, "doc_id").where(_FITTING_FOLD), blocklist_size)
+    fitting = broadcast_if_small(labels.where(_FITTING_FOLD))
+    blocklist = _telling_words(texts.where(_FITTING_FOLD).join(fitting, "doc_id"), blocklist_size)
     counts = stored(_measure(texts, blocklist), "quality-counts")
     counts = counts.withColumn("base_failed", F.expr(BASE_FAILURE))
     labelled = counts.where("NOT base_failed").join(labels, "doc_id")
