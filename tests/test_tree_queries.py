@@ -1,10 +1,8 @@
 """The queries that grow trees, with their real settings, on the sample leagues.
 
-Models are published from the large league. The searches, with their thousands of jobs, and the
-other queries use the small one.
+Models are published from the large league. The other queries use the small one.
 """
 
-from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -14,14 +12,7 @@ from formcast.plans import publishing
 from formcast.queries import sql, training
 from tests.helpers import merged_league, run_sql
 
-GROWERS = (
-    training.train_and_publish_models,
-    training.run_all_stages,
-    training.tune_sampled_boosting,
-    training.tune_leaf_capped_boosting,
-    training.blend_search,
-    training.tree_importance,
-)
+pytestmark = pytest.mark.slow
 
 
 @pytest.fixture(scope="module")
@@ -30,28 +21,20 @@ def large_dir(data_dir):
 
 
 @pytest.fixture(scope="module")
-def grown(spark, data_dir, large_dir):
-    """The result of each of the ``GROWERS``, which run side by side."""
-
-    def run(query):
-        folder = large_dir if query is training.train_and_publish_models else data_dir
-        return query(spark, folder).toPandas()
-
-    with ThreadPoolExecutor(len(GROWERS)) as pool:
-        return dict(zip(GROWERS, pool.map(run, GROWERS), strict=True))
+def board(spark, large_dir):
+    return training.train_and_publish_models(spark, large_dir).toPandas()
 
 
 @pytest.fixture
-def published_errors(grown, monkeypatch):
+def published_errors(board, monkeypatch):
     """Each published model's test error. Any further training fails the test."""
     monkeypatch.setattr(publishing, "train_and_publish", lambda *_: pytest.fail("trained again"))
-    board = grown[training.train_and_publish_models]
     return pytest.approx(board[board.published].set_index("target").test_mae.to_dict())
 
 
-@pytest.mark.parametrize("query", GROWERS[2:4], ids=lambda query: query.__name__)
-def test_a_model_tuned_on_few_games_is_within_a_tenth_of_the_baseline(grown, query):
-    trials = grown[query]
+@pytest.mark.parametrize("name", ["tune_sampled_boosting", "tune_leaf_capped_boosting"])
+def test_a_model_tuned_on_few_games_is_within_a_tenth_of_the_baseline(spark, data_dir, name):
+    trials = getattr(training, name)(spark, data_dir).toPandas()
     best = trials[trials.is_best].squeeze()
     assert (len(trials), trials.val_mae.count()) == (8, 1)
     fold_means = trials.filter(like="fold").mean(axis=1)
@@ -59,21 +42,21 @@ def test_a_model_tuned_on_few_games_is_within_a_tenth_of_the_baseline(grown, que
     assert best.mean_mae == trials.mean_mae.min() and best.val_mae <= 1.1 * best.baseline_mae
 
 
-def test_a_blend_is_no_worse_than_its_members(grown):
-    blends = grown[training.blend_search]
+def test_a_blend_is_no_worse_than_its_members(spark, data_dir):
+    blends = training.blend_search(spark, data_dir).toPandas()
     members = sum(blends[f"w_{member}"] * blends[f"{member}_mae"] for member in BLEND_MEMBERS)
     assert (blends.val_mae <= members).all() and (blends.val_mae < blends.baseline_mae).all()
 
 
-def test_each_targets_own_history_matters_most(grown):
-    ranked = grown[training.tree_importance]
+def test_each_targets_own_history_matters_most(spark, data_dir):
+    ranked = training.tree_importance(spark, data_dir).toPandas()
     assert ranked.groupby("target").importance.sum().tolist() == pytest.approx([1, 1, 1])
     for top in ranked[ranked["rank"] == 1].itertuples():
         assert top.feature.startswith(top.target)
 
 
-def test_every_stage_stores_rows(grown):
-    stages = grown[training.run_all_stages]
+def test_every_stage_stores_rows(spark, data_dir):
+    stages = training.run_all_stages(spark, data_dir).toPandas()
     assert stages.stage_order.tolist() == list(range(1, 8)) and (stages.n_rows > 0).all()
 
 
