@@ -12,8 +12,6 @@ from formcast.plans import publishing
 from formcast.queries import sql, training
 from tests.helpers import merged_league, run_sql
 
-pytestmark = pytest.mark.slow
-
 
 @pytest.fixture(scope="module")
 def large_dir(data_dir):
@@ -32,6 +30,7 @@ def published_errors(board, monkeypatch):
     return pytest.approx(board[board.published].set_index("target").test_mae.to_dict())
 
 
+@pytest.mark.slow
 @pytest.mark.parametrize("name", ["tune_sampled_boosting", "tune_leaf_capped_boosting"])
 def test_a_model_tuned_on_few_games_is_within_a_tenth_of_the_baseline(spark, data_dir, name):
     trials = getattr(training, name)(spark, data_dir).toPandas()
@@ -42,12 +41,14 @@ def test_a_model_tuned_on_few_games_is_within_a_tenth_of_the_baseline(spark, dat
     assert best.mean_mae == trials.mean_mae.min() and best.val_mae <= 1.1 * best.baseline_mae
 
 
+@pytest.mark.slow
 def test_a_blend_is_no_worse_than_its_members(spark, data_dir):
     blends = training.blend_search(spark, data_dir).toPandas()
     members = sum(blends[f"w_{member}"] * blends[f"{member}_mae"] for member in BLEND_MEMBERS)
     assert (blends.val_mae <= members).all() and (blends.val_mae < blends.baseline_mae).all()
 
 
+@pytest.mark.slow
 def test_each_targets_own_history_matters_most(spark, data_dir):
     ranked = training.tree_importance(spark, data_dir).toPandas()
     assert ranked.groupby("target").importance.sum().tolist() == pytest.approx([1, 1, 1])
@@ -55,6 +56,7 @@ def test_each_targets_own_history_matters_most(spark, data_dir):
         assert top.feature.startswith(top.target)
 
 
+@pytest.mark.slow
 def test_every_stage_stores_rows(spark, data_dir):
     stages = training.run_all_stages(spark, data_dir).toPandas()
     assert stages.stage_order.tolist() == list(range(1, 8)) and (stages.n_rows > 0).all()
