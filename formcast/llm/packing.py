@@ -1,11 +1,12 @@
 """Packing tokenized documents into training sequences with little padding.
 
 Only a histogram of lengths leaves the cluster. ``packing_plan`` turns it into repeats of
-patterns, and each piece finds its sequence from its rank among the pieces of its length.
+patterns, and each piece finds its sequence from its rank among the pieces of its length. Lengths
+that combine badly are laid end to end instead, and cut where a sequence is full.
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from pathlib import Path
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from formcast.llm.arrays import Ragged, ranges
 from formcast.llm.corpus import texts_of
 from formcast.llm.groups import with_rank
-from formcast.llm.packing_plan import Pattern, plan_packs
+from formcast.llm.packing_plan import Plan, dissolve_loose, plan_packs
 from formcast.llm.scratch import stored
 from formcast.llm.tasks import Batches, map_batches
 from formcast.llm.tokenizing import broadcast_tokenizer, encode_batches
@@ -28,8 +29,56 @@ WINDOW = 2048
 PATTERN_DEPTH = 3
 # Lengths are planned in this many steps at most, which is four tokens a step for the usual window.
 PLANNED_SIZES = 512
+# The share of padding that is accepted in order to keep documents whole.
+PADDING_TOLERANCE = 0.02
+
+_KEY = ["doc_id", "start"]
+_SLOT_SCHEMA = """
+    size bigint, first_rank bigint, end_rank bigint,
+    first_step bigint, stride bigint, repeats bigint"""
+
+
+def pack_documents(
+    docs: DataFrame,
+    tokenizer: str | Path,
+    end_id: int,
+    payload: Sequence[str] = ("ids",),
+    window: int = WINDOW,
+    tolerance: float = PADDING_TOLERANCE,
+) -> DataFrame:
+    """Encode and pack documents, cutting them further where that saves padding.
 
-_SLOT_SCHEMA = "size bigint, first_rank bigint, end_rank bigint, first_id bigint, repeats bigint"
+    Returns per piece ``doc_id``, ``start``, ``length``, the ``payload``, which are SQL expressions
+    of its ``ids``, and ``doc_tokens``, ``sequence_id`` and ``offset``. Odd rows and ties are
+    treated as by ``cut_pieces`` and ``pack``.
+
+    If it saves more than a share ``tolerance`` of the sequences, the pieces of loosely filled ones
+    are laid end to end. Each is then cut once at most, and only the documents with such a cut are
+    encoded a second time.
+    """
+    columns = (*_KEY, "length", *payload, "doc_tokens")
+    pieces = stored(cut_pieces(docs, tokenizer, end_id, window).selectExpr(*columns), "pieces")
+    sized, histogram = _sized(pieces, window)
+    plan, loose = dissolve_loose(plan_packs(histogram, PATTERN_DEPTH), _capacity(window), tolerance)
+    places = _places(sized, plan, loose, window)
+    if not loose:
+        return _uncut(pieces, places)
+
+    places = stored(places, "places")
+    parts = places.where("n_taken < length").drop("length")
+    cut_ids = broadcast_within(parts.select("doc_id"), parts.count())
+    recut = (
+        cut_pieces(docs.join(cut_ids, "doc_id", "left_semi"), tokenizer, end_id, window)
+        .join(parts, _KEY)
+        .withColumns(
+            {
+                "start": F.expr("start + n_skipped"),
+                "length": F.col("n_taken"),
+                "ids": F.expr("substring(ids, int(4 * n_skipped + 1), int(4 * n_taken))"),
+            }
+        )
+    )
+    return _uncut(pieces, places).unionByName(recut.selectExpr(*columns, "sequence_id", "offset"))
 
 
 def cut_pieces(
@@ -59,26 +108,8 @@ def pack(pieces: DataFrame, window: int = WINDOW, depth: int = PATTERN_DEPTH) ->
     order, so the result does not depend on partitioning. An empty table gives no sequences.
     """
     pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
-    capacity = min(window, PLANNED_SIZES)
-    sized = pieces.selectExpr(
-        "doc_id", "start", "length", f"(length * {capacity} + {window - 1}) DIV {window} AS size"
-    )
-    histogram = np.zeros(capacity + 1, np.int64)
-    for size, count in sized.groupBy("size").count().collect():
-        histogram[size] = count
-    slots = list(_slots(plan_packs(histogram, depth)))
-    slot_table = from_records(pieces.sparkSession, slots, _SLOT_SCHEMA)
-
-    in_sequence = Window.partitionBy("sequence_id").orderBy("doc_id", "start")
-    places = (
-        with_rank(sized, "size", F.struct("doc_id", "start"))
-        .join(broadcast_within(slot_table, len(slots)), "size")
-        .where("rank >= first_rank AND rank < end_rank")
-        .withColumn("sequence_id", F.expr("first_id + (rank - first_rank) % repeats"))
-        .withColumn("offset", F.sum("length").over(in_sequence) - F.col("length"))
-        .select("doc_id", "start", "sequence_id", "offset")
-    )
-    return pieces.join(places, ["doc_id", "start"])
+    sized, histogram = _sized(pieces, window)
+    return _uncut(pieces, _places(sized, plan_packs(histogram, depth), Counter(), window))
 
 
 def assemble(packed: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
@@ -122,18 +153,73 @@ def _cut(
         )
 
 
-def _slots(plan: list[tuple[Pattern, int]]) -> Iterator[Record]:
-    """For each pattern and size in it, the ranks of the pieces that go to its sequences."""
+def _capacity(window: int) -> int:
+    return min(window, PLANNED_SIZES)
+
+
+def _sized(pieces: DataFrame, window: int) -> tuple[DataFrame, np.ndarray]:
+    """The keys and lengths with their ``size`` in steps, and the histogram of those sizes."""
+    capacity = _capacity(window)
+    sized = pieces.selectExpr(
+        *_KEY, "length", f"(length * {capacity} + {window - 1}) DIV {window} AS size"
+    )
+    histogram = np.zeros(capacity + 1, np.int64)
+    for size, count in sized.groupBy("size").count().collect():
+        histogram[size] = count
+    return sized, histogram
+
+
+def _places(sized: DataFrame, plan: Plan, loose: Counter[int], window: int) -> DataFrame:
+    """One row per piece and sequence that holds ``n_taken`` of its ids, after ``n_skipped``."""
+    capacity = _capacity(window)
+    slots = list(_slots(plan, loose, capacity))
+    slot_table = from_records(sized.sparkSession, slots, _SLOT_SCHEMA)
+    room = f"({capacity} - step % {capacity}) * {window} DIV {capacity}"
+    parts = f"""stack(2,
+        step DIV {capacity}, 0L, head,
+        step DIV {capacity} + 1, head, length - head) AS (sequence_id, n_skipped, n_taken)"""
+    in_sequence = Window.partitionBy("sequence_id").orderBy(*_KEY)
+    return (
+        with_rank(sized, "size", F.struct(*_KEY))
+        .join(broadcast_within(slot_table, len(slots)), "size")
+        .where("rank >= first_rank AND rank < end_rank")
+        .withColumn("step", F.expr("first_step + (rank - first_rank) % repeats * stride"))
+        .withColumn("head", F.expr(f"least(length, {room})"))
+        .selectExpr(*_KEY, "length", parts)
+        .where("n_taken > 0")
+        .withColumn("offset", F.sum("n_taken").over(in_sequence) - F.col("n_taken"))
+    )
+
+
+def _uncut(pieces: DataFrame, places: DataFrame) -> DataFrame:
+    whole = places.where("n_taken = length").select(*_KEY, "sequence_id", "offset")
+    return pieces.join(whole, _KEY)
+
+
+def _slots(plan: Plan, loose: Counter[int], capacity: int) -> Iterator[Record]:
+    """Ranges of ranks by size, each dealt over ``repeats`` places that lie ``stride`` apart.
+
+    Places are counted in steps through all sequences. A pattern's pieces go to one sequence after
+    another, and a loose piece starts where the last one ended.
+    """
     taken: Counter[int] = Counter()
-    first_id = 0
+    step = 0
+
+    def slot(size: int, uses: int, repeats: int, stride: int) -> Record:
+        taken[size] += uses * repeats
+        return {
+            "size": size,
+            "first_rank": taken[size] - uses * repeats,
+            "end_rank": taken[size],
+            "first_step": step,
+            "stride": stride,
+            "repeats": repeats,
+        }
+
     for pattern, repeats in plan:
         for size, uses in Counter(pattern).items():
-            yield {
-                "size": size,
-                "first_rank": taken[size],
-                "end_rank": taken[size] + uses * repeats,
-                "first_id": first_id,
-                "repeats": repeats,
-            }
-            taken[size] += uses * repeats
-        first_id += repeats
+            yield slot(size, uses, repeats, stride=capacity)
+        step += repeats * capacity
+    for size, count in sorted(loose.items()):
+        yield slot(size, 1, count, stride=size)
+        step += count * size

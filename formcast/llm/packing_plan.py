@@ -10,9 +10,10 @@ from collections.abc import Iterator
 import numpy as np
 
 Pattern = tuple[int, ...]
+Plan = list[tuple[Pattern, int]]
 
 
-def plan_packs(histogram: np.ndarray, depth: int) -> list[tuple[Pattern, int]]:
+def plan_packs(histogram: np.ndarray, depth: int) -> Plan:
     """Patterns of sizes, with their repeats, that use up ``histogram`` exactly.
 
     ``histogram[size]`` counts the pieces of each size from 1 up to the capacity of a pack. Full
@@ -33,6 +34,26 @@ def plan_packs(histogram: np.ndarray, depth: int) -> list[tuple[Pattern, int]]:
     return plan + best_fit(left)
 
 
+def dissolve_loose(plan: Plan, capacity: int, tolerance: float) -> tuple[Plan, Counter[int]]:
+    """The packs to keep, and the count by size of the pieces to lay end to end instead.
+
+    Packs with more than a share ``tolerance`` of room are taken apart, provided that this saves
+    more than the same share of all packs.
+    """
+    tight, loose, n_loose = [], Counter(), 0
+    for pattern, repeats in plan:
+        if capacity - sum(pattern) <= tolerance * capacity:
+            tight.append((pattern, repeats))
+        else:
+            n_loose += repeats
+            for size in pattern:
+                loose[size] += repeats
+    n_needed = -(-sum(size * count for size, count in loose.items()) // capacity)
+    if n_loose - n_needed > tolerance * sum(repeats for _, repeats in plan):
+        return tight, loose
+    return plan, Counter()
+
+
 def full_patterns(room: int, depth: int, largest: int) -> Iterator[Pattern]:
     """Every way to fill ``room`` with up to ``depth`` sizes, none above ``largest``."""
     if not room:
@@ -80,10 +101,10 @@ def least_squares(columns: np.ndarray, target: np.ndarray) -> np.ndarray:
     return np.bincount(active, weights, len(columns))
 
 
-def best_fit(histogram: np.ndarray) -> list[tuple[Pattern, int]]:
+def best_fit(histogram: np.ndarray) -> Plan:
     """Pack from the largest size down, each into the fullest packs that have room for it."""
     capacity = len(histogram) - 1
-    by_room: dict[int, list[tuple[Pattern, int]]] = defaultdict(list)
+    by_room: dict[int, Plan] = defaultdict(list)
     for size in range(capacity, 0, -1):
         left = int(histogram[size])
         while left:

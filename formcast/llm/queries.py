@@ -11,7 +11,7 @@ from formcast.llm.contamination import find_contamination
 from formcast.llm.corpus import read_table
 from formcast.llm.licenses import builtin_catalog, scan_licenses
 from formcast.llm.near_duplicates import link_similar
-from formcast.llm.packing import cut_pieces, pack
+from formcast.llm.packing import pack_documents
 from formcast.llm.quality import screen_documents
 from formcast.llm.repeated_bytes import remove_repeated_bytes
 from formcast.llm.repeated_passages import remove_repeated_passages
@@ -151,10 +151,8 @@ def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 tokens."""
-    pieces = cut_pieces(_documents(spark, sf_dir), vocabulary_path(PACKING_TOKENIZER), END_ID)
-    return pack(
-        pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
-    )
+    tokenizer = vocabulary_path(PACKING_TOKENIZER)
+    return pack_documents(_documents(spark, sf_dir), tokenizer, END_ID, ["crc32(ids) AS ids_crc32"])
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

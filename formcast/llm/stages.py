@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from formcast.llm.contamination import find_contamination
 from formcast.llm.corpus import DOCUMENT_COLUMNS, one_row_per_id, read_table
 from formcast.llm.near_duplicates import link_similar
-from formcast.llm.packing import cut_pieces, pack
+from formcast.llm.packing import pack_documents
 from formcast.llm.quality import screen_documents
 from formcast.llm.queries import END_ID, PACKING_TOKENIZER
 from formcast.llm.repeated_passages import remove_repeated_passages
@@ -54,8 +54,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece, with its ids and its place. A null text is its end id alone."""
-    pieces = cut_pieces(docs, vocabulary_path(PACKING_TOKENIZER), END_ID)
-    return pack(pieces.selectExpr("*", "crc32(ids) AS ids_crc32"))
+    tokenizer = vocabulary_path(PACKING_TOKENIZER)
+    return pack_documents(docs, tokenizer, END_ID, ["ids", "crc32(ids) AS ids_crc32"])
 
 
 def run_stages(spark: SparkSession, stages: Sequence[tuple[str, Stage]], sf_dir: str) -> DataFrame:

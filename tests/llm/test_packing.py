@@ -5,8 +5,14 @@ import pytest
 from tokenizers import Tokenizer
 
 from formcast.llm import queries
-from formcast.llm.packing import assemble, cut_pieces, pack
-from formcast.llm.packing_plan import best_fit, full_patterns, least_squares, plan_packs
+from formcast.llm.packing import assemble, cut_pieces, pack, pack_documents
+from formcast.llm.packing_plan import (
+    best_fit,
+    dissolve_loose,
+    full_patterns,
+    least_squares,
+    plan_packs,
+)
 from formcast.llm.tokenizing import vocabulary_path
 from formcast.session import session_settings
 from tests.helpers import assert_same_rows, frame
@@ -49,9 +55,16 @@ def test_least_squares_fills_what_greedy_packing_cannot():
     assert sum(repeats for _, repeats in best_fit(histogram)) == 3500
 
 
-@pytest.mark.parametrize("window", [2048, 100])
-def test_every_document_can_be_read_back_from_the_sequences(docs, texts, window):
-    packed = pack(cut_pieces(docs, TOKENIZER, 1, window), window)
+def test_loose_packs_are_taken_apart_only_for_a_saving():
+    many, few = [((60, 40), 50), ((55,), 50)], [((60, 40), 5000), ((55,), 50)]
+    assert dissolve_loose(many, 100, 0.02) == (many[:1], {55: 50})
+    assert dissolve_loose(few, 100, 0.02) == (few, {})
+    assert dissolve_loose([((7,), 1)], 100, 0.02) == ([((7,), 1)], {})
+    assert dissolve_loose([], 100, 0.02) == ([], {})
+
+
+def fill_after_reading_back(packed, texts, window):
+    """Check that the sequences hold every id of every text once, and return how full they are."""
     sequences = {row.sequence_id: row for row in assemble(packed, 77, window).collect()}
     assert sorted(sequences) == list(range(len(sequences)))
     restored, filled = defaultdict(dict), Counter()
@@ -69,6 +82,22 @@ def test_every_document_can_be_read_back_from_the_sequences(docs, texts, window)
         padding = 0 if row.n_tokens.bit_count() == 1 else window - row.n_tokens
         assert row.n_tokens == filled[key] <= window
         assert np.frombuffer(row.ids, "<u4")[row.n_tokens :].tolist() == [77] * padding
+    return filled.total() / (window * len(sequences))
+
+
+@pytest.mark.parametrize("window", [2048, 100])
+def test_every_document_can_be_read_back_from_the_sequences(docs, texts, window):
+    fill_after_reading_back(pack(cut_pieces(docs, TOKENIZER, 1, window), window), texts, window)
+
+
+@pytest.mark.parametrize("window", [2048, 1000])
+def test_copies_just_over_half_a_window_are_cut_to_fill_it(spark, window):
+    texts = dict.fromkeys(range(200), " one two three four five" * (window // 10 + 3))
+    texts |= {200: None, 201: "", 202: texts[0] * 3}
+    rows = [(doc_id, text, "mine") for doc_id, text in texts.items()]
+    docs = frame(spark, "doc_id long, text string, length string", [*rows, *rows[:50]])
+    packed = pack_documents(docs, TOKENIZER, 1, window=window)
+    assert fill_after_reading_back(packed, texts, window) > 0.98
 
 
 def test_tied_lengths_are_placed_alike_under_any_partitioning(spark):
