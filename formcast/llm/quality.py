@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from formcast.llm.arrays import Ragged, Spans, codes_of, row_codes
 from formcast.llm.corpus import texts_of
+from formcast.llm.near_duplicates import link_similar
 from formcast.llm.risk import Guarantee, certify_cutoffs
-from formcast.llm.scratch import stored
+from formcast.llm.scratch import Scratch, stored
 from formcast.llm.tasks import map_texts
 from formcast.llm.words import CONTINUATION_BYTES, WHITE_SPACE, Words, split_words
 from formcast.operators.frames import broadcast_if_small, broadcast_within, to_long
@@ -46,6 +47,8 @@ SEVERITY_CUTOFFS = tuple(2 ** (step / 4) for step in range(29))
 # A word is blocked if this many toxic documents use it, and they are this share of its users.
 BLOCK_MIN_DOCUMENTS = 4
 BLOCK_MIN_SHARE = 0.9
+# A blocklist up to this size is sent to every task. A larger one is joined to the texts' words.
+MAX_SHIPPED_BYTES = 1 << 22
 
 _FITTING_FOLD = "pmod(xxhash64(doc_id), 3) = 0"
 _SYMBOLS = b"#*$%&|<>"
@@ -79,13 +82,18 @@ class Screening:
             stratum's ``cutoff``, and ``kept``.
         cutoffs: Per stratum, the cutoff with its holdout counts and certified ``risk_bound``.
         usual: Per rule, the clean median and spread. Its limit is median + cutoff * spread.
-        blocklist: The words that ``blocked_words`` counts.
+        blocked_terms: Each ``term`` that ``blocked_words`` counts.
     """
 
     verdicts: DataFrame
     cutoffs: DataFrame
     usual: Mapping[str, tuple[float, float]]
-    blocklist: list[str]
+    blocked_terms: DataFrame
+
+    @property
+    def blocklist(self) -> list[str]:
+        """All of ``blocked_terms``, fetched as a sorted list."""
+        return sorted(row.term for row in self.blocked_terms.collect())
 
 
 def screen_documents(
@@ -93,14 +101,13 @@ def screen_documents(
     labels: DataFrame,
     stratum: str = "lang",
     guarantee: Guarantee = Guarantee(),
-    blocklist_size: int = 2000,
 ) -> Screening:
     """Reject short and repetitive documents outright, and others by certified cutoffs.
 
     ``labels`` has ``doc_id``, and ``quality`` and ``toxic`` as 0 or 1. A document is clean if it
     has quality and is not toxic. The guarantee is about clean documents that pass the base rule,
-    and takes the labelled ones for a random sample. The blocklist is the ``blocklist_size`` most
-    telling words.
+    and takes the labelled ones for a random sample. The blocklist holds every telling word. In
+    finding them, exact and near copies count as one document.
 
     A null or empty text has no words and fails the base rule. A null ``stratum`` is pooled. A
     severity equal to the cutoff is kept. Of repeated labels the worst counts, a null ``toxic`` is
@@ -111,7 +118,7 @@ def screen_documents(
     texts = texts_of(docs, f"string({stratum}) AS stratum")
     labels = _one_label_each(labels)
     fitting = broadcast_if_small(labels.where(_FITTING_FOLD))
-    blocklist = _telling_words(texts.where(_FITTING_FOLD).join(fitting, "doc_id"), blocklist_size)
+    blocklist = _telling_words(texts.where(_FITTING_FOLD).join(fitting, "doc_id"))
     counts = stored(_measure(texts, blocklist), "quality-counts")
     counts = counts.withColumn("base_failed", F.expr(BASE_FAILURE))
     labelled = counts.where("NOT base_failed").join(labels, "doc_id")
@@ -143,22 +150,46 @@ def _one_label_each(labels: DataFrame) -> DataFrame:
     )
 
 
-def _telling_words(labelled: DataFrame, size: int) -> list[str]:
-    """The words that many toxic documents use and hardly any others."""
-    uses = map_texts(
-        labelled.select("text", "toxic"), _count_uses, "term string, n_all bigint, n_toxic bigint"
-    )
-    telling = (
-        uses.groupBy("term")
-        .agg(F.sum("n_all").alias("n_all"), F.sum("n_toxic").alias("n_toxic"))
-        .where(f"n_toxic >= greatest({BLOCK_MIN_DOCUMENTS}, {BLOCK_MIN_SHARE} * n_all)")
-    )
-    return [row.term for row in telling.orderBy(F.desc("n_toxic"), "term").limit(size).collect()]
+def _telling_words(labelled: DataFrame) -> DataFrame:
+    """Each ``term`` that many toxic documents use and hardly any others.
+
+    In a class of near copies, the toxic users of a word count once, and so do its other users.
+    Otherwise the copies of one toxic text would make all its ordinary words telling.
+    """
+    with Scratch(labelled.sparkSession, "telling-words") as scratch:
+        labelled = scratch.store(labelled.select("doc_id", "text", "toxic"), "labelled")
+        copies = link_similar(labelled).where("n_links > 0").select("doc_id", "class_id")
+        uses = map_texts(
+            labelled.join(broadcast_within(copies, copies.count()), "doc_id", "left"),
+            _count_uses,
+            "term string, class_id bigint, toxic boolean, n_users bigint",
+        )
+        telling = (
+            uses.groupBy("term", "class_id", "toxic")
+            .agg(F.expr("if(class_id IS NULL, sum(n_users), 1) AS n_users"))
+            .groupBy("term")
+            .agg(F.expr("sum(n_users) AS n_all"), F.expr("sum(if(toxic, n_users, 0)) AS n_toxic"))
+            .where(f"n_toxic >= greatest({BLOCK_MIN_DOCUMENTS}, {BLOCK_MIN_SHARE} * n_all)")
+        )
+        return stored(telling.select("term"), "blocklist")
 
 
-def _measure(texts: DataFrame, blocklist: list[str]) -> DataFrame:
+def _measure(texts: DataFrame, blocklist: DataFrame) -> DataFrame:
     schema = "doc_id bigint, stratum string, " + ", ".join(f"{name} bigint" for name in _COUNTS)
-    return map_texts(texts, partial(_count, blocklist=pa.array(blocklist, pa.string())), schema)
+    (n_bytes,) = blocklist.selectExpr("coalesce(sum(octet_length(term)), 0)").first()
+    shipped = n_bytes <= MAX_SHIPPED_BYTES
+    terms = [row.term for row in blocklist.collect()] if shipped else []
+    counts = map_texts(texts, partial(_count, blocklist=pa.array(terms, pa.string())), schema)
+    if shipped:
+        return counts
+    blocked = (
+        map_texts(texts, _count_terms, "doc_id bigint, term string, n_uses bigint")
+        .join(blocklist, "term", "left_semi")
+        .groupBy("doc_id")
+        .agg(F.sum("n_uses").alias("n_blocked_words"))
+    )
+    joined = counts.drop("n_blocked_words").join(blocked, "doc_id", "left")
+    return joined.fillna(0, "n_blocked_words")
 
 
 def _usual_shares(clean: DataFrame) -> dict[str, tuple[float, float]]:
@@ -190,17 +221,35 @@ def _terms(spellings: pa.Array) -> pa.Array:
     return pc.ascii_trim(pc.utf8_lower(spellings.view(pa.string())), string.punctuation)
 
 
-def _count_uses(batch: pa.RecordBatch) -> pa.RecordBatch:
-    words = split_words(batch["text"])
+def _term_uses(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray, np.ndarray]:
+    """For each term of each text: the text's number, the term, and how often it stands there."""
+    words = split_words(texts)
     terms = _terms(words.spellings()).dictionary_encode()
     codes, n_terms = words.by_text(terms.indices.to_numpy()), len(terms.dictionary)
-    _, firsts = np.unique(codes.owners() * n_terms + codes.values, return_index=True)
-    toxic = batch["toxic"].to_numpy(zero_copy_only=False)[codes.owners_of(firsts)]
+    pairs, n_uses = np.unique(codes.owners() * n_terms + codes.values, return_counts=True)
+    owners, used = np.divmod(pairs, n_terms)
+    return owners, pa.DictionaryArray.from_arrays(used, terms.dictionary), n_uses
+
+
+def _count_terms(batch: pa.RecordBatch) -> pa.RecordBatch:
+    owners, terms, n_uses = _term_uses(batch["text"])
+    doc_ids = batch["doc_id"].take(owners)
+    return pa.record_batch({"doc_id": doc_ids, "term": terms.dictionary_decode(), "n_uses": n_uses})
+
+
+def _count_uses(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """How many texts use each term, by class and label. Texts without a copy have no class."""
+    owners, terms, _ = _term_uses(batch["text"])
+    classes = batch["class_id"].dictionary_encode(null_encoding="encode").indices.to_numpy()
+    kinds = 2 * classes.astype(np.int64) + batch["toxic"].to_numpy(zero_copy_only=False)
+    keys = kinds[owners] * len(terms.dictionary) + terms.indices.to_numpy()
+    _, firsts, n_users = np.unique(keys, return_index=True, return_counts=True)
     return pa.record_batch(
         {
-            "term": terms.dictionary,
-            "n_all": np.bincount(codes.values[firsts], minlength=n_terms),
-            "n_toxic": np.bincount(codes.values[firsts[toxic]], minlength=n_terms),
+            "term": terms.take(firsts).dictionary_decode(),
+            "class_id": batch["class_id"].take(owners[firsts]),
+            "toxic": batch["toxic"].take(owners[firsts]),
+            "n_users": n_users,
         }
     )
 

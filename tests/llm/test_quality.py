@@ -4,12 +4,12 @@ from collections import Counter
 
 import pytest
 
-from formcast.llm import queries
+from formcast.llm import quality, queries
 from formcast.llm.corpus import read_table
 from formcast.llm.quality import screen_documents
 from formcast.llm.risk import Guarantee, binomial_upper_bound, certify_cutoffs
 from tests.helpers import frame
-from tests.llm.samples import by_id, documents, prose, words_of
+from tests.llm.samples import by_id, documents, edited, prose, words_of
 
 LABELS = "doc_id bigint, quality int, toxic int"
 
@@ -59,6 +59,40 @@ def test_junk_and_toxic_text_go_even_where_unlabelled(spark):
     ]
 
 
+@pytest.mark.parametrize("n_edits", [0, 3])
+def test_copies_of_a_long_toxic_text_count_once(spark, n_edits):
+    generator = random.Random(2)
+    # The texts, and the insults "grolk" and "snarb", are made up for the test.
+    insults = {3: "grolk", 4: "snarb"}
+    common = prose(generator, 300).split()
+    texts = {
+        i: " ".join([*generator.sample(common, 60), insults.get(i % 10, "")]) for i in range(600)
+    }
+    rant = f"{prose(generator, 8000)} grolk"
+    texts |= {i: edited(generator, rant, n_edits) for i in range(600, 900)}
+    labels = [(i, 1, int(i % 10 in insults or i >= 600)) for i in range(100, 900)]
+    screening = screen_documents(documents(spark, texts), frame(spark, LABELS, labels))
+    assert screening.blocklist == ["grolk", "snarb"]
+    verdicts = by_id(screening.verdicts)
+    assert [verdicts[i].kept for i in range(600)] == [i % 10 not in insults for i in range(600)]
+
+
+def test_every_telling_word_is_blocked_whether_shipped_or_joined(spark, monkeypatch):
+    generator = random.Random(4)
+    # These insults are made up for the test.
+    insults = [f"grolk{number}" for number in range(2500)]
+    texts = {i: " ".join(generator.sample(insults, len(insults))) for i in range(40)}
+    texts |= {40: "Grolk999, or grolk999 and grolk7!", 41: "kind words", 42: None, 43: ""}
+    tables = documents(spark, texts), frame(spark, LABELS, [(i, 1, 1) for i in range(40)])
+    screening = screen_documents(*tables)
+    assert screening.blocklist == sorted(insults)
+    verdicts = by_id(screening.verdicts)
+    assert [verdicts[i].n_blocked_words for i in texts] == [2500] * 40 + [3, 0, 0, 0]
+    monkeypatch.setattr(quality, "MAX_SHIPPED_BYTES", 100)
+    joined = screen_documents(*tables).verdicts
+    assert by_id(joined.select(screening.verdicts.columns)) == verdicts
+
+
 @pytest.mark.parametrize(("events", "trials"), [(0, 59), (3, 200), (40, 41), (250, 1000)])
 def test_the_bound_leaves_exactly_the_allowed_error(events, trials):
     rate = binomial_upper_bound(events, trials, 0.0125)
