@@ -70,6 +70,9 @@ LICENSE_NAMES = {
 NOTICE_SUBJECTS = ("", "This work is", "This project is", "This software is", "This file is")
 NOTICE_VERBS = ("licensed", "released", "distributed", "available")
 ALL_RIGHTS_RESERVED = ("LicenseRef-All-Rights-Reserved", "All rights reserved.")
+# What follows this line only tells how to apply the licence, and many copies leave it out.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+OPTIONAL_ENDINGS = {"Unlicense": "For more information, please refer to <http://unlicense.org/>"}
 
 _MARKS = r"[^\p{L}\p{N}\n]"
 _COPYRIGHT_LINE = r"(?:copyright\h*+(?:\(c\)|[©\d<\[])|c\)\h*+\d{4})[^\n]*+"
@@ -85,7 +88,7 @@ def canonical_lines(text: Column) -> Column:
 
 
 def builtin_catalog(spark: SparkSession) -> DataFrame:
-    """``license`` and ``text`` of the common short licences, file headers and notices."""
+    """``license`` and ``text`` of the common licences, file headers and notices."""
     known = ({"license": name, "text": text} for name, text in _builtin_texts())
     return from_records(spark, known, "license string, text string")
 
@@ -147,10 +150,19 @@ def _respelled(bare: Column) -> Column:
     return F.when(bare.rlike("|".join(variants)), respelled).otherwise(bare)
 
 
+def _packaged_texts(folder: str) -> Iterator[tuple[str, str]]:
+    for file in resources.files(__package__).joinpath(folder).iterdir():
+        if file.is_file():
+            yield file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+
+
 def _builtin_texts() -> Iterator[tuple[str, str]]:
     yield ALL_RIGHTS_RESERVED
-    for file in resources.files(__package__).joinpath("license_texts").iterdir():
-        identifier, body = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+    for identifier, body in _packaged_texts("license_texts/entire"):
+        terms, end, _ = body.partition(END_OF_TERMS)
+        for text in {terms, terms + end, body, body + OPTIONAL_ENDINGS.get(identifier, "")}:
+            yield identifier, text
+    for identifier, body in _packaged_texts("license_texts"):
         names = LICENSE_NAMES.get(identifier, ())
         for title in ("", *names, *(f"The {name}" for name in names)):
             for reservation in ("", ALL_RIGHTS_RESERVED[1]):

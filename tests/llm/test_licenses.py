@@ -33,6 +33,17 @@ def test_formatting_makes_no_difference_but_every_word_does(spark):
     assert [found[number].license for number in texts] == [name for _, name in cases]
 
 
+def test_entire_licences_are_known_with_or_without_their_appendix(spark):
+    names = "Apache-2.0 CC-BY-SA-4.0 CC0-1.0 GPL-2.0 GPL-3.0 LGPL-3.0 MPL-2.0 Unlicense".split()
+    cases = [(textwrap.indent(text_of(f"entire/{name}"), "# "), name) for name in names]
+    apache = text_of("entire/Apache-2.0")
+    # The changed licence is made up for the test.
+    cases += [(apache.split("APPENDIX")[0], "Apache-2.0"), (apache.replace("perpetual", ""), None)]
+    texts = {number: text for number, (text, _) in enumerate(cases)}
+    found = by_id(scan_licenses(documents(spark, texts), builtin_catalog(spark)))
+    assert [found[number].license for number in texts] == [name for _, name in cases]
+
+
 def test_notices_are_found_as_lines_and_paragraphs(spark, texts):
     header = textwrap.indent(text_of("MPL-2.0"), "// ")
     longest = max(filter(None, texts.values()), key=len)
