@@ -3,17 +3,24 @@
 A text is made canonical after the SPDX matching guidelines: case, white space, punctuation, list
 markers, copyright lines and variant spellings make no difference, and every other word does. The
 digests of whole documents are joined to those of a catalogue of known texts. So are the digests
-of their paragraphs and lines, which finds a notice within other text. All of it runs in the JVM.
+of all runs of lines that open like a known text and are as long, which finds a licence or notice
+within other text, however it is divided into lines and paragraphs.
 """
 
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Iterator, Mapping
+from functools import partial
 from importlib import resources
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcast.llm.corpus import texts_of
-from formcast.operators.frames import broadcast_if_small, from_records
+from formcast.llm.tasks import map_texts
+from formcast.operators.frames import broadcast_within, from_records
+from formcast.session import checkpoint
 
 # Spellings that mean the same in a licence, each with the one that stands for it.
 EQUIVALENT_SPELLINGS = {
@@ -74,6 +81,7 @@ ALL_RIGHTS_RESERVED = ("LicenseRef-All-Rights-Reserved", "All rights reserved.")
 END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 OPTIONAL_ENDINGS = {"Unlicense": "For more information, please refer to <http://unlicense.org/>"}
 
+_OPENING_BYTES = 16
 _MARKS = r"[^\p{L}\p{N}\n]"
 _COPYRIGHT_LINE = r"(?:copyright\h*+(?:\(c\)|[©\d<\[])|c\)\h*+\d{4})[^\n]*+"
 _LIST_MARKER = r"(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)]\h"
@@ -105,32 +113,35 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame) -> DataFrame:
     """Look each document up in a ``catalog`` of ``license`` and ``text``.
 
     Returns ``doc_id``, the SHA-256 ``digest`` of its canonical text, the ``license`` that the
-    entire text is, if any, and the sorted ``licenses`` that it, a paragraph or a line of it is.
+    entire text is, if any, and the sorted ``licenses`` that any run of its lines is. These
+    include a sample notice that a licence quotes.
 
     A null text, or one without letters or digits, has the digest of nothing and no licence. Where
     known texts are canonically equal, the first name counts, and entries without a name or words
     are ignored. Rows without an id are left out, rows that share one count once, other columns
     are ignored, and an empty table gives no rows.
     """
-    entire = "replace(lines, '\\n', '')"
-    known = (
+    entries = (
         catalog.select("license", canonical_lines(F.col("text")).alias("lines"))
-        .where(f"{entire} != ''")
-        .groupBy(F.expr(f"sha2({entire}, 256) AS digest"))
+        .selectExpr("license", "binary(replace(lines, '\\n', '')) AS entire")
+        .where("length(entire) > 0")
+        .groupBy(
+            F.expr("sha2(entire, 256) AS digest"),
+            F.expr(f"substring(entire, 1, {_OPENING_BYTES}) AS opening"),
+            F.expr("length(entire) AS size"),
+        )
         .agg(F.min("license").alias("license"))
     )
-    paragraphs = "filter(split(btrim(lines, '\\n'), '\\n{2,}'), part -> contains(part, '\\n'))"
-    units = (
-        texts_of(docs)
-        .select("doc_id", canonical_lines(F.col("text")).alias("lines"))
-        .selectExpr(
-            "doc_id",
-            f"posexplode(concat(array(lines), {paragraphs}, split(lines, '\\n'))) AS (unit, lines)",
-        )
-        .selectExpr("doc_id", "unit = 0 AS is_entire", f"sha2({entire}, 256) AS digest")
+    entries = checkpoint(entries)
+    known = broadcast_within(entries.select("digest", "license"), entries.count())
+    openings = entries.groupBy("opening").agg(F.collect_set("size")).collect()
+    units = map_texts(
+        texts_of(docs).select("doc_id", canonical_lines(F.col("text")).alias("text")),
+        partial(_digest_runs, sizes={bytes(opening): sizes for opening, sizes in openings}),
+        "doc_id bigint, is_entire boolean, digest string",
     )
     return (
-        units.join(broadcast_if_small(known), "digest", "left")
+        units.join(known, "digest", "left")
         .where("is_entire OR license IS NOT NULL")
         .groupBy("doc_id")
         .agg(
@@ -141,6 +152,26 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def _digest_runs(batch: pa.RecordBatch, sizes: Mapping[bytes, list[int]]) -> pa.RecordBatch:
+    """Digest each canonical text, and its runs of lines with an opening and size in ``sizes``."""
+    widths = set(map(len, sizes))
+    units = []
+    for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
+        lines = text.encode().split(b"\n")
+        entire, breaks = b"".join(lines), set(accumulate(map(len, lines), initial=0))
+        runs = {
+            hashlib.sha256(entire[start : start + size]).hexdigest()
+            for width in widths
+            for start in breaks
+            for size in sizes.get(entire[start : start + width], ())
+            if start + size in breaks
+        }
+        units.append((doc_id, True, hashlib.sha256(entire).hexdigest()))
+        units.extend((doc_id, False, digest) for digest in runs)
+    columns = [pa.array(column) for column in zip(*units, strict=True)]
+    return pa.record_batch(columns, names=["doc_id", "is_entire", "digest"])
+
+
 def _respelled(bare: Column) -> Column:
     """One search spares most texts the replacements. A line may break within a phrase."""
     variants = {a.replace(" ", "\n?"): b.replace(" ", "") for a, b in EQUIVALENT_SPELLINGS.items()}

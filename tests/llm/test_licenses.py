@@ -53,6 +53,25 @@ def test_notices_are_found_as_lines_and_paragraphs(spark, texts):
     assert (row.license, row.licenses) == (None, ["Apache-2.0", "CC-BY-SA-4.0", "MPL-2.0"])
 
 
+def test_texts_of_several_paragraphs_are_found_within_other_text(spark):
+    # The surrounding text, and the changes to the licences, are made up for the test.
+    mit = text_of("MIT")
+    grant, condition, disclaimer = mit.split("\n\n")
+    cases = [
+        (f"{textwrap.indent(text_of('Apache-2.0'), '# ')}import os", ["Apache-2.0"]),
+        (f"Téa timer\n{text_of('GPL-3.0-or-later')}\nint main;", ["GPL-3.0-or-later"]),
+        (f"Read me\n\n{mit}\nAlso:\n\n{text_of('BSD-3-Clause')}\nThanks", ["BSD-3-Clause", "MIT"]),
+        ("Read me\n" + "\n".join(mit.split()), ["MIT"]),
+        (f"Read me\n{text_of('entire/GPL-2.0')}Thanks", ["GPL-2.0"]),
+        (f"{grant}\n\n{condition}", []),
+        (f"{grant}\n\n{disclaimer}\n\n{condition}", []),
+        (f"{grant}\n\nNot on Sundays.\n\n{condition}\n\n{disclaimer}", []),
+    ]
+    texts = {number: text for number, (text, _) in enumerate(cases)}
+    found = by_id(scan_licenses(documents(spark, texts), builtin_catalog(spark)))
+    assert [found[number][2:] for number in texts] == [(None, names) for _, names in cases]
+
+
 def test_a_catalog_of_files_and_odd_entries(spark, tmp_path):
     # These licences are made up for the test.
     (tmp_path / "Tea-1.0.txt").write_text("Do as you like,\nbut bring tea.")
