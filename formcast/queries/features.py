@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formcast.features import calendar, events, opponents, player, shots, table
+from formcast.features import calendar, events, opponents, player, shots, table, teammates
 from formcast.features.player import DATED_GAME, GAMES
 from formcast.operators import checks, splits
 from formcast.operators.history import order_panel
@@ -70,6 +70,11 @@ def opponent_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return opponents.opponent_context(logs, team_games)
 
 
+def teammate_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per game, the player's recent share of the team's plays, and its starters who are out."""
+    return teammates.teammate_context(load(spark, data_dir, GAME_LOGS))
+
+
 def season_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per game, its day, scaled progress and phase in the season."""
     logs = load(spark, data_dir, GAME_LOGS)

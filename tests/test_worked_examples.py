@@ -5,7 +5,7 @@ import math
 import pytest
 
 from formcast.queries.catalog import QUERIES
-from formcast.sources.schemas import GAME_LOGS, SHOTS, TEAM_GAMES
+from formcast.sources.schemas import GAME_LOGS, PLAYERS, SHOTS, TEAM_GAMES
 from tests.helpers import write_records
 from tests.test_features import day, shot
 
@@ -119,3 +119,147 @@ def test_reconciliation_names_each_kind_of_problem(run):
     columns = "game_id problem chart_fga log_fga"
     found = run("reconcile_shots_with_logs", columns, logs, [(SHOTS, charts)])
     assert found == [("mismatch", 1, 1), ("no_chart", None, 3), ("orphan_shots", 1, None)]
+
+
+def test_usage_is_a_share_of_the_lineups_plays_per_minute(run):
+    def box(number, player_id, minutes, fga, matchup="A @ B", fta=0):
+        figures = {"minutes": minutes, "fga": fga, "fta": fta, "tov": 0}
+        return log(number, player_id=player_id, matchup=matchup, **figures)
+
+    # 30 plays in 20 minutes, against the lineup's 40 in 80: a usage of 60. The teammate has 20 / 3.
+    logs = [box(0, 1, 20, 19, fta=25), box(0, 2, 60, 10), box(0, 3, math.nan, 99)]
+    logs += [box(0, 4, 10, 99, "B vs. A"), box(1, 1, 0, 5), box(2, 1, 10, 5), box(3, 1, 9, 9, None)]
+    logs += [box(4, 1, 1, 1), box(4, 2, 1, 1), box(4, 3, 1, 1)]
+    found = run("teammate_context", "player_id game_id usage_rate_last_5", logs)
+    assert found == [
+        *[("g0", None), ("g1", 60), ("g2", 60), ("g3", 40), ("g4", 40)],
+        *[("g0", None), ("g4", 20 / 3), ("g0", None), ("g4", None), ("g0", None)],
+    ]
+
+
+@pytest.mark.usefixtures("split_everything")
+def test_a_starter_is_missed_for_five_lineups_of_the_season(run):
+    logs = [log(n, matchup="A @ B", minutes=5) for n in range(8)]
+    logs += [log(8, matchup="A @ B", season_id="22024"), log(9, matchup=" ")]
+    # A star from the second game on, who then has an undated box score and one for another team.
+    star = {"player_id": 2, "minutes": 40, "matchup": "A @ B"}
+    logs += [log(0, **star), log(1, **star), log(3, game_date="TBD", **star)]
+    logs += [log(4, **star | {"matchup": "B vs. A"})]
+    found = run("teammate_context", "player_id game_id starters_out", logs)
+    expected = [0, 0, 1, 0, 0, 1, 1, 0, 0, None]
+    assert found[:10] == [(f"g{number}", out) for number, out in enumerate(expected)]
+
+
+def test_home_away_effect_counts_repeats_and_takes_odd_matchups_as_away(run):
+    games = [("A vs. B", 30), ("A vs. B", None), ("A vs B", 10), (None, 14)]
+    logs = [log(n, matchup=matchup, pts=pts, reb=0) for n, (matchup, pts) in enumerate(games)]
+    columns = "stat home_n away_n home_mean away_mean difference difference_pct"
+    unknown = (0, 0, None, None, None, None)
+    expected = [*[unknown] * 3, (2, 4, 30, 12, 18, 150), (4, 4, 0, 0, 0, None)]
+    assert run("home_away_effect", columns, logs) == expected
+
+
+def test_monthly_profile_pools_years_and_skips_the_summer(run):
+    dates = {"OCT 30, 2021": 10, "2022-10-01": 20, "Apr 03, 2021": 7, "2020-08-01": 99, "TBD": 99}
+    logs = [log(n, game_date=date, pts=pts) for n, (date, pts) in enumerate(dates.items())]
+    found = run("monthly_profile", "season_month month_name n mean_pts mean_reb", logs)
+    assert found == [("Oct", 4, 15, None), ("Apr", 2, 7, None)]
+
+
+def test_variation_by_minutes_has_bins_closed_above(run):
+    games = [(0, 99), (10, 2), (1, 6), (48, 0), (49, 99), (math.nan, 99)]
+    logs = [log(n, minutes=minutes, pts=pts) for n, (minutes, pts) in enumerate(games)]
+    found = run("variation_by_minutes", "n minutes_group mean_value std_value cv", logs)
+    spread = math.sqrt(16 / 3)
+    assert found == [("30+ min", 0, 0, 0), ("<10 min", 4, spread, spread / 4)]
+
+
+def test_scoring_outliers_lie_on_both_sides_and_rank_by_sign(run):
+    careers = {1: [10] * 8 + [1], 2: [10] * 8 + [28], 3: [5, 5]}
+    logs = [
+        log(n, player_id=player_id, pts=pts)
+        for player_id, points in careers.items()
+        for n, pts in enumerate(points)
+    ]
+    found = run("scoring_outliers", "player_id pts_mean pts_std z_score top_rank outlier_pct", logs)
+    assert found == [(9, 3, -8 / 3, 2, 10), (12, 6, 8 / 3, 1, 10)]
+
+
+def test_zone_efficiency_ranks_ties_by_name_and_unknown_rates_last(run):
+    outcomes = [("b", 1), ("b", 0), ("B", 0), ("B", 1), ("B", None), ("", None), ("c", 1)]
+    charts = [(SHOTS, [shot(0, zone, made) for zone, made in [*outcomes, (None, 1)]])]
+    found = run("zone_efficiency", "rank zone n_shots share_pct attempts fg_pct", [], charts)
+    expected = [("c", 1, 12.5, 1, 100), ("B", 3, 37.5, 2, 50), ("b", 2, 25, 2, 50)]
+    assert found == [*expected, ("", 1, 12.5, 0, None)]
+
+
+def test_distance_efficiency_needs_a_hundred_known_outcomes(run):
+    shots = [shot(0, None, int(n < 37), distance=200) for n in range(100)]
+    shots += [shot(0, None, 1 if n else None, distance=3) for n in range(100)]
+    columns = "attempts shot_distance makes fg_rate"
+    assert run("distance_efficiency", columns, [], [(SHOTS, shots)]) == [(200, 37, 0.37)]
+
+
+def test_shot_density_grid_closes_its_last_bin_and_drops_thin_cells(run):
+    places = [0] * 99 + [10] * 60 + [19] * 40 + [290] * 50 + [300] * 51
+    shots = [shot(0, None, None) | {"loc_x": x, "loc_y": 7} for x in places]
+    found = run("shot_density_grid", "grid x_bin y_bin x_lo y_lo n", [], [(SHOTS, shots)])
+    assert found == [(2, 1, 10, 7, 100), (30, 1, 290, 7, 101)]
+
+
+def test_zone_share_by_season_lists_zones_that_a_season_lacks(run):
+    taken = [("2019-20", "a")] * 3 + [("2019-20", "b"), ("2019-20", None), ("2020-21", "b")]
+    shots = [shot(0, zone) | {"season": season} for season, zone in taken]
+    found = run("zone_share_by_season", "season zone n_shots share_pct", [], [(SHOTS, shots)])
+    assert found == [("a", 3, 75), ("b", 1, 25), ("a", 0, 0), ("b", 1, 100)]
+
+
+def test_min_history_filter_counts_neither_repeats_nor_undated_games(run):
+    logs = [log(n, pts=n) for n in range(10)] + [log(n, player_id=2) for n in range(9)]
+    logs += [log(9, player_id=2, game_date="TBD")]
+    found = run("min_history_filter", "player_id game_num player_games pts", logs)
+    assert found == [(n + 1, 10, n) for n in range(10)]
+
+
+@pytest.fixture
+def forecast_games():
+    """Three openers, then forecasts of 10 for 20 points, 12.5 for 0 and 12 for 15.
+
+    The game of four minutes between the last two is not scored, but counts as history.
+    """
+    games = {0: 10, 1: 10, 2: 10, 3: 20, 5: 0, 6: 20, 10: 15}
+    return [
+        log(n, pts=pts, minutes=4 if n == 6 else 30, matchup="A vs. B" if n == 3 else "A @ B")
+        for n, pts in games.items()
+    ]
+
+
+def test_worst_predictions_rank_by_size_and_keep_the_sign(run, forecast_games):
+    columns = "rank error error_pct recent_min_avg is_home rest_days"
+    expected = [(12.5, None, 30, 0, 2), (-10, -50, 30, 1, 1), (-3, -20, 24.8, 0, 4)]
+    assert run("worst_predictions", columns, forecast_games) == expected
+
+
+def test_error_by_situation_divides_the_same_games_twice(run, forecast_games):
+    by_rest = " ".join(f"rest_{days}_mae" for days in range(4))
+    columns = f"target home_mae away_n away_mae venue_gap {by_rest}"
+    expected = (10, 2, 7.75, 2.25, None, 10, 12.5, 3)
+    assert run("error_by_situation", columns, forecast_games) == [expected]
+
+
+def test_forecast_bias_audit_names_the_side(run, forecast_games):
+    columns = "target n mean_predicted bias bias_pct verdict range_passed"
+    expected = (3, 11.5, -1 / 6, -10 / 7, "under-predicting", True)
+    assert run("forecast_bias_audit", columns, forecast_games) == [expected]
+
+
+def test_sliced_metrics_skip_zero_outcomes_in_percentages(run, forecast_games):
+    register = [(PLAYERS, [{"player_id": 1, "listed_position": " CENTER-Forward"}])]
+    found = run("sliced_metrics", "slice label n mae r2 mape", forecast_games, register)
+    everything = (3, 8.5, 1 - 265.25 / (650 / 3), 35)
+    assert found == [
+        *[("all", *everything), ("center", *everything)],
+        *[("1", 1, 10, None, 50), ("2", 1, 12.5, None, None), ("3+", 1, 3, None, 20)],
+        ("all", *everything),
+        *[("away", 2, 7.75, 1 - 165.25 / 112.5, 20), ("home", 1, 10, None, 50)],
+    ]
