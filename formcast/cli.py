@@ -14,9 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 import formcast
 from formcast.models.boosting import FAMILIES
-from formcast.plans import collection, exploration, forecasts, ingestion, refresh, stages, trees
+from formcast.plans import (
+    collection,
+    explanations,
+    exploration,
+    forecasts,
+    ingestion,
+    refresh,
+    stages,
+    trees,
+    uncertainty,
+)
 from formcast.plans.linear import reduced_features
-from formcast.plans.publishing import Training, load_release
+from formcast.plans.publishing import Training, fits_folder, load_release
 from formcast.plans.stages import Folders, Run
 from formcast.queries.catalog import QUERIES
 from formcast.session import create_session
@@ -116,16 +126,39 @@ def _daily(run: Run, options: argparse.Namespace) -> DataFrame:
 
 
 def _tune(run: Run, options: argparse.Namespace) -> DataFrame:
-    """Tune boosted trees on the stored features: for all targets and families, or those named."""
+    """Tune boosted trees for all targets and families, or those named. Resumes after a stop."""
     grids = {
         (target, family.name): family.grids[target]
         for target in TARGETS
         for family in run.training.families
         if options.target in (None, target) and options.family in (None, family.name)
     }
-    data = run.model_data()
+    data, models = run.model_data(), run.folders.models
     features = reduced_features(run.spark, run.folders.processed) or data.features
-    return trees.tune(data, features, grids, f"{run.folders.models}/tuned").trials
+    return trees.tune(data, features, grids, f"{models}/tuned", fits_folder(models)).trials
+
+
+def _ensemble(run: Run, options: argparse.Namespace) -> DataFrame:
+    """Forecast the test games by differently seeded boosted models, with their disagreement."""
+    data, models = run.model_data(), run.folders.models
+    features = reduced_features(run.spark, run.folders.processed) or data.features
+    return uncertainty.train_seed_ensemble(
+        data, features, f"{models}/ensemble", members=options.members, fits_dir=fits_folder(models)
+    )
+
+
+def _intervals(run: Run, options: argparse.Namespace) -> DataFrame:
+    """Put intervals around the published models' forecasts, and measure their coverage."""
+    folders = (run.folders.models, f"{run.folders.results}/evaluation")
+    intervals = uncertainty.forecast_intervals(run.model_data(), *folders, options.level)
+    return uncertainty.interval_coverage(intervals)
+
+
+def _explain(run: Run, options: argparse.Namespace) -> DataFrame:
+    """Split the published models' test forecasts by feature, and rank the features."""
+    folders = (run.folders.models, f"{run.folders.results}/evaluation")
+    contributions = explanations.explain_forecasts(run.model_data(), *folders)
+    return explanations.feature_reliance(contributions).orderBy("rank", "target")
 
 
 def _stream(run: Run, options: argparse.Namespace) -> DataFrame:
@@ -201,6 +234,9 @@ def build_parser() -> argparse.ArgumentParser:
     tune = add("tune", _tune)
     tune.add_argument("target", nargs="?", choices=TARGETS)
     tune.add_argument("family", nargs="?", choices=[family.name for family in FAMILIES])
+    add("ensemble", _ensemble).add_argument("--members", type=int, default=uncertainty.MEMBERS)
+    add("intervals", _intervals).add_argument("--level", type=float, default=0.95)
+    add("explain", _explain)
     stream = add("stream", _stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")

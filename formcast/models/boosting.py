@@ -1,8 +1,9 @@
 """Gradient-boosted trees from Spark ML, in two families, and their tuning over time folds."""
 
-import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+import logging
+from collections.abc import Hashable, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
+from functools import partial
 from itertools import product
 from statistics import fmean
 from typing import NamedTuple
@@ -13,12 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from formcast.features.player import DATED_GAME, GAME_KEY
 from formcast.functions.literals import literal
 from formcast.models.data import NoTrainingGames
-from formcast.models.layout import VECTOR, assemble_features, fixed_layout, learner_partitions
+from formcast.models.layout import VECTOR, assemble_features, fixed_layout
+from formcast.models.ledger import FitLedger, checksum
 from formcast.operators.frames import aggregate
 from formcast.operators.splits import time_series_folds
 from formcast.session import run_concurrently, scratch_folder
 from formcast.settings import SEED, TARGETS
 
+logger = logging.getLogger(__name__)
+
 FOLDS = 3
 
 
@@ -37,8 +41,13 @@ class Boosting:
 
     @property
     def levels(self) -> int:
-        """Spark grows trees level by level, so a cap on leaves acts as a cap on depth."""
-        return min(self.depth, math.ceil(math.log2(self.max_leaves or 2**self.depth)))
+        """Spark grows trees level by level, so a cap on leaves acts as a cap on depth.
+
+        A full tree may have one leaf over the cap, so that the customary 31 allows five levels.
+        """
+        if self.max_leaves is None:
+            return self.depth
+        return min(self.depth, (self.max_leaves + 1).bit_length() - 1)
 
 
 def grid(
@@ -56,6 +65,20 @@ def grid(
     )
 
 
+class Fit(NamedTuple):
+    target: str
+    settings: Boosting
+
+    @property
+    def shape(self) -> "Fit":
+        """What decides each of the trees, without how many of them there are."""
+        grown = replace(self.settings, trees=0, depth=self.settings.levels, max_leaves=None)
+        return Fit(self.target, grown)
+
+    def describe(self) -> dict[str, object]:
+        return {"target": self.target, **asdict(self.settings)}
+
+
 class Search(NamedTuple):
     target: str
     grid: Sequence[Boosting]
@@ -111,21 +134,42 @@ class TreeModel:
     partitions: int
     ensemble: GBTRegressionModel
 
+    def leaf_counts(self) -> list[int]:
+        """The number of leaves that each tree has grown."""
+        return [(tree.numNodes + 1) // 2 for tree in self.ensemble.trees]
+
+    def nodes(self, spark: SparkSession) -> DataFrame:
+        """One row per ``tree`` and ``node``, which Spark shows only in a saved ensemble.
+
+        The root is node 0. A leaf has -1 for ``left``, ``right`` and ``feature``. ``gain`` is the
+        variance that a split removes, per each of the ``n_games`` that reach it.
+        """
+        folder = scratch_folder(spark, "ensemble")
+        self.ensemble.save(folder)
+        saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+        return saved.selectExpr(
+            "treeID AS tree",
+            "id AS node",
+            "leftChild AS left",
+            "rightChild AS right",
+            "split.featureIndex AS feature",
+            "prediction",
+            "gain",
+            "impurityStats[0] AS n_games",
+        )
+
     def importances(self, spark: SparkSession) -> list[float]:
         """Each feature's share of the squared error that the splits remove.
 
         Spark's ``featureImportances`` ignores the trees' weights, so the many late trees, which
-        mostly fit noise, drown out the rest. The gains are therefore read from the saved nodes.
+        mostly fit noise, drown out the rest. The gains are therefore read from the nodes.
         """
-        folder = scratch_folder(spark, "ensemble")
-        self.ensemble.save(folder)
         # Trees after the first are fitted to twice the residual and take a short step.
         rate = self.settings.rate
-        realised = f"IF(treeID = 0, 1, {literal(rate * (2 - rate) / 4)})"
-        splits = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
-        removed = {"removed": f"sum(gain * impurityStats[0] * {realised})"}
-        by_feature = aggregate(splits.filter("leftChild >= 0"), ["split.featureIndex"], removed)
-        gains = dict(by_feature.collect())
+        realised = f"IF(tree = 0, 1, {literal(rate * (2 - rate) / 4)})"
+        removed = {"removed": f"sum(gain * n_games * {realised})"}
+        splits = self.nodes(spark).filter("feature >= 0")
+        gains = dict(aggregate(splits, ["feature"], removed).collect())
         total = sum(gains.values()) or 1.0
         return [gains.get(place, 0.0) / total for place in range(len(self.features))]
 
@@ -143,20 +187,43 @@ class Trial:
         return fmean(measured) if measured else None
 
 
+class _Fold(NamedTuple):
+    """The filters that select the games to fit on and the games to test on."""
+
+    past: str
+    block: str
+
+
 class TreeTrainer:
-    """Fits any number of boosted models on one set of training games, laid out once."""
+    """Fits any number of boosted models on one set of training games, laid out once.
 
-    def __init__(self, train: DataFrame, features: Sequence[str]) -> None:
-        self._features = tuple(features)
-        self._partitions = learner_partitions(train.sparkSession)
+    With a ``fits_dir``, each fit is recorded there as it finishes, and is never run again for the
+    same games, features and layout.
+    """
+
+    def __init__(
+        self, train: DataFrame, features: Sequence[str], fits_dir: str | None = None
+    ) -> None:
+        self._spark, self._features = train.sparkSession, tuple(features)
         games = assemble_features(train, features).select(*DATED_GAME, VECTOR, *TARGETS)
-        self._games = fixed_layout(games, GAME_KEY, self._partitions)
-        if self._games.isEmpty():
+        self._games, self.n_games, self.partitions = fixed_layout(games, GAME_KEY)
+        if not self.n_games:
             raise NoTrainingGames("no games to grow trees on")
+        self._ledger = FitLedger(self._spark, fits_dir, self._basis()) if fits_dir else None
 
     def fit(self, target: str, settings: Boosting) -> TreeModel:
-        ensemble = _boost(self._games, target, settings)
-        return TreeModel(self._features, settings, self._partitions, ensemble)
+        """The model of all the games."""
+        grow = partial(_boost, self._games, target, settings)
+        described = Fit(target, settings).describe()
+        ensemble = self._ledger.ensemble(described, grow) if self._ledger else grow()
+        return TreeModel(self._features, settings, self.partitions, ensemble)
+
+    def fit_all[Name: Hashable](self, fits: Mapping[Name, Fit]) -> dict[Name, TreeModel]:
+        """A model for each of the named ``fits``, grown side by side."""
+        distinct = _longest_first(dict.fromkeys(fits.values()))
+        grown = run_concurrently(self._spark, lambda fit: self.fit(*fit), distinct)
+        models = dict(zip(distinct, grown, strict=True))
+        return {name: models[fit] for name, fit in fits.items()}
 
     def cross_validate(self, searches: Sequence[Search]) -> list[list[Trial]]:
         """Score each search's settings on ``FOLDS`` expanding folds, fitting on earlier dates only.
@@ -164,41 +231,58 @@ class TreeTrainer:
         A short ensemble is the start of a longer one, so settings that differ only in their
         number of trees share a fit. The fits of all searches run side by side, the longest first.
         """
+        wanted = [Fit(target, settings) for target, grid in searches for settings in grid]
+        longest = {fit.shape: fit for fit in sorted(wanted, key=lambda fit: fit.settings.trees)}
+        folds = self._folds()
+        jobs = list(product(_longest_first(longest.values()), filter(None, folds)))
+        results = run_concurrently(self._spark, lambda job: self._error_curve(*job), jobs)
+        curves = dict(zip(((fit.shape, fold) for fit, fold in jobs), results, strict=True))
 
-        def shape(target: str, settings: Boosting) -> tuple[str, Boosting]:
-            return target, replace(settings, trees=0, depth=settings.levels, max_leaves=None)
+        def trial(fit: Fit) -> Trial:
+            last = fit.settings.trees - 1
+            errors = (curves[fit.shape, fold][last] if fold else None for fold in folds)
+            return Trial(fit.settings, tuple(errors))
 
-        def errors_by_size(job: tuple[tuple[str, Boosting], int]) -> list[float]:
-            key, fold = job
-            past, block = folds[fold]
-            return _boost(past, *longest[key]).evaluateEachIteration(block, "absolute")
+        return [[trial(Fit(target, settings)) for settings in grid] for target, grid in searches]
 
-        def trial(target: str, settings: Boosting) -> Trial:
-            found = (curves.get((shape(target, settings), fold + 1)) for fold in range(FOLDS))
-            return Trial(settings, tuple(curve and curve[settings.trees - 1] for curve in found))
+    def _error_curve(self, fit: Fit, fold: _Fold) -> list[float]:
+        """The mean absolute error on a fold's test games after each tree."""
 
-        wanted = [(target, settings) for target, grid in searches for settings in grid]
-        longest = {shape(*fit): fit for fit in sorted(wanted, key=lambda fit: fit[1].trees)}
-        by_length = sorted(longest, key=lambda key: -longest[key][1].trees * key[1].depth)
-        folds = self._folds()
-        jobs = list(product(by_length, folds))
-        results = run_concurrently(self._games.sparkSession, errors_by_size, jobs)
-        curves = dict(zip(jobs, results, strict=True))
-        return [[trial(target, settings) for settings in grid] for target, grid in searches]
+        def run() -> list[float]:
+            past, block = map(self._games.filter, fold)
+            errors = list(_boost(past, *fit).evaluateEachIteration(block, "absolute"))
+            logger.info("%s where %s: error %.4f", fit, fold.past, errors[-1])
+            return errors
+
+        if not self._ledger:
+            return run()
+        return self._ledger.curve(fit.shape.describe() | fold._asdict(), fit.settings.trees, run)
 
-    def _folds(self) -> dict[int, tuple[DataFrame, DataFrame]]:
-        """The games to fit and to test on, as filters of the layout, for folds that have both."""
+    def _folds(self) -> list[_Fold | None]:
+        """Each fold, or None for one that lacks games to fit or to test on."""
         planned = time_series_folds(self._games, "game_date", FOLDS)
         cuts = {row.fold: row for row in planned.collect()}
-        folds = {}
-        for fold, cut in cuts.items():
+        folds: list[_Fold | None] = [None] * FOLDS
+        for number, cut in cuts.items():
             if cut.fit_rows and cut.test_rows:
-                block = self._games.filter(f"game_date >= {literal(cut.cut_date)}")
-                if fold + 1 in cuts:
-                    block = block.filter(f"game_date < {literal(cuts[fold + 1].cut_date)}")
-                folds[fold] = (self._games.filter(f"game_date < {literal(cut.cut_date)}"), block)
+                block = f"game_date >= {literal(cut.cut_date)}"
+                if number + 1 in cuts:
+                    block += f" AND game_date < {literal(cuts[number + 1].cut_date)}"
+                folds[number - 1] = _Fold(f"game_date < {literal(cut.cut_date)}", block)
         return folds
 
+    def _basis(self) -> dict[str, object]:
+        return {
+            "features": self._features,
+            "n_games": self.n_games,
+            "checksum": checksum(self._games),
+            "partitions": self.partitions,
+        }
+
+
+def _longest_first(fits: Iterable[Fit]) -> list[Fit]:
+    return sorted(fits, key=lambda fit: -fit.settings.trees * fit.settings.levels)
+
 
 def _boost(games: DataFrame, target: str, settings: Boosting) -> GBTRegressionModel:
     return GBTRegressor(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 
-from formcast.models.layout import VECTOR, assemble_features, fixed_layout, learner_partitions
+from formcast.models.layout import VECTOR, assemble_features, fixed_layout
 from formcast.operators.frames import extend
 from formcast.session import run_concurrently
 from formcast.settings import SEED
@@ -18,11 +18,11 @@ def assign_clusters(
 ) -> DataFrame:
     """Add ``cluster``, from the tightest of ``starts`` runs of k-means on the unscaled columns.
 
-    With fewer than ``k`` distinct points, each is a cluster.
+    With fewer than ``k`` distinct points, each is a cluster. The tasks of a run follow the number
+    of points, so the clusters do not depend on the order of the rows or on the cores.
     """
-    partitions = learner_partitions(df.sparkSession)
-    points = fixed_layout(assemble_features(df, columns), [key], partitions)
-    if points.isEmpty():
+    points, n_points, _ = fixed_layout(assemble_features(df, columns), [key])
+    if not n_points:
         return extend(points.drop(VECTOR), {"cluster": "0"})
 
     def fit(start: int) -> KMeansModel:

@@ -1,18 +1,34 @@
-"""Preparing rows for Spark ML's iterative learners."""
+"""Preparing rows for Spark ML's iterative learners.
 
+Learners sample by position, so the number of partitions, like the seed, is part of what defines a
+model. It follows from the number of rows alone: the same data gives the same model on any cluster.
+"""
+
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from formcast.session import checkpoint
+from formcast.session import checkpoint, persisted
 
 VECTOR = "_vector"
 
-# The tasks of each of a learner's many short jobs. Like the seed, their number is part of what
-# defines a model, so it is never derived from the cluster. Allow one per 500,000 rows.
+# Overrides ``partitions_for``, for example to grow a saved model again with its own layout.
 PARTITIONS_SETTING = "spark.formcast.learnerPartitions"
-DEFAULT_PARTITIONS = 2
+# Scheduling a task and merging its result costs about as much as a pass over this many rows.
+TASK_COST_ROWS = 4_000
+# A fit caches about 100 MB for this many rows of 81 features.
+MAX_TASK_ROWS = 250_000
+
+
+class Layout(NamedTuple):
+    """Checkpointed ``rows`` in so many even ``partitions``."""
+
+    rows: DataFrame
+    n_rows: int
+    partitions: int
 
 
 def assemble_features(df: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -20,14 +36,24 @@ def assemble_features(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol=VECTOR).transform(df)
 
 
-def learner_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get(PARTITIONS_SETTING, str(DEFAULT_PARTITIONS)))
+def partitions_for(n_rows: int) -> int:
+    """The tasks in which each of a learner's many short passes over ``n_rows`` should run.
+
+    A pass in p tasks lasts n / p + p * ``TASK_COST_ROWS``, which is least at a square root. From
+    about 16 million rows on, ``MAX_TASK_ROWS`` asks for more, and tasks grow with the rows.
+    """
+    return max(1, math.isqrt(n_rows // TASK_COST_ROWS), math.ceil(n_rows / MAX_TASK_ROWS))
 
 
-def fixed_layout(df: DataFrame, key: Sequence[str], partitions: int) -> DataFrame:
-    """``df`` checkpointed in so many even partitions, each sorted by the unique ``key``.
+def fixed_layout(df: DataFrame, key: Sequence[str]) -> Layout:
+    """Deal ``df`` into partitions by its unique ``key``, and sort each by it.
 
-    Learners sample by position. With this layout a seed gives the same model whatever the order
-    of the input and the number of cores, and again after a lost executor.
+    A row's place then depends neither on the order of the input nor on the number of cores, and
+    is the same again after a lost executor.
     """
-    return checkpoint(df.repartition(partitions, *key).sortWithinPartitions(*key))
+    chosen = df.sparkSession.conf.get(PARTITIONS_SETTING, None)
+    with persisted(df) as rows:
+        n_rows = rows.count()
+        partitions = int(chosen) if chosen else partitions_for(n_rows)
+        placed = rows.repartition(partitions, *key).sortWithinPartitions(*key)
+        return Layout(checkpoint(placed), n_rows, partitions)

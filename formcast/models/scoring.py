@@ -55,6 +55,10 @@ class Accuracies(dict[tuple[str, str, str], Accuracy]):
         return Accuracy()
 
 
+def as_blend(model: Model) -> Blend:
+    return model if isinstance(model, Blend) else Blend((model,), (1.0,))
+
+
 def baselines(targets: Sequence[str] = TARGETS) -> dict[tuple[str, str], Model]:
     """The five-game mean of each target, as a model that copies that feature."""
     return {(t, BASELINE): LinearModel((baseline_feature(t),), (1.0,)) for t in targets}
@@ -72,6 +76,15 @@ def score(games: DataFrame, models: Candidates, keep: Sequence[str]) -> DataFram
     )
 
 
+def score_members(games: DataFrame, blends: Mapping[str, Blend], keep: Sequence[str]) -> DataFrame:
+    """Per game and ``target``: ``keep``, ``actual``, and what its blend's ``members`` forecast."""
+    games, outputs = _with_members(games, list(blends.values()))
+    forecasts = [array(outputs[member] for member in blend.members) for blend in blends.values()]
+    target = f"{array(map(literal, blends))}[place] AS target"
+    rows = _one_row_each(games, list(blends), forecasts, keep)
+    return rows.selectExpr(*keep, target, "actual", "predicted AS members")
+
+
 def measure(games: DataFrame, models: Candidates) -> Accuracies:
     """The accuracy of every model on each ``split`` of ``games``."""
     keys = list(models)
@@ -83,32 +96,43 @@ def measure(games: DataFrame, models: Candidates) -> Accuracies:
 
 
 def _forecasts(games: DataFrame, models: Candidates, keep: Sequence[str]) -> DataFrame:
-    """Per game and ``place`` in ``models``. A member of several blends is evaluated once."""
-    blends = [m if isinstance(m, Blend) else Blend((m,), (1.0,)) for m in models.values()]
+    """Per game and ``place`` in ``models``."""
+    blends = [as_blend(model) for model in models.values()]
+    games, outputs = _with_members(games, blends)
+
+    def weighted_sum(blend: Blend) -> str:
+        terms = zip(blend.weights, blend.members, strict=True)
+        return " + ".join(f"{literal(weight)} * {outputs[member]}" for weight, member in terms)
+
+    targets = [target for target, _ in models]
+    return _one_row_each(games, targets, [weighted_sum(blend) for blend in blends], keep)
+
+
+def _with_members(games: DataFrame, blends: Sequence[Blend]) -> tuple[DataFrame, dict[Model, str]]:
+    """Add each member's forecast, once however many blends have it, and tell where it is."""
     members = list(dict.fromkeys(member for blend in blends for member in blend.members))
     linear = [member for member in members if isinstance(member, LinearModel)]
     trees = [member for member in members if isinstance(member, TreeModel)]
-
     outputs: dict[Model, str] = {member: f"_linear[{i}]" for i, member in enumerate(linear)}
+    outputs |= {member: f"_trees_{i}" for i, member in enumerate(trees)}
+
     if linear:
         games = games.withColumn("_linear", _linear_forecasts(linear))
-    for i, member in enumerate(trees):
-        outputs[member] = f"_trees_{i}"
-        vectors = assemble_features(games, member.features)
-        renamed = {member.ensemble.predictionCol: outputs[member]}
-        games = member.ensemble.transform(vectors, renamed).drop(VECTOR)
-
-    def weighted_sum(blend: Blend) -> str:
-        terms = zip(blend.weights, blend.members, strict=True)
-        return " + ".join(f"{literal(weight)} * {outputs[member]}" for weight, member in terms)
-
-    side_by_side = {
-        "_actuals": array(target for target, _ in models),
-        "_forecasts": array(map(weighted_sum, blends)),
-    }
+    for features in dict.fromkeys(member.features for member in trees):
+        games = assemble_features(games, features)
+        for member in (member for member in trees if member.features == features):
+            renamed = {member.ensemble.predictionCol: outputs[member]}
+            games = member.ensemble.transform(games, renamed)
+        games = games.drop(VECTOR)
+    return games, outputs
+
+
+def _one_row_each(
+    games: DataFrame, targets: Sequence[str], forecasts: Sequence[str], keep: Sequence[str]
+) -> DataFrame:
     # For a plain explode Catalyst adds a check for empty arrays, which runs every model again.
     return (
-        project(games, keep, side_by_side)
+        project(games, keep, {"_actuals": array(targets), "_forecasts": array(forecasts)})
         .selectExpr(*keep, "_actuals", "posexplode_outer(_forecasts) AS (place, predicted)")
         .selectExpr(*keep, "place", "_actuals[place] AS actual", "predicted")
     )

@@ -17,8 +17,13 @@ def describe_model(model: Model) -> files.Document:
         members = [describe_model(member) for member in model.members]
         return {"type": "blend", "settings": {"weights": model.weights, "members": members}}
     if isinstance(model, TreeModel):
-        grown = {"grown_depth": model.settings.levels, "partitions": model.partitions}
-        return {"type": "trees", "settings": asdict(model.settings), **grown}
+        return {
+            "type": "trees",
+            "settings": asdict(model.settings),
+            "grown_depth": model.settings.levels,
+            "grown_leaves": max(model.leaf_counts()),
+            "partitions": model.partitions,
+        }
     return {"type": "linear", "settings": asdict(model.penalty)}
 
 

@@ -49,7 +49,10 @@ def store_features(logs: DataFrame, shots: DataFrame, folder: str) -> DataFrame:
 
 def write_by_year(features: DataFrame, path: str) -> DataFrame:
     """Store features with a folder for each ``YEAR``, so that a split reads only its own."""
-    return write_table(extend(features, {YEAR: "string(year(game_date))"}), path, YEAR)
+    dated = extend(features, {YEAR: "string(year(game_date))"})
+    stored = write_table(dated, path, YEAR)
+    # Without rows there is no folder of a year, and so no file to tell a reader the columns.
+    return stored if files.list_names(dated.sparkSession, path) else write_table(dated, path)
 
 
 def store_manifest(features: DataFrame, folder: str) -> None:

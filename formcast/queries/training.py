@@ -1,14 +1,17 @@
 """Training, selecting, publishing and evaluating models on the feature table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from formcast.features.table import FEATURES, build_features
 from formcast.models import backtest, comparison, selection
 from formcast.models.boosting import CAPPED, SAMPLED, Family
-from formcast.models.data import ModelData
+from formcast.models.data import ModelData, NoTrainingGames
 from formcast.operators.frames import from_records
 from formcast.plans import (
     evaluation,
+    explanations,
     feature_groups,
     features,
     forecasts,
@@ -17,6 +20,7 @@ from formcast.plans import (
     publishing,
     stages,
     trees,
+    uncertainty,
 )
 from formcast.session import scratch_folder, shared_folder
 from formcast.sources.schemas import GAME_LOGS, GAME_SCHEDULE, SHOTS, TEAM_GAMES
@@ -129,9 +133,14 @@ def train_player_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return player_models.train_player_models(data, logs, scratch_folder(spark, "players"))
 
 
+def _fits_dir(spark: SparkSession) -> str:
+    """Where the queries record their boosted fits, so that a stopped one resumes."""
+    return f"{shared_folder(spark)}/formcast/fits"
+
+
 def _tune_one(spark: SparkSession, data_dir: str, target: str, family: Family) -> DataFrame:
     grids, folder = {(target, family.name): family.grids[target]}, scratch_folder(spark, "tuned")
-    tuning = trees.tune(_for_one_scan(spark, data_dir), FEATURES, grids, folder)
+    tuning = trees.tune(_for_one_scan(spark, data_dir), FEATURES, grids, folder, _fits_dir(spark))
     return tuning.trials.drop("target", "family", "leaves", "grown_depth")
 
 
@@ -147,12 +156,31 @@ def tune_leaf_capped_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blend_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation error of four blends of a lasso and two boosted models for points."""
-    return trees.search_blend(_for_many_scans(spark, data_dir), scratch_folder(spark, "blend"))
+    data, folder = _for_many_scans(spark, data_dir), scratch_folder(spark, "blend")
+    return trees.search_blend(data, folder, fits_dir=_fits_dir(spark))
 
 
 def tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features ranked by their gain in each target's boosted model."""
-    return trees.rank_features(_for_one_scan(spark, data_dir), scratch_folder(spark, "gains"))
+    data, folder = _for_one_scan(spark, data_dir), scratch_folder(spark, "gains")
+    return trees.rank_features(data, folder, fits_dir=_fits_dir(spark))
+
+
+def _kept_features(data: ModelData, folder: str) -> Sequence[str]:
+    """The features that pruning keeps, or all if it is rejected or has no games to go by."""
+    try:
+        linear.prune_features(data, folder)
+    except NoTrainingGames:
+        return data.features
+    return linear.reduced_features(data.spark, folder) or data.features
+
+
+def train_seed_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test games as forecast by ten differently seeded boosted models, and their spread."""
+    folder = scratch_folder(spark, "ensemble")
+    data = _from_manifest(spark, data_dir, folder)
+    kept = _kept_features(data, folder)
+    return uncertainty.train_seed_ensemble(data, kept, folder, fits_dir=_fits_dir(spark))
 
 
 def _models_dir(spark: SparkSession, data_dir: str) -> str:
@@ -162,9 +190,7 @@ def _models_dir(spark: SparkSession, data_dir: str) -> str:
 
 
 def _publish(data: ModelData, folder: str, models_dir: str) -> DataFrame:
-    linear.prune_features(data, folder)
-    chosen = linear.reduced_features(data.spark, folder) or data.features
-    return publishing.train_and_publish(data, chosen, models_dir, folder)
+    return publishing.train_and_publish(data, _kept_features(data, folder), models_dir, folder)
 
 
 def _with_models(spark: SparkSession, data_dir: str, folder: str) -> tuple[ModelData, str]:
@@ -198,6 +224,28 @@ def assess_published_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.assess_models(scored, data_dir, folder)
 
 
+def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published models' validation and test forecasts, each with a 95% interval by role."""
+    folder = scratch_folder(spark, "intervals")
+    return uncertainty.forecast_intervals(*_with_models(spark, data_dir, folder), folder)
+
+
+def interval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per target and role, the width of those intervals and how many test games they cover."""
+    return uncertainty.interval_coverage(forecast_intervals(spark, data_dir))
+
+
+def forecast_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feature adds to the published models' forecast of each test game."""
+    folder = scratch_folder(spark, "contributions")
+    return explanations.explain_forecasts(*_with_models(spark, data_dir, folder), folder)
+
+
+def feature_reliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features ranked by how far they move the published models' test forecasts."""
+    return explanations.feature_reliance(forecast_contributions(spark, data_dir))
+
+
 def refresh_and_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the daily updates, and forecast each player's next game with the published models."""
     folder, models_dir = scratch_folder(spark, "daily"), _models_dir(spark, data_dir)

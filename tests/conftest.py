@@ -1,23 +1,33 @@
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
 from formcast.models.data import ModelData
 from formcast.plans.features import read_model_data, store_features
+from formcast.plans.publishing import train_and_publish
 from formcast.session import create_session, session_settings
 from formcast.sources.schemas import GAME_LOGS, SHOTS
 from formcast.sources.tables import load
-from tests.helpers import SPLIT_EVERYTHING
+from tests.helpers import QUICK_TRAINING, SPLIT_EVERYTHING
 from tests.league import write_league
+from tests.planted import FEATURES, planted_games
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = create_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "3g"}
-    )
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        # Boosting runs thousands of stages, and each allocates one block to broadcast its tasks.
+        "spark.broadcast.blockSize": "256k",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    }
+    session = create_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -49,3 +59,24 @@ def model_data(
     folder = str(tmp_path_factory.mktemp("features"))
     store_features(load(spark, data_dir, GAME_LOGS), load(spark, data_dir, SHOTS), folder)
     return read_model_data(spark, folder)
+
+
+@pytest.fixture(scope="session")
+def games() -> pd.DataFrame:
+    return planted_games()
+
+
+@pytest.fixture(scope="session")
+def data(spark: SparkSession, games: pd.DataFrame) -> ModelData:
+    """The games with a planted signal, ready for the models."""
+    return ModelData(spark.createDataFrame(pa.table(games)).coalesce(1), FEATURES)
+
+
+@pytest.fixture(scope="session")
+def published(
+    data: ModelData, tmp_path_factory: pytest.TempPathFactory
+) -> tuple[Path, pd.DataFrame]:
+    """The folder of the models published for those games, and their leaderboard."""
+    folder = tmp_path_factory.mktemp("published")
+    folders = (f"{folder}/models", f"{folder}/results")
+    return folder / "models", train_and_publish(data, FEATURES, *folders, QUICK_TRAINING).toPandas()

@@ -3,15 +3,27 @@
 Models are published from the large league. The other queries use the small one.
 """
 
+from dataclasses import replace
 from pathlib import Path
 
+import numpy as np
 import pytest
 
+from formcast.features.table import FEATURES
+from formcast.models.boosting import CAPPED, SAMPLED, Fit, TreeTrainer
 from formcast.models.comparison import BLEND_MEMBERS
+from formcast.models.layout import partitions_for
+from formcast.models.scoring import BASELINE, baselines, measure
 from formcast.plans import publishing
+from formcast.plans.features import read_model_data, store_features
 from formcast.queries import sql, training
+from formcast.session import run_concurrently
+from formcast.sources.schemas import GAME_LOGS, SHOTS
+from formcast.sources.tables import load
 from tests.helpers import merged_league, run_sql
 
+SEARCHES = {"tune_sampled_boosting": ("reb", SAMPLED), "tune_leaf_capped_boosting": ("ast", CAPPED)}
+
 
 @pytest.fixture(scope="module")
 def large_dir(data_dir):
@@ -19,21 +31,28 @@ def large_dir(data_dir):
 
 
 @pytest.fixture(scope="module")
-def board(spark, large_dir):
-    return training.train_and_publish_models(spark, large_dir).toPandas()
+def results(spark, data_dir, large_dir):
+    """Each query's result. One fit keeps few cores busy, so all the queries run side by side."""
+    on_few_games = [*SEARCHES, "blend_search", "tree_importance", "run_all_stages"]
+    folders = dict.fromkeys(on_few_games, data_dir) | {"train_and_publish_models": large_dir}
+
+    def run(name):
+        return getattr(training, name)(spark, folders[name]).toPandas()
+
+    return dict(zip(folders, run_concurrently(spark, run, folders), strict=True))
 
 
 @pytest.fixture
-def published_errors(board, monkeypatch):
+def published_errors(results, monkeypatch):
     """Each published model's test error. Any further training fails the test."""
     monkeypatch.setattr(publishing, "train_and_publish", lambda *_: pytest.fail("trained again"))
+    board = results["train_and_publish_models"]
     return pytest.approx(board[board.published].set_index("target").test_mae.to_dict())
 
 
-@pytest.mark.slow
-@pytest.mark.parametrize("name", ["tune_sampled_boosting", "tune_leaf_capped_boosting"])
-def test_a_model_tuned_on_few_games_is_within_a_tenth_of_the_baseline(spark, data_dir, name):
-    trials = getattr(training, name)(spark, data_dir).toPandas()
+@pytest.mark.parametrize("name", SEARCHES)
+def test_a_model_tuned_on_few_games_is_within_a_tenth_of_the_baseline(results, name):
+    trials = results[name]
     best = trials[trials.is_best].squeeze()
     assert (len(trials), trials.val_mae.count()) == (8, 1)
     fold_means = trials.filter(like="fold").mean(axis=1)
@@ -41,25 +60,59 @@ def test_a_model_tuned_on_few_games_is_within_a_tenth_of_the_baseline(spark, dat
     assert best.mean_mae == trials.mean_mae.min() and best.val_mae <= 1.1 * best.baseline_mae
 
 
-@pytest.mark.slow
-def test_a_blend_is_no_worse_than_its_members(spark, data_dir):
-    blends = training.blend_search(spark, data_dir).toPandas()
+def test_tuned_settings_beat_the_baseline_given_20_000_games(spark, results, large_dir, tmp_path):
+    fits = {}
+    for name, (target, family) in SEARCHES.items():
+        best = results[name].query("is_best")[["trees", "depth", "rate"]].to_dict("records")[0]
+        fits[target, name] = Fit(target, replace(family.grids[target][0], **best))
+    store_features(load(spark, large_dir, GAME_LOGS), load(spark, large_dir, SHOTS), str(tmp_path))
+    data = read_model_data(spark, str(tmp_path))
+    latest = data.split("train").orderBy("game_date", "game_id", "player_id", ascending=False)
+    models = TreeTrainer(latest.limit(20_000), FEATURES).fit_all(fits)
+    accuracy = measure(data.split("val"), baselines() | models)
+    for (target, name), model in models.items():
+        assert accuracy[target, name, "val"].mae < accuracy[target, BASELINE, "val"].mae
+        assert model.partitions == partitions_for(20_000) and max(model.leaf_counts()) <= 32
+
+
+def test_a_blend_is_no_worse_than_its_members(results):
+    blends = results["blend_search"]
     members = sum(blends[f"w_{member}"] * blends[f"{member}_mae"] for member in BLEND_MEMBERS)
     assert (blends.val_mae <= members).all() and (blends.val_mae < blends.baseline_mae).all()
+    assert blends.val_mae[blends.is_best].tolist() == [blends.val_mae.min()] and len(blends) == 4
 
 
-@pytest.mark.slow
-def test_each_targets_own_history_matters_most(spark, data_dir):
-    ranked = training.tree_importance(spark, data_dir).toPandas()
+def test_each_targets_own_history_matters_most(results):
+    ranked = results["tree_importance"]
     assert ranked.groupby("target").importance.sum().tolist() == pytest.approx([1, 1, 1])
+    assert ranked[ranked.feature == "is_season_opener"].importance.tolist() == [0, 0, 0]
     for top in ranked[ranked["rank"] == 1].itertuples():
         assert top.feature.startswith(top.target)
 
 
-@pytest.mark.slow
-def test_every_stage_stores_rows(spark, data_dir):
-    stages = training.run_all_stages(spark, data_dir).toPandas()
+def test_every_stage_stores_rows(results):
+    stages = results["run_all_stages"]
     assert stages.stage_order.tolist() == list(range(1, 8)) and (stages.n_rows > 0).all()
+    assert stages.n_rows.tolist()[3:6] == [27, 81, 18]
+
+
+def test_intervals_cover_nineteen_test_games_in_twenty(spark, large_dir, published_errors):
+    tested = training.forecast_intervals(spark, large_dir).filter("split = 'test'").toPandas()
+    errors = (tested.predicted - tested.actual).abs()
+    assert errors.groupby(tested.target).mean().to_dict() == published_errors
+    assert tested.groupby("target").covered.mean().between(0.93, 0.97).all()
+    widths = tested.pivot_table("half_width", "target", "role")
+    assert (widths.Star > widths.Rotation).all()
+
+
+def test_contributions_add_up_to_the_published_forecasts(spark, large_dir, published_errors):
+    key = ["player_id", "game_id", "target"]
+    totals = {"contribution": "sum", "base_value": "max"}
+    explained = training.forecast_contributions(spark, large_dir).groupBy(key).agg(totals)
+    logs = run_sql("SELECT DISTINCT player_id, game_id, pts, reb, ast FROM game_logs", large_dir)
+    games = explained.toPandas().merge(logs.to_pandas().melt(key[:2], var_name="target"), on=key)
+    errors = np.abs(games["sum(contribution)"] + games["max(base_value)"] - games.value)
+    assert errors.groupby(games.target).mean().to_dict() == published_errors
 
 
 def test_published_models_are_reused_and_plausible(spark, large_dir, published_errors):

@@ -1,55 +1,23 @@
 """Boosting, blending, publishing and evaluation, on made-up games with a planted signal."""
 
 import json
-import subprocess
-import sys
 from dataclasses import replace
-from datetime import date, timedelta
-from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from formcast.models import comparison
 from formcast.models.boosting import CAPPED, SAMPLED, Boosting, TreeTrainer, grid
 from formcast.models.data import ModelData
-from formcast.models.layout import DEFAULT_PARTITIONS
 from formcast.models.scoring import measure, score
-from formcast.models.store import load_model
+from formcast.models.store import describe_model, load_model
 from formcast.plans import evaluation, publishing, trees
 from formcast.settings import TARGETS
 from tests.helpers import QUICK_TRAINING, column
-
-FEATURES = ("signal", "noise", "constant")
-
-
-@pytest.fixture(scope="module")
-def games():
-    """Points step with the size of the signal, which no straight line can follow."""
-    random = np.random.default_rng(0)
-    signal, noise = random.uniform(-1, 1, (2, 1600))
-    return pd.DataFrame(
-        {
-            "player_id": np.arange(1600) % 7,
-            "game_id": [f"{number:04d}" for number in range(1600)],
-            "game_date": [date(2022, 2, 1) + timedelta(number // 2) for number in range(1600)],
-            "signal": signal,
-            "noise": noise,
-            "pts": np.where(np.abs(signal) > 0.5, 30, 10) + random.integers(0, 3, 1600),
-            "reb": (10 + 9 * signal).round().astype(int),
-            "ast": (5 - 4 * signal).round().astype(int),
-            **dict.fromkeys(("constant", "include_in_training", "is_home", "rest_days"), 1),
-            **dict.fromkeys(("pts_last_5", "reb_last_5", "ast_last_5", "recent_min_avg"), 12.0),
-            **dict.fromkeys(("season_id", "player_name"), "any"),
-        }
-    )
-
-
-@pytest.fixture(scope="module")
-def data(spark, games):
-    return ModelData(spark.createDataFrame(pa.table(games)).coalesce(1), FEATURES)
+from tests.planted import FEATURES, numbered_games
 
 
 def test_the_preset_grids():
@@ -76,26 +44,26 @@ def test_a_model_does_not_depend_on_the_order_of_its_games(data):
     assert accuracy["pts", "given", "val"] == accuracy["pts", "other", "val"]
 
 
-def seeded_forecasts(spark):
-    """Forecasts by a sampled model of 60,000 made-up games, given as a partition per core."""
-    rows = spark.range(60_000).selectExpr(
-        *("id AS player_id", "'g' AS game_id", "DATE '2020-01-01' AS game_date"),
-        *("sin(id) AS signal", "cos(7 * id) AS noise", "1 AS constant"),
-        *(f"bigint(9 * sin(id) + id % 5) AS {target}" for target in TARGETS),
-    )
-    model = TreeTrainer(rows, FEATURES).fit("pts", Boosting(3, 3, 0.5, 0.8, 0.6))
-    scored = score(rows.filter("player_id < 50"), {("pts", "sampled"): model}, ["player_id"])
-    return column(scored, "predicted", "player_id")
+@pytest.mark.parametrize(("cap", "most_leaves"), [(None, 128), (63, 64), (31, 32), (20, 16)])
+def test_trees_grow_up_to_their_cap_on_leaves(spark, cap, most_leaves):
+    rows = numbered_games(spark, 4096).withColumns({"pts": F.expr("100 * signal + 70 * noise")})
+    settings = Boosting(3, 7, 0.1, max_leaves=cap, min_leaf_games=1)
+    model = TreeTrainer(rows, FEATURES).fit("pts", settings)
+    leaves = model.nodes(spark).filter("feature < 0").groupBy("tree").count()
+    assert column(leaves, "count", "tree") == model.leaf_counts()
+    assert most_leaves / 2 < describe_model(model)["grown_leaves"] <= most_leaves
 
 
-def test_a_seed_gives_the_same_model_on_a_single_core(spark):
-    script = (
-        "from formcast.session import create_session;"
-        "from tests.test_trees import seeded_forecasts;"
-        "print(seeded_forecasts(create_session('local[1]')))"
-    )
-    alone = subprocess.check_output([sys.executable, "-c", script], cwd=Path(__file__).parents[1])
-    assert seeded_forecasts(spark) == pytest.approx(json.loads(alone), rel=1e-12)
+def test_sampled_trees_see_their_share_of_the_games_and_features(spark):
+    trainer = TreeTrainer(numbered_games(spark, 4096), FEATURES)
+    roots = {
+        share: trainer.fit("pts", Boosting(12, 1, 0.01, *share)).nodes(spark).filter("node = 0")
+        for share in ((1, 1), (0.8, 0.3))
+    }
+    whole, sampled = (found.toPandas() for found in roots.values())
+    assert set(whole.n_games) == {4096} and set(whole.feature) == {0}
+    assert sampled.n_games.tolist() == pytest.approx([0.8 * 4096] * 12, rel=0.03)
+    assert sampled.n_games.nunique() > 1 and sampled.feature.nunique() > 1
 
 
 def test_tuning_finds_the_depth_that_the_signal_needs(data, games, tmp_path):
@@ -146,15 +114,6 @@ def test_importances_are_shares_of_the_error_that_was_removed(spark, games):
     assert models["reb", "2"].importances(spark) == pytest.approx([*removed / removed.sum(), 0])
 
 
-@pytest.fixture(scope="module")
-def published(data, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("published")
-    board = publishing.train_and_publish(
-        data, FEATURES, f"{folder}/models", f"{folder}/results", QUICK_TRAINING
-    )
-    return folder / "models", board.toPandas()
-
-
 def test_the_leaderboard_publishes_each_targets_best(published):
     _, board = published
     assert board.groupby("target").size().to_dict() == {"pts": 7, "reb": 5, "ast": 6}
@@ -175,7 +134,7 @@ def test_winners_can_be_tuned_and_picked_on_validation_games(data, tmp_path):
         assert models.val_mae[models.published].tolist() == [models.val_mae.min()]
     winner = publishing.load_release(data.spark, str(tmp_path)).manifest["models"]["pts"]
     assert (winner["settings"]["trees"], winner["settings"]["depth"]) == (1, 3)
-    assert (winner["settings"]["min_leaf_games"], winner["partitions"]) == (20, DEFAULT_PARTITIONS)
+    assert (winner["settings"]["min_leaf_games"], winner["partitions"]) == (20, 1)
     summary = json.loads((tmp_path / "tuning" / "tuning_summary.json").read_text())
     assert [search["depth"] for search in summary["best"]] == [3] * 6
     assert len(pd.read_parquet(tmp_path / "tuning" / "trials")) == 12
