@@ -152,3 +152,32 @@ class Spans(NamedTuple):
 
     def to_lists(self, n_rows: int) -> pa.ListArray:
         return nest(self.owners, n_rows, {"start": self.starts, "end": self.ends})
+
+
+class DisjointSets:
+    """Classes of the numbers below ``size``, each known by its least member."""
+
+    def __init__(self, size: int) -> None:
+        self._parents = np.arange(size)
+
+    def find(self, members: np.ndarray) -> np.ndarray:
+        roots = self._parents[members]
+        while ((higher := self._parents[roots]) != roots).any():
+            self._parents[members] = roots = higher
+        return roots
+
+    def unite_where(self, linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> None:
+        """Join the members of a row and a column wherever a matrix, or a stack of them, is set.
+
+        Each step follows one link of every row and column to another class, so that even a full
+        matrix is never turned into pairs.
+        """
+        while True:
+            above, beside = self.find(columns), self.find(rows)
+            linked = linked & (beside[..., :, None] != above[..., None, :])
+            if not linked.any():
+                return
+            for own, others, axis in ((beside, above, -1), (above, beside, -2)):
+                met = linked.any(axis)
+                ends = own[met], np.take_along_axis(others, linked.argmax(axis), -1)[met]
+                np.minimum.at(self._parents, np.maximum(*ends), np.minimum(*ends))

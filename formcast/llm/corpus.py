@@ -10,15 +10,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """The rows that have a ``doc_id``, and of those that share one, the greatest.
+def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The rows that have an id in ``key``, and of those that share one, the greatest.
 
     Only the ids are shuffled, unless one of them does repeat.
     """
-    docs = docs.where("doc_id IS NOT NULL")
-    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
-        return docs
-    return docs.groupBy("doc_id").agg(F.max(F.struct(*docs.columns)).alias("row")).select("row.*")
+    rows = rows.where(f"{key} IS NOT NULL")
+    if rows.groupBy(key).count().where("count > 1").isEmpty():
+        return rows
+    return rows.groupBy(key).agg(F.max(F.struct(*rows.columns)).alias("row")).select("row.*")
 
 
 def texts_of(docs: DataFrame, *carried: str) -> DataFrame:

@@ -1,12 +1,17 @@
-"""Totals, ranks and classes for groups that may be too large for one task."""
+"""Totals, ranks, joins and classes for groups that may be too large for one task."""
 
 from collections.abc import Callable
-from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formcast.llm.scratch import Scratch
+from formcast.operators.frames import broadcast_within
+
+# A join spreads a key over one task for every so many of its rows.
+ROWS_PER_SALT = 512
+# So many of the largest keys are spread. No other can hold a ten-thousandth of the rows.
+MAX_SPREAD_KEYS = 10_000
 
 Total = tuple[Callable[[Column | str], Column], Column | str]
 
@@ -45,6 +50,46 @@ def with_rank(rows: DataFrame, key: str, member: Column | str) -> DataFrame:
     return ranked.drop("salt")
 
 
+def spread_join(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    member: Column | str,
+    sizes: DataFrame | None = None,
+    how: str = "inner",
+) -> DataFrame:
+    """Look ``rows`` up in ``table``, though one ``key`` may have a large share of them.
+
+    The rows of a large key are dealt out by ``member``, and each share meets its own copy of the
+    table's rows. ``sizes`` has each key's ``count`` of rows; without it ``rows`` is read twice.
+    """
+    spark = rows.sparkSession
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    largest = (
+        (rows.groupBy(key).count() if sizes is None else sizes)
+        .where(f"count > {ROWS_PER_SALT}")
+        .orderBy(F.desc("count"))
+        .limit(MAX_SPREAD_KEYS)
+        .selectExpr(key, f"least(ceil(count / {ROWS_PER_SALT}), {partitions}) AS n_salts")
+        .toArrow()
+    )
+    if not len(largest):
+        return rows.join(table, key, how)
+    spread, n_salts = F.broadcast(spark.createDataFrame(largest)), F.expr("coalesce(n_salts, 1)")
+    shares = rows.join(spread, key, "left").withColumn("salt", F.pmod(F.xxhash64(member), n_salts))
+    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
+    copies = table.join(spread, key, "left").withColumn("salt", every_salt)
+    return shares.drop("n_salts").join(copies.drop("n_salts"), [key, "salt"], how).drop("salt")
+
+
+def crowded_keys(rows: DataFrame, key: str, limit: int, scratch: Scratch) -> DataFrame | None:
+    """The values of ``key`` with over ``limit`` rows, ready to be joined, or None if none has."""
+    crowded = rows.groupBy(key).count().where(f"count > {limit}").select(key)
+    crowded = scratch.store(crowded, "crowded")
+    n_keys = crowded.count()
+    return broadcast_within(crowded, n_keys) if n_keys else None
+
+
 def exact_copies(texts: DataFrame, scratch: Scratch) -> DataFrame:
     """The documents whose text another one has too.
 
@@ -75,12 +120,12 @@ def components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     takes its other lower neighbours along, so that chains halve. The only key that grows with a
     component is the parent's, in a join of two stored tables that adaptive execution can split.
     """
-    for step in count():
+    while True:
         edges = scratch.store(
             edges.where("high > low")
             .distinct()
             .withColumn("parent", F.min("low").over(Window.partitionBy("high"))),
-            f"components-{step}",
+            "components",
         )
         parents = edges.where("low = parent").selectExpr("high AS parent", "low AS grandparent")
         moves = edges.join(parents, "parent", "left")

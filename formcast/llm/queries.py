@@ -1,14 +1,16 @@
 """The corpus operators with their usual settings, each as a function of a session and a folder.
 
-The folder holds ``documents``, ``labels`` and ``benchmark``. Where an operator returns texts or
-ids, its query returns their digests, by which two runs can be compared.
+The folder holds ``documents``, ``labels``, ``benchmark`` and ``embeddings``. Where an operator
+returns texts, ids or centres, its query returns their digests, by which two runs can be compared.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formcast.llm.centroids import cluster_vectors
 from formcast.llm.contamination import find_contamination
 from formcast.llm.corpus import read_table
+from formcast.llm.groups import with_totals
 from formcast.llm.licenses import builtin_catalog, scan_licenses
 from formcast.llm.near_duplicates import link_similar
 from formcast.llm.packing import pack_documents
@@ -16,12 +18,17 @@ from formcast.llm.quality import screen_documents
 from formcast.llm.repeated_bytes import remove_repeated_bytes
 from formcast.llm.repeated_passages import remove_repeated_passages
 from formcast.llm.scoring import score_documents
+from formcast.llm.simhash import link_fingerprints
 from formcast.llm.token_counts import count_tokens, read_pieces
 from formcast.llm.token_store import write_tokens
 from formcast.llm.tokenizing import vocabulary_path
+from formcast.llm.vector_codes import compress_vectors
+from formcast.llm.vectors import sha256_of
+from formcast.operators.frames import broadcast_within
 from formcast.session import scratch_folder
 
 END_ID = 1
+N_CLUSTERS = 40
 STORE_TOKENIZER = "word_bpe_49k.json"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
@@ -171,5 +178,40 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return link_similar(_documents(spark, sf_dir))
 
 
+def vector_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding as 16 entries from codebooks of 64, with its error and that of its label."""
+    compression = compress_vectors(read_table(spark, sf_dir, "embeddings"), carried=["label"])
+    # Structs are equal where their fields are null, so the vectors without a label are one group.
+    codes = compression.codes.withColumn("label", F.struct("label"))
+    error = F.col("error").cast("decimal(38)")
+    return with_totals(codes, "label", "vec_id", label_error=(F.sum, error)).selectExpr(
+        "vec_id",
+        "lower(hex(code)) AS code",
+        "error",
+        "try_cast(label_error AS bigint) AS label_error",
+        f"'{sha256_of(compression.codebooks)}' AS codebooks_sha256",
+    )
+
+
+def centroid_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding's cluster among 40, with the squared distances of it, its cluster and all."""
+    clustering = cluster_vectors(read_table(spark, sf_dir, "embeddings"), N_CLUSTERS)
+    inertia = sum(cluster.inertia for cluster in clustering.clusters.collect())
+    clusters = clustering.clusters.selectExpr(
+        "cluster",
+        "try_cast(inertia AS bigint) AS cluster_inertia",
+        f"try_cast({inertia} AS bigint) AS inertia",
+        "sha2(array_join(CAST(centroid AS array<string>), ','), 256) AS centroid_sha256",
+    )
+    described = clustering.assignments.join(broadcast_within(clusters, N_CLUSTERS), "cluster")
+    return described.select(*clustering.assignments.columns, *clusters.columns[1:])
+
+
+def simhash_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's fingerprint, and the least id that it reaches in steps of up to four bits."""
+    linked = link_fingerprints(_documents(spark, sf_dir))
+    return linked.withColumn("fingerprint", F.expr("lpad(lower(hex(fingerprint)), 16, '0')"))
+
+
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "documents")

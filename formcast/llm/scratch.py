@@ -1,6 +1,8 @@
 """Tables in the shared folder, which cut lineage and outlive any executor."""
 
+from itertools import count
 from typing import Self
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,16 +24,31 @@ class Scratch:
     def __init__(self, spark: SparkSession, purpose: str) -> None:
         self._spark = spark
         self.folder = files.qualified(spark, scratch_folder(spark, purpose))
+        self._tables: list[str] = []
+        self._numbers = count()
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_: object) -> None:
-        file_system, location = files.locate(self._spark, self.folder)
-        file_system.delete(location, True)
+        self._remove(self.folder)
 
     def store(self, df: DataFrame, name: str) -> DataFrame:
-        return _write(df, f"{self.folder}/{name}")
+        """Compute ``df`` now, into a new table. The ``name`` is for whoever looks at the folder."""
+        path = f"{self.folder}/{next(self._numbers)}-{quote(name, safe='')}"
+        self._tables.append(path)
+        return _write(df, path)
+
+    def replace_all(self, df: DataFrame, name: str) -> DataFrame:
+        """``store`` a table and remove those stored before it, which nothing may read again."""
+        table = self.store(df, name)
+        while len(self._tables) > 1:
+            self._remove(self._tables.pop(0))
+        return table
+
+    def _remove(self, own_path: str) -> None:
+        file_system, location = files.locate(self._spark, own_path)
+        file_system.delete(location, True)
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:

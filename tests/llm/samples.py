@@ -1,7 +1,7 @@
 """A small corpus with planted repeats and odd rows. All its texts are made up for the tests."""
 
 import random
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -76,3 +76,11 @@ def by_id(result: DataFrame) -> dict[int, Row]:
 
 def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().split()
+
+
+def least_reachable(ids: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
+    classes = {key: {key} for key in ids}
+    for a, b in links:
+        if classes[a] is not classes[b]:
+            classes |= dict.fromkeys(both := classes[a] | classes[b], both)
+    return {key: min(members) for key, members in classes.items()}

@@ -22,6 +22,7 @@ QUERIES = [
     queries.language_model_scores,
     queries.license_matches,
     queries.near_duplicates,
+    queries.simhash_components,
 ]
 STAGES = [
     stages.drop_poor_quality,
@@ -31,7 +32,8 @@ STAGES = [
     stages.pack_sequences,
 ]
 CLASHING_NAMES = (
-    "block class_id clean count cuts digest held_out ids kept key labels length license lines"
+    "bucket component_id fingerprint id piece"
+    " block class_id clean count cuts digest held_out ids kept key labels length license lines"
     " n_bytes n_words offset quality rank row salt score spans start stratum stretches toxic votes"
 ).split()
 
