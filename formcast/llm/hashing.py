@@ -1,7 +1,8 @@
 """Hashes of many spans of one sequence at once.
 
-The 64-bit hashes are polynomial, so that one prefix sum serves spans of any length. They bring
-equal spans together. Where a match removes text, the 128-bit ``digests`` decide.
+``span_hashes`` and ``window_hashes`` are polynomial, so that one prefix sum serves spans of any
+length. Texts can be written to make them collide, so they only propose candidates. Whatever stands
+for a text in a comparison comes from ``value_hashes``, ``run_hashes`` or ``digests``.
 """
 
 from functools import lru_cache
@@ -44,6 +45,26 @@ def window_hashes(values: np.ndarray, size: int) -> np.ndarray:
     return hashes
 
 
+def value_hashes(values: pa.Array) -> np.ndarray:
+    """The 64-bit xxHash of each of some binary values, worked out once for equal ones."""
+    encoded = values.dictionary_encode()
+    distinct = map(xxhash.xxh3_64_intdigest, encoded.dictionary.to_numpy(zero_copy_only=False))
+    return np.fromiter(distinct, np.uint64)[encoded.indices.to_numpy()]
+
+
+def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` hashes from every position.
+
+    The state is scrambled after each of them, so no arrangement makes differences cancel.
+    """
+    runs = np.full(max(len(hashes) - size + 1, 0), _BASE, np.uint64)
+    for place in range(size):
+        runs += hashes[place : place + len(runs)]
+        runs ^= runs >> 32
+        runs *= np.uint64(_BASE)
+    return mix(runs)
+
+
 def digests(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """A 128-bit digest of the bytes of every span."""
     view = memoryview(data)

@@ -18,7 +18,7 @@ from formcast.llm.anchors import with_shared_stretches
 from formcast.llm.arrays import Ragged, Spans, ranges, unnest
 from formcast.llm.corpus import texts_of
 from formcast.llm.groups import exact_copies, with_totals, without_later_copies
-from formcast.llm.hashing import digests, span_hashes
+from formcast.llm.hashing import digests, run_hashes
 from formcast.llm.scratch import Scratch, stored
 from formcast.llm.tasks import map_texts
 from formcast.llm.words import split_words
@@ -40,9 +40,10 @@ def remove_repeated_passages(
     ``spans`` as half-open ranges of words, and the remaining ``text``. A cut word takes the white
     space after it along, and the rest of the text is untouched.
 
-    A null or empty text stays empty, and one shorter than the window loses nothing. Rows without
-    an id are left out, rows that share one are a single document and no repeat, other columns are
-    ignored, and an empty table gives no rows.
+    A null or empty text stays empty, and one shorter than the window loses nothing. A very long
+    text is read whole, in about 25 times its size of memory. Rows without an id are left out, rows
+    that share one are a single document and no repeat, other columns are ignored, and an empty
+    table gives no rows.
     """
     texts = texts_of(docs, *carried)
     cuts = (
@@ -158,10 +159,11 @@ def _edge_occurrences(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
     starts = ranges(stretches["start"], stretches["count"])
     owners = np.repeat(owners, stretches["count"])
     firsts = words.starts[owners] + starts
+    nodes = run_hashes(words.values, window - 1).view(np.int64)
     return pa.record_batch(
         {
-            "tail": span_hashes(words.values, firsts, firsts + window - 1).view(np.int64),
-            "head": span_hashes(words.values, firsts + 1, firsts + window).view(np.int64),
+            "tail": nodes[firsts],
+            "head": nodes[firsts + 1],
             "doc_id": batch["doc_id"].take(owners),
             "start": starts,
         }

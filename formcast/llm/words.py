@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from formcast.llm.arrays import Ragged
-from formcast.llm.hashing import span_hashes
+from formcast.llm.hashing import value_hashes
 
 WHITE_SPACE = b" \t\n\v\f\r"
 CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
@@ -40,7 +40,7 @@ class Words:
         return Ragged(values, self.offsets)
 
     def hashes(self) -> Ragged:
-        return self.by_text(span_hashes(self.texts.values, self.starts, self.ends))
+        return self.by_text(value_hashes(self.spellings()))
 
     def spellings(self) -> pa.Array:
         return self._bytes_up_to(self.ends)

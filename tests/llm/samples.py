@@ -84,3 +84,8 @@ def least_reachable(ids: Iterable[int], links: Iterable[tuple[int, int]]) -> dic
         if classes[a] is not classes[b]:
             classes |= dict.fromkeys(both := classes[a] | classes[b], both)
     return {key: min(members) for key, members in classes.items()}
+
+
+def mirrored_patterns(gap: str) -> tuple[str, str]:
+    """The Thue-Morse sequence and its mirror, which no polynomial hash modulo 2**64 tells apart."""
+    return tuple(gap.join(pair[n.bit_count() % 2] for n in range(1024)) for pair in ("ab", "ba"))

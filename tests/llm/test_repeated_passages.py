@@ -1,10 +1,12 @@
 import random
 
+import pytest
+
 from formcast.llm import queries
 from formcast.llm.corpus import texts_of
 from formcast.llm.repeated_passages import END_OF_TEXT, copied_spans, remove_repeated_passages
 from tests.helpers import assert_same_rows, run_sql
-from tests.llm.samples import by_id, documents, words_of
+from tests.llm.samples import by_id, documents, mirrored_patterns, words_of
 
 
 def assert_plain_removal(result, texts, window):
@@ -34,6 +36,13 @@ def test_a_graph_full_of_branches_and_cycles(spark):
     assert_plain_removal(remove_repeated_passages(documents(spark, texts), 12), texts, 12)
 
 
+@pytest.mark.parametrize(("gap", "window"), [("", 20), (" ", 20), (" ", 1025)])
+def test_words_written_to_collide_are_told_apart(spark, gap, window):
+    before, after = (" ".join(f"{side}{n}" for n in range(2 * window)) for side in "pq")
+    texts = {n: f"{before} {middle} {after}" for n, middle in enumerate(mirrored_patterns(gap))}
+    assert_plain_removal(remove_repeated_passages(documents(spark, texts), window), texts, window)
+
+
 def test_paths_end_where_the_copies_part_and_name_their_source(spark):
     texts = {1: "p a b c d e f g h", 2: "a b c d e f g h q", 3: "r s e f g h", 4: "r s e f g h"}
     assert sorted(copied_spans(texts_of(documents(spark, texts)), 3).collect()) == [
