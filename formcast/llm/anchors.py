@@ -30,8 +30,7 @@ def with_shared_stretches(
     """The documents that share an anchor, with the ``stretches`` in which they do.
 
     ``symbols`` turns texts into the units in which ``window`` and ``anchor`` are measured. A
-    stretch is the ``count`` windows from ``start`` on, with their anchor at ``start + lead``. At
-    least one stretch of each anchor has the anchor's occurrences as ``total``; the others have 0.
+    stretch is the ``count`` windows from ``start`` on, with their anchor at ``start + lead``.
 
     A batch sends one record per anchor to that anchor's task. Further occurrences in the batch
     are known to be shared and are scattered, so even a passage in every document makes no hot key.
@@ -42,7 +41,7 @@ def with_shared_stretches(
         .withColumn("total", F.sum("weight").over(Window.partitionBy("key")))
         .where("total > 1 OR weight = 0")
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("start", "count", "lead", "total")).alias("stretches"))
+        .agg(F.collect_list(F.struct("start", "count", "lead")).alias("stretches"))
     )
     return texts.join(shared, "doc_id")
 

@@ -1,9 +1,10 @@
 """The Burrows-Wheeler transform and common prefixes of many strings, built column by column.
 
-Pass j inserts, for every string, the row of its suffix of length j (Bauer, Cox and Rosone, 2013;
+Each pass inserts, for every string, the row of its next longer suffix (Bauer, Cox and Rosone, 2013;
 with common prefixes, Cox et al., 2016). A row holds the symbol before its suffix and the length
 of the prefix that the suffix shares with the row above. A pass reads the file of the pass before
-and writes its own, both in order and a block at a time, and no suffix is ever compared.
+and writes its own, both in order and a block at a time, and no suffix is ever compared. Columns
+are counted from the strings' starts, so a short string joins late and is rewritten less often.
 """
 
 import uuid
@@ -59,14 +60,18 @@ def transform(
     source, sink = (f"{path}/{uuid.uuid4().hex}" for _ in range(2))
     file_system.open_output_stream(source).close()
 
-    everyone = np.arange(len(strings))
-    changes = _Changes(everyone, np.zeros(len(strings), np.uint8), everyone)
+    lengths, nobody = strings.lengths, np.arange(0)
+    changes = _Changes(nobody, nobody, nobody)
     padded = np.insert(strings.values, strings.starts, NO_SYMBOL)
-    last_symbols, totals = strings.ends + everyone, np.zeros(256, np.int64)
-    for column in range(strings.lengths.max(initial=0) + 1):
-        symbols = padded[last_symbols[changes.strings[changes.strings >= 0]] - column]
+    origins, totals = strings.starts + np.arange(len(strings)), np.zeros(256, np.int64)
+    for column in range(lengths.max(initial=0), -1, -1):
+        # The empty suffixes of the strings that reach this column are the first rows.
+        begun = np.flatnonzero(lengths >= column)
+        joining = np.flatnonzero(lengths[begun] == column)
+        changes = _Changes(*map(np.append, (joining, 0 * joining, begun[joining]), changes))
+        symbols = padded[origins[changes.strings[changes.strings >= 0]] + column]
         totals += np.bincount(symbols, minlength=256)
-        merge = _Pass(changes, symbols, len(strings) + np.cumsum(totals) - totals)
+        merge = _Pass(changes, symbols, (lengths >= column - 1).sum() + np.cumsum(totals) - totals)
         with file_system.open_input_stream(source) as old:
             with file_system.open_output_stream(sink) as new:
                 changes = merge.run(old, new, totals.sum(), block_rows)

@@ -4,6 +4,10 @@ One suffix array of a whole corpus would pass through one machine. Here only the
 share an anchor are cut out, and those of one anchor meet in one task, which sorts the suffixes
 of many thousands of such pieces at a time with ``bwt``. Equal windows line up on their anchor, so
 a short name stands in for its bytes, and the pieces need few passes.
+
+The common prefixes of that transform decide every removal. Each distinct piece enters it once, or
+twice if it has copies, and the outcome is handed to all its places. An anchor with more distinct
+pieces than one transform takes is lengthened until they fit.
 """
 
 from collections.abc import Iterator
@@ -11,181 +15,186 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formcast.llm.anchors import with_shared_stretches
-from formcast.llm.arrays import Ragged, Spans, codes_of, ranges, row_codes, unnest
+from formcast.llm.arrays import Ragged, Spans, codes_of, ranges, unnest
 from formcast.llm.bwt import longest_repeats
 from formcast.llm.corpus import texts_of
-from formcast.llm.groups import exact_copies, without_later_copies
+from formcast.llm.groups import crowded_keys, spread_join
 from formcast.llm.hashing import digests
 from formcast.llm.scratch import Scratch, stored
 from formcast.llm.tasks import Batches, map_batches, map_texts, whole_groups
-from formcast.operators.frames import broadcast_within
 
 # A window holds its anchor and this many more bytes. More means fewer anchors but longer pieces.
 CONTEXT_BYTES = 63
-CROWDED_ANCHOR = 1024
-COLLECTION_PIECES = 1 << 16
+# Every pass rewrites all rows so far, so a piece costs the square of its length to sort.
+SORTED_CONTEXT_BYTES = 31
+COLLECTION_PIECES = 1 << 14
 
 # Stands for the anchor in a piece. UTF-8 never has this byte. Three 7-bit digits name the anchor.
 _ANCHOR_MARK = 0xF8
 _NAME_SHIFTS = np.array([0, 7, 14])
 
-# The ``count`` windows from ``start`` on get a ``vote``. A window with a positive sum is repeated.
-_VOTE_SCHEMA = "doc_id bigint, start bigint, count bigint, vote bigint"
-_PIECE_SCHEMA = (
-    "anchor binary, context binary, doc_id bigint, start bigint, count bigint, total bigint"
-)
+# The digest of a piece and that of its anchor, and its bytes on either side of the anchor.
+_PIECE = ("piece", "anchor", "before", "after")
+# The first and the last repeated window of a piece. Those between lie within these two.
+_REPEAT_SCHEMA = "piece binary, first int, last int"
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, min_bytes: int = 200, crowded: int = CROWDED_ANCHOR
+    docs: DataFrame, min_bytes: int = 200, anchor_pieces: int = COLLECTION_PIECES
 ) -> DataFrame:
     """Cut every byte within ``min_bytes`` of UTF-8 that also start elsewhere, from all copies.
 
     Repeats are judged on the input. They may overlap and lie in one document, but never run from
-    one into the next. An anchor with more than ``crowded`` occurrences is not gathered in a task:
-    its windows are counted across the cluster, with the same result.
+    one into the next. ``anchor_pieces`` bounds the pieces that must meet in one task, and has no
+    effect on the result.
 
     Returns ``doc_id``, ``n_bytes``, the maximal removed ``spans`` as half-open byte ranges, and
     the ``kept`` bytes, in which a cut may have parted a character.
 
-    A null, empty or short text loses nothing, even if it has copies. Rows without an id are left
-    out, rows that share one are a single document and no repeat, other columns are ignored, and
-    an empty table gives no rows.
+    A null, empty or short text loses nothing, even if it has copies. A very long text is read
+    whole, in about 60 times its size of memory. Rows without an id are left out, rows that share
+    one are a single document and no repeat, other columns are ignored, and an empty table gives
+    no rows.
     """
     texts = texts_of(docs)
     context = min(CONTEXT_BYTES, min_bytes // 2)
     with Scratch(docs.sparkSession, "repeated-bytes") as scratch:
-        copies = exact_copies(texts, scratch)
-        suspects = with_shared_stretches(
-            without_later_copies(texts, copies), Ragged.from_binary, min_bytes, min_bytes - context
-        )
-        cut = partial(_cut_pieces, anchor=min_bytes - context, context=context)
-        pieces = map_texts(scratch.store(suspects, "suspects"), cut, _PIECE_SCHEMA)
-
-        hot = scratch.store(pieces.where(f"total > {crowded}").select("anchor").distinct(), "hot")
-        hot = broadcast_within(hot, hot.count())
-        usual = pieces.join(hot, "anchor", "left_anti").drop("total")
-        sorted_votes = map_batches(
-            usual.repartition("anchor").sortWithinPartitions("anchor"),
-            partial(_vote_by_sorting, context=context, folder=f"{scratch.folder}/passes"),
-            _VOTE_SCHEMA,
+        suspects = with_shared_stretches(texts, Ragged.from_binary, min_bytes, min_bytes - context)
+        pieces = map_texts(
+            scratch.store(suspects, "suspects"),
+            partial(_cut_pieces, window=min_bytes, anchor=min_bytes - context),
+            "doc_id bigint, start bigint, " + ", ".join(f"{name} binary" for name in _PIECE),
         )
-        counted_votes = _vote_by_counting(pieces.join(hot, "anchor", "left_semi"), context)
-        copy_votes = copies.where(f"n_bytes >= {min_bytes}").selectExpr(
-            "doc_id", "0 AS start", f"n_bytes - {min_bytes - 1} AS count", "1 AS vote"
-        )
-        votes = stored(
-            sorted_votes.union(counted_votes)
-            .union(copy_votes)
+        pieces = scratch.replace_all(pieces, "pieces").withColumn("count", F.lit(1))
+        repeated = (
+            _with_repeats(pieces, F.struct("doc_id", "start"), context, anchor_pieces, scratch)
+            .selectExpr("doc_id", "start + first AS start", f"start + last + {min_bytes} AS end")
             .groupBy("doc_id")
-            .agg(F.collect_list(F.struct("start", "count", "vote")).alias("votes")),
-            "repeated-windows",
+            .agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
         )
+        repeated = stored(repeated, "repeated-windows")
     return map_texts(
-        texts.join(votes, "doc_id", "left"),
-        partial(_remove, window=min_bytes),
+        texts.join(repeated, "doc_id", "left"),
+        _remove,
         "doc_id bigint, n_bytes bigint, spans array<struct<start bigint, end bigint>>, kept binary",
     )
 
 
-def _cut_pieces(batch: pa.RecordBatch, anchor: int, context: int) -> pa.RecordBatch:
-    """Each stretch as the digest of its anchor, and its other bytes around a mark."""
+def _with_repeats(
+    pieces: DataFrame, place: Column, context: int, anchor_pieces: int, scratch: Scratch
+) -> DataFrame:
+    """The ``pieces`` that have a repeated window, with the ``first`` and the ``last`` such.
+
+    A row stands for ``count`` occurrences, and ``place`` tells it from the rows of equal pieces.
+    """
+    distinct = pieces.groupBy(*_PIECE).agg(F.sum("count").alias("count"))
+    distinct = scratch.store(distinct, "distinct").withColumn("skipped", F.lit(0))
+    crowded = crowded_keys(distinct, "anchor", anchor_pieces, scratch)
+    if crowded is None:
+        found = _sorted_repeats(distinct, context, scratch)
+    else:
+        halves = (
+            _halves(distinct.join(crowded, "anchor", "left_semi"), context)
+            .withColumnRenamed("piece", "whole")
+            .withColumn("piece", F.expr("unhex(sha2(concat(anchor, before, X'FF', after), 256))"))
+        )
+        of_halves = _with_repeats(halves, F.col("whole"), context // 2, anchor_pieces, scratch)
+        found = _sorted_repeats(distinct.join(crowded, "anchor", "left_anti"), context, scratch)
+        found = found.union(of_halves.selectExpr("whole", "skipped + first", "skipped + last"))
+    repeats = found.groupBy("piece").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    return spread_join(pieces, scratch.store(repeats, "repeats"), "piece", place, sizes=distinct)
+
+
+def _sorted_repeats(distinct: DataFrame, context: int, scratch: Scratch) -> DataFrame:
+    """Bring the pieces of each anchor together, shorten them there, and sort their suffixes."""
+    pieces = distinct.repartition("anchor")
+    while context > SORTED_CONTEXT_BYTES:
+        pieces, context = _halves(pieces, context), context // 2
+    sort = partial(_sort_suffixes, context=context, folder=f"{scratch.folder}/passes")
+    return map_batches(pieces.sortWithinPartitions("anchor"), sort, _REPEAT_SCHEMA)
+
+
+def _halves(pieces: DataFrame, context: int) -> DataFrame:
+    """Divide the windows of each piece between two rows with half its context.
+
+    Every window has half its context or more on one side of the anchor, and that half joins the
+    anchor. Equal windows go the same way, so they still meet. With no context left, all rows of an
+    anchor are equal. ``skipped`` counts the windows of the piece before those of the row.
+    """
+    rest = context // 2
+    taken = context - rest
+    leftwards = f"""struct(
+        length(before) >= {taken} AS reaches,
+        concat(anchor, X'00', substring(before, -{taken})) AS anchor,
+        substring(before, 1, length(before) - {taken}) AS before,
+        substring(after, 1, {rest}) AS after,
+        skipped)"""
+    rightwards = f"""struct(
+        length(after) >= {taken} AS reaches,
+        concat(anchor, X'01', substring(after, 1, {taken})) AS anchor,
+        substring(before, greatest(length(before) - {taken - 1}, 0) + 1) AS before,
+        substring(after, {taken + 1}) AS after,
+        skipped + greatest(length(before) - {taken - 1}, 0) AS skipped)"""
+    halves = pieces.selectExpr("piece", "count", f"inline(array({leftwards}, {rightwards}))")
+    return halves.where(f"reaches AND length(before) + length(after) >= {rest}").drop("reaches")
+
+
+def _cut_pieces(batch: pa.RecordBatch, window: int, anchor: int) -> pa.RecordBatch:
     texts = Ragged.from_binary(batch["text"])
     owners, stretches = unnest(batch["stretches"])
-    firsts, leads = texts.starts[owners] + stretches["start"], stretches["lead"]
-    lengths, after_anchors = stretches["count"] + context, firsts + leads + anchor
-    sides = ranges(
-        np.column_stack([firsts, after_anchors]).ravel(),
-        np.column_stack([leads + 1, lengths - leads - 1]).ravel(),
-    )
-    contexts = Ragged.from_lengths(texts.values[sides], lengths)
-    contexts.values[contexts.starts + leads] = _ANCHOR_MARK
+    starts = texts.starts[owners] + stretches["start"]
+    anchors, ends = starts + stretches["lead"], starts + stretches["count"] + window - 1
+
+    def between(lows: np.ndarray, highs: np.ndarray) -> pa.Array:
+        lengths = highs - lows
+        return Ragged.from_lengths(texts.values[ranges(lows, lengths)], lengths).to_binary()
+
     return pa.record_batch(
         {
-            "anchor": digests(texts.values, firsts + leads, after_anchors),
-            "context": contexts.to_binary(),
             "doc_id": batch["doc_id"].take(owners),
-            **{name: stretches[name] for name in ("start", "count", "total")},
+            "start": stretches["start"],
+            "piece": digests(texts.values, starts, ends),
+            "anchor": digests(texts.values, anchors, anchors + anchor),
+            "before": between(starts, anchors),
+            "after": between(anchors + anchor, ends),
         }
     )
 
 
-def _vote_by_sorting(batches: Batches, context: int, folder: str) -> Iterator[pa.RecordBatch]:
-    """Equal pieces repeat whole and a lone piece not at all; the suffixes of the rest decide."""
+def _sort_suffixes(batches: Batches, context: int, folder: str) -> Iterator[pa.RecordBatch]:
+    """A window repeats if its suffix has all of it in common with a neighbour in sorted order."""
     for pieces in whole_groups(batches, "anchor", COLLECTION_PIECES):
-        anchors = codes_of(pieces["anchor"])
-        kinds = row_codes(np.column_stack([anchors, codes_of(pieces["context"])]))
-        _, distinct, copies = np.unique(kinds, return_index=True, return_counts=True)
-        equal = np.flatnonzero(copies[kinds] > 1)
-        yield _votes(pieces, Spans(equal, 0 * equal, pieces["count"].to_numpy()[equal]))
-
-        groups = anchors[distinct]
-        undecided = (np.bincount(groups) > 1) & (np.bincount(groups, copies == 1) > 0)
-        chosen = distinct[undecided[groups]]
-        strings = _named(Ragged.from_binary(pieces["context"].take(chosen)), anchors[chosen])
-        repeated = longest_repeats(strings, folder) > context + len(_NAME_SHIFTS)
-        edges = np.flatnonzero(np.diff(repeated, prepend=False, append=False))
-        owners = strings.owners_of(edges[::2])
-        starts, ends = edges.reshape(-1, 2).T - strings.starts[owners]
-        yield _votes(pieces, Spans(chosen[owners], starts, ends))
-
-
-def _named(contexts: Ragged, anchors: np.ndarray) -> Ragged:
-    """Put each piece's anchor number after its mark, so that only pieces of one anchor match."""
-    marks = np.flatnonzero(contexts.values == _ANCHOR_MARK)
-    digits = anchors[:, None] >> _NAME_SHIFTS & 0x7F
-    values = np.insert(contexts.values, np.repeat(marks + 1, len(_NAME_SHIFTS)), digits.ravel())
-    return Ragged.from_lengths(values, contexts.lengths + len(_NAME_SHIFTS))
-
-
-def _votes(pieces: pa.RecordBatch, windows: Spans) -> pa.RecordBatch:
-    return pa.record_batch(
-        {
-            "doc_id": pieces["doc_id"].take(windows.owners),
-            "start": pieces["start"].to_numpy()[windows.owners] + windows.starts,
-            "count": windows.ends - windows.starts,
-            "vote": np.ones_like(windows.owners),
-        }
-    )
+        named = _named(pieces).dictionary_encode()
+        once, kinds = named.dictionary, named.indices.to_numpy()
+        again = once.filter(np.bincount(kinds, pieces["count"].to_numpy()) > 1)
+        lengths = longest_repeats(Ragged.from_binary(pa.concat_arrays([once, again])), folder)
+        windows = np.flatnonzero(lengths > context + len(_NAME_SHIFTS))
 
+        starts, ends = Ragged.from_binary(once).offsets[[kinds, kinds + 1]]
+        lows, highs = np.searchsorted(windows, [starts, ends])
+        found = np.flatnonzero(highs > lows)
+        origins = (starts - pieces["skipped"].to_numpy())[found]
+        first, last = (windows[[lows[found], highs[found] - 1]] - origins).astype(np.int32)
+        yield pa.record_batch({"piece": pieces["piece"].take(found), "first": first, "last": last})
 
-def _vote_by_counting(pieces: DataFrame, context: int) -> DataFrame:
-    """Vote for every window, and against those that occur once.
 
-    A unique window is its group's only row, so nothing has to be joined back to a hot key.
-    """
-    distinct = pieces.groupBy("anchor", "context", "count").agg(
-        F.count("*").alias("n"), F.min("doc_id").alias("doc_id"), F.min("start").alias("start")
-    )
-    unique = (
-        distinct.selectExpr("*", "explode(sequence(0, int(count) - 1)) AS step")
-        .groupBy("anchor", F.expr(f"substring(context, step + 1, {context + 1})"))
-        .agg(
-            F.sum("n").alias("n"),
-            F.min("doc_id").alias("doc_id"),
-            F.expr("min(start + step) AS start"),
-        )
-        .where("n = 1")
-    )
-    return pieces.selectExpr("doc_id", "start", "count", "1 AS vote").union(
-        unique.selectExpr("doc_id", "start", "1 AS count", "-1 AS vote")
-    )
+def _named(pieces: pa.RecordBatch) -> pa.Array:
+    """The pieces with a mark and a number for their anchor, so that only those of one match."""
+    digits = codes_of(pieces["anchor"])[:, None] >> _NAME_SHIFTS & 0x7F
+    names = Ragged.from_matrix(np.insert(digits, 0, _ANCHOR_MARK, axis=1).astype(np.uint8))
+    before, after = (pieces[side].cast(pa.binary()) for side in ("before", "after"))
+    return pc.binary_join_element_wise(before, names.to_binary(), after, b"")
 
 
-def _remove(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
+def _remove(batch: pa.RecordBatch) -> pa.RecordBatch:
     texts = Ragged.from_binary(batch["text"])
-    owners, votes = unnest(batch["votes"])
-    firsts = texts.starts[owners] + votes["start"]
-    edges, slots = np.unique(np.append(firsts, firsts + votes["count"]), return_inverse=True)
-    tally = np.cumsum(np.bincount(slots, np.append(votes["vote"], -votes["vote"])))
-    runs = np.flatnonzero(tally > 0)
-    owners = texts.owners_of(edges[runs])
-    origins = texts.starts[owners]
-    spans = Spans(owners, edges[runs] - origins, edges[runs + 1] - origins + window - 1).merged()
+    owners, cuts = unnest(batch["cuts"])
+    spans = Spans(owners, cuts["start"], cuts["end"]).merged()
     return pa.record_batch(
         {
             "doc_id": batch["doc_id"],

@@ -3,16 +3,17 @@ import random
 from collections import Counter
 from itertools import pairwise
 from os.path import commonprefix
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from formcast.llm import bwt, queries
+from formcast.llm import bwt, queries, repeated_bytes
 from formcast.llm.arrays import Ragged
 from formcast.llm.corpus import read_table
-from formcast.llm.repeated_bytes import CROWDED_ANCHOR, remove_repeated_bytes
-from tests.llm.samples import by_id, documents
+from formcast.llm.repeated_bytes import remove_repeated_bytes
+from tests.llm.samples import by_id, documents, prose
 
 
 def plain_removal(texts, size):
@@ -59,15 +60,44 @@ def test_common_prefixes_stop_at_their_limit(tmp_path):
     assert found == [*(min(left, bwt.LONGEST_PREFIX) for left in range(300, 0, -1)), 1, 0, 1]
 
 
-@pytest.mark.parametrize("crowded", [CROWDED_ANCHOR, 2])
-def test_removal_matches_counting_every_window(docs, texts, crowded):
-    assert by_id(remove_repeated_bytes(docs, crowded=crowded)) == plain_removal(texts, 200)
+def test_removal_matches_counting_every_window(docs, texts):
+    assert by_id(remove_repeated_bytes(docs)) == plain_removal(texts, 200)
+
+
+def crowded_texts():
+    """One passage in many surroundings, some of which agree in part, and whole copies."""
+    generator = random.Random(7)
+    passage = prose(generator, 60)[:170]
+    ends = [["".join(generator.choices("ab", [9, 1], k=70)) for _ in range(2)] for _ in range(150)]
+    return dict(enumerate([passage.join(pair) for pair in ends] + [prose(generator, 90)] * 600))
+
+
+def test_a_crowded_anchor_is_lengthened_without_losing_a_repeat(spark):
+    found = remove_repeated_bytes(documents(spark, crowded_texts()), anchor_pieces=1)
+    assert by_id(found) == plain_removal(crowded_texts(), 200)
+
+
+def test_nothing_is_removed_but_by_the_common_prefixes_of_the_transform(spark, monkeypatch):
+    def without_prefixes(batches, **settings):
+        """Runs in a worker, where the library is as it was."""
+        transform = bwt.transform
+
+        def blinded(*arguments):
+            symbols, prefixes = transform(*arguments)
+            return symbols, 0 * prefixes
+
+        with mock.patch.object(bwt, "transform", blinded):
+            return list(repeated_bytes._sort_suffixes(batches, **settings))
+
+    monkeypatch.setattr(repeated_bytes, "_sort_suffixes", without_prefixes)
+    found = by_id(remove_repeated_bytes(documents(spark, crowded_texts()), anchor_pieces=20))
+    assert {doc_id: row.kept.decode() for doc_id, row in found.items()} == crowded_texts()
 
 
 def test_a_two_letter_alphabet_repeats_everywhere(spark):
     generator = random.Random(2)
     texts = {i: "".join(generator.choices("ab", k=generator.randrange(200))) for i in range(120)}
-    found = remove_repeated_bytes(documents(spark, texts), min_bytes=18, crowded=30)
+    found = remove_repeated_bytes(documents(spark, texts), min_bytes=18, anchor_pieces=3)
     assert by_id(found) == plain_removal(texts, 18)
 
 
