@@ -1,19 +1,15 @@
 """Finding benchmark text in documents with one Aho-Corasick automaton.
 
 Benchmark items and documents are normalised alike: A to Z in lower case, and words, which are
-runs of ASCII letters, digits and anything beyond ASCII, between single spaces. The automaton
-holds every window of the items. It reads each document once, where the document is stored, and
-its matches are mapped back to places in the original text.
+runs of ASCII letters, digits and anything beyond ASCII, replaced by numbers. The automaton holds
+every window of the items. It reads each document once, where the document is stored, and its
+matches are mapped back to places in the original text.
 """
 
-import math
-import string
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,57 +18,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formcast.llm.arrays import Spans, nest
+from formcast.llm.automaton import BREAK, Automaton
 from formcast.llm.corpus import texts_of
 from formcast.llm.tasks import map_texts
 from formcast.llm.words import CONTINUATION_BYTES, Words, is_any_of, split_words
 
-# An automaton takes about 70 bytes of memory for each byte of its windows.
-AUTOMATON_BYTES = 4 << 20
+# Each worker holds about 6 bytes for every byte of the benchmark, and building takes about 35.
+MAX_BENCHMARK_BYTES = 64 << 20
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _SEPARATORS = bytes([*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
 _SPANS = "array<struct<start_word bigint, end_word bigint, start_char bigint, end_char bigint>>"
-_MERGED_SPANS = f"""aggregate(
-    array_sort(flatten(collect_list(spans))),
-    CAST(array() AS {_SPANS}),
-    (done, span) -> CASE
-        WHEN size(done) = 0 OR span.start_word > element_at(done, -1).end_word
-            THEN array_append(done, span)
-        WHEN span.end_word <= element_at(done, -1).end_word THEN done
-        ELSE array_append(slice(done, 1, size(done) - 1), named_struct(
-            'start_word', element_at(done, -1).start_word, 'end_word', span.end_word,
-            'start_char', element_at(done, -1).start_char, 'end_char', span.end_char))
-    END)"""
 
 
 @dataclass(frozen=True)
 class _Matcher:
-    """An automaton whose values number its windows, with each window's length and items."""
+    """An automaton, the words that its numbers stand for, and the item of each of its sequences."""
 
-    automaton: ahocorasick.Automaton
-    n_words: np.ndarray
-    items: list[list[str]]
-
-
-def benchmark_windows(benchmark: DataFrame, fields: Sequence[str], size: int) -> DataFrame:
-    """The distinct pairs of ``item_id``, as text, and normalised ``window``.
-
-    Each of an item's ``fields`` gives its runs of ``size`` words, or itself if it is shorter.
-    """
-    lowered = F.translate("field", string.ascii_uppercase, string.ascii_lowercase)
-    return (
-        benchmark.select(
-            F.col("item_id").cast("string"), F.explode(F.array(*fields)).alias("field")
-        )
-        .select("item_id", F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words"))
-        .where("size(words) > 0")
-        .selectExpr(
-            "item_id",
-            f"explode(transform(sequence(1, greatest(size(words) - {size - 1}, 1)),"
-            f" first -> array_join(slice(words, first, {size}), ' '))) AS window",
-        )
-        .distinct()
-    )
+    automaton: Automaton
+    vocabulary: pa.Array
+    item_ids: pa.Array
 
 
 def find_contamination(
@@ -81,80 +45,77 @@ def find_contamination(
     fields: Sequence[str] = ("text",),
     window: int = 13,
     max_percent: float = 5,
-    automaton_bytes: int = AUTOMATON_BYTES,
+    max_benchmark_bytes: int = MAX_BENCHMARK_BYTES,
 ) -> DataFrame:
     """Mark the words of each document that lie in a window of a benchmark item.
 
     ``benchmark`` has ``item_id`` and the text columns ``fields``, such as a question and its
-    answer. Windows beyond ``automaton_bytes`` are divided among several automata, each of which
-    takes a pass over the documents; the result is the same.
+    answer. Each field gives its runs of ``window`` words, or itself if it is shorter.
 
     Returns ``doc_id``, ``n_words``, ``n_hit``, the sorted ``items`` found, the half-open ``spans``
     that they cover, in words and in characters of the original, and whether the document is
     ``contaminated``, with ``max_percent`` or more of its words hit.
 
-    A null or empty text or field has no words and matches nothing. Overlapping windows count a
-    word once, and a repeated item counts once. An item without an id is found but not listed.
-    Documents without an id are left out, those that share one count once, other columns are
-    ignored, and an empty benchmark leaves every document clean.
+    A null or empty text or field has no words and matches nothing. A very long text is scanned
+    whole, in about 20 times its size of memory. Overlapping windows count a word once, and a
+    repeated item counts once. An item without an id is found but not listed. Documents without an
+    id are left out, those that share one count once, other columns are ignored, and an empty
+    benchmark leaves every document clean.
+
+    Raises:
+        ValueError: If the benchmark, which is sent to every worker, has more than
+            ``max_benchmark_bytes``. Allow more where workers have the memory, or divide it.
     """
-    texts, windows = texts_of(docs), benchmark_windows(benchmark, fields, window)
-    (size,) = windows.selectExpr("sum(octet_length(concat_ws(' ', item_id, window)))").first()
-    n_parts = math.ceil((size or 1) / automaton_bytes)
-    scans = []
-    for part in range(n_parts):
-        share = windows.where(F.pmod(F.xxhash64("item_id", "window"), F.lit(n_parts)) == part)
-        matcher = docs.sparkSession.sparkContext.broadcast(_build_matcher(share))
-        schema = f"doc_id bigint, n_words bigint, items array<string>, spans {_SPANS}"
-        scans.append(map_texts(texts, partial(_scan, matcher=matcher), schema))
+    matcher = _build_matcher(_fetch_items(benchmark, fields, max_benchmark_bytes), window)
+    found = map_texts(
+        texts_of(docs),
+        partial(_scan, matcher=docs.sparkSession.sparkContext.broadcast(matcher)),
+        f"doc_id bigint, n_words bigint, items array<string>, spans {_SPANS}",
+    )
     n_hit = "aggregate(spans, 0L, (total, span) -> total + span.end_word - span.start_word)"
-    return (
-        _combined(scans)
-        .selectExpr("doc_id", "n_words", f"{n_hit} AS n_hit", "items", "spans")
-        .withColumn("contaminated", F.expr(f"n_hit > 0 AND 100 * n_hit >= {max_percent} * n_words"))
+    return found.selectExpr("doc_id", "n_words", f"{n_hit} AS n_hit", "items", "spans").withColumn(
+        "contaminated", F.expr(f"n_hit > 0 AND 100 * n_hit >= {max_percent} * n_words")
     )
 
 
-def _combined(scans: list[DataFrame]) -> DataFrame:
-    first, *others = scans
-    if not others:
-        return first
-    together = reduce(DataFrame.union, (scan.where("size(spans) > 0") for scan in others), first)
-    return together.groupBy("doc_id", "n_words").agg(
-        F.expr("array_sort(array_distinct(flatten(collect_list(items)))) AS items"),
-        F.expr(f"{_MERGED_SPANS} AS spans"),
-    )
+def _fetch_items(benchmark: DataFrame, fields: Sequence[str], max_bytes: int) -> pa.Table:
+    """Each field's ``text`` with its ``item_id``, once their size is known to be within bounds."""
+    texts = F.array(*(F.make_valid_utf8(F.col(name).cast("string")) for name in fields))
+    items = benchmark.select(F.col("item_id").cast("string"), F.explode(texts).alias("text"))
+    items = items.where("text != ''").distinct()
+    size = "coalesce(sum(octet_length(concat_ws(' ', item_id, text))), 0)"
+    if (n_bytes := items.selectExpr(size).first()[0]) > max_bytes:
+        raise ValueError(f"the benchmark has {n_bytes} bytes, more than the {max_bytes} allowed")
+    return items.toArrow()
+
+
+def _words(texts: pa.Array) -> tuple[Words, pa.DictionaryArray]:
+    words = split_words(pc.ascii_lower(texts), _SEPARATORS)
+    return words, words.spellings().dictionary_encode()
 
 
-def _build_matcher(windows: DataFrame) -> _Matcher:
-    """The automaton reads bytes. Spaces around each window keep its matches to whole words."""
-    items: dict[str, list[str]] = defaultdict(list)
-    for item_id, window in windows.collect():
-        items[window] += [] if item_id is None else [item_id]
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    for number, window in enumerate(items):
-        automaton.add_word(f" {window} ".encode().decode("latin-1"), number)
-    automaton.make_automaton()
-    n_words = np.array([window.count(" ") + 1 for window in items], np.int64)
-    return _Matcher(automaton, n_words, list(items.values()))
+def _build_matcher(items: pa.Table, window: int) -> _Matcher:
+    words, spellings = _words(items["text"].combine_chunks())
+    automaton = Automaton.build(words.by_text(spellings.indices.to_numpy()), window)
+    return _Matcher(automaton, spellings.dictionary, items["item_id"].combine_chunks())
 
 
 def _scan(batch: pa.RecordBatch, matcher: Broadcast) -> pa.RecordBatch:
     known: _Matcher = matcher.value
-    words = split_words(pc.ascii_lower(batch["text"]), _SEPARATORS)
-    spaced = words.spaced()
-    normalised = " " + spaced.values.tobytes().decode("latin-1")
-    bounds = spaced.offsets[words.offsets].tolist()
-    matches, items = [], []
-    for row in range(len(batch)):
-        text = normalised[bounds[row] : bounds[row + 1] + 1]
-        found = list(known.automaton.iter(text)) if known.items else []
-        matches += [(row, bounds[row] + end, number) for end, number in found]
-        numbers = {number for _, number in found}
-        items.append(sorted({item for number in numbers for item in known.items[number]}))
-    owners, ends, numbers = np.array(matches, np.int64).reshape(-1, 3).T
-    end_words = np.searchsorted(spaced.offsets, ends) - words.offsets[owners]
-    spans = Spans(owners, end_words - known.n_words[numbers], end_words).merged()
+    words, spellings = _words(batch["text"])
+    numbers = pc.index_in(spellings.dictionary, known.vocabulary).fill_null(BREAK)
+    stream = np.insert(numbers.take(spellings.indices).to_numpy(), words.offsets[1:], BREAK)
+    matches = known.automaton.scan(stream)
+
+    origins = words.offsets + np.arange(len(words.offsets))
+    owners = np.searchsorted(origins, matches.ends) - 1
+    end_words = matches.ends - origins[owners]
+    spans = Spans(owners, end_words - matches.lengths, end_words).merged()
+
+    items, bounds = [[]] * len(batch), np.searchsorted(matches.ends, origins)
+    for row in np.unique(owners):
+        sources = known.automaton.sources_of(matches.patterns[bounds[row] : bounds[row + 1]])
+        items[row] = sorted(known.item_ids.take(sources).drop_null().unique().to_pylist())
     return pa.record_batch(
         {
             "doc_id": batch["doc_id"],

@@ -1,9 +1,15 @@
+import random
 import re
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from formcast.llm import queries
-from formcast.llm.contamination import AUTOMATON_BYTES, find_contamination
+from formcast.llm.arrays import Ragged
+from formcast.llm.automaton import BREAK, Automaton
+from formcast.llm.contamination import find_contamination
 from tests.helpers import assert_same_rows, frame, run_sql
 from tests.llm.samples import by_id, documents
 
@@ -15,8 +21,33 @@ def matches_of(text):
     return list(WORD.finditer((text or "").encode().lower().decode()))
 
 
-@pytest.mark.parametrize("automaton_bytes", [AUTOMATON_BYTES, 5000])
-def test_hits_items_and_places_match_a_plain_search(spark, docs, texts, automaton_bytes):
+@settings(deadline=None)
+@given(
+    st.lists(st.lists(st.integers(0, 2), max_size=12), max_size=6),
+    st.lists(st.integers(BREAK, 2), max_size=40),
+    st.integers(1, 9),
+)
+def test_the_automaton_finds_every_pattern_at_every_place(sequences, noise, window):
+    sequences = [*sequences, [0, 1, 2]]
+    stream = [number for sequence in sequences for number in (*sequence, *sequence[1:], *noise)]
+    sources = {}
+    for number, sequence in enumerate(sequences):
+        for start in range(max(len(sequence) - window + 1, 1) if sequence else 0):
+            sources.setdefault(tuple(sequence[start : start + window]), set()).add(number)
+    expected = [
+        (start + len(pattern), len(pattern), sorted(numbers))
+        for pattern, numbers in sources.items()
+        for start in range(len(stream))
+        if tuple(stream[start : start + len(pattern)]) == pattern
+    ]
+    numbers = Ragged.from_lengths(np.concatenate(sequences), list(map(len, sequences)))
+    automaton = Automaton.build(numbers, window)
+    matches = zip(*automaton.scan(np.array(stream)), strict=True)
+    found = [(end, size, automaton.sources_of([state]).tolist()) for end, size, state in matches]
+    assert found == sorted(expected)
+
+
+def test_hits_items_and_places_match_a_plain_search(spark, docs, texts):
     prose = [text for text in texts.values() if text and 800 < len(text) < 2000]
     items = [
         (10, prose[0][40:400].replace(" ", " -- "), "ONE, two!"),
@@ -32,9 +63,7 @@ def test_hits_items_and_places_match_a_plain_search(spark, docs, texts, automato
                 windows.setdefault(tuple(words[start : start + 13]), set()).add(item_id)
 
     benchmark, sizes = frame(spark, BENCHMARK, items), set(map(len, windows))
-    found = by_id(
-        find_contamination(docs, benchmark, ("question", "answer"), automaton_bytes=automaton_bytes)
-    )
+    found = by_id(find_contamination(docs, benchmark, ("question", "answer")))
     for doc_id, text in texts.items():
         matches, hit, seen, row = matches_of(text), set(), set(), found[doc_id]
         words = [match[0] for match in matches]
@@ -65,6 +94,37 @@ def test_matches_keep_to_whole_words_of_one_document_and_a_tie_is_contaminated(s
     assert against_nothing.where("n_hit > 0").isEmpty()
 
 
+def test_ten_megabytes_of_benchmark_take_one_scan(spark, tmp_path):
+    # The items are made up for the test, and all open alike.
+    generator, vocabulary = random.Random(1), [f"w{number}" for number in range(50_000)]
+    items = [["answer", "this", *generator.choices(vocabulary, k=78)] for _ in range(20_000)]
+    texts = {
+        doc_id: " ".join(" ".join(item[: doc_id % 30]) for item in generator.sample(items, 3))
+        for doc_id in range(200)
+    }
+    wanted = {doc_id: (set(), set()) for doc_id in texts}
+    places = {}
+    for doc_id, words in ((doc_id, text.split()) for doc_id, text in texts.items()):
+        for start in range(len(words) - 12):
+            places.setdefault(tuple(words[start : start + 13]), []).append((doc_id, start))
+    for item_id, words in enumerate(items):
+        for first in range(len(words) - 12):
+            for doc_id, start in places.get(tuple(words[first : first + 13]), ()):
+                wanted[doc_id][0].update(range(start, start + 13))
+                wanted[doc_id][1].add(str(item_id))
+
+    documents(spark, texts).write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    benchmark = frame(spark, "item_id bigint, text string", enumerate(map(" ".join, items)))
+    found = find_contamination(docs, benchmark)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("FileScan"), plan.count("MapInArrow"), plan.count("Exchange")) == (1, 1, 0)
+    expected = {doc_id: (len(hit), sorted(seen)) for doc_id, (hit, seen) in wanted.items()}
+    assert {key: (row.n_hit, row["items"]) for key, row in by_id(found).items()} == expected
+    with pytest.raises(ValueError, match="more than"):
+        find_contamination(docs, benchmark, max_benchmark_bytes=10 << 20)
+
+
 def test_the_query_matches_its_statement(spark, data_dir):
     expected = run_sql(queries.BENCHMARK_OVERLAP_SQL, data_dir)
     assert_same_rows(queries.benchmark_overlap(spark, data_dir), expected)
