@@ -1,22 +1,32 @@
 """Recognising licences by the digest of their canonical text.
 
 A text is made canonical after the SPDX matching guidelines: case, white space, punctuation, list
-markers, copyright lines and variant spellings make no difference, and every other word does. The
-digests of whole documents are joined to those of a catalogue of known texts. So are the digests
-of all runs of lines that open like a known text and are as long, which finds a licence or notice
-within other text, however it is divided into lines and paragraphs.
+markers, copyright statements and variant spellings make no difference, and every other word does.
+No rule looks at where a line starts, so a text may be wrapped in any way. The digests of whole
+documents are joined to those of a catalogue of known texts. So are the digests of all runs of lines
+and sentences that open like a known text and are as long, which finds a licence or notice within
+other text.
+
+A copyright statement is its sign or word, its years and its holder. The holder's name runs to the
+end of the sentence or paragraph, but stops before a licence's title and before any of the
+``SENTENCE_WORDS``. So terms that follow a name without a full stop still count, unless they have
+none of those words.
 """
 
 import hashlib
+import re
 from collections.abc import Iterator, Mapping
 from functools import partial
 from importlib import resources
-from itertools import accumulate
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formcast.llm.arrays import Ragged
 from formcast.llm.corpus import texts_of
 from formcast.llm.tasks import map_texts
 from formcast.operators.frames import broadcast_within, from_records
@@ -74,6 +84,8 @@ LICENSE_NAMES = {
     "Unlicense": (),
     "Zlib": ("zlib License",),
 }
+# The titles of packaged texts that are not among those names.
+HEADINGS = ("Creative Commons Legal Code", "Attribution-ShareAlike 4.0 International")
 NOTICE_SUBJECTS = ("", "This work is", "This project is", "This software is", "This file is")
 NOTICE_VERBS = ("licensed", "released", "distributed", "available")
 ALL_RIGHTS_RESERVED = ("LicenseRef-All-Rights-Reserved", "All rights reserved.")
@@ -81,18 +93,51 @@ ALL_RIGHTS_RESERVED = ("LicenseRef-All-Rights-Reserved", "All rights reserved.")
 END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 OPTIONAL_ENDINGS = {"Unlicense": "For more information, please refer to <http://unlicense.org/>"}
 
+# Words that begin or carry a statement of terms, and are hardly ever part of a holder's name.
+SENTENCE_WORDS = """
+    all any anyone are available can cannot commercial confidential copying distributed do everyone
+    except for forbidden if is it license licensed may must no non noncommercial not only permission
+    prohibited proprietary redistribution released see shall spdx subject that these this unless use
+    we with without you""".split()
+MAX_STATEMENT_WORDS = 24
+# The ways in which known texts open are sent to every task. This many take about 5 MB.
+MAX_OPENINGS = 100_000
+
 _OPENING_BYTES = 16
-_MARKS = r"[^\p{L}\p{N}\n]"
-_COPYRIGHT_LINE = r"(?:copyright\h*+(?:\(c\)|[©\d<\[])|c\)\h*+\d{4})[^\n]*+"
-_LIST_MARKER = r"(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)]\h"
-_LINE_OPENING = rf"\n[^\p{{L}}\p{{N}}\n©]*+(?:©[^\n]*+|{_COPYRIGHT_LINE}|{_LIST_MARKER})"
+
+# Java patterns for text in lower case. The copyright sign stands for a removed statement.
+_LETTER, _MARK = r"[\p{L}\p{N}]", r"[^\p{L}\p{N}]"
+_MARK_IN_LINE, _MARK_IN_CLAUSE = r"[^\p{L}\p{N}\n]", r"[^\p{L}\p{N}.,;]"
+_TITLES = "|".join(
+    r"\W+".join(re.findall(r"\w+", title.lower()))
+    for title in chain(HEADINGS, *LICENSE_NAMES.values())
+)
+_SIGN = (
+    rf"copyright(?={_MARK_IN_CLAUSE}*?(?:\(c\)|[©<\[]|\d{{4}}))"
+    rf"|\(c\)(?=(?:\s*copyright)?{_MARK_IN_CLAUSE}*+\d{{4}})"
+    rf"|©{_MARK_IN_LINE}*+"
+)
+_GAP = rf"(?![>\])]?[.!?;]\s){_MARK_IN_LINE}*+(?:\n{_MARK_IN_LINE}*+)?"
+_NAME_WORD = (
+    rf"(?!(?:{'|'.join(SENTENCE_WORDS)}|(?:the\W+)?(?:{_TITLES}))(?!{_LETTER}))"
+    rf"(?:(?:inc|ltd|corp|co|jr|\p{{L}})\.(?=\s)|{_LETTER}++)"
+)
+_STATEMENT = rf"(?:{_SIGN})(?:{_GAP}{_NAME_WORD}){{0,{MAX_STATEMENT_WORDS}}}"
+_SPACE = r"\s[^\p{L}\p{N}©]*+"
+_CLAUSE_START = rf"[©.:;](?<=©|{_LETTER}[)\"”]?.){_SPACE}(?:(?:and|or){_SPACE})?"
+_NUMBERING = r"(?:\d{1,2}|[a-z]|[ivx]{2,4})(?=[.)]\s)"
 
 
 def canonical_lines(text: Column) -> Column:
-    """``text`` reduced to its letters and digits, in lower case, and its line breaks."""
-    opened = F.concat(F.lit("\n"), F.replace(F.lower(text), F.lit("&"), F.lit("and")))
-    bare = F.regexp_replace(F.regexp_replace(opened, _LINE_OPENING, "\n"), f"{_MARKS}++", "")
-    return F.transform(F.array(bare), _respelled)[0]
+    """``text`` reduced to its letters and digits in lower case, one line or sentence to a line.
+
+    A list marker is a number or letter with a full stop or bracket, at the start of a clause.
+    """
+    spelled = F.transform(F.array(F.replace(F.lower(text), F.lit("&"), F.lit("and"))), _respelled)
+    terms = F.concat(F.lit("©\n"), F.transform(spelled, _without_copyright)[0])
+    unnumbered = F.regexp_replace(terms, f"({_CLAUSE_START}){_NUMBERING}", "$1")
+    in_lines = F.replace(unnumbered, F.lit(". "), F.lit("\n"))
+    return F.regexp_replace(in_lines, f"{_MARK_IN_LINE}++", "")
 
 
 def builtin_catalog(spark: SparkSession) -> DataFrame:
@@ -113,13 +158,17 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame) -> DataFrame:
     """Look each document up in a ``catalog`` of ``license`` and ``text``.
 
     Returns ``doc_id``, the SHA-256 ``digest`` of its canonical text, the ``license`` that the
-    entire text is, if any, and the sorted ``licenses`` that any run of its lines is. These
-    include a sample notice that a licence quotes.
+    entire text is, if any, and the sorted ``licenses`` that any run of its lines and sentences is.
+    These include a sample notice that a licence quotes.
+
+    A null text, or one without letters or digits, has the digest of nothing and no licence. A very
+    long text is read whole, in about 10 times its size of memory. Where known texts are
+    canonically equal, the first name counts, and entries without a name or words are ignored. Rows
+    without an id are left out, rows that share one count once, other columns are ignored, and an
+    empty table gives no rows.
 
-    A null text, or one without letters or digits, has the digest of nothing and no licence. Where
-    known texts are canonically equal, the first name counts, and entries without a name or words
-    are ignored. Rows without an id are left out, rows that share one count once, other columns
-    are ignored, and an empty table gives no rows.
+    Raises:
+        ValueError: If the known texts differ in opening or length in over ``MAX_OPENINGS`` ways.
     """
     entries = (
         catalog.select("license", canonical_lines(F.col("text")).alias("lines"))
@@ -134,11 +183,11 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     entries = checkpoint(entries)
     known = broadcast_within(entries.select("digest", "license"), entries.count())
-    openings = entries.groupBy("opening").agg(F.collect_set("size")).collect()
+    texts = texts_of(docs).select("doc_id", canonical_lines(F.col("text")).alias("text"))
     units = map_texts(
-        texts_of(docs).select("doc_id", canonical_lines(F.col("text")).alias("text")),
-        partial(_digest_runs, sizes={bytes(opening): sizes for opening, sizes in openings}),
-        "doc_id bigint, is_entire boolean, digest string",
+        texts.withColumn("digest", F.expr("sha2(replace(text, '\\n', ''), 256)")),
+        partial(_with_runs, sizes=_sizes_by_opening(entries)),
+        "doc_id bigint, digest string, is_entire boolean",
     )
     return (
         units.join(known, "digest", "left")
@@ -152,33 +201,65 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def _digest_runs(batch: pa.RecordBatch, sizes: Mapping[bytes, list[int]]) -> pa.RecordBatch:
-    """Digest each canonical text, and its runs of lines with an opening and size in ``sizes``."""
-    widths = set(map(len, sizes))
-    units = []
-    for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-        lines = text.encode().split(b"\n")
-        entire, breaks = b"".join(lines), set(accumulate(map(len, lines), initial=0))
-        runs = {
-            hashlib.sha256(entire[start : start + size]).hexdigest()
-            for width in widths
-            for start in breaks
-            for size in sizes.get(entire[start : start + width], ())
-            if start + size in breaks
+def _sizes_by_opening(entries: DataFrame) -> dict[bytes, list[int]]:
+    shapes = entries.select("opening", "size").distinct().limit(MAX_OPENINGS + 1).collect()
+    if len(shapes) > MAX_OPENINGS:
+        raise ValueError(f"the catalogue has over {MAX_OPENINGS} openings; scan for it in parts")
+    sizes: dict[bytes, list[int]] = {}
+    for opening, size in shapes:
+        sizes.setdefault(bytes(opening), []).append(size)
+    return sizes
+
+
+def _with_runs(batch: pa.RecordBatch, sizes: Mapping[bytes, list[int]]) -> pa.RecordBatch:
+    """Each text's digest, and those of its runs of lines with an opening and size in ``sizes``."""
+    texts = Ragged.from_binary(batch["text"])
+    line_ends = np.flatnonzero(texts.values == ord("\n"))
+    bounds = texts.offsets - np.searchsorted(line_ends, texts.offsets)
+    joined = Ragged(np.delete(texts.values, line_ends), bounds)
+    is_break = np.zeros(len(joined.values) + 1, bool)
+    is_break[bounds] = is_break[line_ends - np.arange(len(line_ends))] = True
+
+    runs = set()
+    for start, opening in _known_openings(joined.values, np.flatnonzero(is_break), list(sizes)):
+        row = joined.owners_of(start)
+        for end in (start + size for size in sizes[opening]):
+            if end <= joined.ends[row] and is_break[end]:
+                runs.add((row, hashlib.sha256(joined.values[start:end]).hexdigest()))
+    rows = np.array([*range(len(batch)), *(row for row, _ in runs)])
+    of_runs = pa.array([digest for _, digest in runs], batch["digest"].type)
+    return pa.record_batch(
+        {
+            "doc_id": batch["doc_id"].take(rows),
+            "digest": pa.concat_arrays([batch["digest"], of_runs]),
+            "is_entire": np.arange(len(rows)) < len(batch),
         }
-        units.append((doc_id, True, hashlib.sha256(entire).hexdigest()))
-        units.extend((doc_id, False, digest) for digest in runs)
-    columns = [pa.array(column) for column in zip(*units, strict=True)]
-    return pa.record_batch(columns, names=["doc_id", "is_entire", "digest"])
+    )
+
+
+def _known_openings(
+    data: np.ndarray, starts: np.ndarray, openings: list[bytes]
+) -> Iterator[tuple[int, bytes]]:
+    """The few of the ``starts`` at which ``data`` has one of the ``openings``, and which."""
+    for width in set(map(len, openings)):
+        heads = Ragged.from_matrix(data[starts[starts + width <= len(data), None] + range(width)])
+        found = pc.index_in(heads.to_binary(), pa.array(openings)).fill_null(-1).to_numpy()
+        for place in np.flatnonzero(found >= 0):
+            yield starts[place], openings[found[place]]
+
+
+def _respelled(text: Column) -> Column:
+    """Plain searches spare most texts the replacements. Any marks may stand within a phrase."""
+    respelled, has_variant = text, F.lit(False)
+    for variant, usual in EQUIVALENT_SPELLINGS.items():
+        respelled = F.regexp_replace(respelled, variant.replace(" ", f"{_MARK}++"), usual)
+        has_variant |= text.rlike(variant.split()[0])
+    return F.when(has_variant, respelled).otherwise(text)
 
 
-def _respelled(bare: Column) -> Column:
-    """One search spares most texts the replacements. A line may break within a phrase."""
-    variants = {a.replace(" ", "\n?"): b.replace(" ", "") for a, b in EQUIVALENT_SPELLINGS.items()}
-    respelled = bare
-    for variant, usual in variants.items():
-        respelled = F.regexp_replace(respelled, variant, usual)
-    return F.when(bare.rlike("|".join(variants)), respelled).otherwise(bare)
+def _without_copyright(text: Column) -> Column:
+    has_sign = text.rlike("copyright") | text.contains("(c)") | text.contains("©")
+    return F.when(has_sign, F.regexp_replace(text, _STATEMENT, "©\n")).otherwise(text)
 
 
 def _packaged_texts(folder: str) -> Iterator[tuple[str, str]]:
@@ -193,6 +274,8 @@ def _builtin_texts() -> Iterator[tuple[str, str]]:
         terms, end, _ = body.partition(END_OF_TERMS)
         for text in {terms, terms + end, body, body + OPTIONAL_ENDINGS.get(identifier, "")}:
             yield identifier, text
+            # A marker after a heading starts no clause, so a copy without markers is listed too.
+            yield identifier, re.sub(rf"\n\W*\n\W*{_NUMBERING}", "\n\n", text)
     for identifier, body in _packaged_texts("license_texts"):
         names = LICENSE_NAMES.get(identifier, ())
         for title in ("", *names, *(f"The {name}" for name in names)):

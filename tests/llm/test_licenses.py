@@ -1,12 +1,17 @@
 import hashlib
+import random
+import re
 import textwrap
 from importlib import resources
+from itertools import combinations
 
-from formcast.llm import queries
+import pytest
+
+from formcast.llm import licenses, queries
 from formcast.llm.corpus import read_table
 from formcast.llm.licenses import builtin_catalog, read_catalog, scan_licenses
 from tests.helpers import frame
-from tests.llm.samples import by_id, documents
+from tests.llm.samples import by_id, documents, prose
 
 
 def text_of(name):
@@ -44,6 +49,94 @@ def test_entire_licences_are_known_with_or_without_their_appendix(spark):
     assert [found[number].license for number in texts] == [name for _, name in cases]
 
 
+def scanned(spark, texts):
+    found = by_id(scan_licenses(documents(spark, dict(enumerate(texts))), builtin_catalog(spark)))
+    return [found[number] for number in range(len(texts))]
+
+
+def test_every_packaged_licence_is_known_at_any_wrapping(spark):
+    folder = resources.files("formcast.llm") / "license_texts"
+    cases = []
+    for path in folder.rglob("*.txt"):
+        text = f"Copyright (c) 2019-2020 Jane Q. Nobody <jane@example.org>\n\n{path.read_text()}"
+        cases.append((" ".join(text.split()), path.stem))
+        for width in (1, 23, 40, 60, 72, 100, 10**6):
+            wrap = textwrap.TextWrapper(width, break_long_words=False).fill
+            wrapped = "\n\n".join(wrap(" ".join(part.split())) for part in text.split("\n\n"))
+            cases += [(wrapped, path.stem), (textwrap.indent(wrapped.upper(), " * "), path.stem)]
+    texts, names = zip(*cases, strict=True)
+    assert tuple(row.license for row in scanned(spark, texts)) == names
+
+
+def test_only_the_copyright_statement_itself_is_ignored(spark):
+    # The copyright holders and their further terms are made up for the test.
+    mit, reserved = text_of("MIT"), licenses.ALL_RIGHTS_RESERVED[0]
+    cases = {
+        "Copyright 2020 Acme. Licensed under the MIT License.": ("MIT", ["MIT"]),
+        "Copyright (c) 2020 Acme. All rights reserved.": (reserved, [reserved]),
+        "(c) Copyright 2020 Acme & Co., all rights reserved": (reserved, [reserved]),
+        f"Copyright (c) 2020 Acme, Inc. {' '.join(mit.split())}": ("MIT", ["MIT"]),
+        f"© 2020 Acme\nCopyright 2021 Bea\nThe MIT License\n{mit}": ("MIT", ["MIT"]),
+        f"Copyright (c) 2020 Acme. Commercial use is forbidden.\n{mit}": (None, ["MIT"]),
+        f"Copyright (c) 2020 Acme, not for resale\n{mit}": (None, ["MIT"]),
+        f"Copyright (c) 2020 Acme. Bring tea.\n{mit}": (None, ["MIT"]),
+        f"Copyright (c) 2020 Acme\n\nBring tea\n\n{mit}": (None, ["MIT"]),
+        "Licensed under the GNU General Public License, version\n2.\n": ("GPL-2.0", ["GPL-2.0"]),
+        "Licensed under the GNU General Public License, version\n3.\n": ("GPL-3.0", ["GPL-3.0"]),
+    }
+    assert [row[2:] for row in scanned(spark, list(cases))] == list(cases.values())
+
+
+def test_long_runs_of_marks_and_signs_are_read_in_one_go(spark):
+    # Made-up junk, on which a backtracking pattern would not finish.
+    junk = [unit * 200_000 for unit in (". ", "©", "© ", "a. ", "(c) ", "copyright 2020 ", "x-")]
+    found = scanned(spark, [f"a{text}\n\nSPDX-License-Identifier: ISC" for text in junk])
+    assert [row.licenses for row in found] == [["ISC"]] * len(junk)
+
+
+def plain_lines(text):
+    """The canonical lines and sentences of a text without a copyright statement, word by word."""
+    text = text.lower().replace("&", "and")
+    for variant, usual in licenses.EQUIVALENT_SPELLINGS.items():
+        text = re.sub(variant.replace(" ", r"\W+"), usual, text)
+    lines, opens_clause = [""], True
+    for word, gap in re.findall(r"(\S+)(\s*)", text):
+        letters = "".join(filter(str.isalnum, word))
+        if not (opens_clause and gap and re.fullmatch(r"\(?(\d\d?|[a-z]|[ivx]{2,4})[.)]", word)):
+            lines[-1] += letters
+        if "\n" in gap or word.endswith("."):
+            lines.append("")
+        if letters and word not in ("and", "or"):
+            opens_clause = word[-1] in ".:;"
+    return list(filter(None, lines))
+
+
+def test_matches_equal_trying_every_run_of_lines_against_every_known_text(spark):
+    generator = random.Random(4)
+    plain = [row for row in builtin_catalog(spark).collect() if "Copyright " not in row.text]
+    known = {"".join(plain_lines(text)): name for name, text in sorted(plain, reverse=True)}
+    notices, bodies = ([t for _, t in plain if low < len(t) < 10 * low] for low in (20, 200))
+
+    def part():
+        text = generator.choice(generator.choice([notices, bodies, [prose(generator, 9)]]))
+        words = text.replace("icense", generator.choice(["icense", "icence"])).split()
+        if generator.random() < 0.25:
+            del words[generator.randrange(len(words))]
+        return textwrap.fill(" ".join(words), generator.randint(50, 120))
+
+    texts = ["\n".join(part() for _ in range(1 + number % 4)) for number in range(300)]
+    for lines, row in zip(map(plain_lines, texts), scanned(spark, texts), strict=True):
+        runs = {"".join(lines[start:end]) for start, end in combinations(range(len(lines) + 1), 2)}
+        entire, names = "".join(lines), sorted({known[run] for run in runs & known.keys()})
+        assert row[1:] == (hashlib.sha256(entire.encode()).hexdigest(), known.get(entire), names)
+
+
+def test_a_catalog_with_too_many_openings_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(licenses, "MAX_OPENINGS", 10)
+    with pytest.raises(ValueError, match="openings"):
+        scanned(spark, ["x"])
+
+
 def test_notices_are_found_as_lines_and_paragraphs(spark, texts):
     header = textwrap.indent(text_of("MPL-2.0"), "// ")
     longest = max(filter(None, texts.values()), key=len)
