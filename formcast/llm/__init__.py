@@ -1,6 +1,6 @@
 """Operators that prepare a text corpus for training language models.
 
-Every operator takes a table with ``doc_id`` and ``text``, and reads it through
+Every operator on texts takes a table with ``doc_id`` and ``text``, and reads it through
 ``corpus.texts_of``, so that odd rows have the same meaning everywhere:
 
 * A null text is the empty text, and bytes that are not UTF-8 become U+FFFD.
@@ -9,4 +9,6 @@ Every operator takes a table with ``doc_id`` and ``text``, and reads it through
 * Other columns are ignored, whatever their names.
 * An empty table gives an empty result with the usual columns.
 * Texts are read whole. A task's memory follows the longest document, never the corpus.
+
+The operators on embeddings read theirs through ``vectors.integer_vectors`` in the same spirit.
 """

@@ -59,7 +59,6 @@ class Forest:
         """Turn ``doc_id`` and ``labels`` into the pairs of ``node`` and ``doc_id`` worth checking.
 
         Two sets of at least ``similarity`` share a node with a chance of at least ``recall``.
-        ``hub`` is the node's smallest id, or in a very large node that of one batch of its leaves.
         """
         if self.recall(similarity, 1) < recall:
             raise ValueError(f"{self.trees} trees cannot reach a recall of {recall}")
@@ -69,7 +68,7 @@ class Forest:
             .sortWithinPartitions("label", "doc_id")
         )
         ascend = partial(self._ascend, similarity=similarity, recall=recall)
-        schema = "node bigint, doc_id bigint, hub bigint"
+        schema = "node bigint, doc_id bigint"
         return map_batches(leaves, lambda batches: map(ascend, filter(len, batches)), schema)
 
     def _ascend(self, leaves: pa.RecordBatch, similarity: float, recall: float) -> pa.RecordBatch:
@@ -78,24 +77,16 @@ class Forest:
         digits = labels.values.reshape(len(labels), -1)
         matched = np.logical_and.accumulate(digits[1:] == digits[:-1], axis=1).sum(axis=1) - 1
         doc_ids = leaves["doc_id"].to_numpy()
-        depths, hubs = np.zeros((2, len(labels)), np.int64)
+        depths = np.zeros(len(labels), np.int64)
         accompanied, reached = np.zeros(len(labels), bool), False
         for depth in range(self.depth, 0, -1):
-            opens = np.append(True, matched < depth)
-            nodes = np.cumsum(opens) - 1
+            nodes = np.cumsum(np.append(False, matched < depth))
             sizes = np.bincount(nodes)
             sizes[[0, -1]] += self.small_node + 1
             affordable = (sizes[nodes] <= self.small_node) & (depth >= self.min_depth)
             rising = affordable | (not reached)
             depths[rising], accompanied[rising] = depth, sizes[nodes[rising]] > 1
-            hubs[rising] = np.minimum.reduceat(doc_ids, np.flatnonzero(opens))[nodes[rising]]
             reached = self.recall(similarity, depth) >= recall
         starts = labels.starts[accompanied]
         prefixes = span_hashes(labels.values, starts, starts + 1 + depths[accompanied])
-        return pa.record_batch(
-            {
-                "node": prefixes.view(np.int64),
-                "doc_id": doc_ids[accompanied],
-                "hub": hubs[accompanied],
-            }
-        )
+        return pa.record_batch({"node": prefixes.view(np.int64), "doc_id": doc_ids[accompanied]})

@@ -1,12 +1,17 @@
 """A self-join of documents on the Jaccard similarity of their word shingles.
 
 An LSH forest proposes nodes of candidates, and their shingle sets are compared exactly. Pairs of
-documents never become rows. Candidates are dealt into blocks of a bounded size, and two blocks
-that share a node make a tile. A tile compares its documents by one matrix product and returns,
-per document, a number of links and a class. Each pair lies in one tile, so the numbers add up.
+documents never become rows. Candidates are dealt into blocks of a bounded size, each of which is
+packed into one short row, and two blocks that share a node make a tile. A tile compares its
+documents by one matrix product and returns, per document, a number of links and a class.
+
+A crowd of near copies fills many blocks. For its classes, each of them is compared with the first
+only, and further tiles are formed just between documents that this leaves in different classes.
+Only counting the crowd's links takes all of its tiles.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
@@ -17,208 +22,302 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formcast.llm.arrays import Ragged, codes_of, offsets_of, ranges
+from formcast.llm.arrays import DisjointSets, Ragged, codes_of, nest, offsets_of
 from formcast.llm.corpus import texts_of
-from formcast.llm.groups import components, exact_copies, without_later_copies
-from formcast.llm.hashing import span_hashes
+from formcast.llm.groups import components, exact_copies, spread_join, without_later_copies
+from formcast.llm.hashing import run_hashes
 from formcast.llm.lsh_forest import Forest
 from formcast.llm.scratch import Scratch, stored
+from formcast.llm.shingle_blocks import Block
 from formcast.llm.tasks import Batches, map_batches, map_texts, whole_groups
 from formcast.llm.words import split_words
 from formcast.operators.frames import broadcast_within
 
-BLOCK_DOCUMENTS = 256
 # A document with more shingles than this takes the room of several in a block.
-USUAL_SHINGLES = 4096
+USUAL_SHINGLES = 1024
+# The blocks of a crowd are listed, and a block's results from them added up, so many at a time.
+ROSTER_BLOCKS = 64
+
+_FOUND_SCHEMA = "lot string, found array<struct<doc_id bigint, root bigint, n_links bigint>>"
+
 
-_PRODUCT_COLUMNS = 8192
+@dataclass(frozen=True)
+class Likeness:
+    """What makes a link, and how links are looked for.
 
+    Words lie between ASCII white space, with A to Z in lower case. Shingles are compared by 64-bit
+    hashes, and but for a chance collision of those no false link is made.
+
+    Attributes:
+        similarity: The least Jaccard similarity of two linked sets of shingles.
+        shingle: The words of a shingle. A text of fewer words is one shingle.
+        recall: The least chance of finding a link at exactly ``similarity``. A closer one is
+            found more surely, and one between equal texts always.
+        forest: The shape of the forest that proposes candidates.
+        block_documents: The usual size of a crowd's blocks.
+    """
 
-def link_similar(
-    docs: DataFrame,
-    similarity: float = 0.8,
-    shingle: int = 5,
-    recall: float = 0.9999,
-    forest: Forest = Forest(),
-    block_documents: int = BLOCK_DOCUMENTS,
-) -> DataFrame:
-    """Link documents whose sets of ``shingle`` words have at least that Jaccard ``similarity``.
+    similarity: float = 0.8
+    shingle: int = 5
+    recall: float = 0.9999
+    forest: Forest = Forest()
+    block_documents: int = 1024
 
-    Words lie between ASCII white space, with A to Z in lower case. No false link is made. A link
-    at exactly ``similarity`` is found with a chance of ``recall`` or more, a closer one more
-    surely, and one between equal texts always.
 
-    Returns ``doc_id``, ``class_id``, which is the smallest id that a chain of links reaches, and
-    ``n_links``, the number of other documents linked to this one.
+def similar_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
+    """Each ``doc_id`` with ``class_id``, which is the smallest id that a chain of links reaches.
 
-    A text of fewer words is one shingle. A text without words is linked only to its exact copies,
-    where null equals empty. Rows without an id are left out, rows that share one are a single
-    document, other columns are ignored, and an empty table gives no rows.
+    The work on a crowd of near copies grows in proportion to its size. Odd rows and long texts are
+    treated as by ``link_similar``.
     """
-    texts = texts_of(docs)
     with Scratch(docs.sparkSession, "near-duplicates") as scratch:
-        copies = exact_copies(texts, scratch)
+        join = _Join(texts_of(docs), likeness, scratch)
+        # The later blocks of all crowds form one camp, and so meet only the first blocks.
+        seats = join.seats.withColumn("camp", F.expr("if(part = 0, '', 'later')"))
+        stars = components(_edges(join.compare(seats, join.leaves)), scratch)
+        if undecided := join.undecided(seats.where("part > 0"), stars):
+            stars = components(stars.union(_edges(join.compare(*undecided))), scratch)
+        classes = join.for_all_copies(stars.selectExpr("high AS first_id", "low AS class_id"))
+        return stored(classes.select("doc_id", "class_id"), "classes")
+
+
+def link_similar(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
+    """Like ``similar_classes``, and with ``n_links``, the other documents linked to each.
+
+    Counting compares every two different texts of a crowd, though each is shuffled only once in
+    full, and after that as its few differences from the others.
+
+    A text without words is linked only to its exact copies, where null equals empty. A similarity
+    equal to the threshold is a link. A very long text is read whole, in about 20 times its size of
+    memory. Rows without an id are left out, rows that share one are a single document, other
+    columns are ignored, and an empty table gives no rows.
+    """
+    with Scratch(docs.sparkSession, "near-duplicates") as scratch:
+        join = _Join(texts_of(docs), likeness, scratch)
+        links = join.compare(join.seats.withColumn("camp", F.lit("")), join.leaves)
+        stars = components(_edges(links), scratch).selectExpr("high AS first_id", "low AS class_id")
+        counted = links.groupBy(F.col("doc_id").alias("first_id")).agg(F.sum("n_links").alias("n"))
+        classes = join.for_all_copies(counted.join(stars, "first_id", "left"))
+        n_links = "coalesce(n, 0) + coalesce(n_copies - 1, 0) AS n_links"
+        return stored(classes.selectExpr("doc_id", "class_id", n_links), "classes")
+
+
+class _Join:
+    """The distinct texts that share a node of the forest, and the means to compare them.
+
+    Attributes:
+        leaves: Each ``node`` with several texts, and each ``doc_id`` in it.
+        seats: Each of those ids with the ``room`` that it takes, its ``crowd``, the ``part`` of
+            the crowd that it is dealt to, and the ``block`` that these two name.
+    """
+
+    def __init__(self, texts: DataFrame, likeness: Likeness, scratch: Scratch) -> None:
+        self._texts, self._likeness, self._scratch = texts, likeness, scratch
+        self._copies = exact_copies(texts, scratch)
         labelled = map_texts(
-            without_later_copies(texts, copies),
-            partial(_label, shingle=shingle, forest=forest),
-            "doc_id bigint, n_shingles bigint, labels array<binary>",
+            without_later_copies(texts, self._copies),
+            partial(_label, likeness=likeness),
+            "doc_id bigint, room bigint, labels array<binary>",
         )
         labelled = scratch.store(labelled, "labels")
-        leaves = scratch.store(forest.shared_nodes(labelled, similarity, recall), "leaves")
-        blocks = _deal_into_blocks(leaves, labelled, block_documents, scratch)
-
-        candidates = (
-            texts.join(blocks, "doc_id", "left_semi")
-            .join(copies, "doc_id", "left")
-            .selectExpr("doc_id", "text", "coalesce(n_copies, 1) AS n_copies")
+        leaves = likeness.forest.shared_nodes(labelled, likeness.similarity, likeness.recall)
+        self.leaves = scratch.store(leaves, "leaves")
+
+        # A document belongs to the crowd of the least id that it meets in any node.
+        nodes = self.leaves.groupBy("node").agg(F.expr("min(doc_id) hub"), F.expr("count(*) count"))
+        nodes = scratch.store(nodes.where("count > 1"), "nodes")
+        crowds = (
+            spread_join(self.leaves, nodes, "node", "doc_id", sizes=nodes)
+            .groupBy("doc_id")
+            .agg(F.min("hub").cast("string").alias("crowd"))
         )
-        sets = map_texts(
-            candidates,
-            partial(_shingle_sets, shingle=shingle),
-            "doc_id bigint, n_copies bigint, shingles binary",
+        self.seats = self._deal(crowds.join(labelled.select("doc_id", "room"), "doc_id"))
+
+    def compare(self, seats: DataFrame, leaves: DataFrame) -> DataFrame:
+        """Compare the blocks that share a node, unless they have the same nonempty ``camp``.
+
+        Returns ``doc_id``, a ``root`` that its links lead to, and ``n_links``. A pair of documents
+        lies in one tile at most, so the numbers of a document add up.
+        """
+        wanted = self._scratch.store(self._tiles(seats, leaves), "tiles")
+        tiles = spread_join(wanted, self._blocks(seats), "block", "tile")
+        similarity = Fraction(self._likeness.similarity).limit_denominator(10_000)
+        found = map_batches(
+            tiles.repartition("tile").sortWithinPartitions("tile"),
+            partial(_verify, similarity=similarity),
+            _FOUND_SCHEMA,
         )
-        tiles = _seat_in_tiles(leaves, blocks, scratch).join(sets, "doc_id")
-        # Tiles differ a hundredfold in size, so they are dealt by sampled ranges.
-        even_tasks = tiles.repartitionByRange(F.xxhash64("tile"))
-        links = map_batches(
-            even_tasks.sortWithinPartitions("tile", "doc_id"),
-            partial(_verify, similarity=Fraction(similarity).limit_denominator(10_000)),
-            "doc_id bigint, root bigint, n_links bigint",
+        links = (
+            found.repartition("lot")
+            .select("lot", F.inline("found"))
+            .groupBy("lot", "doc_id", "root")
+            .agg(F.sum("n_links").alias("n_links"))
         )
-        classes = (
-            texts.join(copies, "doc_id", "left")
-            .withColumn("first_id", F.coalesce("first_id", "doc_id"))
-            .join(_classes_of_texts(scratch.store(links, "links"), scratch), "first_id", "left")
-            .selectExpr(
-                "doc_id",
-                "coalesce(class_id, first_id) AS class_id",
-                "coalesce(n_links, 0) + coalesce(n_copies - 1, 0) AS n_links",
-            )
+        return self._scratch.store(links.drop("lot"), "links")
+
+    def undecided(self, seats: DataFrame, stars: DataFrame) -> tuple[DataFrame, DataFrame] | None:
+        """New seats and the leaves of those ``seats`` that share a node with another class.
+
+        A class that fills a block becomes a crowd and a camp, as it needs no comparison with
+        itself. Returns None if every node is of one class.
+        """
+        if seats.isEmpty():
+            return None
+        classed = seats.join(stars.withColumnRenamed("high", "doc_id"), "doc_id", "left")
+        classed = classed.selectExpr("doc_id", "room", "crowd", "coalesce(low, doc_id) AS class_id")
+        leaves = self._scratch.store(self.leaves.join(classed, "doc_id"), "later-leaves")
+        mixed = leaves.groupBy("node").agg(
+            F.expr("min(class_id) < max(class_id) AS mixed"), F.count("*").alias("count")
+        )
+        mixed = self._scratch.store(mixed.where("mixed"), "mixed-nodes")
+        if mixed.isEmpty():
+            return None
+        leaves = spread_join(leaves, mixed.select("node"), "node", "doc_id", sizes=mixed)
+        members = self._scratch.store(leaves.drop("node").distinct(), "undecided")
+        large = self._divided(members, "class_id")
+        camp = "if(parts IS NULL, '', concat('class ', class_id))"
+        camps = members.join(large, "class_id", "left").selectExpr(
+            "doc_id", "room", f"{camp} AS camp", f"coalesce(nullif({camp}, ''), crowd) AS crowd"
+        )
+        return self._deal(camps), leaves.select("node", "doc_id")
+
+    def for_all_copies(self, found: DataFrame) -> DataFrame:
+        """Every ``doc_id``, with what was ``found`` for the ``first_id`` that has its text."""
+        firsts = self._texts.select("doc_id").join(self._copies, "doc_id", "left")
+        firsts = firsts.withColumn("first_id", F.coalesce("first_id", "doc_id"))
+        sizes = self._copies.where("doc_id = first_id").withColumnRenamed("n_copies", "count")
+        joined = spread_join(firsts, found, "first_id", "doc_id", sizes, "left")
+        return joined.withColumn("class_id", F.coalesce("class_id", "first_id"))
+
+    def _divided(self, members: DataFrame, key: str) -> DataFrame:
+        """The values of ``key`` that overfill a block, with the ``parts`` that they need."""
+        parts = F.ceil(F.sum("room") / self._likeness.block_documents).alias("parts")
+        divided = self._scratch.store(members.groupBy(key).agg(parts).where("parts > 1"), "divided")
+        return broadcast_within(divided, divided.count())
+
+    def _deal(self, members: DataFrame) -> DataFrame:
+        members = self._scratch.store(members, "members")
+        return (
+            members.join(self._divided(members, "crowd"), "crowd", "left")
+            .withColumn("part", F.expr("pmod(xxhash64(crowd, doc_id), coalesce(parts, 1))"))
+            .withColumn("block", F.concat_ws(":", "crowd", "part"))
+            .drop("parts")
         )
-        return stored(classes, "classes")
-
-
-def _deal_into_blocks(
-    leaves: DataFrame, labelled: DataFrame, size: int, scratch: Scratch
-) -> DataFrame:
-    """Give each candidate a ``block``, mostly the same as the documents that it meets.
-
-    Documents with the same least hub belong together, and are divided if they are many.
-    """
-    hubs = (
-        leaves.groupBy("doc_id")
-        .agg(F.min("hub").alias("hub"))
-        .join(labelled, "doc_id")
-        .selectExpr("doc_id", "hub", f"ceil(n_shingles / {USUAL_SHINGLES}) AS room")
-    )
-    hubs = scratch.store(hubs, "hubs")
-    parts = hubs.groupBy("hub").agg(F.ceil(F.sum("room") / size).alias("parts"))
-    divided = scratch.store(parts.where("parts > 1"), "divided")
-    blocks = hubs.join(broadcast_within(divided, divided.count()), "hub", "left").selectExpr(
-        "doc_id", "concat(hub, ':', pmod(xxhash64(doc_id), coalesce(parts, 1))) AS block"
-    )
-    return scratch.store(blocks, "blocks")
-
 
-def _seat_in_tiles(leaves: DataFrame, blocks: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each ``tile`` with the documents that share a node with its other ``side``.
+    def _tiles(self, seats: DataFrame, leaves: DataFrame) -> DataFrame:
+        """Each ``block`` of each ``tile``, and the ``lot`` in which its results are added up.
 
-    The side is 0 in the tile of a block with itself.
-    """
-    parties = (
-        leaves.join(blocks, "doc_id")
-        .groupBy("node", "block")
-        .agg(F.collect_set("doc_id").alias("members"))
-    )
-    parties = scratch.store(parties, "parties")
-    return (
-        parties.join(parties.selectExpr("node", "block AS other"), "node")
-        .where("block != other OR size(members) > 1")
-        .groupBy("block", "other")
-        .agg(F.expr("array_distinct(flatten(collect_list(members))) AS members"))
-        .selectExpr(
-            "concat(least(block, other), ' ', greatest(block, other)) AS tile",
-            "int(block > other) - int(block < other) AS side",
-            "explode(members) AS doc_id",
+        Nodes pair rosters of blocks, and the pairs are spread before they are written out.
+        """
+        rosters = (
+            leaves.join(seats, "doc_id")
+            .groupBy("node", "camp", F.expr(f"part DIV {ROSTER_BLOCKS} AS roster"))
+            .agg(F.sort_array(F.collect_set("block")).alias("blocks"))
+        )
+        rosters = self._scratch.store(rosters, "rosters")
+        others = rosters.toDF("node", "other_camp", "other_roster", "others")
+        return (
+            rosters.join(others.select("node", "other_camp").distinct(), "node")
+            .where("camp = '' OR camp != other_camp")
+            .join(others, ["node", "other_camp"])
+            .select("blocks", "others", "other_roster")
+            .distinct()
+            .withColumn("block", F.explode("blocks"))
+            .withColumn("other", F.explode("others"))
+            .selectExpr(
+                "block",
+                "concat(least(block, other), '/', greatest(block, other)) AS tile",
+                "concat(block, '/', other_roster) AS lot",
+            )
+            .distinct()
         )
-    )
 
+    def _blocks(self, seats: DataFrame) -> DataFrame:
+        """Each ``block`` with its documents ``packed`` into one value."""
+        copies = self._copies.select("doc_id", "n_copies")
+        members = seats.select("doc_id", "block").join(copies, "doc_id", "left").fillna(1)
+        texts = self._texts.join(members, "doc_id").repartition("block")
+        pack = partial(_pack, shingle=self._likeness.shingle)
+        ordered = texts.sortWithinPartitions("block", "doc_id")
+        return map_batches(ordered, pack, "block string, packed binary")
 
-def _classes_of_texts(links: DataFrame, scratch: Scratch) -> DataFrame:
-    """The class and links of every text that is linked to a different one, by its ``first_id``."""
-    stars = components(links.selectExpr("doc_id AS high", "root AS low"), scratch)
-    classes = (
-        links.groupBy("doc_id")
-        .agg(F.sum("n_links").alias("n_links"))
-        .join(stars.selectExpr("high AS doc_id", "low AS class_id"), "doc_id", "left")
-    )
-    return scratch.store(classes.withColumnRenamed("doc_id", "first_id"), "classes")
+
+def _edges(links: DataFrame) -> DataFrame:
+    return links.selectExpr("doc_id AS high", "root AS low")
 
 
 def _shingles(texts: pa.Array, size: int) -> Ragged:
+    """The hash of every shingle. Zeros fill a short text up to one."""
     words = split_words(pc.ascii_lower(texts)).hashes()
-    widths = np.minimum(words.lengths, size)
-    counts = np.where(widths > 0, words.lengths - widths + 1, 0)
-    starts = ranges(words.starts, counts)
-    hashes = span_hashes(words.values, starts, starts + np.repeat(widths, counts))
-    return Ragged.from_lengths(hashes, counts)
+    lacking = np.where(words.lengths > 0, np.maximum(size - words.lengths, 0), 0)
+    filled = np.insert(words.values, np.repeat(words.ends, lacking), 0)
+    starts = Ragged.from_lengths(filled, words.lengths + lacking).windows(size)
+    return Ragged(run_hashes(filled, size)[starts.values], starts.offsets)
 
 
-def _label(batch: pa.RecordBatch, shingle: int, forest: Forest) -> pa.RecordBatch:
-    shingles = _shingles(batch["text"], shingle)
+def _label(batch: pa.RecordBatch, likeness: Likeness) -> pa.RecordBatch:
+    shingles = _shingles(batch["text"], likeness.shingle)
     sets = Ragged(shingles.values, np.unique(shingles.offsets))
     return pa.record_batch(
         {
             "doc_id": batch["doc_id"].filter(shingles.lengths > 0),
-            "n_shingles": sets.lengths,
-            "labels": forest.labels(sets),
+            "room": -(-sets.lengths // USUAL_SHINGLES),
+            "labels": likeness.forest.labels(sets),
         }
     )
 
 
-def _shingle_sets(batch: pa.RecordBatch, shingle: int) -> pa.RecordBatch:
-    shingles = _shingles(batch["text"], shingle)
-    ordered = (np.sort(shingles.values[start:end]) for start, end in pairwise(shingles.offsets))
-    sets = [hashes[np.append(True, hashes[1:] != hashes[:-1])].tobytes() for hashes in ordered]
-    return batch.select(["doc_id", "n_copies"]).append_column("shingles", pa.array(sets))
+def _runs_of(keys: pa.Array) -> list[slice]:
+    """The rows of each key, where equal keys stand together."""
+    return [slice(*bounds) for bounds in pairwise(offsets_of(np.bincount(codes_of(keys))).tolist())]
+
+
+def _pack(batches: Batches, shingle: int) -> Iterator[pa.RecordBatch]:
+    for batch in whole_groups(batches, "block"):
+        doc_ids, n_copies = batch["doc_id"].to_numpy(), batch["n_copies"].to_numpy()
+        blocks, packed = _runs_of(batch["block"]), []
+        for rows in blocks:
+            sets = _distinct(_shingles(batch["text"][rows], shingle))
+            packed.append(Block.of(doc_ids[rows], n_copies[rows], sets).to_bytes())
+        names = batch["block"].take([rows.start for rows in blocks])
+        yield pa.record_batch({"block": names, "packed": packed})
+
+
+def _distinct(shingles: Ragged) -> Ragged:
+    ordered = map(np.sort, np.split(shingles.values.view(np.int64), shingles.starts[1:]))
+    sets = [hashes[np.append(True, hashes[1:] != hashes[:-1])] for hashes in ordered]
+    return Ragged.from_lengths(np.concatenate(sets), list(map(len, sets)))
 
 
 def _verify(batches: Batches, similarity: Fraction) -> Iterator[pa.RecordBatch]:
-    """For each linked document of each tile, its links and the least id they reach there."""
+    """For each block of each tile, its linked documents with their roots and numbers of links."""
     for batch in whole_groups(batches, "tile"):
-        doc_ids, sides, n_copies = (batch[c].to_numpy() for c in ("doc_id", "side", "n_copies"))
-        roots, n_links = doc_ids.copy(), np.zeros(len(batch), np.int64)
-        for start, end in pairwise(offsets_of(np.bincount(codes_of(batch["tile"])))):
-            tile = slice(start, end)
-            linked = _similar(Ragged.from_binary(batch["shingles"][tile], np.uint64), similarity)
-            linked &= sides[tile, None] == -sides[tile]
-            np.fill_diagonal(linked, False)
-            n_links[tile], roots[tile] = linked @ n_copies[tile], doc_ids[tile][_roots(linked)]
-        found = pa.record_batch({"doc_id": doc_ids, "root": roots, "n_links": n_links})
-        yield found.filter(pa.array(n_links > 0))
-
-
-def _similar(sets: Ragged, similarity: Fraction) -> np.ndarray:
-    """Which sets are similar. Only shingles that two of them hold need a column."""
-    codes = codes_of(pa.array(sets.values))
-    shared = np.bincount(codes) > 1
-    counted = shared[codes]
-    rows, columns = sets.owners()[counted], (np.cumsum(shared) - 1)[codes[counted]]
-    common, n_columns = np.zeros((len(sets), len(sets)), np.int64), shared.sum()
-    for first in range(0, n_columns, _PRODUCT_COLUMNS):
-        holds = np.zeros((len(sets), min(_PRODUCT_COLUMNS, n_columns - first)), np.float32)
-        here = (columns >= first) & (columns < first + _PRODUCT_COLUMNS)
-        holds[rows[here], columns[here] - first] = 1
-        common += (holds @ holds.T).astype(np.int64)
-    union = sets.lengths[:, None] + sets.lengths - common
-    return common * similarity.denominator >= union * similarity.numerator
-
-
-def _roots(linked: np.ndarray) -> np.ndarray:
-    """The first member of each one's component."""
-    roots = np.arange(len(linked))
-    while True:
-        nearest = np.where(linked, roots, roots[:, None]).min(axis=1)
-        if np.array_equal(nearest, roots):
-            return roots
-        roots = nearest[nearest]
+        found = []
+        for rows in _runs_of(batch["tile"]):
+            found += _links(list(map(Block.from_bytes, batch["packed"][rows].tolist())), similarity)
+        owners = np.repeat(np.arange(len(found)), [side.shape[1] for side in found])
+        fields = dict(zip(("doc_id", "root", "n_links"), np.hstack(found), strict=True))
+        yield pa.record_batch({"lot": batch["lot"], "found": nest(owners, len(batch), fields)})
+
+
+def _links(blocks: list[Block], similarity: Fraction) -> Iterator[np.ndarray]:
+    """Per block of a tile, three rows: the ids of its linked documents, their roots, their links.
+
+    A document points to the first of its class in its own block, which is the same in most of the
+    block's tiles. Only that first one points to the least id of the class.
+    """
+    left, right = blocks[0], blocks[-1]
+    part, whole = similarity.as_integer_ratio()
+    linked = left.overlaps(right) * (part + whole) >= part * (left.sizes()[:, None] + right.sizes())
+    if left is right:
+        np.fill_diagonal(linked, False)
+    ids, members = np.unique(np.append(left.doc_ids, right.doc_ids), return_inverse=True)
+    sides, classes = np.split(members, [len(linked)]), DisjointSets(len(ids))
+    classes.unite_where(linked, *sides)
+    for own, links, other in zip(sides, (linked, linked.T), blocks[::-1], strict=False):
+        least = classes.find(own)
+        _, firsts, kinds = np.unique(least, return_index=True, return_inverse=True)
+        roots = own[firsts][kinds]
+        roots[firsts] = least[firsts]
+        n_links = np.einsum("ij,j->i", links, other.n_copies)
+        yield np.stack([ids[own], ids[roots], n_links])[:, n_links > 0]

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from formcast.llm.arrays import Ragged, Spans, codes_of, row_codes
 from formcast.llm.corpus import texts_of
-from formcast.llm.near_duplicates import link_similar
+from formcast.llm.near_duplicates import similar_classes
 from formcast.llm.risk import Guarantee, certify_cutoffs
 from formcast.llm.scratch import Scratch, stored
 from formcast.llm.tasks import map_texts
@@ -90,11 +90,6 @@ class Screening:
     usual: Mapping[str, tuple[float, float]]
     blocked_terms: DataFrame
 
-    @property
-    def blocklist(self) -> list[str]:
-        """All of ``blocked_terms``, fetched as a sorted list."""
-        return sorted(row.term for row in self.blocked_terms.collect())
-
 
 def screen_documents(
     docs: DataFrame,
@@ -112,8 +107,9 @@ def screen_documents(
     A null or empty text has no words and fails the base rule. A null ``stratum`` is pooled. A
     severity equal to the cutoff is kept. Of repeated labels the worst counts, a null ``toxic`` is
     0, and a null ``quality`` is no label. Without enough labels, only the base rule rejects.
-    Rows without an id are left out, documents that share one count once, other columns are
-    ignored, and an empty table gives no verdicts.
+    A very long text is counted whole, in about 30 times its size of memory. Rows without an id are
+    left out, documents that share one count once, other columns are ignored, and an empty table
+    gives no verdicts.
     """
     texts = texts_of(docs, f"string({stratum}) AS stratum")
     labels = _one_label_each(labels)
@@ -158,7 +154,9 @@ def _telling_words(labelled: DataFrame) -> DataFrame:
     """
     with Scratch(labelled.sparkSession, "telling-words") as scratch:
         labelled = scratch.store(labelled.select("doc_id", "text", "toxic"), "labelled")
-        copies = link_similar(labelled).where("n_links > 0").select("doc_id", "class_id")
+        later = similar_classes(labelled).where("doc_id != class_id")
+        firsts = later.selectExpr("class_id AS doc_id", "class_id").distinct()
+        copies = scratch.store(later.union(firsts), "copies")
         uses = map_texts(
             labelled.join(broadcast_within(copies, copies.count()), "doc_id", "left"),
             _count_uses,

@@ -52,8 +52,9 @@ def score_documents(
     those words and ends: the text's own, those of them seen in training, and all in training.
 
     A null or empty text is scored by its end alone, and a null ``held_out`` is false. Without
-    training documents every byte is equally likely. Rows without an id are left out, rows that
-    share one count once, other columns are ignored, and an empty table gives no rows.
+    training documents every byte is equally likely. A very long text is scored whole, in about 35
+    times its size of memory beside its block. Rows without an id are left out, rows that share one
+    count once, other columns are ignored, and an empty table gives no rows.
     """
     spark = docs.sparkSession
     ship_library(spark)

@@ -3,7 +3,7 @@
 Each takes the documents that the step before kept, and the folder with ``labels`` and
 ``benchmark``. All but the last return the columns of ``documents`` and drop any others. Rows
 without an id go, rows that share one become one, and an empty table stays empty. Nulls in the
-other columns are handed on as they are.
+other columns are handed on as they are. No stage shortens or skips a text for being long.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formcast.llm.contamination import find_contamination
 from formcast.llm.corpus import DOCUMENT_COLUMNS, one_row_per_id, read_table
-from formcast.llm.near_duplicates import link_similar
+from formcast.llm.near_duplicates import similar_classes
 from formcast.llm.packing import pack_documents
 from formcast.llm.quality import screen_documents
 from formcast.llm.queries import END_ID, PACKING_TOKENIZER
 from formcast.llm.repeated_passages import remove_repeated_passages
-from formcast.llm.scratch import stored
+from formcast.llm.scratch import Scratch, stored
 from formcast.llm.tokenizing import vocabulary_path
 from formcast.operators.frames import broadcast_within
 
@@ -25,20 +25,27 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, which includes null and empty texts."""
+    """Drop what the quality rules reject, which includes null and empty texts.
+
+    A very long text is judged whole, in about 30 times its size of memory.
+    """
     verdicts = screen_documents(docs, read_table(spark, sf_dir, "labels")).verdicts
     return _without(docs, verdicts.where("NOT kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each class. Null and empty texts are copies of each other."""
-    return _without(docs, link_similar(docs).where("doc_id != class_id"))
+    """Keep the smallest id of each class. Null and empty texts are copies of each other.
+
+    A very long text is compared whole, in about 20 times its size of memory.
+    """
+    return _without(docs, similar_classes(docs).where("doc_id != class_id"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the later copies of passages, and drop a document that thereby loses all its words.
 
-    ``n_chars`` is counted anew for a changed text. A null text becomes empty.
+    ``n_chars`` is counted anew for a changed text. A null text becomes empty. A very long text is
+    searched whole, in about 25 times its size of memory.
     """
     cut = remove_repeated_passages(docs, carried=("lang", "source", "n_chars"))
     return cut.where("n_removed = 0 OR n_removed < n_words").selectExpr(
@@ -47,23 +54,34 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents with a twentieth or more of their words in benchmark passages."""
+    """Drop documents with a twentieth or more of their words in benchmark passages.
+
+    Null and empty texts stay. A very long text is scanned whole, in about 20 times its size.
+    """
     found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
     return _without(docs, found.where("contaminated"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece, with its ids and its place. A null text is its end id alone."""
+    """One row per piece, with its ids and its place. A null text is its end id alone.
+
+    A very long text is encoded whole in one task, and fills as many sequences as it needs.
+    """
     tokenizer = vocabulary_path(PACKING_TOKENIZER)
     return pack_documents(docs, tokenizer, END_ID, ["ids", "crc32(ids) AS ids_crc32"])
 
 
 def run_stages(spark: SparkSession, stages: Sequence[tuple[str, Stage]], sf_dir: str) -> DataFrame:
-    """Pass ``documents`` through named stages, each stored as Parquet and read by the next."""
+    """Pass ``documents`` through named stages, each stored as Parquet and read by the next.
+
+    A stage's table is removed as soon as the next is stored. Only the last one stays.
+    """
+    *earlier, (last_name, last_stage) = stages
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in stages:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    with Scratch(spark, "stages") as scratch:
+        for name, stage in earlier:
+            docs = scratch.replace_all(stage(spark, docs, sf_dir), name)
+        return stored(last_stage(spark, docs, sf_dir), last_name)
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:

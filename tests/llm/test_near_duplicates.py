@@ -4,16 +4,19 @@ from itertools import combinations, pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from formcast.llm import queries
+from formcast.llm import near_duplicates, queries
 from formcast.llm.arrays import Ragged
 from formcast.llm.corpus import read_table
 from formcast.llm.groups import components
 from formcast.llm.lsh_forest import Forest
-from formcast.llm.near_duplicates import link_similar
+from formcast.llm.near_duplicates import Likeness, link_similar, similar_classes
 from formcast.llm.scratch import Scratch
+from formcast.llm.shingle_blocks import Block
 from tests.helpers import frame
-from tests.llm.samples import by_id, documents, edited, prose
+from tests.llm.samples import by_id, documents, edited, mirrored_patterns, prose
 
 
 def plain_join(texts):
@@ -31,8 +34,36 @@ def plain_join(texts):
     return {doc_id: (doc_id, min(classes[doc_id]), links[doc_id]) for doc_id in texts}
 
 
+def classes_of(links):
+    return {doc_id: row[:2] for doc_id, row in links.items()}
+
+
 def test_links_and_classes_match_comparing_all_pairs(docs, texts):
-    assert by_id(link_similar(docs)) == plain_join(texts)
+    expected = plain_join(texts)
+    assert by_id(link_similar(docs)) == expected
+    assert by_id(similar_classes(docs)) == classes_of(expected)
+
+
+SETS = st.lists(st.sets(st.integers(-4, 4), min_size=1), min_size=1, max_size=6)
+
+
+@settings(deadline=None)
+@given(SETS, SETS)
+def test_packed_blocks_give_exact_sizes_and_overlaps(some, others):
+    def packed(sets):
+        shingles = Ragged.from_lengths(np.concatenate([*map(list, sets)]), [*map(len, sets)])
+        return Block.from_bytes(Block.of(*[np.arange(len(sets))] * 2, shingles).to_bytes())
+
+    block = packed(some)
+    assert block.sizes().tolist() == list(map(len, some))
+    assert block.overlaps(packed(others)).tolist() == [[len(a & b) for b in others] for a in some]
+    assert not np.triu(block.overlaps(block) - block.overlaps(packed(some)), 1).any()
+
+
+@pytest.mark.parametrize(("gap", "shingle"), [("", 5), (" ", 1024)])
+def test_texts_written_to_collide_are_not_linked(spark, gap, shingle):
+    docs = documents(spark, dict(enumerate(mirrored_patterns(gap))))
+    assert by_id(link_similar(docs, Likeness(shingle=shingle))) == {0: (0, 0, 0), 1: (1, 1, 0)}
 
 
 def test_a_crowd_over_many_blocks_a_chain_and_a_tie(spark):
@@ -42,11 +73,38 @@ def test_a_crowd_over_many_blocks_a_chain_and_a_tie(spark):
     texts += [" ".join(chain.split()[start : start + 100]) for start in range(0, 400, 8)]
     texts += [" ".join(tie.split()[:size]) for size in (14, 12, 10)]
     texts = dict(zip(generator.sample(range(999), len(texts)), texts, strict=True))
-    found = by_id(link_similar(documents(spark, texts), block_documents=16))
+    found = by_id(link_similar(documents(spark, texts), Likeness(block_documents=16)))
     assert found == plain_join(texts)
     assert [found[doc_id].n_links for doc_id in list(texts)[-3:]] == [1, 1, 0]
 
 
+def test_links_that_the_first_blocks_miss_are_found_among_the_undecided(spark):
+    generator = random.Random(2)
+    template = prose(generator, 200).replace("\n", " ")
+    variants = [template] * 30 + [edited(generator, template, 4) for _ in range(60)]
+    texts = [edited(generator, variant, 1) for variant in variants for _ in range(3)]
+    texts = dict(zip(generator.sample(range(999), len(texts)), texts, strict=True))
+    found = similar_classes(documents(spark, texts), Likeness(block_documents=8))
+    assert by_id(found) == classes_of(plain_join(texts))
+
+
+def test_twice_the_near_copies_take_twice_the_tiles(spark, monkeypatch):
+    tiles_of, n_rows = near_duplicates._Join._tiles, []
+
+    def counted(*arguments):
+        n_rows.append((tiles := tiles_of(*arguments)).count())
+        return tiles
+
+    monkeypatch.setattr(near_duplicates._Join, "_tiles", counted)
+    generator = random.Random(3)
+    template = prose(generator, 200)
+    for size in (1000, 2000):
+        docs = documents(spark, {n: f"{edited(generator, template, 1)} {n}" for n in range(size)})
+        classes = similar_classes(docs, Likeness(block_documents=16))
+        assert classes.groupBy("class_id").count().collect() == [(0, size)]
+    assert n_rows == pytest.approx([2 * 1000 / 16, 2 * 2000 / 16], rel=0.1)
+
+
 def test_prefixes_shorten_to_the_target_recall_and_further_in_small_nodes(spark):
     hashes = np.random.default_rng(0).integers(0, 2**64, (1500, 50), np.uint64)
     sets = Ragged.from_matrix(np.stack([hashes[:, :45], hashes[:, 5:]], axis=1).reshape(-1, 45))

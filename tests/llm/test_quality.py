@@ -8,7 +8,7 @@ from formcast.llm import quality, queries
 from formcast.llm.corpus import read_table
 from formcast.llm.quality import screen_documents
 from formcast.llm.risk import Guarantee, binomial_upper_bound, certify_cutoffs
-from tests.helpers import frame
+from tests.helpers import column, frame
 from tests.llm.samples import by_id, documents, edited, prose, words_of
 
 LABELS = "doc_id bigint, quality int, toxic int"
@@ -47,7 +47,7 @@ def test_junk_and_toxic_text_go_even_where_unlabelled(spark):
     labels = [(i, int(i % 10 not in (1, 2)), 1 if i % 10 == 3 else None) for i in range(500)]
     odd_labels = [labels[0], (None, 0, 1), (600, None, 1), (9999, 0, 0)]
     screening = screen_documents(documents(spark, texts), frame(spark, LABELS, labels + odd_labels))
-    assert screening.blocklist == ["grolk"]
+    assert column(screening.blocked_terms, "term", "term") == ["grolk"]
     verdicts = by_id(screening.verdicts)
     assert {i for i, row in verdicts.items() if not row.kept} == {
         i for i in texts if i % 10 in spoilers
@@ -72,7 +72,7 @@ def test_copies_of_a_long_toxic_text_count_once(spark, n_edits):
     texts |= {i: edited(generator, rant, n_edits) for i in range(600, 900)}
     labels = [(i, 1, int(i % 10 in insults or i >= 600)) for i in range(100, 900)]
     screening = screen_documents(documents(spark, texts), frame(spark, LABELS, labels))
-    assert screening.blocklist == ["grolk", "snarb"]
+    assert column(screening.blocked_terms, "term", "term") == ["grolk", "snarb"]
     verdicts = by_id(screening.verdicts)
     assert [verdicts[i].kept for i in range(600)] == [i % 10 not in insults for i in range(600)]
 
@@ -85,7 +85,7 @@ def test_every_telling_word_is_blocked_whether_shipped_or_joined(spark, monkeypa
     texts |= {40: "Grolk999, or grolk999 and grolk7!", 41: "kind words", 42: None, 43: ""}
     tables = documents(spark, texts), frame(spark, LABELS, [(i, 1, 1) for i in range(40)])
     screening = screen_documents(*tables)
-    assert screening.blocklist == sorted(insults)
+    assert column(screening.blocked_terms, "term", "term") == sorted(insults)
     verdicts = by_id(screening.verdicts)
     assert [verdicts[i].n_blocked_words for i in texts] == [2500] * 40 + [3, 0, 0, 0]
     monkeypatch.setattr(quality, "MAX_SHIPPED_BYTES", 100)
