@@ -31,7 +31,7 @@ from formcast.llm.tasks import Batches, map_batches, map_texts, whole_groups
 # A window holds its anchor and this many more bytes. More means fewer anchors but longer pieces.
 CONTEXT_BYTES = 63
 # Every pass rewrites all rows so far, so a piece costs the square of its length to sort.
-SORTED_CONTEXT_BYTES = 31
+SORTED_CONTEXT_BYTES = 15
 COLLECTION_PIECES = 1 << 14
 
 # Stands for the anchor in a piece. UTF-8 never has this byte. Three 7-bit digits name the anchor.
