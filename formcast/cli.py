@@ -142,8 +142,9 @@ def _ensemble(run: Run, options: argparse.Namespace) -> DataFrame:
     """Forecast the test games by differently seeded boosted models, with their disagreement."""
     data, models = run.model_data(), run.folders.models
     features = reduced_features(run.spark, run.folders.processed) or data.features
+    sampled, _ = run.training.families
     return uncertainty.train_seed_ensemble(
-        data, features, f"{models}/ensemble", members=options.members, fits_dir=fits_folder(models)
+        data, features, f"{models}/ensemble", sampled, options.members, fits_folder(models)
     )
 
 
