@@ -107,7 +107,7 @@ def screen_documents(
     A null or empty text has no words and fails the base rule. A null ``stratum`` is pooled. A
     severity equal to the cutoff is kept. Of repeated labels the worst counts, a null ``toxic`` is
     0, and a null ``quality`` is no label. Without enough labels, only the base rule rejects.
-    A very long text is counted whole, in about 30 times its size of memory. Rows without an id are
+    A very long text is counted whole, in about 50 times its size of memory. Rows without an id are
     left out, documents that share one count once, other columns are ignored, and an empty table
     gives no verdicts.
     """

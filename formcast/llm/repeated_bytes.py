@@ -7,7 +7,8 @@ a short name stands in for its bytes, and the pieces need few passes.
 
 The common prefixes of that transform decide every removal. Each distinct piece enters it once, or
 twice if it has copies, and the outcome is handed to all its places. An anchor with more distinct
-pieces than one transform takes is lengthened until they fit.
+pieces than one transform takes is lengthened until they fit. Each task lengthens all its anchors in
+the same way, so that of 200 bytes the name stands for 185.
 """
 
 from collections.abc import Iterator
@@ -57,7 +58,7 @@ def remove_repeated_bytes(
     the ``kept`` bytes, in which a cut may have parted a character.
 
     A null, empty or short text loses nothing, even if it has copies. A very long text is read
-    whole, in about 60 times its size of memory. Rows without an id are left out, rows that share
+    whole, in about 45 times its size of memory. Rows without an id are left out, rows that share
     one are a single document and no repeat, other columns are ignored, and an empty table gives
     no rows.
     """

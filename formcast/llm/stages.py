@@ -27,7 +27,7 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, which includes null and empty texts.
 
-    A very long text is judged whole, in about 30 times its size of memory.
+    A very long text is judged whole, in about 50 times its size of memory.
     """
     verdicts = screen_documents(docs, read_table(spark, sf_dir, "labels")).verdicts
     return _without(docs, verdicts.where("NOT kept"))
