@@ -63,11 +63,10 @@ def score_documents(
     n_bytes, n_ends = texts.selectExpr("sum(octet_length(text) + 8)", "count_if(!held_out)").first()
     n_blocks = max(math.ceil((n_bytes or 0) / block_bytes), spark.sparkContext.defaultParallelism)
     blocks = texts.withColumn("block", F.expr(f"int(pmod(xxhash64(doc_id), {n_blocks}))"))
-    n_tasks = min(n_blocks, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def by_block(rows: DataFrame) -> GroupedData:
-        """Blocks are dealt out in turn. By their hashes, some tasks would get several."""
-        return rows.repartitionById(n_tasks, "block").groupBy("block")
+        """Each block has a task of its own. By their hashes, some tasks would get several."""
+        return rows.repartitionById(n_blocks, "block").groupBy("block")
 
     with Scratch(spark, "scoring") as scratch:
         needs = by_block(blocks).applyInArrow(
