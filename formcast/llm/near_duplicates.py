@@ -233,9 +233,14 @@ class _Join:
         )
 
     def _blocks(self, seats: DataFrame) -> DataFrame:
-        """Each ``block`` with its documents ``packed`` into one value."""
+        """Each ``block`` with its documents ``packed`` into one value.
+
+        While the members are few enough to broadcast, the other texts never leave their scan.
+        """
         copies = self._copies.select("doc_id", "n_copies")
         members = seats.select("doc_id", "block").join(copies, "doc_id", "left").fillna(1)
+        members = self._scratch.store(members, "seated")
+        members = broadcast_within(members, members.count())
         texts = self._texts.join(members, "doc_id").repartition("block")
         pack = partial(_pack, shingle=self._likeness.shingle)
         ordered = texts.sortWithinPartitions("block", "doc_id")

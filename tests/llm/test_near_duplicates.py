@@ -15,6 +15,8 @@ from formcast.llm.lsh_forest import Forest
 from formcast.llm.near_duplicates import Likeness, link_similar, similar_classes
 from formcast.llm.scratch import Scratch
 from formcast.llm.shingle_blocks import Block
+from formcast.operators import frames
+from formcast.session import session_settings
 from tests.helpers import frame
 from tests.llm.samples import by_id, documents, edited, mirrored_patterns, prose
 
@@ -105,6 +107,24 @@ def test_twice_the_near_copies_take_twice_the_tiles(spark, monkeypatch):
     assert n_rows == pytest.approx([2 * 1000 / 16, 2 * 2000 / 16], rel=0.1)
 
 
+@pytest.mark.parametrize(("row_bound", "broadcast"), [(2, True), (1, False)])
+def test_candidates_are_broadcast_only_within_the_bound(spark, monkeypatch, row_bound, broadcast):
+    blocks_of, plans = near_duplicates._Join._blocks, []
+
+    def noted(*arguments):
+        plans.append((blocks := blocks_of(*arguments))._jdf.queryExecution().sparkPlan().toString())
+        return blocks
+
+    monkeypatch.setattr(near_duplicates._Join, "_blocks", noted)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", row_bound)
+    generator = random.Random(4)
+    text = prose(generator, 200)
+    texts = {1: text, 2: f"{text} more", 3: prose(generator, 200), 4: text}
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert by_id(link_similar(documents(spark, texts))) == plain_join(texts)
+    assert ["BroadcastHashJoin" in plan for plan in plans] == [broadcast]
+
+
 def test_prefixes_shorten_to_the_target_recall_and_further_in_small_nodes(spark):
     hashes = np.random.default_rng(0).integers(0, 2**64, (1500, 50), np.uint64)
     sets = Ragged.from_matrix(np.stack([hashes[:, :45], hashes[:, 5:]], axis=1).reshape(-1, 45))
