@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 import formcast
 from formcast.models.boosting import FAMILIES
 from formcast.plans import (
+    ageing,
     collection,
     explanations,
     exploration,
@@ -162,6 +163,19 @@ def _explain(run: Run, options: argparse.Namespace) -> DataFrame:
     return explanations.feature_reliance(contributions).orderBy("rank", "target")
 
 
+def _drift(run: Run, options: argparse.Namespace) -> DataFrame:
+    """Measure how far each feature has moved since the training games, the furthest first."""
+    path = f"{run.folders.results}/feature_drift"
+    shifts = ageing.feature_drift(run.model_data(), path, options.split)
+    return shifts.orderBy("psi", ascending=False)
+
+
+def _recency(run: Run, options: argparse.Namespace) -> DataFrame:
+    """Compare ridge models in which older games count for less, and save each target's best."""
+    folder = f"{run.folders.models}/recency"
+    return ageing.compare_recency_weights(run.model_data(), folder, options.half_lives)
+
+
 def _stream(run: Run, options: argparse.Namespace) -> DataFrame:
     """Keep a table current from the files that arrive in the raw tables' folders."""
 
@@ -238,6 +252,9 @@ def build_parser() -> argparse.ArgumentParser:
     add("ensemble", _ensemble).add_argument("--members", type=int, default=uncertainty.MEMBERS)
     add("intervals", _intervals).add_argument("--level", type=float, default=0.95)
     add("explain", _explain)
+    add("drift", _drift).add_argument("--split", choices=("val", "test"), default="test")
+    recency = add("recency", _recency)
+    recency.add_argument("--half-lives", nargs="+", type=float, default=ageing.HALF_LIVES)
     stream = add("stream", _stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")

@@ -7,7 +7,7 @@ tasks' results, and only a few columns-by-columns matrices leave the cluster.
 
 import sys
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ class Moments:
     """Size, means and extremes of some columns, and the sums of their centred products."""
 
     columns: tuple[str, ...]
-    n: int
+    n: float
     mean: np.ndarray
     low: np.ndarray
     high: np.ndarray
@@ -52,6 +52,10 @@ class Moments:
             self.products + other.products + np.outer(shift, shift) * (self.n * other.n / n),
         )
 
+    def times(self, weight: float) -> "Moments":
+        """The moments if every row counted ``weight`` times, which need not be a whole number."""
+        return replace(self, n=self.n * weight, products=self.products * weight)
+
     def places(self, names: Iterable[str]) -> np.ndarray:
         """The indices of the named columns."""
         return np.array([self.columns.index(name) for name in names], dtype=int)

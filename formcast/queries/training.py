@@ -10,6 +10,7 @@ from formcast.models.boosting import CAPPED, SAMPLED, Family
 from formcast.models.data import ModelData, NoTrainingGames
 from formcast.operators.frames import from_records
 from formcast.plans import (
+    ageing,
     evaluation,
     explanations,
     feature_groups,
@@ -127,6 +128,17 @@ def compare_feature_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_groups.compare_feature_groups(data, logs, team_games, path)
 
 
+def compare_recency_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each target's ridge error when older games count for less, at five rates of forgetting."""
+    data, folder = _for_many_scans(spark, data_dir), scratch_folder(spark, "recency")
+    return ageing.compare_recency_weights(data, folder)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature's distribution has moved between the training and the test games."""
+    return ageing.feature_drift(_for_one_scan(spark, data_dir), scratch_folder(spark, "drift"))
+
+
 def train_player_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test games as forecast by the 100 busiest players' own models, or by a shared one."""
     data, logs = _for_many_scans(spark, data_dir), load(spark, data_dir, GAME_LOGS)
