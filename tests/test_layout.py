@@ -3,6 +3,7 @@
 import json
 import subprocess
 import sys
+import threading
 import uuid
 from pathlib import Path
 
@@ -10,12 +11,13 @@ import pytest
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
-from formcast.models.boosting import Boosting, TreeTrainer
+from formcast.models import boosting
+from formcast.models.boosting import Boosting, Fit, TreeTrainer
 from formcast.models.clustering import assign_clusters
 from formcast.models.layout import MAX_TASK_ROWS, PARTITIONS_SETTING, fixed_layout, partitions_for
 from formcast.models.scoring import score
 from formcast.models.store import load_model, save_model
-from formcast.session import session_settings
+from formcast.session import session_settings, storage_bytes
 from tests.helpers import column
 from tests.planted import FEATURES, numbered_games
 
@@ -55,6 +57,22 @@ def test_boosting_runs_in_more_tasks_on_more_games_and_saves_them(spark, tmp_pat
     assert load_model(spark, str(tmp_path)).partitions == tasks
 
 
+@pytest.mark.parametrize(("memory", "most"), [(0, 1), (100_000, 2), (10**9, 5)])
+def test_only_the_fits_that_memory_holds_run_together(spark, monkeypatch, memory, most):
+    threads = set()
+
+    def noted(*_):
+        threads.add(threading.get_ident())
+        threading.Event().wait(0.5)
+
+    assert storage_bytes(spark) > 10**8
+    trainer = TreeTrainer(numbered_games(spark, 100), FEATURES)
+    monkeypatch.setattr("formcast.models.layout.storage_bytes", lambda _: memory)
+    monkeypatch.setattr(boosting, "_boost", noted)
+    assert len(trainer.fit_all({n: Fit("pts", Boosting(1, 1, 0.1, seed=n)) for n in range(5)})) == 5
+    assert len(threads) == most
+
+
 def test_clustering_takes_the_same_layout(spark, monkeypatch):
     fit, partitions = KMeans.fit, []
 
