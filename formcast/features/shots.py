@@ -16,12 +16,12 @@ from formcast.sources.tables import game_date
 # The expected points of an attempt from each zone.
 ZONE_VALUES = {"restricted_area": 1.3, "paint": 1.0, "midrange": 0.8, "three_pt": 1.1}
 
-_COUNTED = {"fga": "shot_attempted_flag", "fgm": "shot_made_flag"}
+COUNTED = {"fga": "shot_attempted_flag", "fgm": "shot_made_flag"}
 
 # Attempts and makes per zone, as aggregates over shots that have been given a ``zone``.
 ZONE_TOTALS = {
     f"{zone}_{total}": f"sum(IF(zone = {literal(zone)}, coalesce({column}, 0), 0))"
-    for total, column in _COUNTED.items()
+    for total, column in COUNTED.items()
     for zone in ZONES
 }
 
@@ -52,7 +52,7 @@ def _per_dated_game(shots: DataFrame, by: Sequence[str], totals: Mapping[str, st
 
 def zone_totals(shots: DataFrame) -> DataFrame:
     """Attempts and makes per player, game, date and zone that has shots."""
-    totals = {total: f"coalesce(sum({column}), 0)" for total, column in _COUNTED.items()}
+    totals = {total: f"coalesce(sum({column}), 0)" for total, column in COUNTED.items()}
     return _per_dated_game(shots, ["zone"], totals)
 
 

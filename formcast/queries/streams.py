@@ -31,7 +31,8 @@ def stream_player_form(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_game_zone_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts and makes by zone per player and game, from shots that may arrive twice."""
     shots = load_stream(spark, data_dir, SHOTS)
-    return shot_streams.game_zone_totals(shots, scratch_folder(spark, "zones")).catch_up()
+    feed = shot_streams.game_zone_totals(shots, scratch_folder(spark, "zones"))
+    return feed.catch_up().drop("shots")
 
 
 def stream_daily_shot_checks(spark: SparkSession, data_dir: str) -> DataFrame:

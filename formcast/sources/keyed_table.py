@@ -77,6 +77,12 @@ class KeyedTable:
         keep for them. A key that it leaves out is deleted.
         """
         state = self._state()
+        if not state["folders"]:
+            # The first batch is often the whole past. With nothing to match, it is not cached.
+            nothing = self._scan(state["schema"], [])
+            first_rows = resolve(nothing, changes).selectExpr(*nothing.columns)
+            self._commit(first_rows, state["buckets"], untouched={})
+            return
         with persisted(changes):
             sizes = dict(changes.groupBy(F.expr(self._bucket(state["buckets"]))).count().collect())
             if not sizes:
@@ -111,9 +117,6 @@ class KeyedTable:
         """Rewrite the folders that the rows of ``keys`` leave or enter."""
         state = self._state()
         folders, buckets = state["folders"], state["buckets"]
-        if not folders:
-            self._commit(new_rows, buckets, untouched={})
-            return
         with persisted(new_rows):
             labels = old_rows.union(new_rows).selectExpr(self._label(buckets)).distinct()
             touched = {f"{_PART}={label}" for (label,) in labels.collect()}

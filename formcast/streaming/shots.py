@@ -1,19 +1,19 @@
-"""Streams of shots. Spark's state store keeps the totals, and changed rows are merged whole."""
+"""Streams of shots. Each keeps a table of totals, into which changed rows are merged whole."""
 
 from pyspark.sql import DataFrame
 
 from formcast.features.player import GAME_KEY
-from formcast.features.shots import ZONE_TOTALS, with_zone
+from formcast.features.shots import COUNTED, ZONE_TOTALS
+from formcast.functions.basketball import ZONES, map_zone
+from formcast.functions.literals import literal
 from formcast.operators.frames import aggregate, extend, project, union_batches
 from formcast.reports import validation
 from formcast.sources.keyed_table import KeyedTable, Resolver, take_changes
 from formcast.streaming.sink import TableFeed
 
 # Rows that agree in these columns are one shot, delivered again.
-SHOT_IDENTITY = (
-    *GAME_KEY,
-    *("game_event_id", "shot_zone_basic", "shot_attempted_flag", "shot_made_flag"),
-)
+_SHOT = ("game_event_id", "shot_zone_basic", "shot_attempted_flag", "shot_made_flag")
+SHOT_IDENTITY = (*GAME_KEY, *_SHOT)
 
 PARTITIONS = 64
 
@@ -22,12 +22,34 @@ MAX_PROMPT_DELAY_DAYS = 1
 
 
 def game_zone_totals(shots: DataFrame, folder: str) -> TableFeed:
-    """Keep attempts and makes by zone for every player and game, counting each shot once."""
-    distinct = shots.select(*SHOT_IDENTITY).dropDuplicates()
-    totals = aggregate(with_zone(distinct), GAME_KEY, {"n_shots": "count(*)", **ZONE_TOTALS})
+    """Keep attempts and makes by zone for every player and game, counting each shot once.
+
+    The row also holds the game's distinct ``shots``, which are all the state there is. No shot is
+    ever too late, so a state store would have to keep an entry for every shot ever taken.
+    """
     # A game id opens with its kind and season, so a day's shots touch one partition.
     season = f"pmod(hash(left(game_id, 5)), {PARTITIONS})"
-    return _feed(totals, folder, GAME_KEY, season, bucket_by=("game_id",))
+    table = KeyedTable(shots.sparkSession, f"{folder}/table", GAME_KEY, season, ("game_id",))
+    key, shot = (shots.select(*names).schema for names in (GAME_KEY, _SHOT))
+    totals = ", ".join(f"{name} bigint" for name in ("n_shots", *ZONE_TOTALS))
+    table.create_if_absent(f"{key.toDDL()}, {totals}, shots array<{shot.simpleString()}>")
+    return TableFeed(shots.select(*SHOT_IDENTITY), table, f"{folder}/progress", _add_shots)
+
+
+def _add_shots(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    known = stored.selectExpr(*GAME_KEY, "inline(shots)")
+    distinct = {"shots": f"collect_set(struct({', '.join(_SHOT)}))"}
+    flags = ", ".join(f"coalesce(shot.{flag}, 0) AS {total}" for total, flag in COUNTED.items())
+    zoned = f"transform(shots, shot -> struct({map_zone('shot.shot_zone_basic')} AS zone, {flags}))"
+    games = extend(aggregate(known.unionByName(arrived), GAME_KEY, distinct), {"_zoned": zoned})
+    totals = {
+        f"{zone}_{total}": (
+            f"aggregate(_zoned, 0L, (n, s) -> IF(s.zone = {literal(zone)}, n + s.{total}, n))"
+        )
+        for total in COUNTED
+        for zone in ZONES
+    }
+    return project(games, GAME_KEY, {"n_shots": "bigint(size(shots))", **totals, "shots": "shots"})
 
 
 def daily_shot_checks(shots: DataFrame, folder: str) -> TableFeed:

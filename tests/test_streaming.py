@@ -9,7 +9,7 @@ from formcast.sources.keyed_table import KeyedTable
 from formcast.sources.schemas import GAME_LOGS, LOG_UPDATES, SHOTS
 from formcast.sources.tables import load, load_stream
 from formcast.streaming import logs, shots
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import assert_same_rows, run_sql, write_records
 
 PIECES = 3
 
@@ -69,3 +69,16 @@ def test_streamed_updates_leave_the_table_of_one_merge(spark, run_with_a_stop, l
 
     expected = run_sql(sql.statement("upsert_game_logs"), league_dir).drop_columns("outcome")
     assert_same_rows(run_with_a_stop(job, [LOG_UPDATES]).select(expected.column_names), expected)
+
+
+def test_a_shot_delivered_again_counts_once_without_a_state_store(spark, tmp_path):
+    made = {"game_event_id": 1, "shot_zone_basic": "Left Corner 3", "shot_made_flag": 1}
+    other_corner, blank = made | {"shot_zone_basic": "Right Corner 3"}, {"game_event_id": 2}
+    game = {"player_id": 7, "game_id": "g", "shot_attempted_flag": 1}
+    for number, delivery in enumerate([[made, blank, made], [blank, other_corner, made]]):
+        path = f"{SHOTS.path(str(tmp_path))}/{number}.parquet"
+        write_records(path, SHOTS, (game | shot for shot in delivery))
+        arriving = load_stream(spark, str(tmp_path), SHOTS)
+        (row,) = shots.game_zone_totals(arriving, f"{tmp_path}/output").catch_up().collect()
+    assert (row.n_shots, row.three_pt_fgm, row.other_fga, row.other_fgm) == (3, 2, 1, 0)
+    assert not (tmp_path / "output" / "progress" / "state").exists()
