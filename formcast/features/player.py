@@ -96,13 +96,13 @@ def game_context() -> FeatureSet:
 
 def role() -> FeatureSet:
     """Recent minutes, and the role they imply as a label and as indicators."""
-    label = cut("_recent_minutes", ROLES)
-    recent_minutes = f"coalesce({GAMES.trailing_mean('minutes', RECENT_GAMES)}, 0)"
+    recent_minutes = "coalesce(_recent_minutes, 0)"
+    label = cut(recent_minutes, ROLES)
     return FeatureSet(
-        windows=[{"_recent_minutes": recent_minutes}],
+        windows=[{"_recent_minutes": GAMES.trailing_mean("minutes", RECENT_GAMES)}],
         derived={
             "min_role": label,
-            "recent_min_avg": "_recent_minutes",
+            "recent_min_avg": recent_minutes,
             **one_hot(label, ROLES.labels, "role"),
         },
     )

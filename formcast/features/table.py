@@ -7,9 +7,9 @@ from formcast.features.calendar import DayBounds
 from formcast.features.player import DATED_GAME, GAMES
 from formcast.features.shots import PROFILES
 from formcast.operators.frames import broadcast_if_small, extend, project, union_batches
-from formcast.operators.history import segmented_history
+from formcast.operators.history import Track, paired_history, segmented_history
 from formcast.operators.segments import plan_segments
-from formcast.operators.timeline import SEGMENT
+from formcast.operators.trailing import PAIRED
 from formcast.settings import TARGETS
 from formcast.sources.schemas import SHOTS
 from formcast.sources.tables import typed
@@ -96,26 +96,20 @@ def upcoming_features(
 
 
 def _features_of_all_games(logs: DataFrame, shot_rows: DataFrame, bounds: DayBounds) -> DataFrame:
-    """Logs and shot profiles are cut into the same segments, so their windows end side by side.
-
-    A join would shuffle both wide results by its whole key. Appended instead, they keep their
-    partitioning, and one more window hands each chart to its game where it lies.
-    """
+    """Logs and shot profiles are cut into the same segments, so each chart meets its game."""
     segments = plan_segments(logs.select(*GAMES.key).union(_likely_games(shot_rows)), GAMES)
-    from_logs = _ROLLING + _CONTEXT + _ROLE + _TRENDS + _SEASON
-    games = segmented_history(logs, GAMES, from_logs, segments)
-    shooting = segmented_history(shots.game_profiles(shot_rows), PROFILES, _SHOTS, segments)
-
-    key = [*GAMES.entity, SEGMENT, *GAMES.order]
-    charts = project(shooting, key, {"_chart": f"struct({', '.join(_SHOTS.columns)})"})
-    own_chart = {"_own_chart": f"first(_chart, true) OVER (PARTITION BY {', '.join(key)})"}
-    charted = extend(union_batches([games, charts]), own_chart).filter("_chart IS NULL")
+    charted = paired_history(
+        Track(logs, GAMES, _ROLLING + _CONTEXT + _ROLE + _TRENDS + _SEASON),
+        Track(shots.game_profiles(shot_rows), PROFILES, _SHOTS),
+        segments,
+        keep=(*TRACKING_COLUMNS, "minutes", *TARGETS),
+    )
     table = extend(
         calendar.with_calendar(charted, bounds),
         {
-            **{name: f"coalesce(_own_chart.{name}, 0)" for name in _SHOTS.columns},
+            **{name: f"coalesce({name}, 0)" for name in _SHOTS.columns},
             **player.quality_flags(),
-            "has_shots": "_own_chart IS NOT NULL",
+            "has_shots": PAIRED,
         },
     )
     return table.selectExpr(*COLUMNS, "has_shots")

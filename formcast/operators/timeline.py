@@ -20,6 +20,18 @@ def reach(expression: str) -> int:
     return max(map(int, _REACH.findall(expression)), default=0)
 
 
+class Trailing(str):
+    """The expression for a ``statistic`` of the previous ``n`` values, which remembers its parts.
+
+    Built into a larger expression, it is plain text again.
+    """
+
+    statistic: str
+    value: str
+    n: int
+    min_periods: int
+
+
 @dataclass(frozen=True)
 class Timeline:
     """Says whose observation a row is and when it happened.
@@ -57,17 +69,18 @@ class Timeline:
 
     def trailing_mean(self, value: str, n: int, min_periods: int = 1) -> str:
         """The mean of the previous ``n`` values; null with under ``min_periods`` of them."""
-        return self._given(value, n, min_periods, f"avg({value}) {self.previous(n)}", needs=1)
+        mean = f"avg({value}) {self.previous(n)}"
+        return self._given("mean", value, n, min_periods, mean, needs=1)
 
     def trailing_std(self, value: str, n: int, min_periods: int = 2) -> str:
         """The sample standard deviation of the previous ``n`` values."""
         deviation = f"stddev_samp({value}) {self.previous(n)}"
-        return self._given(value, n, min_periods, deviation, needs=2)
+        return self._given("std", value, n, min_periods, deviation, needs=2)
 
     def trailing_slope(self, value: str, n: int, min_periods: int = 2) -> str:
         """The least-squares change per observation over the previous ``n`` values."""
         slope = f"regr_slope({value}, {POSITION}) {self.previous(n)}"
-        return self._given(value, n, min_periods, slope, needs=2)
+        return self._given("slope", value, n, min_periods, slope, needs=2)
 
     def trailing_ratio(self, numerator: str, denominator: str, n: int) -> str:
         """A ratio of sums over those of the previous ``n`` observations that have both parts."""
@@ -87,10 +100,15 @@ class Timeline:
     def _back(self, n: int, frame: str = "") -> str:
         return f"/* back {n} */ {self.over(frame)}"
 
-    def _given(self, value: str, n: int, min_periods: int, statistic: str, needs: int) -> str:
-        if min_periods <= needs:
-            return statistic
-        return f"IF(count({value}) {self.previous(n)} >= {min_periods}, {statistic}, NULL)"
+    def _given(
+        self, statistic: str, value: str, n: int, min_periods: int, text: str, needs: int
+    ) -> Trailing:
+        if min_periods > needs:
+            text = f"IF(count({value}) {self.previous(n)} >= {min_periods}, {text}, NULL)"
+        expression = Trailing(text)
+        expression.statistic, expression.value = statistic, value
+        expression.n, expression.min_periods = n, max(min_periods, needs)
+        return expression
 
 
 @dataclass(frozen=True)
