@@ -16,6 +16,7 @@ from formcast.models.layout import VECTOR, assemble_features
 from formcast.models.linear import LinearModel
 from formcast.operators.frames import project
 from formcast.operators.metrics import regression_metrics
+from formcast.session import wide_rows
 from formcast.settings import TARGETS
 
 BASELINE = "baseline"
@@ -89,9 +90,10 @@ def measure(games: DataFrame, models: Candidates) -> Accuracies:
     """The accuracy of every model on each ``split`` of ``games``."""
     keys = list(models)
     metrics = regression_metrics(_forecasts(games, models, ["split"]), ["place", "split"])
+    with wide_rows(games.sparkSession):
+        measured = metrics.select("place", "split", *Accuracy._fields).collect()
     return Accuracies(
-        ((*keys[place], split), Accuracy(*figures))
-        for place, split, *figures in metrics.select("place", "split", *Accuracy._fields).collect()
+        ((*keys[place], split), Accuracy(*figures)) for place, split, *figures in measured
     )
 
 

@@ -15,6 +15,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formcast.session import wide_rows
+
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -108,7 +110,8 @@ def moments_by_part(
         .repartition("part", F.pmod(F.hash("packed"), merge_tasks))
         .mapInArrow(reduce_partials, _PARTIAL_SCHEMA)
     )
-    return _merge(_from_batches(names, partials.toArrow().to_batches()))
+    with wide_rows(df.sparkSession):
+        return _merge(_from_batches(names, partials.toArrow().to_batches()))
 
 
 def _measure(

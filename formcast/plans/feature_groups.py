@@ -6,14 +6,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from formcast.features import opponents, player
-from formcast.features.player import GAME_KEY
+from formcast.features.player import DATED_GAME, GAME_KEY
 from formcast.features.table import FEATURE_GROUPS
 from formcast.models.data import ModelData, NoTrainingGames
 from formcast.models.linear import PREFERRED_RIDGE, fit_linear
 from formcast.models.scoring import measure
 from formcast.operators.frames import Record, aggregate, from_records
 from formcast.plans.features import write_by_year
-from formcast.session import scratch_folder
+from formcast.session import scratch_folder, wide_rows
+from formcast.settings import TARGETS
 from formcast.sources.outputs import write_table
 
 COMPARISON_SCHEMA = """
@@ -65,7 +66,8 @@ def compare_feature_groups(
     A missing optional feature takes its training mean, so that all sets share their games. One
     scan fits all the models and one more scores them. Without training games there are no rows.
     """
-    games, added = data.split("train", "val").drop("split"), []
+    needed = (*DATED_GAME, "include_in_training", *data.features, *TARGETS)
+    games, added = data.split("train", "val").select(*needed), []
     for name, group in OPTIONAL_GROUPS.items():
         if any(name in switches.on for switches in feature_sets.values()):
             built = group.build(logs, team_games).select(*GAME_KEY, *group.columns)
@@ -74,7 +76,8 @@ def compare_feature_groups(
     if added:
         train = ModelData(games, data.features, data.dates).split("train")
         means = aggregate(train, [], {name: f"coalesce(avg({name}), 0)" for name in added})
-        games = games.fillna(means.first().asDict())
+        with wide_rows(data.spark):
+            games = games.fillna(means.first().asDict())
     wider = ModelData(games, (*data.features, *added), data.dates)
     columns = {name: _columns(data, switches) for name, switches in feature_sets.items()}
     return write_table(from_records(data.spark, _compare(wider, columns), COMPARISON_SCHEMA), path)

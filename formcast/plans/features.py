@@ -10,6 +10,7 @@ from formcast.functions.numbers import percent
 from formcast.models.data import YEAR, ModelData
 from formcast.operators.frames import aggregate, extend, from_records, project
 from formcast.operators.splits import split_summary, with_split
+from formcast.session import wide_rows
 from formcast.settings import DEFAULT_SPLITS, TARGETS, SplitDates
 from formcast.sources import files
 from formcast.sources.outputs import write_json, write_table
@@ -50,7 +51,8 @@ def store_features(logs: DataFrame, shots: DataFrame, folder: str) -> DataFrame:
 def write_by_year(features: DataFrame, path: str) -> DataFrame:
     """Store features with a folder for each ``YEAR``, so that a split reads only its own."""
     dated = extend(features, {YEAR: "string(year(game_date))"})
-    stored = write_table(dated, path, YEAR)
+    with wide_rows(dated.sparkSession):
+        stored = write_table(dated, path, YEAR)
     # Without rows there is no folder of a year, and so no file to tell a reader the columns.
     return stored if files.list_names(dated.sparkSession, path) else write_table(dated, path)
 

@@ -7,7 +7,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor, as_completed
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,6 +19,10 @@ Result = TypeVar("Result")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 12
 
+METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
+# The JVM only interprets a method with more bytes than this.
+MAX_COMPILED_METHOD_BYTES = 8000
+
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -81,6 +85,16 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def wide_rows(spark: SparkSession) -> AbstractContextManager[None]:
+    """For actions on about eighty columns or more, such as the features.
+
+    Spark fuses their steps into one method, which is then too long for the JVM to compile. Within
+    the block such a stage runs step by step instead, unless the session has a limit of its own.
+    """
+    limit = spark.conf.get(METHOD_LIMIT_SETTING, str(MAX_COMPILED_METHOD_BYTES))
+    return session_settings(spark, {METHOD_LIMIT_SETTING: limit})
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which outlives any executor.
 

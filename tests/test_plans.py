@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from formcast.features import opponents
 from formcast.operators import frames
+from formcast.operators.moments import moments
 from formcast.plans import refresh
 from formcast.queries import collection, features
-from formcast.session import checkpoint, session_settings
+from formcast.session import METHOD_LIMIT_SETTING, checkpoint, session_settings
 from formcast.sources.schemas import TEAM_GAMES
 from tests.helpers import SPLIT_EVERYTHING, typed_frame
 from tests.league import POOLED_PLAYER
@@ -79,3 +80,19 @@ def test_the_extra_scans_for_a_hot_player_ask_for_that_player(spark, league_dir)
 
 def test_a_split_reads_only_the_files_of_its_years(model_data):
     assert re.search(r"PartitionFilters: [^\]]*>= 2024", plan_of(model_data.split("test")))
+
+
+def test_wide_scans_keep_their_methods_short_enough_to_compile(spark, monkeypatch):
+    rows, limits = spark.range(9), []
+    to_arrow = type(rows).toArrow
+
+    def watched(df):
+        limits.append(spark.conf.get(METHOD_LIMIT_SETTING))
+        return to_arrow(df)
+
+    monkeypatch.setattr(type(rows), "toArrow", watched)
+    assert moments(rows, ["id"]).mean.tolist() == [4]
+    assert spark.conf.get(METHOD_LIMIT_SETTING, None) is None
+    with session_settings(spark, {METHOD_LIMIT_SETTING: "20000"}):
+        moments(rows, ["id"])
+    assert limits == ["8000", "20000"]
