@@ -17,7 +17,7 @@ from formcast.operators.frames import (
     project,
     to_long,
 )
-from formcast.session import checkpoint
+from formcast.operators.levels import ranked_levels
 
 # The average rank of a value in a cumulated frequency table, less the group's mean rank.
 _CENTRED_RANK = "(n_below + (n - n_group) / 2)"
@@ -60,13 +60,14 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def rank_correlations(df: DataFrame, features: Sequence[str], targets: Sequence[str]) -> DataFrame:
     """Spearman's rho per ``feature`` and ``target``, from exact ranks averaged over ties.
 
-    The columns must hold no nulls, and ``df`` is read twice. Only the targets' ranks are joined
-    to the rows. They are then summed per distinct feature value, so the features are ranked in
-    their frequency tables and never joined back.
+    The columns must hold no nulls, and ``df`` is read up to three times. Only the targets' ranks
+    are joined to the rows. They are then summed per distinct feature value, so the features are
+    ranked in their frequency tables and never joined back.
     """
     target_values = frequencies(melt(df, [], "target", targets), tie_key("value"), ["target"])
+    ranked = cumulate(target_values, ["target"])
     target_ranks = broadcast_if_small(
-        project(cumulate(target_values, ["target"]), ["target", "value"], {"rank": _CENTRED_RANK})
+        project(ranked, ["target", "value", "n"], {"rank": _CENTRED_RANK})
     )
     ranks = {target: f"_{target}_rank" for target in targets}
     for target, rank in ranks.items():
@@ -74,23 +75,21 @@ def rank_correlations(df: DataFrame, features: Sequence[str], targets: Sequence[
         df = extend(df, {"_key": tie_key(target)})
         df = df.join(project(own, [], {"_key": "value", rank: "rank"}), "_key")
 
-    values = array(f"double({feature})" for feature in features)
-    cells = df.selectExpr(*ranks.values(), f"posexplode({values}) AS (place, value)")
-    cells = extend(cells, {"value": tie_key("value")})
-    sums = {
-        "n": "count(*)",
-        **{f"{rank}_sum": f"sum({rank})" for rank in ranks.values()},
-        **{f"{rank}_squares": f"sum({rank} * {rank})" for rank in ranks.values()},
-    }
-    counts = cumulate(checkpoint(aggregate(cells, ["place", "value"], sums)), ["place"])
-    spread = f"sum(n * {_CENTRED_RANK} * {_CENTRED_RANK})"
-    rho = {
-        target: ratio(f"sum({_CENTRED_RANK} * {rank}_sum)", f"sqrt({spread} * sum({rank}_squares))")
-        for target, rank in ranks.items()
-    }
+    levels = ranked_levels(df, features, {"n": "1"}, {rank: rank for rank in ranks.values()})
+    sums = aggregate(
+        levels.withColumnRenamed("n_all", "n_group"),
+        ["place"],
+        {
+            "spread": f"sum(n * {_CENTRED_RANK} * {_CENTRED_RANK})",
+            **{rank: f"sum({_CENTRED_RANK} * {rank})" for rank in ranks.values()},
+        },
+    )
+    squares = aggregate(target_ranks, ["target"], {"spread": "sum(n * rank * rank)"})
+    spreads = dict(squares.collect())
+    rho = {t: ratio(rank, f"sqrt(spread * {literal(spreads.get(t))})") for t, rank in ranks.items()}
     return to_long(
-        aggregate(counts, ["place"], rho),
+        sums,
         [f"{array(map(literal, features))}[place] AS feature"],
         "target",
-        {target: {"spearman": target} for target in targets},
+        {target: {"spearman": rho[target]} for target in targets},
     )

@@ -1,6 +1,8 @@
 """Building small tables and comparing results."""
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 from pathlib import Path
 
@@ -55,6 +57,22 @@ def column(df: DataFrame, name: str, *order: str) -> list:
     return [row[name] for row in df.orderBy(*order).collect()]
 
 
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds the rows that each of its stages wrote to a shuffle."""
+    context, tag, written = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", tag)
+    try:
+        yield written
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(tag))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    written += (store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a DuckDB statement over views of the Parquet files or folders in ``data_dir``."""
     with duckdb.connect() as connection:
