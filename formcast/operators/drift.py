@@ -1,6 +1,6 @@
 """How far the distributions of many columns have moved between two sets of rows.
 
-One scan counts each column's values on both sides, and only those counts are shuffled. Running
+Tasks count each column's values on both sides, and only those counts are shuffled. Running
 totals over them, split over tasks for a column with very many values, give the exact
 Kolmogorov-Smirnov distance and every value's quantile bin. Nothing is joined back to the rows.
 """
@@ -10,11 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from formcast.functions.literals import array, literal
-from formcast.functions.numbers import finite, ratio, tie_key
+from formcast.functions.numbers import finite, ratio
 from formcast.operators.frames import aggregate, extend, project
-from formcast.operators.history import FeatureSet, with_history
-from formcast.operators.timeline import Running, Timeline
-from formcast.session import checkpoint
+from formcast.operators.levels import ranked_levels
 
 # A bin that one side leaves empty counts with this share, which keeps the logarithm finite.
 LEAST_SHARE = 1e-4
@@ -33,7 +31,8 @@ def distribution_shift(
     together, and values on either side of a constant are told apart from it.
 
     Null and non-finite values are skipped, as are rows for which ``is_after`` is null. A column
-    without values on one side has null distances, and one without any has no row.
+    without values on one side has null distances, and one without any has no row. A large
+    ``df`` is read twice.
     """
     if bins < 2:
         raise ValueError("the stability index needs at least two bins")
@@ -60,29 +59,23 @@ def distribution_shift(
 
 def _counts(df: DataFrame, columns: Sequence[str], is_after: str) -> DataFrame:
     """Per column's ``place`` and distinct ``level``, each side's number and sum of values."""
-    values = array(finite(f"double({name})") for name in columns)
-    cells = df.selectExpr(f"{is_after} AS after", f"posexplode({values}) AS (place, value)")
-    cells = extend(
-        cells.filter("after IS NOT NULL AND value IS NOT NULL"),
-        {"before": "NOT after", "level": tie_key("value")},
-    )
-    totals = {f"n_{side}": f"count_if({side})" for side in _SIDES}
-    totals |= {f"sum_{side}": f"sum(IF({side}, value, 0D))" for side in _SIDES}
-    return checkpoint(aggregate(cells, ["place", "level"], totals))
+    sided = extend(df, {"_after": is_after}).filter("_after IS NOT NULL")
+    values = [finite(f"double({name})") for name in columns]
+    return ranked_levels(sided, values, {"before": "NOT _after", "after": "_after"}, with_mass=True)
 
 
 def _ranked(counts: DataFrame, bins: int) -> DataFrame:
     """Add each side's size, each level's ``bin``, and the ``gap`` between the shares up to it."""
-    below = {side: Running(f"below_{side}", f"n_{side}") for side in _SIDES}
-    whole = {side: Running(f"whole_{side}", f"n_{side}", whole=True) for side in _SIDES}
-    before, after = (ratio(f"{below[side].sum} + n_{side}", whole[side].sum) for side in _SIDES)
-    position = ratio(f"({below['before'].sum} + n_before / 2) * {bins}", whole["before"].sum)
-    totals = FeatureSet(
-        running=[*below.values(), *whole.values()],
-        derived={
-            **{f"all_{side}": whole[side].sum for side in _SIDES},
+    before, after = (ratio(f"{side}_below + {side}", f"{side}_all") for side in _SIDES)
+    position = ratio(f"(before_below + before / 2) * {bins}", "before_all")
+    return project(
+        counts,
+        ["place"],
+        {
+            **{f"n_{side}": f"bigint({side})" for side in _SIDES},
+            **{f"sum_{side}": f"{side}_mass" for side in _SIDES},
+            **{f"all_{side}": f"{side}_all" for side in _SIDES},
             "bin": f"least(floor({position}), {bins - 1})",
             "gap": f"abs({before} - {after})",
         },
     )
-    return with_history(counts, Timeline(("place",), "level", has_copies=False), totals)

@@ -136,7 +136,7 @@ def compare_recency_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feature's distribution has moved between the training and the test games."""
-    return ageing.feature_drift(_for_one_scan(spark, data_dir), scratch_folder(spark, "drift"))
+    return ageing.feature_drift(_for_many_scans(spark, data_dir), scratch_folder(spark, "drift"))
 
 
 def train_player_models(spark: SparkSession, data_dir: str) -> DataFrame:

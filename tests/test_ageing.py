@@ -19,7 +19,7 @@ from formcast.plans import ageing
 from formcast.plans.stages import Run
 from formcast.session import session_settings
 from formcast.settings import SplitDates
-from tests.helpers import SPLIT_EVERYTHING, frame
+from tests.helpers import SPLIT_EVERYTHING, frame, shuffled_rows
 from tests.planted import FEATURES
 
 NO_TRAINING = SplitDates(date(2000, 1, 1), date(2024, 1, 1))
@@ -78,6 +78,14 @@ def test_odd_columns_have_defined_distances(spark):
     assert distribution_shift(frame(spark, schema, []), ["same"], "late").isEmpty()
 
 
+def test_distances_shuffle_no_row_per_value(spark):
+    rows = spark.range(5000).selectExpr("id AS rising", "id >= 2500 AS late")
+    with shuffled_rows(spark) as shuffled:
+        (found,) = distribution_shift(rows, ["rising"], "late").collect()
+    assert found[:6] == ("rising", 2500, 2500, 1249.5, 3749.5, 1)
+    assert 0 < sum(shuffled) < 1000
+
+
 def test_only_the_feature_that_moved_is_reported(spark, games, tmp_path):
     moved = games.assign(noise=games.noise + (games.game_date >= date(2024, 1, 1)))
     report = ageing.feature_drift(as_model_data(spark, moved), f"{tmp_path}/drift")
