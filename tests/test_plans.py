@@ -9,7 +9,7 @@ from formcast.features import opponents
 from formcast.operators import frames
 from formcast.operators.moments import moments
 from formcast.plans import refresh
-from formcast.queries import collection, features
+from formcast.queries import collection, features, training
 from formcast.session import METHOD_LIMIT_SETTING, checkpoint, session_settings
 from formcast.sources.schemas import TEAM_GAMES
 from tests.helpers import SPLIT_EVERYTHING, typed_frame
@@ -82,6 +82,19 @@ def test_a_split_reads_only_the_files_of_its_years(model_data):
     assert re.search(r"PartitionFilters: [^\]]*>= 2024", plan_of(model_data.split("test")))
 
 
+def test_a_search_builds_its_features_once(spark, league_dir, monkeypatch):
+    plans = []
+
+    def stop_at_the_search(data, *_):
+        plans.extend(plan_of(data.split(name)) for name in ("train", "val"))
+        raise InterruptedError
+
+    monkeypatch.setattr(training.trees, "tune", stop_at_the_search)
+    with pytest.raises(InterruptedError):
+        training.tune_leaf_capped_boosting(spark, league_dir)
+    assert [(plan.count("FileScan"), plan.count("Exchange")) for plan in plans] == [(1, 0)] * 2
+
+
 def test_wide_scans_keep_their_methods_short_enough_to_compile(spark, monkeypatch):
     rows, limits = spark.range(9), []
     to_arrow = type(rows).toArrow
