@@ -1,6 +1,10 @@
 """Training keeps the cores busy and repeats no work, on made-up games."""
 
+import threading
+
 from formcast.models import layout
+from formcast.plans import evaluation
+from formcast.queries import training
 
 
 def test_two_fits_run_together_while_they_leave_a_third_of_the_memory_free(spark, monkeypatch):
@@ -8,3 +12,12 @@ def test_two_fits_run_together_while_they_leave_a_third_of_the_memory_free(spark
     monkeypatch.setattr(layout, "storage_bytes", lambda _: 11 * 10**9)
     assert layout.fits_at_once(spark, 6_000_000, 81) == 2
     assert layout.fits_at_once(spark, 7_000_000, 81) == 1
+
+
+def test_reports_and_assessment_run_side_by_side(spark, data, published, monkeypatch):
+    all_started = threading.Barrier(3, timeout=20)
+    for job in ("write_reports", "store_worst_predictions", "assess_models"):
+        monkeypatch.setattr(evaluation, job, lambda *_, **__: all_started.wait())
+    monkeypatch.setattr(training, "_with_models", lambda *_: (data, str(published[0])))
+    scored = training.evaluate_published_models(spark, "unread")
+    assert scored.count() == 3 * data.split("test").count()
