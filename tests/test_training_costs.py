@@ -1,10 +1,17 @@
 """Training keeps the cores busy and repeats no work, on made-up games."""
 
 import threading
+from dataclasses import replace
+from datetime import date
+
+import pytest
 
 from formcast.models import layout
+from formcast.models.data import ModelData
 from formcast.plans import evaluation
+from formcast.plans.explanations import explain_forecasts
 from formcast.queries import training
+from tests.planted import FEATURES
 
 
 def test_two_fits_run_together_while_they_leave_a_third_of_the_memory_free(spark, monkeypatch):
@@ -21,3 +28,18 @@ def test_reports_and_assessment_run_side_by_side(spark, data, published, monkeyp
     monkeypatch.setattr(training, "_with_models", lambda *_: (data, str(published[0])))
     scored = training.evaluate_published_models(spark, "unread")
     assert scored.count() == 3 * data.split("test").count()
+
+
+def test_explaining_reuses_the_means_of_training(data, games, published, tmp_path, monkeypatch):
+    split, scanned = data.split, []
+    monkeypatch.setattr(data, "split", lambda *names: scanned.extend(names) or split(*names))
+    explained = explain_forecasts(data, str(published[0]), str(tmp_path))
+    usual = games.reb[games.game_date < data.dates.train_end].mean()
+    assert explained.filter("target = 'reb'").first().base_value == pytest.approx(usual)
+    assert scanned == ["test"]
+
+
+def test_forecasts_are_explained_without_training_games(data, published, tmp_path):
+    recent = ModelData(data.rows, FEATURES, replace(data.dates, train_end=date(2000, 1, 1)))
+    explained = explain_forecasts(recent, str(published[0]), str(tmp_path))
+    assert explained.dropna().count() == 3 * len(FEATURES) * data.split("test").count()
