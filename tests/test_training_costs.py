@@ -8,6 +8,7 @@ import pytest
 
 from formcast.models import layout
 from formcast.models.data import ModelData
+from formcast.operators import conformal
 from formcast.plans import evaluation
 from formcast.plans.explanations import explain_forecasts
 from formcast.queries import training
@@ -43,3 +44,18 @@ def test_forecasts_are_explained_without_training_games(data, published, tmp_pat
     recent = ModelData(data.rows, FEATURES, replace(data.dates, train_end=date(2000, 1, 1)))
     explained = explain_forecasts(recent, str(published[0]), str(tmp_path))
     assert explained.dropna().count() == 3 * len(FEATURES) * data.split("test").count()
+
+
+def test_own_and_pooled_widths_are_found_side_by_side(spark, monkeypatch):
+    both_started, half_widths = threading.Barrier(2, timeout=20), conformal.half_widths
+
+    def watched(*arguments):
+        both_started.wait()
+        return half_widths(*arguments)
+
+    monkeypatch.setattr(conformal, "half_widths", watched)
+    errors = spark.range(1, 41).selectExpr(
+        "'pts' AS target", "id <= 30 AS role", "0D AS predicted", "double(id) AS abs_error"
+    )
+    bounded = conformal.with_intervals(errors, errors, ["target"], "role")
+    assert dict(bounded.select("role", "half_width").collect()) == {True: 30, False: 39}
