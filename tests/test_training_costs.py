@@ -5,6 +5,8 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from formcast.models import layout
 from formcast.models.data import ModelData
@@ -12,6 +14,7 @@ from formcast.operators import conformal
 from formcast.plans import evaluation
 from formcast.plans.explanations import explain_forecasts
 from formcast.queries import training
+from formcast.session import MAX_COMPILED_METHOD_BYTES, METHOD_LIMIT_SETTING
 from tests.planted import FEATURES
 
 
@@ -59,3 +62,9 @@ def test_own_and_pooled_widths_are_found_side_by_side(spark, monkeypatch):
     )
     bounded = conformal.with_intervals(errors, errors, ["target"], "role")
     assert dict(bounded.select("role", "half_width").collect()) == {True: 30, False: 39}
+
+
+def test_games_are_laid_out_in_methods_that_the_jvm_compiles(spark):
+    limit = F.udf(lambda: TaskContext.get().getLocalProperty(METHOD_LIMIT_SETTING))
+    laid_out = layout.fixed_layout(spark.range(1).withColumn("limit", limit()), ["id"])
+    assert laid_out.rows.first().limit == str(MAX_COMPILED_METHOD_BYTES)
