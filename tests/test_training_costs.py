@@ -4,6 +4,7 @@ import threading
 from dataclasses import replace
 from datetime import date
 
+import pandas as pd
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from formcast.models import layout
 from formcast.models.data import ModelData
 from formcast.operators import conformal
-from formcast.plans import evaluation
+from formcast.plans import evaluation, stages
+from formcast.plans.collection import COLLECTED_LOGS
 from formcast.plans.explanations import explain_forecasts
 from formcast.queries import training
 from formcast.session import MAX_COMPILED_METHOD_BYTES, METHOD_LIMIT_SETTING
@@ -68,3 +70,14 @@ def test_games_are_laid_out_in_methods_that_the_jvm_compiles(spark):
     limit = F.udf(lambda: TaskContext.get().getLocalProperty(METHOD_LIMIT_SETTING))
     laid_out = layout.fixed_layout(spark.range(1).withColumn("limit", limit()), ["id"])
     assert laid_out.rows.first().limit == str(MAX_COMPILED_METHOD_BYTES)
+
+
+def test_the_last_stage_needs_only_the_collected_logs(data, published, tmp_path, monkeypatch):
+    folders = replace(stages.Folders.under(str(tmp_path)), models=str(published[0]))
+    collected = data.rows.selectExpr("player_id", "game_id", "game_date", "30D AS minutes")
+    collected.write.parquet(COLLECTED_LOGS.path(folders.raw))
+    monkeypatch.setattr(stages.Run, "model_data", lambda _: data)
+    monkeypatch.setattr(evaluation, "ERROR_REPORTS", ())
+    scored = stages.evaluate_published_models(stages.Run(data.spark, f"{tmp_path}/none", folders))
+    report = pd.read_parquet(f"{folders.results}/evaluation/assessment")
+    assert report.n[report["slice"] == "overall"].sum() == scored.count() > 0
