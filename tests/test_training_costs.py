@@ -1,5 +1,6 @@
 """Training keeps the cores busy and repeats no work, on made-up games."""
 
+import json
 import threading
 from dataclasses import replace
 from datetime import date
@@ -12,11 +13,12 @@ from pyspark.sql import functions as F
 from formcast.models import layout
 from formcast.models.data import ModelData
 from formcast.operators import conformal
-from formcast.plans import evaluation, stages
+from formcast.plans import evaluation, publishing, stages
 from formcast.plans.collection import COLLECTED_LOGS
 from formcast.plans.explanations import explain_forecasts
 from formcast.queries import training
 from formcast.session import MAX_COMPILED_METHOD_BYTES, METHOD_LIMIT_SETTING
+from tests.helpers import QUICK_TRAINING
 from tests.planted import FEATURES
 
 
@@ -81,3 +83,19 @@ def test_the_last_stage_needs_only_the_collected_logs(data, published, tmp_path,
     scored = stages.evaluate_published_models(stages.Run(data.spark, f"{tmp_path}/none", folders))
     report = pd.read_parquet(f"{folders.results}/evaluation/assessment")
     assert report.n[report["slice"] == "overall"].sum() == scored.count() > 0
+
+
+def test_publishing_caches_no_games_to_count_them(data, published, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "persisted", lambda _: pytest.fail("cached to be counted"))
+    folders = (str(tmp_path), str(tmp_path))
+    board = publishing.train_and_publish(data, FEATURES, *folders, QUICK_TRAINING)
+    pd.testing.assert_frame_equal(board.toPandas(), published[1])
+    fits = [json.loads(path.read_text()) for path in tmp_path.glob("fits/models/*/[0-9]*.json")]
+    assert [fit["n_games"] for fit in fits] == [data.split("train").count()] * 6
+
+
+def test_a_known_number_of_rows_gives_the_same_layout(spark):
+    counted, known = (layout.fixed_layout(spark.range(16_000), ["id"], n) for n in (None, 16_000))
+    assert counted[1:] == known[1:] == (16_000, 2)
+    places = ("id", F.spark_partition_id())
+    assert counted.rows.select(*places).collect() == known.rows.select(*places).collect()
