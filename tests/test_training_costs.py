@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from formcast.models import layout
 from formcast.models.data import ModelData
 from formcast.operators import conformal
-from formcast.plans import evaluation, publishing, stages
+from formcast.plans import evaluation, publishing, stages, uncertainty
 from formcast.plans.collection import COLLECTED_LOGS
 from formcast.plans.explanations import explain_forecasts
 from formcast.queries import training
@@ -99,3 +99,14 @@ def test_a_known_number_of_rows_gives_the_same_layout(spark):
     assert counted[1:] == known[1:] == (16_000, 2)
     places = ("id", F.spark_partition_id())
     assert counted.rows.select(*places).collect() == known.rows.select(*places).collect()
+
+
+def test_intervals_score_their_games_in_methods_that_the_jvm_compiles(data, published, tmp_path):
+    limit = F.udf(lambda: TaskContext.get().getLocalProperty(METHOD_LIMIT_SETTING))
+    watched = ModelData(data.rows.withColumn("min_role", limit()), FEATURES)
+    bounded = uncertainty.forecast_intervals(watched, str(published[0]), str(tmp_path))
+    n_forecasts = 3 * data.split("val", "test").count()
+    assert bounded.groupBy("role").count().collect() == [
+        (str(MAX_COMPILED_METHOD_BYTES), n_forecasts)
+    ]
+    assert data.spark.conf.get(METHOD_LIMIT_SETTING, None) is None
